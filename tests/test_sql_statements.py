@@ -1,0 +1,14 @@
+"""Every query that SQL can state returns what its statement returns."""
+
+import pytest
+
+from tests.support import assert_same_rows, records, sql_records
+from tidegust.queries import all_queries
+from tidegust.queries.sql import stated_queries, statement
+
+
+@pytest.mark.parametrize("name", stated_queries())
+def test_matches_its_statement_on_the_sample_network(spark, sample_dir, name):
+    expected = sql_records(sample_dir, statement(name))
+    assert expected
+    assert_same_rows(records(all_queries()[name](spark, sample_dir)), expected)
