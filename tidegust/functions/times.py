@@ -100,6 +100,11 @@ def epoch_hour(time: Column | str) -> Column:
     return F.floor(F.unix_seconds(time) / (HOUR // SECOND))
 
 
+def hour_start(hour: str) -> Column:
+    """The inverse of ``epoch_hour``."""
+    return F.timestamp_seconds(F.col(hour) * (HOUR // SECOND))
+
+
 def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / (DAY // SECOND)).cast("int"))
 

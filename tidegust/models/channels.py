@@ -9,9 +9,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidegust.models.moments import cell, coefficient, eliminated
 from tidegust.operators.joins import join_summaries
 from tidegust.runtime import materialize
 
@@ -70,7 +71,7 @@ def unusual_reports(
         F.count("*").alias("report_count"),
         *(F.avg(measures[i]).alias(f"mean_{i}") for i in channels),
         *(
-            F.covar_samp(measures[i], measures[j]).alias(_cell(i, j))
+            F.covar_samp(measures[i], measures[j]).alias(cell(i, j))
             for i, j in combinations_with_replacement(channels, 2)
         ),
     )
@@ -79,36 +80,18 @@ def unusual_reports(
     # Each channel's surprise is its deviation less what the earlier channels' surprises predict.
     scored = join_summaries(reports, models, ["series_id"], "report_count")
     for j in channels:
-        predicted = sum(_weight(i, j) * F.col(f"surprise_{i}") for i in range(j))
+        predicted = sum(coefficient(i, j) * F.col(f"surprise_{i}") for i in range(j))
         scored = scored.withColumn(f"surprise_{j}", F.col(measures[j]) - F.col(f"mean_{j}") - predicted)
-    score = sum(F.col(f"surprise_{j}") ** 2 / F.col(_cell(j, j)) for j in channels)
+    score = sum(F.col(f"surprise_{j}") ** 2 / F.col(cell(j, j)) for j in channels)
     return scored.select("series_id", "time", *measures, score.alias("score")).where(
         F.col("score") > min_score
     )
 
 
 def _factored(moments: DataFrame, size: int) -> DataFrame:
-    """Run Gaussian elimination on each row's covariance matrix, and drop the singular ones.
-
-    Afterwards a diagonal cell is the variance that the earlier channels leave unexplained.
-    """
-    models = moments.withColumns({f"floor_{j}": F.col(_cell(j, j)) * _SINGULAR for j in range(size)})
-    for pivot in range(size - 1):
-        models = models.withColumns(
-            {
-                _cell(i, j): F.col(_cell(i, j)) - _weight(pivot, i) * F.col(_cell(pivot, j))
-                for i, j in combinations_with_replacement(range(pivot + 1, size), 2)
-            }
-        )
-    for j in range(size):
-        is_regular = F.nanvl(_cell(j, j), F.lit(0.0)) > F.col(f"floor_{j}")
-        models = models.where(is_regular).drop(f"floor_{j}")
-    return models
-
-
-def _cell(i: int, j: int) -> str:
-    return f"cov_{i}_{j}"
-
-
-def _weight(i: int, j: int) -> Column:
-    return F.try_divide(_cell(i, j), _cell(i, i))
+    """Factor each row's covariance matrix, and drop the singular ones."""
+    floors = {f"floor_{j}": F.col(cell(j, j)) * _SINGULAR for j in range(size)}
+    models = eliminated(moments.withColumns(floors), size, pivots=size - 1)
+    for j, floor in enumerate(floors):
+        models = models.where(F.nanvl(cell(j, j), F.lit(0.0)) > F.col(floor))
+    return models.drop(*floors)
