@@ -2,6 +2,8 @@ import os
 
 import pytest
 
+from tests.odd_network import odd_tables
+from tests.support import write_tables
 from tidegust.runtime import build_session
 
 
@@ -30,3 +32,14 @@ def sample_dir():
 @pytest.fixture(scope="session")
 def tiny_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    """A small network that is full of nulls, repeats, ties and boundary cases."""
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)

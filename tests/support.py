@@ -1,9 +1,13 @@
 """Building small tables, and comparing results."""
 
+import io
 import math
 from collections import defaultdict
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +18,7 @@ from pyspark.sql.types import StructType
 from tidegust.queries.sql import with_shared_views
 from tidegust.runtime import local_frame
 from tidegust.schemas import INPUT_TABLES, READINGS
+from tidegust.sources.files import Folder
 
 
 def utc(text):
@@ -62,6 +67,34 @@ def grouped(rows, *keys):
     return groups
 
 
+def executed_plan(frame):
+    """Run a frame, and return the plan that adaptive execution ended up with."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for the job being killed."""
+
+
+@contextmanager
+def stopping_at(commit, after=False):
+    """Stop a job just before, or just after, its n-th table snapshot takes effect."""
+    publish, commits = Folder.publish, count(1)
+
+    def interrupted(folder, name, text):
+        is_fatal = name.endswith(".json") and next(commits) == commit
+        if after or not is_fatal:
+            publish(folder, name, text)
+        if is_fatal:
+            raise Stopped
+
+    with patch.object(Folder, "publish", interrupted):
+        yield
+
+
 def sql_records(data_dir, sql):
     """Run DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:

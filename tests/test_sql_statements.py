@@ -1,14 +1,58 @@
 """Every query that SQL can state returns what its statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_same_rows, records, sql_records
+from tests.odd_network import odd_tables
+from tests.support import assert_same_rows, records, sql_records, write_tables
 from tidegust.queries import all_queries
 from tidegust.queries.sql import stated_queries, statement
 
+# These report on the catalog, the rules or a fixed grid, so they have rows even without data.
+ROWS_WITHOUT_DATA = {
+    "list_measures": 9,
+    "chart_envelope": 9,
+    "threshold_sweep": 20,
+    "validate_rules": 15,
+}
+
+
+@pytest.fixture(scope="module")
+def empty_dir(spark, tmp_path_factory):
+    settings = ("measure_catalog", "detection_rules")
+    tables = {name: rows if name in settings else [] for name, rows in odd_tables().items()}
+    return write_tables(tmp_path_factory.mktemp("empty"), **tables)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The rows of every selected case. The queries are small, so several run at once."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    queries = all_queries()
+
+    def run(name, folder):
+        return records(queries[name](spark, folder))
+
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (case["name"], case["folder"]): pool.submit(
+            run, case["name"], request.getfixturevalue(case["folder"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
 
 @pytest.mark.parametrize("name", stated_queries())
-def test_matches_its_statement_on_the_sample_network(spark, sample_dir, name):
-    expected = sql_records(sample_dir, statement(name))
+@pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
+def test_query_matches_its_statement(request, results, folder, name):
+    expected = sql_records(request.getfixturevalue(folder), statement(name))
     assert expected
-    assert_same_rows(records(all_queries()[name](spark, sample_dir)), expected)
+    assert_same_rows(results[name, folder].result(), expected)
+
+
+@pytest.mark.parametrize("name", all_queries())
+@pytest.mark.parametrize("folder", ["empty_dir"])
+def test_query_copes_with_empty_tables(results, folder, name):
+    assert len(results[name, folder].result()) == ROWS_WITHOUT_DATA.get(name, 0)

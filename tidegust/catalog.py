@@ -65,6 +65,10 @@ class Catalog:
     def names(self) -> list[str]:
         return list(self._measures)
 
+    @property
+    def table_names(self) -> list[str]:
+        return sorted({entry.table_name for entry in self})
+
     def only(self, *measures: str) -> Catalog:
         return Catalog(self[measure] for measure in set(measures))
 

@@ -22,7 +22,8 @@ _NO_CENTS = 2.0**46
 
 def six_places(value: Column) -> Column:
     """Round half away from zero to six decimals, skipping the slow rounding where it can."""
-    return F.when(millionths(value) / MILLION == value, value).otherwise(F.round(value, 6))
+    rounded = F.when(millionths(value) / MILLION == value, value).otherwise(F.round(value, 6))
+    return _unsigned_zero(rounded)
 
 
 def millionths(value: Column) -> Column:
@@ -87,6 +88,9 @@ class Total:
         cent = self.count * (MILLION / 100)
         sign = F.signum(self.sum())
         cents = sign * F.floor((sign * remainder + cent / 2) / cent)
-        return F.when(F.abs(units) < _NO_CENTS, (units * 100 + cents + 0.0) / 100).otherwise(
-            self.mean()
-        )
+        rounded = _unsigned_zero((units * 100 + cents) / 100)
+        return F.when(F.abs(units) < _NO_CENTS, rounded).otherwise(self.mean())
+
+
+def _unsigned_zero(value: Column) -> Column:
+    return value + 0.0

@@ -59,8 +59,9 @@ def field_text(line: Column, name: str) -> Column:
     It is empty if the field has no value, and null if the line has no such field.
     """
     pad = f"[{PADDING}]*+"
-    pattern = rf"(?:\A|,){pad}\Q{name}\E{pad}(?:={pad}([^,]*+))?(?=,|\z)"
-    return F.try_element_at(F.regexp_extract_all(line, F.lit(pattern)), F.lit(-1))
+    pattern = rf",{pad}\Q{name}\E{pad}(?:={pad}([^,]*))?(?=,)"
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line, F.lit(",")), F.lit(pattern))
+    return F.try_element_at(fields, F.lit(-1))
 
 
 def _column(name: str) -> Column:

@@ -37,8 +37,8 @@ def parse_duration(duration: Duration) -> timedelta:
 
 
 def parse_instant(instant: Instant) -> datetime:
-    """Read a datetime or ISO text, as UTC unless it names a zone. ``None`` means now."""
-    if instant is None:
+    """Read a datetime or ISO text, as UTC unless it names a zone. ``None`` is ``"now"``."""
+    if instant in (None, "now"):
         return datetime.now(timezone.utc)
     parsed = datetime.fromisoformat(instant) if isinstance(instant, str) else instant
     if not isinstance(parsed, datetime):

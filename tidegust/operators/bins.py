@@ -9,8 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
-from functools import reduce
-from math import gcd
+from math import gcd, lcm
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -126,20 +125,24 @@ def steps_from_totals(totals: DataFrame, grid: BinGrid = HOURLY) -> DataFrame:
 def bin_rollups(readings: DataFrame, widths: Sequence[str]) -> DataFrame:
     """Count, minimum, maximum and exact mean of every series at several bin widths.
 
-    The readings are binned once, at the widths' greatest common divisor, and every width is
-    merged from those totals.
+    The readings are binned once, at the widths' greatest common divisor. One more shuffle then
+    gathers those totals into spans that all widths divide, within which every width is merged.
     """
     steps = {width: micros(parse_duration(width)) for width in widths}
-    finest = BinGrid(timedelta(microseconds=reduce(gcd, steps.values())))
+    finest, span = gcd(*steps.values()), lcm(*steps.values())
+    fine = (
+        bin_totals(readings, BinGrid(timedelta(microseconds=finest)))
+        .withColumnRenamed("bin_start", "_fine")
+        .withColumn("_span", time_bin("_fine", F.lit(span)))
+    )
+    if span // finest <= BINS_PER_BLOCK:
+        fine = fine.repartition(*SERIES_KEY, "_span")
     levels = [
-        F.struct(
-            F.lit(width).alias("bin_width"), time_bin("_fine", F.lit(step)).alias("bin_start")
-        )
+        F.struct(F.lit(width).alias("bin_width"), time_bin("_fine", F.lit(step)).alias("bin_start"))
         for width, step in steps.items()
     ]
-    fine = bin_totals(readings, finest).withColumnRenamed("bin_start", "_fine")
     keys = ("bin_width", *SERIES_KEY)
-    return merge_totals(fine.select("*", F.inline(F.array(*levels))), keys).select(
+    return merge_totals(fine.select("*", F.inline(F.array(*levels))), [*keys, "_span"]).select(
         *keys,
         "bin_start",
         "reading_count",

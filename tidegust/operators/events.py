@@ -29,7 +29,7 @@ _PAYLOAD = ("measure_name", "value", "event_parm1", "event_parm2")
 _STATE = ("value", "event_parm1", "event_parm2")
 
 # An event with more than 2**16 versions is taken in blocks of that many milliseconds.
-_VERSION_BLOCK_BITS = 16
+VERSION_BLOCK_BITS = 16
 
 
 def current_events(history: DataFrame) -> DataFrame:
@@ -78,13 +78,13 @@ def event_revisions(history: DataFrame) -> DataFrame:
     A revision holds from ``from_version`` until ``to_version``, which is null for the last one.
     """
     versions = history.select(*EVENT_KEY, *_STATE, "version").distinct()
-    ordinary, crowded = split_by_group_size(versions, EVENT_KEY, 1 << _VERSION_BLOCK_BITS)
+    ordinary, crowded = split_by_group_size(versions, EVENT_KEY, 1 << VERSION_BLOCK_BITS)
     revisions = _revisions(ordinary, blocked=False)
     return revisions if crowded is None else revisions.unionByName(_revisions(crowded, blocked=True))
 
 
 def _revisions(versions: DataFrame, blocked: bool) -> DataFrame:
-    block = F.shiftright("version", _VERSION_BLOCK_BITS) if blocked else None
+    block = F.shiftright("version", VERSION_BLOCK_BITS) if blocked else None
     following = {"next_version": "version", "next_state": "state"}
     states = versions.select(*EVENT_KEY, "version", F.struct(*_STATE).alias("state"))
     linked = with_next(states, EVENT_KEY, "version", following, block)

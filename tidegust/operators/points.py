@@ -21,7 +21,7 @@ MAX_EVENT_MILLIS = 253_402_300_799_999
 _LABELS = ("event_type", "event_classification", "event_parm1", "event_parm2")
 
 # Points are numbered in blocks of 2**16 consecutive ids.
-_ID_BLOCK_BITS = 16
+ID_BLOCK_BITS = 16
 
 
 def check_points(points: DataFrame, catalog: Catalog) -> DataFrame:
@@ -68,7 +68,7 @@ def latest_records(records: DataFrame) -> DataFrame:
 
 def with_batch_numbers(records: DataFrame, batch_size: int = RECORDS_PER_BATCH) -> DataFrame:
     """Fill each write's batches in order of ``point_id``, however large the write is."""
-    block = F.shiftright("point_id", _ID_BLOCK_BITS)
+    block = F.shiftright("point_id", ID_BLOCK_BITS)
     return (
         with_total_before(records, ["write_id"], "point_id", "_earlier", F.lit(1), block)
         .withColumn("batch_no", (F.floor(F.col("_earlier") / batch_size) + 1).cast("int"))

@@ -13,6 +13,28 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def in_blocks(rows: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:
+    """Add ``_block`` and bring each block's rows together, in the one shuffle that they need."""
+    return rows.withColumn("_block", block).repartition(*keys, "_block")
+
+
+def with_guests(blocked: DataFrame, guests: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add a few rows, marked ``_guest``, to the blocks they name. The other rows stay in place."""
+    missing = {
+        field.name: F.lit(None).cast(field.dataType)
+        for field in blocked.schema
+        if field.name not in guests.columns
+    }
+    arriving = guests.repartition(*keys, "_block").withColumns({**missing, "_guest": F.lit(True)})
+    return blocked.withColumn("_guest", F.lit(False)).unionByName(arriving)
+
+
+def handed_on(block_rows: DataFrame, keys: Sequence[str], step: int = 1) -> DataFrame:
+    """Address one row per block to the group's next block that has rows, or its previous one."""
+    neighbour = F.lead("_block", step).over(Window.partitionBy(*keys).orderBy("_block"))
+    return block_rows.withColumn("_block", neighbour).where(F.col("_block").isNotNull())
+
+
 def with_previous(
     rows: DataFrame,
     keys: Sequence[str],
@@ -52,7 +74,7 @@ def with_total_before(
     if block is None:
         return weighted.withColumn(name, _sum_before(keys, order)).drop("_weight")
 
-    weighted = weighted.withColumn("_block", block)
+    weighted = in_blocks(weighted, keys, block)
     offsets = (
         weighted.groupBy(*keys, "_block")
         .agg(F.sum("_weight").alias("_weight"))
@@ -60,10 +82,10 @@ def with_total_before(
     )
     # An offset row has a null order, so it sorts ahead of its block's own rows.
     return (
-        weighted.unionByName(offsets, allowMissingColumns=True)
+        with_guests(weighted, offsets, keys)
         .withColumn(name, _sum_before([*keys, "_block"], order))
-        .where(F.col(order).isNotNull())
-        .drop("_block", "_weight")
+        .where(~F.col("_guest"))
+        .drop("_block", "_guest", "_weight")
     )
 
 
@@ -156,18 +178,14 @@ def _with_neighbour(
 
     # Each block lends its outermost row to the nearest block that has rows. Lending every column
     # keeps both sides of the union alike, so that Spark computes their common input only once.
-    blocked = rows.withColumn("_block", block)
+    blocked = in_blocks(rows, keys, block)
     outermost = F.max_by if step > 0 else F.min_by
-    borrower = F.lead("_block", step).over(Window.partitionBy(*keys).orderBy("_block"))
-    lent = (
-        blocked.groupBy(*keys, "_block")
-        .agg(*(outermost(name, order).alias(name) for name in rows.columns if name not in keys))
-        .withColumns({"_block": borrower, "_lent": F.lit(True)})
-        .where(F.col("_block").isNotNull())
+    edges = blocked.groupBy(*keys, "_block").agg(
+        *(outermost(name, order).alias(name) for name in rows.columns if name not in keys)
     )
     return (
-        blocked.unionByName(lent, allowMissingColumns=True)
+        with_guests(blocked, handed_on(edges, keys, step), keys)
         .withColumns(neighbours(*keys, "_block"))
-        .where(F.col("_lent").isNull())
-        .drop("_block", "_lent")
+        .where(~F.col("_guest"))
+        .drop("_block", "_guest")
     )

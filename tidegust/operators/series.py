@@ -18,6 +18,7 @@ from tidegust.functions.times import (
     time_bin,
 )
 from tidegust.operators.bins import HOURLY, BinGrid, bin_means, bin_steps, bin_totals
+from tidegust.operators.sequences import handed_on, in_blocks, with_guests
 from tidegust.schemas import SERIES_KEY
 
 # The most points that one packed cell may hold.
@@ -132,19 +133,18 @@ def smoothed_series(readings: DataFrame, half_life: Duration = "6h") -> DataFram
             .withColumn("_level", F.try_divide(F.sum("_share").over(so_far), gain))
         )
 
-    means = bin_means(readings).withColumn("_block", time_bin("bin_start", block_length))
-    next_block = F.lead("_block").over(Window.partitionBy(*SERIES_KEY).orderBy("_block"))
-    carried = (
+    means = in_blocks(bin_means(readings), SERIES_KEY, time_bin("bin_start", block_length))
+    block_ends = (
         with_level(means)
         .groupBy(*SERIES_KEY, "_block")
-        .agg(F.max("bin_start").alias("bin_start"), F.max_by("_level", "bin_start").alias("avg_value"))
-        .withColumns({"_block": next_block, "_carried": F.lit(True)})
-        .where(F.col("_block").isNotNull())
+        .agg(
+            F.max("bin_start").alias("bin_start"), F.max_by("_level", "bin_start").alias("avg_value")
+        )
     )
     level = F.col("_level")
     return (
-        with_level(means.unionByName(carried, allowMissingColumns=True))
-        .where(F.col("_carried").isNull())
+        with_level(with_guests(means, handed_on(block_ends, SERIES_KEY), SERIES_KEY))
+        .where(~F.col("_guest"))
         .select(
             *SERIES_KEY,
             "bin_start",

@@ -11,7 +11,7 @@ from tidegust.operators.events import current_events
 from tidegust.sources.readings import scan_measures
 from tidegust.sources.tables import TableFolder
 
-# Queries default to a fixed as-of time, so that they repeat. Pass ``as_of=None`` for the present.
+# Queries default to a fixed as-of time, so that they repeat. Pass as_of="now" for the present.
 AS_OF = "2024-01-31T00:00:00Z"
 
 WIND_THRESHOLD = 20

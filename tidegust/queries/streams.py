@@ -17,7 +17,7 @@ from tidegust.runtime import output_folder
 from tidegust.sources.tables import TableFolder
 from tidegust.streaming.bins import BinStream
 from tidegust.streaming.detectors import RateStream, SustainedStream
-from tidegust.streaming.feeds import ReplayedFeeds
+from tidegust.streaming.feeds import replayed_feeds
 from tidegust.streaming.ingest import PointStream, ReadingStream
 from tidegust.streaming.job import StreamJob
 from tidegust.streaming.monitors import AlertStream, BoardStream
@@ -105,4 +105,4 @@ def stream_latest_readings(
 
 
 def _replay(job: StreamJob, tables: TableFolder) -> DataFrame:
-    return job.drain(ReplayedFeeds(tables, f"{job.folder}/landing"))
+    return job.drain(replayed_feeds(tables, job.inputs, f"{job.folder}/landing"))

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -29,7 +31,12 @@ SESSION_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings. Results are the same in any other session."""
+    """The running session, or a new one with the recommended settings.
+
+    Those only affect speed and display; results are the same in any session.
+    """
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName("tidegust")
     if master:
         builder = builder.master(master)
@@ -63,13 +70,20 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def side_by_side[T](spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:
+    """Run independent steps as concurrent Spark jobs, so that a small one leaves no core idle."""
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in started]
+
+
 def with_column_once(frame: DataFrame, name: str, expression: Column) -> DataFrame:
     """Add a costly column that later filters use without computing it again.
 
     Spark pushes a filter below a projection by copying the projected expression into it, but
     it never does so with the output of a generator.
     """
-    return frame.withColumn(name, F.explode(F.array(expression)))
+    return frame.withColumn(name, expression).withColumn(name, F.explode(F.array(name)))
 
 
 def local_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

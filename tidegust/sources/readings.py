@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tidegust.catalog import Catalog, Measure
 from tidegust.functions.exact import six_places
-from tidegust.functions.numbers import finite_or_null, is_blank, is_finite, is_number, to_number
+from tidegust.functions.numbers import is_blank, is_finite, is_number
 from tidegust.functions.times import ALL_TIME, TimeRange
 from tidegust.runtime import local_frame, with_column_once
 from tidegust.schemas import READINGS, SENSOR_TABLES
@@ -76,25 +76,21 @@ def _scan_slot(
     if DATE_PARTITION in rows.columns:
         rows = rows.where(time_range.touches(F.col(DATE_PARTITION)))
 
-    raw = F.col(slot.value_column)
-    if not _holds_text(rows, slot.value_column):
-        number = finite_or_null(raw.cast("double"))
-    elif strict:
-        number = F.when(is_blank(raw) | is_number(raw), to_number(raw)).otherwise(_refusal(raw))
+    raw, number = F.col(slot.value_column), F.col("_number")
+    if _holds_text(rows, slot.value_column):
+        parsed = F.when(is_number(raw), raw.try_cast("double"))
+        if strict:
+            parsed = parsed.when(~is_blank(raw), _refusal(raw))
+        rows = with_column_once(rows, "_number", parsed)
     else:
-        number = to_number(raw)
+        rows = rows.withColumn("_number", raw.cast("double"))
 
-    value = F.col("_number")
-    return (
-        with_column_once(rows, "_number", number)
-        .where(value.isNotNull())
-        .select(
-            _logical_name(entries).alias("measure"),
-            F.col(slot.series_column).alias("series_id"),
-            "time",
-            six_places(value).alias("value"),
-            "ingested_at",
-        )
+    return rows.where(is_finite(number)).select(
+        _logical_name(entries).alias("measure"),
+        F.col(slot.series_column).alias("series_id"),
+        "time",
+        six_places(number).alias("value"),
+        "ingested_at",
     )
 
 

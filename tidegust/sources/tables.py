@@ -43,6 +43,10 @@ class TableFolder(dict[str, DataFrame]):
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.{self.file_format}"
 
+    def schema(self, name: str) -> str:
+        """The table's declared schema, or its stored one if the library declares none."""
+        return INPUT_TABLES.get(name) or self[name].schema.toDDL()
+
     def catalog(self) -> Catalog:
         return Catalog.from_frame(self["measure_catalog"])
 

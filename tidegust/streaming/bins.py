@@ -33,8 +33,7 @@ class BinStream(StreamJob):
         time_range: TimeRange = ALL_TIME,
         period: str = "day",
     ):
-        super().__init__(spark, folder)
-        self.catalog = catalog
+        super().__init__(spark, folder, catalog)
         self.time_range = time_range
         self.period = period
         self.grid = BinGrid.over(time_range, bin_width)

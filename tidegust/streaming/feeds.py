@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegust.schemas import INPUT_TABLES
+from tidegust.runtime import side_by_side
 from tidegust.sources.files import Folder
-from tidegust.sources.tables import TableFolder
+from tidegust.sources.tables import TableFolder, Tables
 
 _ARRIVAL_COLUMNS = ("ingested_at", "submitted_at")
+_FINISHED = "finished.txt"
 
 # Spark skips files that are much older than the newest it has seen, unless told otherwise.
 _ANY_AGE = "36500d"
@@ -27,48 +30,40 @@ def file_stream(
     return reader.parquet(path)
 
 
-class LiveFeeds(dict[str, DataFrame]):
+def live_feeds(
+    tables: TableFolder, names: Sequence[str], files_per_batch: int | None = None
+) -> Tables:
     """Streams over Parquet tables that are folders, to which new files keep being added."""
+    return {
+        name: file_stream(tables.spark, tables.path(name), tables.schema(name), files_per_batch)
+        for name in names
+    }
 
-    def __init__(self, tables: TableFolder, files_per_batch: int | None = None):
-        super().__init__()
-        self.tables = tables
-        self.files_per_batch = files_per_batch
 
-    def __missing__(self, name: str) -> DataFrame:
-        path = self.tables.path(name)
-        self[name] = file_stream(self.tables.spark, path, INPUT_TABLES[name], self.files_per_batch)
-        return self[name]
-
-
-class ReplayedFeeds(dict[str, DataFrame]):
-    """Streams that deliver stored Parquet tables in about ``batches`` batches.
+def replayed_feeds(
+    tables: TableFolder, names: Sequence[str], landing: str, batches: int = 3
+) -> Tables:
+    """Streams that deliver stored Parquet tables in about this many batches.
 
     A table of many files is streamed where it lies. One of too few files is first laid out in
     ``landing`` as slices by time of arrival, which a restart finds and uses again.
     """
 
-    def __init__(self, tables: TableFolder, landing: str, batches: int = 3):
-        super().__init__()
-        self.tables = tables
-        self.landing = landing
-        self.batches = batches
-
-    def __missing__(self, name: str) -> DataFrame:
-        path, file_count = self.tables.path(name), len(self.tables[name].inputFiles())
-        if file_count < max(self.batches, 2):
-            path, file_count = self._sliced(name), self.batches
-        files_per_batch = math.ceil(file_count / self.batches)
-        self[name] = file_stream(self.tables.spark, path, INPUT_TABLES[name], files_per_batch)
-        return self[name]
-
-    def _sliced(self, name: str) -> str:
-        landing = Folder(self.tables.spark, self.landing)
-        note = f"{name}.path"
-        if note not in landing.names():
-            table = self.tables[name]
-            arrival = next(column for column in _ARRIVAL_COLUMNS if column in table.columns)
-            attempt = f"{name}-{uuid.uuid4().hex}"
-            table.repartitionByRange(self.batches, arrival).write.parquet(f"{self.landing}/{attempt}")
-            landing.publish(note, attempt)
-        return f"{self.landing}/{landing.read(note)}"
+    def replay(name: str) -> DataFrame:
+        table = tables[name]
+        path, file_count = tables.path(name), len(table.inputFiles())
+        if file_count < max(batches, 2):
+            path, file_count = _sliced(table, f"{landing}/{name}", batches), batches
+        return file_stream(tables.spark, path, tables.schema(name), math.ceil(file_count / batches))
+
+    return dict(zip(names, side_by_side(tables.spark, [partial(replay, name) for name in names])))
+
+
+def _sliced(table: DataFrame, folder: str, slices: int) -> str:
+    notes = Folder(table.sparkSession, folder)
+    if _FINISHED not in notes.names():
+        arrival = next(column for column in _ARRIVAL_COLUMNS if column in table.columns)
+        attempt = uuid.uuid4().hex
+        table.repartitionByRange(slices, arrival).write.parquet(f"{folder}/{attempt}")
+        notes.publish(_FINISHED, attempt)
+    return f"{folder}/{notes.read(_FINISHED)}"

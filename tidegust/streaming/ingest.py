@@ -13,7 +13,7 @@ from tidegust.plans.imports import row_quarantine
 from tidegust.plans.writer import reject_table, set_aside
 from tidegust.plans.writes import insert_missing
 from tidegust.runtime import materialize
-from tidegust.schemas import EVENT_COLUMNS, SERIES_KEY
+from tidegust.schemas import EVENT_COLUMNS, SENSOR_TABLES, SERIES_KEY
 from tidegust.sources.readings import scan_measures, unusable_rows
 from tidegust.sources.snapshots import Progress, SnapshotTable
 from tidegust.sources.tables import Tables
@@ -29,8 +29,7 @@ class ReadingStream(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, catalog: Catalog, period: str = "day"):
-        super().__init__(spark, folder)
-        self.catalog = catalog
+        super().__init__(spark, folder, catalog)
         self.quarantine = row_quarantine(spark, f"{self.folder}/quarantine")
         self.readings = SnapshotTable(
             spark,
@@ -39,6 +38,10 @@ class ReadingStream(StreamJob):
             utc_period("time", period),
         )
 
+    @property
+    def inputs(self) -> list[str]:
+        return sorted({*SENSOR_TABLES, *self.catalog.table_names})
+
     def source(self, streams: Tables) -> DataFrame:
         usable = scan_measures(streams, self.catalog).select(*_READING)
         return usable.unionByName(unusable_rows(streams, self.catalog), allowMissingColumns=True)
@@ -61,11 +64,14 @@ class PointStream(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, catalog: Catalog, events: EventTable):
-        super().__init__(spark, folder)
-        self.catalog = catalog
+        super().__init__(spark, folder, catalog)
         self.events = events
         self.rejects = reject_table(spark, f"{self.folder}/rejects")
 
+    @property
+    def inputs(self) -> list[str]:
+        return ["pending_points"]
+
     def source(self, streams: Tables) -> DataFrame:
         return streams["pending_points"]
 

@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tidegust.catalog import Catalog
 from tidegust.sources.snapshots import Progress
 from tidegust.sources.tables import Tables
 
@@ -14,9 +15,15 @@ from tidegust.sources.tables import Tables
 class StreamJob(ABC):
     """A job that keeps its tables and its stream checkpoint together in one folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, catalog: Catalog):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.catalog = catalog
+
+    @property
+    def inputs(self) -> list[str]:
+        """The tables that the job reads as streams."""
+        return self.catalog.table_names
 
     @abstractmethod
     def source(self, streams: Tables) -> DataFrame:

@@ -49,8 +49,7 @@ class AlertStream(StreamJob):
         max_gap: Duration = "90m",
         period: str = "day",
     ):
-        super().__init__(spark, folder)
-        self.catalog = catalog
+        super().__init__(spark, folder, catalog)
         self.max_gap = parse_duration(max_gap)
         by_period = utc_period("last_time", period)
         self.alerts = SnapshotTable(spark, f"{self.folder}/alerts", _ALERTS, by_period)
@@ -118,8 +117,7 @@ class BoardStream(StreamJob):
     def __init__(
         self, spark: SparkSession, folder: str, catalog: Catalog, time_range: TimeRange = ALL_TIME
     ):
-        super().__init__(spark, folder)
-        self.catalog = catalog
+        super().__init__(spark, folder, catalog)
         self.time_range = time_range
         self.board = SnapshotTable(spark, f"{self.folder}/board", READINGS, F.lit(0))
 
