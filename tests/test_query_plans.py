@@ -30,7 +30,7 @@ def operators(plan):
         ("interpolate_gaps", 3, 4),
         ("smoothed_series", 3, 4),
         ("reporting_gaps", 3, 4),
-        ("daily_rain_totals", 1, 4),
+        ("daily_rain_totals", 1, 5),
     ],
 )
 def test_each_table_is_scanned_once_and_stays_in_the_jvm(spark, odd_dir, name, scans, shuffles):

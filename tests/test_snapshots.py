@@ -40,6 +40,18 @@ def test_a_partition_can_be_emptied(open_table, notes):
     assert tuples(open_table().read()) == [(1, "a")]
 
 
+def test_compaction_merges_only_scattered_partitions(open_table, notes):
+    table = open_table()
+    table.append(notes((1, "a"), (2, "b")), {"job": 1})
+    table.append(notes((2, "b")))
+    tidy = table.read({"1"}).inputFiles()
+    table.compact(max_folders=1)
+
+    assert tuples(table.read()) == [(1, "a"), (2, "b"), (2, "b")]
+    assert table.read({"1"}).inputFiles() == tidy and len(table.read({"2"}).inputFiles()) == 1
+    assert open_table().has_reached({"job": 1})
+
+
 def test_a_failed_write_changes_nothing(open_table, notes):
     table = open_table()
     table.append(notes((1, "a")), {"job": 1})

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidegust.functions.exact import Total
 from tidegust.functions.times import HOUR, Instant, at, epoch_hour, parse_instant
-from tidegust.operators.bins import BINS_PER_BLOCK, bin_steps, bin_totals
+from tidegust.operators.bins import BINS_PER_BLOCK, HOURLY_PER_DEVICE, bin_steps, bin_totals
 from tidegust.operators.detectors import is_sustained
 from tidegust.operators.joins import join_summaries
 from tidegust.operators.sequences import overlapping_blocks
@@ -33,7 +33,7 @@ def forecast_daily_cycle(readings: DataFrame, train_until: Instant, hours_ahead:
     bin_start, current_value, actual_value and forecast_value.
     """
     cut_off = parse_instant(train_until)
-    means = bin_totals(readings).select(
+    means = bin_totals(readings, HOURLY_PER_DEVICE).select(
         "series_id",
         "bin_start",
         epoch_hour("bin_start").alias("hour"),
@@ -112,7 +112,7 @@ def predict_sustained(
 def _wind_features(readings: DataFrame, threshold: float, hours_ahead: int) -> DataFrame:
     """Each hour with its outcome and its ``features``, of which the first is its own level."""
     hours = materialize(
-        bin_steps(readings).select(
+        bin_steps(readings, HOURLY_PER_DEVICE).select(
             "series_id",
             "bin_start",
             "avg_value",

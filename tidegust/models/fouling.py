@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidegust.functions.times import hour_start
 from tidegust.models.moments import cell, eliminated
-from tidegust.models.shifts import abrupt_steps, hourly_levels
+from tidegust.models.shifts import level_traces, own_steps, trace_hours
 from tidegust.operators.bins import BINS_PER_BLOCK
 from tidegust.operators.joins import join_on, join_summaries
 from tidegust.operators.sequences import with_next, with_total_before
@@ -54,7 +54,7 @@ def estimate_fouling(
     starts nor ends with a cleaning, ``anchored`` is false and only the loss since its start is
     corrected.
     """
-    hours = materialize(_in_stretches(hourly_levels(salinity), min_score))
+    hours = materialize(_in_stretches(level_traces(salinity, min_score)))
     stretches = materialize(_stretches(_with_controls(hours, rainfall)))
     stretches = join_summaries(stretches, _rates(stretches), _PROBE, "stretch_count").select(
         *_STRETCH, "hour_count", "first_hour", "end_hour", "starts_clean", "final_loss", "rate"
@@ -81,15 +81,15 @@ def estimate_fouling(
     )
 
 
-def _in_stretches(levels: DataFrame, min_score: float) -> DataFrame:
+def _in_stretches(traces: DataFrame) -> DataFrame:
     """Number each probe's stretches. A cleaning's hour has the share of response ``regained``."""
     shift, before = F.col("shift"), F.col("level_before")
     cleanings = (
-        abrupt_steps(levels, min_score)
+        own_steps(traces)
         .where((shift > 0) & (before > 0))
         .select("series_id", "hour", (shift / (before + shift)).alias("regained"))
     )
-    own = levels.where("is_own").select("series_id", "hour", "value", "level", "gap")
+    own = trace_hours(traces).select("series_id", "hour", "value", "level", "gap")
     hours = materialize(join_on(own, cleanings, ["series_id", "hour"], "left"))
     opens = F.col("regained").isNotNull() | F.col("gap").isNull() | (F.col("gap") > _MAX_OUTAGE)
     block = F.floor(F.col("hour") / BINS_PER_BLOCK)

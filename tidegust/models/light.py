@@ -33,9 +33,11 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 1) -> D
     """
     profiles = materialize(profiles)
     labelled = profiles.withColumn("label", F.lit(0))
-    if not profiles.isEmpty():
+    k = profiles.select("profile").distinct().limit(clusters).count()
+    if k > 1:
         vectors = profiles.withColumn("features", array_to_vector("profile"))
-        k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-9, predictionCol="label")
+        # One seeding step per cluster finds k seeds even if a few wild profiles dwarf the rest.
+        k_means = KMeans(k=k, initSteps=k, seed=seed, maxIter=100, tol=1e-9, predictionCol="label")
         labelled = k_means.fit(vectors).transform(vectors).drop("features")
 
     while True:

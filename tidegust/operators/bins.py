@@ -72,6 +72,9 @@ class BinGrid:
 
 HOURLY = BinGrid()
 
+# For readings that are all of one measure.
+HOURLY_PER_DEVICE = BinGrid(keys=("series_id",))
+
 
 def bin_totals(readings: DataFrame, grid: BinGrid = HOURLY) -> DataFrame:
     """Count, exact sum, minimum and maximum of every observed bin. Empty bins give no row."""

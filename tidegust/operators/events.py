@@ -6,6 +6,9 @@ series marks a network-wide event. Of an event's versions the highest is current
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -164,32 +167,16 @@ def event_evidence(
 ) -> DataFrame:
     """Summarise the readings around each current event, and how many came after it was written.
 
-    A network-wide event takes all series of its measure. The range join is an equi-join on time
-    blocks. Events that fit are broadcast, and the readings never shuffle; otherwise the blocks
-    shrink to an hour, which spreads a busy series or measure over many tasks.
+    A network-wide event takes all series of its measure. Such events are few but match every
+    reading, so they are joined apart from those of single series.
     """
     before, after = parse_duration(before), parse_duration(after)
     events = materialize(events.select(*EVENT_KEY, "version"))
-    day_blocks = (before + after) // DAY + 2
-    is_small = fits_broadcast(measured_bytes(events) * day_blocks)
-    block_size = micros(DAY if is_small else HOUR)
-
-    windows = overlapping_blocks(
-        events, F.unix_micros("time"), block_size, behind=micros(after) - 1, ahead=micros(before)
-    )
-    scopes = F.array_distinct(F.array("series_id", F.lit(None)))
-    offered = overlapping_blocks(readings, F.unix_micros("time"), block_size).select(
-        "measure",
-        F.explode(scopes).alias("series_id"),
-        "block",
-        F.col("time").alias("read_at"),
-        "value",
-        "ingested_at",
+    is_network_wide = F.col("series_id").isNull()
+    evidence = _readings_around(events.where(is_network_wide), readings, ["measure"], before, after)
+    evidence = evidence.unionByName(
+        _readings_around(events.where(~is_network_wide), readings, SERIES_KEY, before, after)
     )
-    read_at = F.col("read_at")
-    evidence = join_on(
-        offered, F.broadcast(windows) if is_small else windows, [*SERIES_KEY, "block"]
-    ).where((read_at >= shifted("time", -before)) & (read_at < shifted("time", after)))
     return (
         evidence.unionByName(events, allowMissingColumns=True)
         .groupBy(*EVENT_KEY)
@@ -200,3 +187,23 @@ def event_evidence(
             F.max("value").alias("max_value"),
         )
     )
+
+
+def _readings_around(
+    events: DataFrame, readings: DataFrame, keys: Sequence[str], before: timedelta, after: timedelta
+) -> DataFrame:
+    """A range join, as an equi-join on blocks of time.
+
+    Events that fit are broadcast, and the readings never shuffle. Otherwise the blocks shrink from
+    a day to an hour, which spreads a busy series over many tasks.
+    """
+    is_small = fits_broadcast(measured_bytes(events) * ((before + after) // DAY + 2))
+    size, position = micros(DAY if is_small else HOUR), F.unix_micros("time")
+    windows = overlapping_blocks(events, position, size, micros(after) - 1, micros(before))
+    offered = overlapping_blocks(readings, position, size).select(
+        *keys, "block", F.col("time").alias("read_at"), "value", "ingested_at"
+    )
+    read_at = F.col("read_at")
+    return offered.join(F.broadcast(windows) if is_small else windows, [*keys, "block"]).where(
+        (read_at >= shifted("time", -before)) & (read_at < shifted("time", after))
+    )

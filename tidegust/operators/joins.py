@@ -55,16 +55,20 @@ def join_summaries(
     return join_on(rows, F.broadcast(heavy), keys).unionByName(join_on(light_rows, summaries, keys))
 
 
-def without_keys_of(rows: DataFrame, large: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in a much larger table.
+def narrowed_to(large: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Thin a large table, ahead of a shuffle, to the rows that match a frame of wanted keys.
 
-    A plain anti join would shuffle that table. If the rows' keys fit a broadcast, it is filtered
-    by them in place and only the matches shuffle.
+    That pays only if the keys can be broadcast. Otherwise the table is returned whole, so the
+    caller must not depend on the filter. ``wanted`` is evaluated twice.
     """
-    rows = materialize(rows)
-    wanted, taken = rows.select(*keys), large.select(*keys)
-    if fits_broadcast(measured_bytes(wanted)):
-        taken = join_on(taken, F.broadcast(wanted), keys, "left_semi")
+    if not fits_broadcast(measured_bytes(wanted)):
+        return large
+    return join_on(large, F.broadcast(wanted), wanted.columns, "left_semi")
+
+
+def without_keys_of(rows: DataFrame, large: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Those of the materialized ``rows`` whose key does not occur in a much larger table."""
+    taken = narrowed_to(large.select(*keys), rows.select(*keys))
     return join_on(rows, taken.distinct(), keys, "left_anti")
 
 

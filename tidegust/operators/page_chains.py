@@ -29,12 +29,11 @@ def order_pages(parsed: DataFrame) -> DataFrame:
             )
         )
     )
-    longest = links.groupBy("query_id").count().agg(F.max("count")).first()[0] or 0
-    state, stride = _first_hops(links), 1
-    while stride < longest:
-        state, stride = _doubled(materialize(state), stride), 2 * stride
+    state, stride = materialize(_first_hops(links)), 1
+    while not state.where(F.col("page_no") == stride).isEmpty():
+        state, stride = materialize(_doubled(state, stride)), 2 * stride
 
-    placed = materialize(links.join(state.select("page_id", "page_no", "rows_before"), "page_id"))
+    placed = materialize(links.join(state, "page_id", "left"))
     queries = placed.groupBy("query_id").agg(
         F.bool_or(F.col("page_no").isNotNull() & F.col("next_token").isNull()).alias("complete"),
         F.count("*").alias("page_count"),
@@ -49,14 +48,15 @@ def _first_hops(links: DataFrame) -> DataFrame:
     successors = links.select(
         "query_id", F.col("request_token").alias("next_token"), F.col("page_id").alias("target")
     )
-    is_first = F.col("request_token").isNull()
-    return links.join(successors, ["query_id", "next_token"], "left").select(
+    hops = links.join(successors, ["query_id", "next_token"]).select(
+        "page_id", "target", F.col("row_count").cast("bigint").alias("rows_passed")
+    )
+    firsts = links.where(F.col("request_token").isNull()).select(
         "page_id",
-        "target",
-        F.col("row_count").cast("bigint").alias("rows_passed"),
-        F.when(is_first, 1).cast("bigint").alias("page_no"),
-        F.when(is_first, 0).cast("bigint").alias("rows_before"),
+        F.lit(1).cast("bigint").alias("page_no"),
+        F.lit(0).cast("bigint").alias("rows_before"),
     )
+    return _per_page(firsts, hops)
 
 
 def _doubled(state: DataFrame, stride: int) -> DataFrame:
@@ -77,11 +77,11 @@ def _doubled(state: DataFrame, stride: int) -> DataFrame:
         F.col("far_target").alias("target"),
         (F.col("rows_passed") + F.col("far_rows")).alias("rows_passed"),
     )
-    # A loop reaches a page again at a later position, which the minimum discards.
-    return (
-        state.select("page_id", "page_no", "rows_before")
-        .unionByName(reached)
-        .unionByName(longer, allowMissingColumns=True)
-        .groupBy("page_id")
-        .agg(*(F.min(name).alias(name) for name in state.columns if name != "page_id"))
-    )
+    placed = state.where(F.col("page_no").isNotNull()).select(*reached.columns)
+    return _per_page(placed.union(reached), longer)
+
+
+def _per_page(placed: DataFrame, hops: DataFrame) -> DataFrame:
+    """Each page's place and pointer. A loop places a page again, later, which the minimum drops."""
+    facts = placed.unionByName(hops, allowMissingColumns=True)
+    return facts.groupBy("page_id").agg(*(F.min(name).alias(name) for name in facts.columns[1:]))

@@ -38,7 +38,9 @@ def render_page_rows(parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
 def render_body(body: str) -> list[str]:
     """The lines of one readable page."""
     page = json.loads(body, parse_int=str, parse_float=str)
-    return [_row_text(page["ColumnInfo"], row) for row in page["Rows"]]
+    lines = (_row_text(page["ColumnInfo"], row) for row in page["Rows"])
+    # JSON can escape half of a surrogate pair, which UTF-8 cannot hold. Spark writes "?" for it.
+    return [line.encode(errors="replace").decode() for line in lines]
 
 
 def _is_nested(column: Column) -> Column:

@@ -101,6 +101,8 @@ def overlapping_blocks(
     def block_of(place: Column) -> Column:
         return F.call_function("div", place - F.pmod(place, size), F.lit(size))
 
+    if not behind and not ahead:
+        return rows.withColumns({"block": block_of(position), "is_own": F.lit(True)})
     reached = F.sequence(block_of(position - ahead), block_of(position + behind))
     return rows.withColumn("block", F.explode(reached)).withColumn(
         "is_own", F.col("block") == block_of(position)
@@ -123,37 +125,39 @@ def merge_runs(
     can be applied twice: first within blocks, then to the runs that touch a block's edge.
     """
 
-    def merged(pieces: DataFrame, scope: list[str], joins: Callable, *extra: Column) -> DataFrame:
-        in_order = Window.partitionBy(*scope).orderBy("start_time")
-        joined = joins(lambda column: F.lag(column).over(in_order))
+    def numbered(pieces: DataFrame, scope: str, joins: Callable) -> DataFrame:
+        in_order = Window.partitionBy(*keys, scope).orderBy("start_time")
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return (
-            pieces.withColumn("_opens", F.when(joined, 0).otherwise(1))
-            .withColumn("_run", F.sum("_opens").over(so_far))
-            .groupBy(*scope, "_run")
-            .agg(
-                F.min("start_time").alias("start_time"),
-                F.max("end_time").alias("end_time"),
-                *summaries,
-                *extra,
-            )
+        joined = joins(lambda column: F.lag(column).over(in_order))
+        return pieces.withColumn("_opens", F.when(joined, 0).otherwise(1)).withColumns(
+            {"_run": F.sum("_opens").over(so_far), "_closes": F.lead("_opens").over(in_order)}
         )
 
-    in_block = Window.partitionBy(*keys, "_block").orderBy("start_time")
-    at_edge = F.lag("_block").over(in_block).isNull() | F.lead("_block").over(in_block).isNull()
-    blocked = spans.withColumn("_block", block).withColumn("_at_edge", at_edge)
-    local = merged(blocked, [*keys, "_block"], continues, F.max("_at_edge").alias("_at_edge"))
+    extent = [F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time")]
+    at_edge = (F.col("_run") == 1) | F.col("_closes").isNull()
+    is_alone = F.col("_opens") + F.col("_closes") == 2
+    local = (
+        numbered(spans.withColumn("_block", block), "_block", continues)
+        .where(at_edge | ~is_alone | keep)
+        .groupBy(*keys, "_block", "_run")
+        .agg(*extent, *summaries, F.max(at_edge).alias("_at_edge"))
+    )
 
     # Inner runs are final, so they stay with their block; only the edge runs of a group meet.
     candidates = local.where(F.col("_at_edge") | keep).withColumn(
         "_scope", F.when(~F.col("_at_edge"), F.col("_block"))
     )
-    runs = merged(
-        candidates,
-        [*keys, "_scope"],
-        lambda previous: (previous("_block") != F.col("_block")) & continues(previous),
+
+    def continues_across(previous: Callable[[str], Column]) -> Column:
+        return (previous("_block") != F.col("_block")) & continues(previous)
+
+    return (
+        numbered(candidates, "_scope", continues_across)
+        .groupBy(*keys, "_scope", "_run")
+        .agg(*extent, *summaries)
+        .where(keep)
+        .drop("_scope", "_run")
     )
-    return runs.where(keep).drop("_scope", "_run")
 
 
 def _sum_before(keys: Sequence[str], order: str) -> Column:

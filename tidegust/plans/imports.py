@@ -21,13 +21,13 @@ _PAGE_ROW = ("page_id", "row_no")
 _READING_KEY = (*schemas.SERIES_KEY, "time")
 
 
-def row_quarantine(spark: SparkSession, path: str) -> SnapshotTable:
-    """Sensor rows that give no reading."""
+def row_quarantine(spark: SparkSession, path: str, period: str = "month") -> SnapshotTable:
+    """Sensor rows that give no reading, by time of arrival."""
     schema = (
         "table_name string, series_id string, time timestamp, measure_name string, "
         "raw_text string, ingested_at timestamp, reason string"
     )
-    return SnapshotTable(spark, path, schema, F.col("reason"))
+    return SnapshotTable(spark, path, schema, utc_period("ingested_at", period))
 
 
 class PageImport:
@@ -89,7 +89,7 @@ class PageImport:
         Returns the readings that this call inserted.
         """
         offers = page_readings(self.load(_of_kind(pages, ["readings"], catalog)))
-        missing = without_keys_of(offers, known, _READING_KEY)
+        missing = without_keys_of(materialize(offers), known, _READING_KEY)
         return insert_missing(self.readings, missing, _READING_KEY)
 
 

@@ -21,9 +21,10 @@ def record_table(spark: SparkSession, path: str, period: str = "month") -> Snaps
     return SnapshotTable(spark, path, schema, utc_period("time", period))
 
 
-def reject_table(spark: SparkSession, path: str) -> SnapshotTable:
+def reject_table(spark: SparkSession, path: str, period: str = "month") -> SnapshotTable:
     """Rejected points, whole, with the reason."""
-    return SnapshotTable(spark, path, f"{schemas.PENDING_POINTS}, reason string", F.col("reason"))
+    schema = f"{schemas.PENDING_POINTS}, reason string"
+    return SnapshotTable(spark, path, schema, utc_period("submitted_at", period))
 
 
 def write_points(

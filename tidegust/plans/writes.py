@@ -9,7 +9,7 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 
-from tidegust.operators.joins import join_on
+from tidegust.operators.joins import without_keys_of
 from tidegust.runtime import materialize
 from tidegust.sources.snapshots import SnapshotTable
 
@@ -58,6 +58,5 @@ def insert_missing(table: SnapshotTable, rows: DataFrame, key: Sequence[str]) ->
     """
     if table.partitions:
         rows = materialize(rows)
-        stored_keys = table.read(table.partitions_of(rows)).select(*key)
-        rows = join_on(rows, stored_keys, key, "left_anti")
+        rows = without_keys_of(rows, table.read(table.partitions_of(rows)), key)
     return table.append(rows)

@@ -115,6 +115,12 @@ class SnapshotTable:
         folders = [self._folder(write, partition) for partition in written]
         return self.spark.read.schema(self.schema).parquet(*folders) if folders else self.read(())
 
+    def compact(self, max_folders: int = 32) -> None:
+        """Rewrite the partitions that appends have split over many folders."""
+        folders = self._state["partitions"]
+        if scattered := {partition for partition in folders if len(folders[partition]) > max_folders}:
+            self.rewrite(scattered, self.read(scattered))
+
     def unused_folders(self) -> list[str]:
         """Data folders that the table no longer uses, for a retention policy to expire."""
         written = {

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegust.catalog import Catalog
-from tidegust.functions.times import utc_date, utc_period
+from tidegust.functions.times import HOUR, time_bin, utc_date, utc_period
+from tidegust.operators.joins import narrowed_to
 from tidegust.operators.points import check_points, event_records
 from tidegust.plans.event_table import EventTable
 from tidegust.plans.imports import row_quarantine
 from tidegust.plans.writer import reject_table, set_aside
-from tidegust.plans.writes import insert_missing
 from tidegust.runtime import materialize
 from tidegust.schemas import EVENT_COLUMNS, SENSOR_TABLES, SERIES_KEY
 from tidegust.sources.readings import scan_measures, unusable_rows
@@ -30,7 +30,7 @@ class ReadingStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, catalog: Catalog, period: str = "day"):
         super().__init__(spark, folder, catalog)
-        self.quarantine = row_quarantine(spark, f"{self.folder}/quarantine")
+        self.quarantine = row_quarantine(spark, f"{self.folder}/quarantine", period)
         self.readings = SnapshotTable(
             spark,
             f"{self.folder}/readings",
@@ -50,12 +50,31 @@ class ReadingStream(StreamJob):
         is_usable = F.col("reason").isNull()
         if not self.quarantine.has_reached(progress):
             self.quarantine.append(batch.where(~is_usable), progress)
-        distinct = batch.where(is_usable).select(*_READING).distinct()
-        insert_missing(self.readings, distinct.withColumn("reading_date", utc_date("time")), _READING)
+        # One aggregation drops both the batch's own repeats and what is already stored.
+        offered = batch.where(is_usable).select(*_READING, F.lit(True).alias("is_new"))
+        fresh = (
+            offered.union(self._stored_near(offered).select(*_READING, F.lit(False)))
+            .groupBy(*_READING)
+            .agg(F.every("is_new").alias("is_new"))
+            .where("is_new")
+        )
+        self.readings.append(fresh.withColumn("reading_date", utc_date("time")))
+        self.readings.compact()
+        self.quarantine.compact()
 
     def read(self) -> DataFrame:
         return self.readings.read()
 
+    def _stored_near(self, offered: DataFrame) -> DataFrame:
+        """The stored readings of the device-hours that a batch falls in."""
+        if not self.readings.partitions:
+            return self.readings.read()
+        hours = materialize(offered.select("series_id", time_bin("time", HOUR).alias("time")).distinct())
+        stored = self.readings.read(self.readings.partitions_of(hours))
+        return narrowed_to(
+            stored.withColumn("hour", time_bin("time", HOUR)), hours.withColumnRenamed("time", "hour")
+        )
+
 
 class PointStream(StreamJob):
     """Applies chart points to an event table, so that the highest version of each event wins.
@@ -78,6 +97,7 @@ class PointStream(StreamJob):
     def apply(self, batch: DataFrame, progress: Progress) -> None:
         checked = materialize(check_points(batch, self.catalog))
         set_aside(checked, self.rejects)
+        self.rejects.compact()
         self.events.upsert(event_records(checked))
 
     def read(self) -> DataFrame:

@@ -53,5 +53,6 @@ class StreamJob(ABC):
 
     def drain(self, streams: Tables) -> DataFrame:
         """Consume everything that has arrived, and return the stored result."""
-        self.start(streams).awaitTermination()
+        if self.inputs:
+            self.start(streams).awaitTermination()
         return self.read()
