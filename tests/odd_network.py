@@ -1,4 +1,4 @@
-"""A small, hostile set of input tables. Every row, corrupt ones included, is made up for the tests."""
+"""Small, hostile input tables. Every row, corrupt ones included, is made up for the tests."""
 
 import json
 import math
@@ -18,6 +18,9 @@ FLOATS = ["a", "f2", "", None]
 _EDGES = [AS_OF, AS_OF + TICK, AS_OF - 30 * DAY, AS_OF - 30 * DAY - TICK, AS_OF - 365 * DAY]
 _BAD_TEXTS = [None, "", "  ", "calm", "NaN", "Infinity", "41F", "7,5", "２１", "1e999", "21\n", "5d"]
 _BAD_NUMBERS = [None, math.nan, math.inf, -math.inf, -9999.0, 0.0, -0.0]
+_PAUSE_MINUTES = {20: 9, 45: 9, 60: 9, 90: 2, 120: 2, 121: 1, 420: 0.3, 480: 0.3}
+_ODD_MILLIS = [None, -1, 0, 253402300799999, 253402300800000]
+_POINT_VALUES = ["1.5", "-2", " 0.4in", "", "  ", "1e2x", "3e", None, "NaN", "~3", "1e999"]
 
 
 def odd_tables(seed=7):
@@ -36,6 +39,10 @@ def odd_tables(seed=7):
     }
 
 
+def _weighted(rng, weights):
+    return rng.choices(list(weights), weights.values())[0]
+
+
 def _weather(rng, hours):
     return {
         "wind": 20 + 4 * math.sin(hours / 5) if rng.random() < 0.7 else rng.choice([20, 20.005]),
@@ -47,7 +54,8 @@ def _weather(rng, hours):
 
 def _logger(rng, hours):
     light = max(0, 900 * math.sin(hours * math.pi / 12)) * rng.random()
-    return {"tempf": 38.5 if hours % 24 > 19 or hours % 24 < 3 else rng.gauss(38, 1), "lumensft2": light}
+    stuck_overnight = not 3 <= hours % 24 <= 19
+    return {"tempf": 38.5 if stuck_overnight else rng.gauss(38, 1), "lumensft2": light}
 
 
 def _probe(rng, hours):
@@ -79,11 +87,12 @@ def _feed(rng, devices, report, encode):
             time = start
             while time < start + 56 * HOUR:
                 times.append(time)
-                time += rng.choices([20, 45, 60, 90, 120, 121, 420, 480], [9, 9, 9, 2, 2, 1, 0.3, 0.3])[0] * MINUTE
+                time += _weighted(rng, _PAUSE_MINUTES) * MINUTE
         for time in times:
             for name, value in report(rng, time.timestamp() / 3600).items():
                 delay = rng.choice([-MINUTE, TICK, TICK, TICK, HOUR, HOUR + TICK, 7 * DAY, 9 * DAY])
-                rows += [(time, device, name, encode(rng, value), time + delay)] * rng.choice([1, 1, 2])
+                row = (time, device, name, encode(rng, value), time + delay)
+                rows += [row] * rng.choice([1, 1, 2])
                 if rng.random() < 0.05:
                     rows.append((time, device, name, encode(rng, value + 1), time + delay))
     rng.shuffle(rows)
@@ -115,7 +124,9 @@ _KINDS = [
     ("threshold", "high", "watertemprt", "tempf"),
     ("threshold", "high", "humidity", "humidity"),
 ]
-_EVENT_TIMES = [jan(1), jan(2), jan(16), jan(23, 7, 31), jan(31), utc("2023-01-31"), utc("2023-06-01")]
+_EVENT_TIMES = [
+    jan(1), jan(2), jan(16), jan(23, 7, 31), jan(31), utc("2023-01-31"), utc("2023-06-01")
+]
 
 
 def _stored_events(rng):
@@ -138,11 +149,11 @@ def _pending_points(rng):
             (
                 number * 997 - 5000,
                 rng.choice([1, 1, 1, 2, number]),
-                *rng.choices([(kind, classification), ("", "high"), (kind, None)], [20, 1, 1])[0],
-                rng.choices([measure, None], [30, 1])[0],
+                *_weighted(rng, {(kind, classification): 20, ("", "high"): 1, (kind, None): 1}),
+                _weighted(rng, {measure: 30, None: 1}),
                 rng.choice(STATIONS),
-                rng.choices([x, None, -1, 0, 253402300799999, 253402300800000], [30, 1, 1, 1, 1, 1])[0],
-                rng.choice(["1.5", "-2", " 0.4in", "", "  ", "1e2x", "3e", None, "NaN", "~3", "1e999"]),
+                _weighted(rng, {x: 30, **dict.fromkeys(_ODD_MILLIS, 1)}),
+                rng.choice(_POINT_VALUES),
                 rng.choice(["1", "NaN"]),
                 "0",
                 AS_OF + rng.choice([-2000, -1, 0, 999, 1000]) * TICK,
@@ -197,11 +208,20 @@ def _result_pages():
         {"Time": "2023-05-14 16:00:00.000000000", "Value": cell("NaN")},
     ]
     trend = column("trend", TimeSeriesMeasureValueColumnInfo=column())
-    trends = [[{"TimeSeriesValue": points}, "a"], [{"TimeSeriesValue": points}], [None], [{"TimeSeriesValue": []}]]
+    trends = [
+        [{"TimeSeriesValue": points}, "a"],
+        [{"TimeSeriesValue": points}],
+        [None],
+        [{"TimeSeriesValue": []}],
+    ]
     grid = column("grid", ArrayColumnInfo=column(ArrayColumnInfo=column()))
     nested = [grid, column("r", RowColumnInfo=[column("p"), grid]), column()]
-    grid_value = {"ArrayValue": [{"ArrayValue": [cell("1"), cell(None)]}, cell(None), {"ArrayValue": []}]}
-    nested_rows = [[grid_value, {"RowValue": {"Data": [cell("a, b=c"), grid_value]}}, "7"], [None] * 3]
+    grid_value = {
+        "ArrayValue": [{"ArrayValue": [cell("1"), cell(None)]}, cell(None), {"ArrayValue": []}]
+    }
+    nested_rows = [
+        [grid_value, {"RowValue": {"Data": [cell("a, b=c"), grid_value]}}, "7"], [None] * 3
+    ]
 
     def link(rows, token):
         return page(["x", "x", "y"], [["1", "2", "3"]] * rows, token)
@@ -262,10 +282,25 @@ CELLS = [
         3,
         "rain",
         "",
-        [(jan(2), 2.0), None, (None, 1.0), (jan(1), math.nan), (jan(1, 0, 30), 5.0), (jan(2), -1.0)],
+        [
+            (jan(2), 2.0),
+            None,
+            (None, 1.0),
+            (jan(1), math.nan),
+            (jan(1, 0, 30), 5.0),
+            (jan(2), -1.0),
+        ],
         ["", None],
         [[0.0000005, -0.0000004, 1e21, 1.5e300, math.nan, math.inf, -math.inf]],
         ("Velk 2", (40, True)),
     ),
-    (4, "rain", "a", [(jan(1), None), (jan(3), math.inf), (jan(4), 1.0)], ["x"], [], ("", (None, False))),
+    (
+        4,
+        "rain",
+        "a",
+        [(jan(1), None), (jan(3), math.inf), (jan(4), 1.0)],
+        ["x"],
+        [],
+        ("", (None, False)),
+    ),
 ]

@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.support import assert_same_rows, grouped, records, tuples, view_records
+from tests.support import assert_same_rows, grouped, records, view_records
 from tidegust.operators.charts import chart_datasets, points_to_keep
 from tidegust.operators.series import packed_derivative, unnest_series
 from tidegust.queries import charts, series
@@ -36,13 +36,15 @@ def assert_chart(row, points, entry):
     points = sorted((dict(list(point.items())[1:]) for point in points), key=lambda p: p["x"])
     document = json.loads(row["envelope"])
     assert document["metadata"] == asdict(entry)
-    assert (row["point_count"], row["units"], row["title"]) == (len(points), entry.units, entry.title)
+    assert (row["units"], row["title"]) == (entry.units, entry.title)
+    assert row["point_count"] == len(points)
     assert [point["x"] for point in document["dataset"]] == [point["x"] for point in points]
     assert_same_rows(document["dataset"], points)
     if not points:
         assert document["hints"] == [] and row["lowest_x"] is None and row["highest_y"] is None
         return
-    for hint, (kind, pick, name) in zip(document["hints"], [("max", max, "highest"), ("min", min, "lowest")], strict=True):
+    extremes = [("max", max, "highest"), ("min", min, "lowest")]
+    for hint, (kind, pick, name) in zip(document["hints"], extremes, strict=True):
         extreme = pick(points, key=lambda point: round(point["y"], 6))
         assert hint["type"] == kind
         assert_same_rows([hint[kind]], [extreme])
@@ -71,14 +73,18 @@ def test_every_rainy_station_gets_a_chart(spark, data_dir):
 
 def test_the_earliest_point_wins_a_tie_at_six_decimals(spark):
     rows = [("wind", x, y, "1", "0") for x, y in [(3, 0.3 - 1e-9), (1, 0.3), (2, 0.1 + 0.2)]]
-    points = local_frame(spark, rows, "measure string, x long, y double, event_parm1 string, event_parm2 string")
+    points = local_frame(
+        spark, rows, "measure string, x long, y double, event_parm1 string, event_parm2 string"
+    )
     (chart,) = records(chart_datasets(points, ["measure"]))
     assert chart["lowest"]["x"] == chart["highest"]["x"] == 1
 
 
 def assert_thinned(times, values, kept, tolerance):
     def error(first, last):
-        line = np.interp(times[first:last], [times[first], times[last]], [values[first], values[last]])
+        line = np.interp(
+            times[first:last], [times[first], times[last]], [values[first], values[last]]
+        )
         return np.abs(values[first:last] - line).max()
 
     anchors = np.flatnonzero(kept)
@@ -116,7 +122,9 @@ def test_smoothing_equals_the_recurrence(spark, data_dir, half_life_minutes):
             weight = 0.5 ** ((hour["bin_start"] - since).total_seconds() / 60 / half_life_minutes)
             level, since = weight * level + (1 - weight) * hour["avg_value"], hour["bin_start"]
             hour["smoothed"] = level if abs(level) >= 1e-6 else 0.0
-    assert_same_rows(records(series.smoothed_series(spark, data_dir, f"{half_life_minutes}m")), expected)
+    assert_same_rows(
+        records(series.smoothed_series(spark, data_dir, f"{half_life_minutes}m")), expected
+    )
 
 
 def test_packed_and_unpacked_series_agree(spark, odd_dir):

@@ -17,9 +17,12 @@ def test_list_describes_every_query(capsys):
 
 
 def test_run_takes_settings_and_saves_the_result(spark, tmp_path):
-    data = write_tables(tmp_path, weather_data=[(jan(5, hour), "a", "temp", "9", jan(6)) for hour in (1, 2)])
+    data = write_tables(
+        tmp_path, weather_data=[(jan(5, hour), "a", "temp", "9", jan(6)) for hour in (1, 2)]
+    )
     settings = ["--set", "measure=temp", "--set", "threshold=8.5", "--set", "as_of=2024-01-06"]
-    main(["run", "sustained_threshold_events", "--data", data, *settings, "--save", f"{data}/out", "--format", "json"])
+    saving = ["--save", f"{data}/out", "--format", "json"]
+    main(["run", "sustained_threshold_events", "--data", data, *settings, *saving])
     (saved,) = (tmp_path / "out").glob("*.json")
     assert json.loads(saved.read_text())["y"] == 9
 
@@ -34,6 +37,11 @@ def test_a_bad_setting_is_a_usage_error(spark, tiny_dir, capsys, setting):
 def test_follow_catches_up_with_a_feed(spark, tmp_path):
     wind = STANDARD_CATALOG.only("wind")
     data = write_tables(tmp_path, measure_catalog=tuples(wind.to_frame(spark)))
-    write_rows(f"{data}/weather_data.parquet/1.parquet", "weather_data", [(jan(5), "a", "wind", "9", jan(5))])
+    write_rows(
+        f"{data}/weather_data.parquet/1.parquet",
+        "weather_data",
+        [(jan(5), "a", "wind", "9", jan(5))],
+    )
     main(["follow", "board", "--data", data, "--output", f"{data}/job"])
-    assert tuples(BoardStream(spark, f"{data}/job", wind).read(jan(5)), "value", "silent") == [(9, False)]
+    board = BoardStream(spark, f"{data}/job", wind).read(jan(5))
+    assert tuples(board, "value", "silent") == [(9, False)]

@@ -18,7 +18,8 @@ from tidegust.runtime import local_frame
 
 def evaluate(spark, function, values, data_type="string"):
     frame = local_frame(spark, [(value,) for value in values], f"value {data_type}")
-    return [row["result"] for row in records(frame.select(function(F.col("value")).alias("result")))]
+    results = frame.select(function(F.col("value")).alias("result"))
+    return [row["result"] for row in records(results)]
 
 
 def check(spark, function, cases, data_type="string"):
@@ -66,7 +67,9 @@ def test_a_range_bounds_its_bins():
 
 def test_whole_text_must_be_a_finite_number(spark):
     good = {" 21 ": 21.0, "+3.5": 3.5, "1.2e+01": 12.0, "5.": 5.0, "-.5": -0.5}
-    bad = ["", ".", "NaN", "Infinity", "41F", "5d", "7,5", "２１", "1e999", "0x10", "\t1", "1\n", None]
+    bad = [
+        "", ".", "NaN", "Infinity", "41F", "5d", "7,5", "２１", "1e999", "0x10", "\t1", "1\n", None
+    ]
     check(spark, numbers.to_number, good | dict.fromkeys(bad))
 
 
@@ -89,7 +92,7 @@ def test_malformed_threshold_is_refused(threshold):
 def test_values_round_half_away_from_zero_to_six_places(spark):
     cases = {0.0000005: 0.000001, -1.2345675: -1.234568, 20.1: 20.1, 1e305: 1e305}
     check(spark, six_places, cases, "double")
-    assert [math.copysign(1, zero) for zero in evaluate(spark, six_places, [-0.0, -1e-9], "double")] == [1, 1]
+    assert str(evaluate(spark, six_places, [-0.0, -1e-9], "double")) == "[0.0, 0.0]"
 
 
 def test_a_rate_that_equals_a_threshold_compares_equal(spark):
@@ -100,11 +103,15 @@ def test_a_rate_that_equals_a_threshold_compares_equal(spark):
 def rounded_means(spark, groups):
     rows = [(number, float(value)) for number, group in enumerate(groups) for value in group]
     frame = local_frame(spark, rows, "number int, value double")
-    return [mean for _, mean in tuples(frame.groupBy("number").agg(Total.of(F.col("value")).rounded_mean()))]
+    means = frame.groupBy("number").agg(Total.of(F.col("value")).rounded_mean())
+    return [mean for _, mean in tuples(means)]
 
 
 def decimal_means(groups):
-    return [float((sum(group) / len(group)).quantize(Decimal("0.01"), ROUND_HALF_UP)) for group in groups]
+    return [
+        float((sum(group) / len(group)).quantize(Decimal("0.01"), ROUND_HALF_UP))
+        for group in groups
+    ]
 
 
 def test_means_that_end_in_half_a_cent_round_away_from_zero(spark):

@@ -64,7 +64,9 @@ def test_upsert_survives_a_stop_and_then_keeps_everything(spark, odd_dir, tmp_pa
 
 
 def test_run_reports_counts_per_rule_and_timing(spark, events):
-    (report,) = schedule.run_rules(weather(spark, WINDY), STANDARD_CATALOG, STANDARD_RULES, events, jan(31))
+    (report,) = schedule.run_rules(
+        weather(spark, WINDY), STANDARD_CATALOG, STANDARD_RULES, events, jan(31)
+    )
     assert (report.processed, report.ingested, report.ingested_per_rule) == (1, 1, {1: 1, 2: 0})
     assert report.start_time < report.end_time and report.elapsed_ms > 0
 
@@ -80,7 +82,9 @@ def test_a_long_rule_list_is_run_in_groups(spark, events, monkeypatch):
 def test_an_older_run_overwrites_nothing_newer(spark, events):
     corrected = [*WINDY, (jan(20, 2), "a", "wind", "60", jan(25))]
     schedule.run_rules(weather(spark, corrected), STANDARD_CATALOG, STANDARD_RULES, events, jan(31))
-    (report,) = schedule.run_rules(weather(spark, WINDY), STANDARD_CATALOG, STANDARD_RULES, events, jan(24))
+    (report,) = schedule.run_rules(
+        weather(spark, WINDY), STANDARD_CATALOG, STANDARD_RULES, events, jan(24)
+    )
     assert (report.processed, report.ingested) == (1, 0)
     assert tuples(events.read(), "value", "version") == [(50.0, epoch_millis(jan(31)))]
 
@@ -88,7 +92,9 @@ def test_an_older_run_overwrites_nothing_newer(spark, events):
 def test_catching_up_skips_the_finished_runs(spark, events):
     def runs_until(day):
         times = schedule.run_times(jan(17), jan(day))
-        return schedule.catch_up(weather(spark, WINDY), STANDARD_CATALOG, STANDARD_RULES, events, times)
+        return schedule.catch_up(
+            weather(spark, WINDY), STANDARD_CATALOG, STANDARD_RULES, events, times
+        )
 
     assert [report.ingested for report in runs_until(30)] == [0, 1]
     assert len(runs_until(31)) == 1
@@ -105,8 +111,12 @@ def test_refresh_removes_a_days_last_event(spark, events):
 def test_invalid_rules_are_reported_and_the_others_run(spark, odd_dir, events, caplog):
     rules = TableFolder(spark, odd_dir)["detection_rules"].where("rule_id in (1, 7, 10)")
     with caplog.at_level(logging.WARNING, "tidegust"):
-        (report,) = schedule.run_rule_table(weather(spark, WINDY), STANDARD_CATALOG, rules, events, jan(31))
-    assert sorted(caplog.messages) == ["skipping rule 10: bad_bin_width", "skipping rule 7: duplicate_key"]
+        (report,) = schedule.run_rule_table(
+            weather(spark, WINDY), STANDARD_CATALOG, rules, events, jan(31)
+        )
+    assert sorted(caplog.messages) == [
+        "skipping rule 10: bad_bin_width", "skipping rule 7: duplicate_key"
+    ]
     assert report.ingested_per_rule == {1: 1}
 
 
@@ -114,7 +124,9 @@ def test_write_report_counts_what_was_stored(spark, odd_dir, tmp_path):
     points = TableFolder(spark, odd_dir)["pending_points"]
     stored = writer.record_table(spark, f"{tmp_path}/records")
     rejects = writer.reject_table(spark, f"{tmp_path}/rejects")
-    first, retry = (writer.write_points(points, STANDARD_CATALOG, stored, rejects) for _ in range(2))
+    first, retry = (
+        writer.write_points(points, STANDARD_CATALOG, stored, rejects) for _ in range(2)
+    )
 
     assert (first.ingested, first.rejected) == (stored.read().count(), rejects.read().count())
     assert first.processed == retry.processed == first.ingested + first.rejected == 700
@@ -132,7 +144,8 @@ def test_import_versions_its_records_and_quarantines_the_rest(spark, odd_dir, tm
     pages.import_page_events(spark, odd_dir, jan(31), str(tmp_path))
     imported = PageImport(spark, str(tmp_path))
     assert set(tuples(imported.events.read(), "version")) == {(epoch_millis(jan(31)),)}
-    assert {row["body"] for row in records(imported.unreadable_pages.read())} > set(UNREADABLE_BODIES)
+    quarantined = {row["body"] for row in records(imported.unreadable_pages.read())}
+    assert quarantined > set(UNREADABLE_BODIES)
     assert tuples(imported.unusable_rows.read(), "row_no", "reason") == [
         (4, "bad_time"),
         (5, "bad_time"),

@@ -10,7 +10,15 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, grouped, jan, readings_frame, records, tuples, view_records
+from tests.support import (
+    assert_same_rows,
+    grouped,
+    jan,
+    readings_frame,
+    records,
+    tuples,
+    view_records,
+)
 from tidegust.functions.times import HOUR, MINUTE, TimeRange, at
 from tidegust.models import baselines, channels, forecasts, light
 from tidegust.queries import models
@@ -65,15 +73,20 @@ def test_clipping_edge_cases(spark, values_per_task):
         "exactly three deviations": [centre] * 17 + [centre - 10_000, centre + 10_000],
         "never settles": [0, 1] * 20 + [10**power for power in range(2, 15)],
     }
-    readings = readings_frame(spark, [(name, jan(1), v / 1e6) for name in series for v in series[name]])
+    readings = readings_frame(
+        spark, [(name, jan(1), v / 1e6) for name in series for v in series[name]]
+    )
     expected = [{"measure": "wind", "series_id": name, **clipped(series[name])} for name in series]
     assert [row["round_count"] for row in expected] == [0, 0, 0, 10]
-    assert_same_rows(records(baselines.clipped_baselines(readings, values_per_task=values_per_task)), expected)
+    assert_same_rows(
+        records(baselines.clipped_baselines(readings, values_per_task=values_per_task)), expected
+    )
 
 
 def test_station_offsets(spark, data_dir):
     hourly = """
-        SELECT series_id, hour_no, (sum(micro) + count(*) * 5000) // (count(*) * 10000) / 100 AS mean
+        SELECT series_id, hour_no,
+               (sum(micro) + count(*) * 5000) // (count(*) * 10000) / 100 AS mean
         FROM readings
         WHERE measure = 'wind' AND value BETWEEN 0 AND 90
           AND (FROM clock) - us BETWEEN 0 AND 30 * 86400000000
@@ -84,7 +97,9 @@ def test_station_offsets(spark, data_dir):
     offset = defaultdict(float)
     for _ in range(10):
         level = {h: np.mean([r["mean"] - offset[r["series_id"],] for r in hours[h]]) for h in hours}
-        offset = {s: np.mean([r["mean"] - level[r["hour_no"],] for r in stations[s]]) for s in stations}
+        offset = {
+            s: np.mean([r["mean"] - level[r["hour_no"],] for r in stations[s]]) for s in stations
+        }
     centre = np.mean(list(offset.values()))
     expected = [
         {"series_id": key[0], "hour_count": len(stations[key]), "wind_offset": offset[key] - centre}
@@ -95,14 +110,17 @@ def test_station_offsets(spark, data_dir):
 
 def test_water_quality_outliers(spark, data_dir):
     columns = ", ".join(f"min(value) FILTER (measure = '{name}') AS {name}" for name in CHANNELS)
-    reports = f"SELECT series_id, time, {columns} FROM readings GROUP BY ALL HAVING {'+'.join(CHANNELS)} NOT NULL"
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in CHANNELS)
+    reports = f"SELECT series_id, time, {columns} FROM readings GROUP BY ALL HAVING {complete}"
     expected = []
     for rows in grouped(view_records(data_dir, reports), "series_id").values():
         if len(rows) >= 50:
             values = np.array([[row[name] for name in CHANNELS] for row in rows])
             centred = values - values.mean(axis=0)
             scores = (centred @ np.linalg.inv(np.cov(values.T)) * centred).sum(axis=1)
-            expected += [{**row, "score": score} for row, score in zip(rows, scores) if score > 18.47]
+            expected += [
+                {**row, "score": score} for row, score in zip(rows, scores) if score > 18.47
+            ]
     assert expected
     assert_same_rows(records(models.water_quality_outliers(spark, data_dir)), expected)
 
@@ -111,11 +129,13 @@ def test_a_singular_series_is_skipped_and_a_perfect_line_has_no_error(spark):
     rng, rows = random.Random(2), []
     for minute in range(80):
         a = 9000.0 if minute == 0 else round(rng.gauss(15000, 300), 2)
-        for series, b in {"free": rng.gauss(5, 1), "constant": 0.1, "tied": round(0.7 * a + 3, 6)}.items():
+        partners = {"free": rng.gauss(5, 1), "constant": 0.1, "tied": round(0.7 * a + 3, 6)}
+        for series, b in partners.items():
             time = jan(1) + minute * MINUTE
             rows += [("a", series, time, a, time), ("b", series, time, b, time)]
     readings = local_frame(spark, rows, READINGS)
-    assert tuples(channels.unusual_reports(readings, ["a", "b"]), "series_id", "a") == [("free", 9000.0)]
+    unusual = channels.unusual_reports(readings, ["a", "b"])
+    assert tuples(unusual, "series_id", "a") == [("free", 9000.0)]
     lines = {row["series_id"]: row for row in records(channels.fit_calibration(readings, "a", "b"))}
     assert lines.keys() == {"free", "tied"}
     assert lines["tied"]["rmse"] < 1e-9 and lines["tied"]["slope"] == pytest.approx(0.7)
@@ -126,7 +146,8 @@ def test_forecast_beats_persistence_on_the_held_out_week(spark, sample_dir):
     hours = """
         WITH means AS (
             SELECT series_id, hour_no, avg(micro) / 1e6 AS mean FROM readings
-            WHERE measure = 'watertemprt' AND value BETWEEN 0 AND 120 AND time >= '2024-01-24' GROUP BY ALL
+            WHERE measure = 'watertemprt' AND value BETWEEN 0 AND 120 AND time >= '2024-01-24'
+            GROUP BY ALL
         )
         SELECT a.series_id, make_timestamptz(a.hour_no * 3600000000) AS bin_start,
                a.mean AS current_value, b.mean AS actual_value
@@ -135,7 +156,8 @@ def test_forecast_beats_persistence_on_the_held_out_week(spark, sample_dir):
     """
     assert_same_rows(records(forecast.drop("forecast_value")), view_records(sample_dir, hours))
     table = pd.DataFrame(records(forecast))
-    errors = table[["forecast_value", "current_value"]].sub(table.actual_value, axis=0).abs().median()
+    guesses = table[["forecast_value", "current_value"]]
+    errors = guesses.sub(table.actual_value, axis=0).abs().median()
     assert np.isfinite(table.forecast_value).all()
     assert errors.forecast_value < 0.4 * errors.current_value
 
@@ -162,8 +184,16 @@ def test_wind_warning_ranks_the_held_out_outcomes(spark, sample_dir):
 @pytest.mark.parametrize(
     ("measure", "predict", "column"),
     [
-        ("watertemprt", lambda readings: forecasts.forecast_daily_cycle(readings, jan(24)), "forecast_value"),
-        ("wind", lambda readings: forecasts.predict_sustained(readings, 20, jan(24)), "probability"),
+        (
+            "watertemprt",
+            lambda readings: forecasts.forecast_daily_cycle(readings, jan(24)),
+            "forecast_value",
+        ),
+        (
+            "wind",
+            lambda readings: forecasts.predict_sustained(readings, 20, jan(24)),
+            "probability",
+        ),
     ],
 )
 def test_predictions_use_no_later_reading(spark, sample_dir, measure, predict, column):
@@ -177,21 +207,26 @@ def test_predictions_use_no_later_reading(spark, sample_dir, measure, predict, c
 
 def test_predictions_need_no_history(spark):
     readings = readings_frame(spark, [("new", jan(25), 5), ("new", jan(25, 1), 19)])
-    assert tuples(forecasts.forecast_daily_cycle(readings, jan(24)), "forecast_value") == [(5,), (19,)]
-    (_, calm), (_, fresh) = tuples(forecasts.predict_sustained(readings, 20, jan(24)), "bin_start", "probability")
+    forecast = forecasts.forecast_daily_cycle(readings, jan(24))
+    assert tuples(forecast, "forecast_value") == [(5,), (19,)]
+    warning = forecasts.predict_sustained(readings, 20, jan(24))
+    (_, calm), (_, fresh) = tuples(warning, "bin_start", "probability")
     assert 0 < calm < fresh < 1
 
 
 def test_light_clusters_are_tight_and_settled(spark, sample_dir):
     days = """
-        SELECT series_id, DATE '1970-01-01' + day_no AS reading_date, list(mean ORDER BY part) AS profile
+        SELECT series_id, DATE '1970-01-01' + day_no AS reading_date,
+               list(mean ORDER BY part) AS profile
         FROM (SELECT series_id, day_no, hour_no // 3 AS part, avg(value) AS mean FROM readings
               WHERE measure = 'waterlight' AND value >= 0 GROUP BY ALL)
         GROUP BY ALL HAVING count(*) = 8
     """
     by_day = grouped(view_records(sample_dir, days), "series_id", "reading_date")
     rows = records(models.cluster_light_profiles(spark, sample_dir))
-    profiles = np.array([by_day.pop((row["series_id"], row["reading_date"]))[0]["profile"] for row in rows])
+    profiles = np.array(
+        [by_day.pop((row["series_id"], row["reading_date"]))[0]["profile"] for row in rows]
+    )
     labels = np.array([row["cluster_no"] for row in rows])
     assert not by_day and set(labels) == {0, 1, 2, 3}
 
@@ -200,7 +235,7 @@ def test_light_clusters_are_tight_and_settled(spark, sample_dir):
     assert (distances.argmin(axis=1) == labels).all()
     assert [row["distance"] for row in rows] == pytest.approx(distances.min(axis=1))
     assert [row["mean_light"] for row in rows] == pytest.approx(profiles.mean(axis=1))
-    assert (distances.min(axis=1) ** 2).sum() < 0.5 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
+    assert (distances.min(axis=1) ** 2).mean() < 0.5 * profiles.var(axis=0).sum()
 
 
 @pytest.mark.parametrize("levels", [[0.1] * 3, [0.1, 0.1, 7.0], [0.0] * 50 + [1e-3, 1e3, 1e6, 1e9]])

@@ -42,7 +42,10 @@ def test_each_table_is_scanned_once_and_stays_in_the_jvm(spark, odd_dir, name, s
 def test_filters_and_columns_reach_the_scan(spark, odd_dir):
     plan = executed_plan(all_queries()["sustained_threshold_events"](spark, odd_dir))
     pushed = re.search("PushedFilters: (.*)", plan)[1]
-    assert all(each in pushed for each in ("measure_name,wind", "GreaterThanOrEqual(time", "LessThanOrEqual(time"))
+    assert all(
+        each in pushed
+        for each in ("measure_name,wind", "GreaterThanOrEqual(time", "LessThanOrEqual(time")
+    )
     assert "ingested_at" not in re.search("ReadSchema: (.*)", plan)[1]
 
 

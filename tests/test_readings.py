@@ -24,7 +24,9 @@ def weather(spark, *texts):
 
 
 def test_measures_are_listed_in_ordinal_order(spark, odd_dir):
-    names = ["watertemp", "temp", "wind", "rain", "waterlight", "watertemprt", "tds", "salinity", "ec"]
+    names = [
+        "watertemp", "temp", "wind", "rain", "waterlight", "watertemprt", "tds", "salinity", "ec"
+    ]
     assert STANDARD_CATALOG.names == names
     assert [row.measure for row in queries.list_measures(spark, odd_dir).collect()] == names
 

@@ -26,7 +26,10 @@ def rows(spark):
 
 
 def in_order(rows):
-    return [sorted(group, key=lambda row: row["place"]) for group in grouped(records(rows), "key").values()]
+    return [
+        sorted(group, key=lambda row: row["place"])
+        for group in grouped(records(rows), "key").values()
+    ]
 
 
 @pytest.mark.parametrize("size", BLOCK_SIZES)
@@ -58,7 +61,9 @@ def test_runs_cross_block_boundaries(rows, size):
         summaries=[F.min("value").alias("value"), F.sum("n").alias("n")],
         keep=F.col("n") >= 3,
     )
-    runs = [list(run) for group in in_order(rows) for _, run in groupby(group, lambda row: row["value"])]
+    runs = [
+        list(run) for group in in_order(rows) for _, run in groupby(group, lambda row: row["value"])
+    ]
     expected = {
         (run[0]["key"], run[0]["place"], run[-1]["place"], run[0]["value"], len(run))
         for run in runs

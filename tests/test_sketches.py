@@ -15,7 +15,9 @@ def assert_quantile(found, values, share, error):
 def test_value_quantiles(spark, data_dir):
     exact = view_records(data_dir, f"SELECT measure, {MONTH.format('time')}, value FROM readings")
     months = grouped(exact, "measure", "month_start")
-    found = grouped(records(readings.approx_value_quantiles(spark, data_dir)), "measure", "month_start")
+    found = grouped(
+        records(readings.approx_value_quantiles(spark, data_dir)), "measure", "month_start"
+    )
     assert found.keys() == months.keys()
     for month, rows in found.items():
         values = [row["value"] for row in months[month]]
@@ -27,7 +29,9 @@ def test_value_quantiles(spark, data_dir):
 
 def test_arrival_lag(spark, data_dir):
     lag = "(epoch_us(ingested_at) - epoch_us(time)) / 1e6 AS lag"
-    exact = view_records(data_dir, f"SELECT table_name, {MONTH.format('ingested_at')}, {lag} FROM sensor_rows")
+    exact = view_records(
+        data_dir, f"SELECT table_name, {MONTH.format('ingested_at')}, {lag} FROM sensor_rows"
+    )
     months = grouped(exact, "table_name", "month_start")
     found = records(readings.approx_arrival_lag(spark, data_dir))
     assert len(found) == len(months)

@@ -28,7 +28,9 @@ def empty_dir(spark, tmp_path_factory):
 @pytest.fixture(scope="module")
 def results(request, spark):
     """The rows of every selected case. The queries are small, so several run at once."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     queries = all_queries()
 
     def run(name, folder):

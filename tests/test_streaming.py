@@ -3,7 +3,15 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_same_rows, jan, records, sql_records, stopping_at, tuples, write_rows
+from tests.support import (
+    assert_same_rows,
+    jan,
+    records,
+    sql_records,
+    stopping_at,
+    tuples,
+    write_rows,
+)
 from tidegust.catalog import STANDARD_CATALOG
 from tidegust.functions.times import epoch_millis
 from tidegust.plans.event_table import EventTable
@@ -49,7 +57,9 @@ def test_late_wind_removes_one_event_and_changes_a_later_duration(report):
 
     other_station = [("b", jan(5, 0), 50), ("b", jan(5, 1), 50)]
     windy = [("a", jan(day, hour), 30) for day, hour in [(1, 0), (1, 1), (2, 0), (5, 0), (5, 1)]]
-    assert after(*windy, *other_station) == [(x(1), 30, None), (x(2), 30, 23 * 3600), (x(5), 110 / 3, 73 * 3600)]
+    assert after(*windy, *other_station) == [
+        (x(1), 30, None), (x(2), 30, 23 * 3600), (x(5), 110 / 3, 73 * 3600)
+    ]
     assert after(("a", jan(2, 0, 30), 0)) == [(x(1), 30, None), (x(5), 40, 96 * 3600)]
 
 
@@ -57,7 +67,11 @@ def test_late_rain_changes_the_rates_on_both_sides(report):
     def after(*readings):
         return tuples(report(RateStream, "rain", readings, 15), "series_id", "x", "y")
 
-    bursts = [(series, time, value) for series in (None, "b") for time, value in [(jan(1, 22), 0), (jan(2), 40)]]
+    bursts = [
+        (series, time, value)
+        for series in (None, "b")
+        for time, value in [(jan(1, 22), 0), (jan(2), 40)]
+    ]
     assert after(*bursts) == [(None, x(2), 0.2), ("b", x(2), 0.2)]
     assert after((None, jan(1, 23), 30)) == [(None, x(1), 0.3), ("b", x(2), 0.2)]
 
@@ -81,11 +95,16 @@ def test_an_older_reading_replaces_nothing_on_the_board(report):
 
 def test_the_greatest_point_wins_a_tie_across_batches(spark, tmp_path, deliver):
     def after(point_id, submitted_at):
-        point = (point_id, 1, "threshold", "high", "wind", None, 0, str(point_id), "1", "0", submitted_at)
+        point = (
+            point_id, 1, "threshold", "high", "wind", None, 0, str(point_id), "1", "0", submitted_at
+        )
         arguments = (STANDARD_CATALOG, EventTable(spark, f"{tmp_path}/events"))
         return tuples(deliver(PointStream, arguments, "pending_points", [point]), "value")
 
-    assert [after(5, jan(2)), after(7, jan(2)), after(6, jan(2)), after(9, jan(1))] == [[(5,)]] + [[(7,)]] * 3
+    assert after(5, jan(2)) == [(5,)]
+    assert after(7, jan(2)) == [(7,)]
+    assert after(6, jan(2)) == [(7,)]
+    assert after(9, jan(1)) == [(7,)]
 
 
 @pytest.mark.parametrize(
@@ -107,7 +126,9 @@ def test_a_batch_that_is_delivered_again_counts_once(spark, odd_dir, tmp_path, n
     assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]*"))) == 3
     if name == "stream_ingest_readings":
         quarantine = ReadingStream(spark, str(tmp_path), STANDARD_CATALOG).quarantine.read()
-        assert_same_rows(records(quarantine), sql_records(odd_dir, statement("quarantine_readings")))
+        assert_same_rows(
+            records(quarantine), sql_records(odd_dir, statement("quarantine_readings"))
+        )
 
 
 def test_a_table_of_many_files_is_replayed_without_a_copy(spark, tmp_path):
@@ -115,6 +136,8 @@ def test_a_table_of_many_files_is_replayed_without_a_copy(spark, tmp_path):
         row = (jan(1), "a", "wind", str(day), jan(day))
         write_rows(tmp_path / "weather_data.parquet" / f"{day}.parquet", "weather_data", [row])
     job = BinStream(spark, f"{tmp_path}/job", STANDARD_CATALOG.only("wind"))
-    bins = job.drain(replayed_feeds(TableFolder(spark, str(tmp_path)), job.inputs, f"{tmp_path}/landing"))
+    bins = job.drain(
+        replayed_feeds(TableFolder(spark, str(tmp_path)), job.inputs, f"{tmp_path}/landing")
+    )
     assert tuples(bins, "reading_count", "avg_value") == [(6, 3.5)]
     assert not (tmp_path / "landing").exists()

@@ -2,6 +2,7 @@
 
 import json
 import math
+from datetime import datetime
 from decimal import ROUND_HALF_UP, Context, Decimal
 from pathlib import Path
 
@@ -20,6 +21,8 @@ from tidegust.sources.pages import parse_pages
 def shown(value):
     if value is None:
         return "NULL"
+    if isinstance(value, datetime):
+        return str(epoch_millis(value))
     if isinstance(value, list):
         return f"[{', '.join(map(shown, value))}]"
     if isinstance(value, float) and math.isfinite(value):
@@ -30,7 +33,8 @@ def shown(value):
 
 def fields(row):
     return ", ".join(
-        fields(value) if isinstance(value, dict) else f"{name}={shown(value)}" for name, value in row.items()
+        fields(value) if isinstance(value, dict) else f"{name}={shown(value)}"
+        for name, value in row.items()
     )
 
 
@@ -47,26 +51,28 @@ def test_nested_rows(spark, data_dir, tmp_path):
 
 
 def test_series(spark, data_dir, tmp_path):
-    def point_text(point):
-        return point and "{" + fields({**point, "time": point["time"] and epoch_millis(point["time"])}) + "}"
-
-    expected = [
-        (cell_id, len(points or []), "points=NULL" if points is None else shown([*map(point_text, points)]))
-        for cell_id, points in map(dict.values, sql_records(data_dir, "SELECT cell_id, points FROM series_cells"))
-    ]
+    expected = []
+    for row in sql_records(data_dir, "SELECT cell_id, points FROM series_cells"):
+        points = [point and "{" + fields(point) + "}" for point in row["points"] or []]
+        line = "points=NULL" if row["points"] is None else shown(points)
+        expected.append((row["cell_id"], len(points), line))
     assert tuples(text.render_series(spark, data_dir, f"{tmp_path}/out")) == sorted(expected)
     assert lines_in(tmp_path / "out") == sorted(line for *_, line in expected)
 
 
 def test_any_schema_can_be_rendered(spark):
-    schema = "`a.b` int, tags map<string,double>, parts array<struct<n:int,at:timestamp>>, raw binary"
-    frame = local_frame(spark, [(1, {"k": 2.50, "none": None}, [{"n": 3, "at": jan(1)}, None], b"\xff")], schema)
-    line = "a.b=1, tags=[k=2.5, none=NULL], parts=[n=3, at=1704067200000, NULL], raw=FF"
+    schema = "`a.b` int, tags map<string,double>, ps array<struct<n:int,at:timestamp>>, raw binary"
+    frame = local_frame(
+        spark, [(1, {"k": 2.50, "none": None}, [{"n": 3, "at": jan(1)}, None], b"\xff")], schema
+    )
+    line = "a.b=1, tags=[k=2.5, none=NULL], ps=[n=3, at=1704067200000, NULL], raw=FF"
     assert tuples(with_line(frame), "line") == [(line,)]
 
 
 def test_parsing_undoes_rendering_of_flat_rows(spark):
-    frame = local_frame(spark, [(1, "wx-ø", 0.25, None)], "id int, source string, y double, x bigint")
+    frame = local_frame(
+        spark, [(1, "wx-ø", 0.25, None)], "id int, source string, y double, x bigint"
+    )
     parsed = parse_fields(with_line(frame), ["id"])
     expected = [(1, "id", "1"), (2, "source", "wx-ø"), (3, "y", "0.25"), (4, "x", "NULL")]
     assert tuples(parsed, "field_no", "field_name", "field_value") == expected
@@ -76,7 +82,8 @@ def test_events_survive_a_round_trip_through_text_files(spark, data_dir):
     expected = []
     for event in view_records(data_dir, "SELECT * FROM current_events"):
         x, y, parm = epoch_millis(event["time"]), event["value"], event["event_parm1"]
-        line = fields({key: event[key] for key in ("measure", "series_id")} | {"x": x, "y": y, "eventParm1": parm})
+        series = {key: event[key] for key in ("measure", "series_id")}
+        line = fields({**series, "x": x, "y": y, "eventParm1": parm})
         expected.append((line, x, float(shown(y)) if math.isfinite(y) else None, parm))
     assert tuples(text.event_text_round_trip(spark, data_dir)) == sorted(expected)
 
@@ -90,7 +97,9 @@ def page_value(info, datum):
         case "RowValue":
             return ", ".join(map(page_value, inner, content["Data"]))
         case "TimeSeriesValue":
-            return shown([f"{{time={p['Time']}, value={page_value(inner, p['Value'])}}}" for p in content])
+            return shown(
+                [f"{{time={p['Time']}, value={page_value(inner, p['Value'])}}}" for p in content]
+            )
         case "ArrayValue":
             return label + shown([page_value(inner, item) for item in content])
     return label + shown(None if kind == "NullValue" else content)
@@ -112,7 +121,8 @@ def test_page_columns_nest_to_any_depth(spark):
     for _ in range(40):
         info, value = column(ArrayColumnInfo=info), {"ArrayValue": [value]}
     saved = local_frame(spark, [(1, page([info], [[value]]))], "page_id int, body string")
-    assert tuples(render_page_rows(parse_pages(saved), []), "line") == [("[" * 40 + "7" + "]" * 40,)]
+    rendered = render_page_rows(parse_pages(saved), [])
+    assert tuples(rendered, "line") == [("[" * 40 + "7" + "]" * 40,)]
 
 
 def test_a_folder_of_page_files_gives_its_layouts(spark, tmp_path):
@@ -124,5 +134,8 @@ def test_a_folder_of_page_files_gives_its_layouts(spark, tmp_path):
     for _ in range(2):
         target = PageImport(spark, f"{tmp_path}/import")
         layouts = page_layouts(target.load_files(f"{tmp_path}/files"))
-        assert tuples(layouts) == [("", 1, 0), ("unreadable", len(unreadable), 0), ("x:scalar,:array", 2, 6)]
-        assert sorted(row["body"] for row in records(target.unreadable_lines.read())) == sorted(unreadable)
+        assert tuples(layouts) == [
+            ("", 1, 0), ("unreadable", len(unreadable), 0), ("x:scalar,:array", 2, 6)
+        ]
+        quarantined = [row["body"] for row in records(target.unreadable_lines.read())]
+        assert sorted(quarantined) == sorted(unreadable)

@@ -55,7 +55,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidegust", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    commands.add_parser("list", help="show the queries and their settings").set_defaults(action=_list)
+    listing = commands.add_parser("list", help="show the queries and their settings")
+    listing.set_defaults(action=_list)
 
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--data", required=True, help="folder that holds the input tables")

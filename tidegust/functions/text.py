@@ -82,9 +82,8 @@ def _listed(items: Column) -> Column:
 
 
 def _fields(value: Column, struct: T.StructType) -> Column:
-    return F.concat_ws(
-        SEPARATOR, *(render_value(value[field.name], field.dataType, field.name) for field in struct)
-    )
+    parts = [render_value(value[field.name], field.dataType, field.name) for field in struct]
+    return F.concat_ws(SEPARATOR, *parts)
 
 
 def _point(point: Column, struct: T.StructType) -> Column:

@@ -37,7 +37,9 @@ def clipped_baselines(
     per value. A series with few distinct values, as nearly all have, is then clipped within one
     task, and any other by one aggregation per pass.
     """
-    histogram = materialize(readings.groupBy(*SERIES_KEY, "value").agg(F.count("*").alias("copies")))
+    histogram = materialize(
+        readings.groupBy(*SERIES_KEY, "value").agg(F.count("*").alias("copies"))
+    )
     small, large = split_by_group_size(histogram, SERIES_KEY, values_per_task)
     baselines = _clip_within_tasks(small, deviations, max_passes)
     if large is None:

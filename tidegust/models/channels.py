@@ -81,7 +81,9 @@ def unusual_reports(
     scored = join_summaries(reports, models, ["series_id"], "report_count")
     for j in channels:
         predicted = sum(coefficient(i, j) * F.col(f"surprise_{i}") for i in range(j))
-        scored = scored.withColumn(f"surprise_{j}", F.col(measures[j]) - F.col(f"mean_{j}") - predicted)
+        scored = scored.withColumn(
+            f"surprise_{j}", F.col(measures[j]) - F.col(f"mean_{j}") - predicted
+        )
     score = sum(F.col(f"surprise_{j}") ** 2 / F.col(cell(j, j)) for j in channels)
     return scored.select("series_id", "time", *measures, score.alias("score")).where(
         F.col("score") > min_score

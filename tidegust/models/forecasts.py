@@ -10,7 +10,7 @@ import math
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidegust.functions.exact import Total
@@ -25,7 +25,9 @@ from tidegust.runtime import materialize
 _PRIOR_HOURS = 12
 
 
-def forecast_daily_cycle(readings: DataFrame, train_until: Instant, hours_ahead: int = 6) -> DataFrame:
+def forecast_daily_cycle(
+    readings: DataFrame, train_until: Instant, hours_ahead: int = 6
+) -> DataFrame:
     """Forecast one measure's hourly mean, for series that follow a daily cycle.
 
     The network's median change is learned for each hour of the day. Each series then learns how
@@ -104,9 +106,8 @@ def predict_sustained(
     else:
         # With nothing to learn from, the risk simply grows toward even odds at the threshold.
         log_odds = 8 * (features[0] - 1)
-    return calm.where(F.col("bin_start") >= at(cut_off)).select(
-        "series_id", "bin_start", "avg_value", "outcome", (1 / (1 + F.exp(-log_odds))).alias("probability")
-    )
+    upcoming = calm.where(F.col("bin_start") >= at(cut_off))
+    return upcoming.withColumn("probability", 1 / (1 + F.exp(-log_odds))).drop("features")
 
 
 def _wind_features(readings: DataFrame, threshold: float, hours_ahead: int) -> DataFrame:
@@ -143,13 +144,15 @@ def _wind_features(readings: DataFrame, threshold: float, hours_ahead: int) -> D
     )
     return (
         overlapping_blocks(hours, F.col("hour"), BINS_PER_BLOCK, behind=23, ahead=hours_ahead)
-        .withColumns({"features": features, "outcome": F.max("qualifies").over(_hours(1, hours_ahead))})
+        .withColumns(
+            {"features": features, "outcome": F.max("qualifies").over(_hours(1, hours_ahead))}
+        )
         .where("is_own")
         .select("series_id", "bin_start", "avg_value", "outcome", "features")
     )
 
 
-def _hours(first: int, last: int):
+def _hours(first: int, last: int) -> WindowSpec:
     return Window.partitionBy("series_id", "block").orderBy("hour").rangeBetween(first, last)
 
 

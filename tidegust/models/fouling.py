@@ -99,10 +99,10 @@ def _in_stretches(traces: DataFrame) -> DataFrame:
 
 
 def _with_controls(hours: DataFrame, rainfall: DataFrame) -> DataFrame:
-    """Add each hour's relative ``departure``, the mean one of the ``others``, and the ``runoff``."""
+    """Add each hour's relative ``departure``, that of the ``others``, and the ``runoff``."""
     usual = hours.groupBy(*_PROBE).agg(F.avg("level").alias("usual"), F.count("*").alias("rows"))
     departure = F.try_divide("level", "usual") - 1
-    hours = join_summaries(hours, usual, _PROBE, "rows").withColumn("departure", departure).drop("rows")
+    hours = join_summaries(hours, usual, _PROBE, "rows").withColumn("departure", departure)
 
     delay = F.col("delay")
     washes = rainfall.withColumn("delay", F.explode(F.sequence(F.lit(0), F.lit(5 * _RUNOFF_HOURS))))
@@ -163,6 +163,7 @@ def _rates(stretches: DataFrame) -> DataFrame:
     weight = F.col("cycle_weight") + F.col(cell(_TIME, _TIME)) / _DEPARTURE_VARIANCE
     evidence = F.col("cycle_evidence") - F.col(cell(_TIME, _DEPARTURE)) / _DEPARTURE_VARIANCE
     probes = eliminated(probes, len(_TERMS), pivots=_TIME)
-    network_rate = probes.agg(F.sum(evidence) / (F.sum(weight) + 1 / _RATE_VARIANCE)).first()[0] or 0.0
+    pooled = F.sum(evidence) / (F.sum(weight) + 1 / _RATE_VARIANCE)
+    network_rate = probes.agg(pooled).first()[0] or 0.0
     rate = (evidence + network_rate / _RATE_VARIANCE) / (weight + 1 / _RATE_VARIANCE)
     return probes.select(*_PROBE, "stretch_count", F.greatest(rate, F.lit(0.0)).alias("rate"))

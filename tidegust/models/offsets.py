@@ -1,4 +1,4 @@
-"""How far each station reads above or below the network, although they report in different hours."""
+"""How far each station reads above or below the network, whichever hours it reports in."""
 
 from __future__ import annotations
 

@@ -48,7 +48,9 @@ def chart_envelopes(datasets: DataFrame, catalog: Catalog) -> DataFrame:
         slots = [F.when(F.lit(slot == kind), F.col(point)).alias(slot) for slot in ("max", "min")]
         return F.struct(F.lit(kind).alias("type"), *slots)
 
-    hints = F.when(F.col("dataset").isNotNull(), F.array(hint("max", "highest"), hint("min", "lowest")))
+    hints = F.when(
+        F.col("dataset").isNotNull(), F.array(hint("max", "highest"), hint("min", "lowest"))
+    )
     document = F.struct(
         F.coalesce("dataset", F.array()).alias("dataset"),
         F.coalesce(hints, F.array()).alias("hints"),

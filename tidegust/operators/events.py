@@ -62,7 +62,7 @@ def merge_events(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def with_outcomes(after: DataFrame, before: DataFrame) -> DataFrame:
-    """Tell for each event of a merged table whether it was ``inserted``, ``updated`` or ``kept``."""
+    """Mark each event of a merged table as ``inserted``, ``updated`` or ``kept``."""
     old_version = F.col("_old_version")
     outcome = (
         F.when(old_version.isNull(), "inserted")
@@ -83,7 +83,9 @@ def event_revisions(history: DataFrame) -> DataFrame:
     versions = history.select(*EVENT_KEY, *_STATE, "version").distinct()
     ordinary, crowded = split_by_group_size(versions, EVENT_KEY, 1 << VERSION_BLOCK_BITS)
     revisions = _revisions(ordinary, blocked=False)
-    return revisions if crowded is None else revisions.unionByName(_revisions(crowded, blocked=True))
+    if crowded is None:
+        return revisions
+    return revisions.unionByName(_revisions(crowded, blocked=True))
 
 
 def _revisions(versions: DataFrame, blocked: bool) -> DataFrame:
@@ -128,7 +130,7 @@ def event_key_collisions(events: DataFrame) -> DataFrame:
 
 
 def event_calendar(events: DataFrame) -> DataFrame:
-    """Count each kind of event by month (``'2024-01'``), by year (``'2024'``) and over ``'all'``."""
+    """Count each kind by month (``'2024-01'``), by year (``'2024'``) and over ``'all'``."""
     periods = F.array(F.date_format("day", "yyyy-MM"), F.date_format("day", "yyyy"), F.lit("all"))
     return (
         events.where(is_finite("value"))

@@ -126,7 +126,9 @@ def _exactly_beyond(deviations: int) -> Column:
     return left > F.try_multiply(squares, count * count * deviations**2)
 
 
-def instrument_agreement(probe: DataFrame, logger: DataFrame, within: Duration = "60m") -> DataFrame:
+def instrument_agreement(
+    probe: DataFrame, logger: DataFrame, within: Duration = "60m"
+) -> DataFrame:
     """Per device and day, how a probe's readings differ from its logger's latest ones.
 
     This as-of join puts both instruments on one timeline per device and day and carries the

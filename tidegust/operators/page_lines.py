@@ -76,7 +76,9 @@ def _cell_text(column: object, cell: object) -> str:
         return prefix + NULL
 
     if (measured := _part(column_type, "TimeSeriesMeasureValueColumnInfo", dict)) is not None:
-        points = [_point_text(measured, point) for point in _part(cell, "TimeSeriesValue", list) or []]
+        points = [
+            _point_text(measured, point) for point in _part(cell, "TimeSeriesValue", list) or []
+        ]
         return f"[{SEPARATOR.join(points)}]"
     if (element := _part(column_type, "ArrayColumnInfo", dict)) is not None:
         items = [_cell_text(element, item) for item in _part(cell, "ArrayValue", list) or []]

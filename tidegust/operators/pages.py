@@ -135,7 +135,9 @@ def page_readings(parsed: DataFrame) -> DataFrame:
         offers.dropna(subset=["time", "value"])
         .groupBy(*SERIES_KEY, "time")
         .agg(F.min(F.struct("page_id", "row_no", "value")).alias("first"))
-        .select(*SERIES_KEY, "time", six_places(F.col("first.value")).alias("value"), "first.page_id")
+        .select(
+            *SERIES_KEY, "time", six_places(F.col("first.value")).alias("value"), "first.page_id"
+        )
     )
 
 

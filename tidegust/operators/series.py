@@ -82,7 +82,9 @@ def packed_derivative(
     )
 
 
-def interpolate_gaps(readings: DataFrame, grid: BinGrid = HOURLY, max_missing: int = 6) -> DataFrame:
+def interpolate_gaps(
+    readings: DataFrame, grid: BinGrid = HOURLY, max_missing: int = 6
+) -> DataFrame:
     """Bin means, with straight lines drawn across outages of at most ``max_missing`` bins."""
     gap, back, mean = F.col("gap_bins"), F.col("_back"), F.col("avg_value")
     missing = F.when(gap - 1 <= max_missing, gap - 1).otherwise(0)
@@ -99,7 +101,9 @@ def interpolate_gaps(readings: DataFrame, grid: BinGrid = HOURLY, max_missing: i
     )
 
 
-def pivot_measures(readings: DataFrame, measures: Sequence[str], grid: BinGrid = HOURLY) -> DataFrame:
+def pivot_measures(
+    readings: DataFrame, measures: Sequence[str], grid: BinGrid = HOURLY
+) -> DataFrame:
     """One wide row per device and bin, with the rounded mean of each measure in a column."""
     columns = [
         F.max(F.when(F.col("measure") == measure, F.col("avg_value"))).alias(measure)
@@ -138,7 +142,8 @@ def smoothed_series(readings: DataFrame, half_life: Duration = "6h") -> DataFram
         with_level(means)
         .groupBy(*SERIES_KEY, "_block")
         .agg(
-            F.max("bin_start").alias("bin_start"), F.max_by("_level", "bin_start").alias("avg_value")
+            F.max("bin_start").alias("bin_start"),
+            F.max_by("_level", "bin_start").alias("avg_value"),
         )
     )
     level = F.col("_level")

@@ -39,7 +39,11 @@ _RUNS_PER_SCAN = 10
 
 
 def run_rules(
-    tables: Tables, catalog: Catalog, rules: Iterable[Rule], target: EventTable, as_of: Instant = None
+    tables: Tables,
+    catalog: Catalog,
+    rules: Iterable[Rule],
+    target: EventTable,
+    as_of: Instant = None,
 ) -> list[WriteReport]:
     """Detect the rules' events and merge them into the table. Returns a report per write.
 
@@ -88,7 +92,9 @@ def catch_up(
     Each run sees only the rows that had arrived by its time. Several runs share one scan, but
     each is committed on its own, so after a stop the job resumes with the first unfinished one.
     """
-    runs = [Run(time, F.col("ingested_at") <= at(time)) for time in sorted(map(parse_instant, times))]
+    runs = [
+        Run(time, F.col("ingested_at") <= at(time)) for time in sorted(map(parse_instant, times))
+    ]
     pending = [run for run in runs if not target.has_reached({"schedule": run.version})]
     reports = []
     for group in batched(pending, _RUNS_PER_SCAN):
@@ -102,7 +108,11 @@ def catch_up(
 
 
 def refresh_events(
-    tables: Tables, catalog: Catalog, rules: Sequence[Rule], target: EventTable, as_of: Instant = None
+    tables: Tables,
+    catalog: Catalog,
+    rules: Sequence[Rule],
+    target: EventTable,
+    as_of: Instant = None,
 ) -> WriteReport:
     """Recompute the rules' lookbacks, replacing older events and removing unsupported ones.
 
@@ -117,9 +127,9 @@ def refresh_events(
 
 
 def _recomputed_by(rule: Rule, run: Run) -> Column:
-    same_kind = reduce(and_, (F.col(name) == label for name, label in zip(EVENT_KIND, rule.event_kind)))
+    same_kind = [F.col(name) == label for name, label in zip(EVENT_KIND, rule.event_kind)]
     time = F.col("time")
-    return same_kind & (time > at(run.as_of - rule.lookback)) & (time <= at(run.as_of))
+    return reduce(and_, [*same_kind, time > at(run.as_of - rule.lookback), time <= at(run.as_of)])
 
 
 def _report(

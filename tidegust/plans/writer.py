@@ -35,7 +35,9 @@ def write_points(
     checked = materialize(point_ops.check_points(points, catalog))
     set_aside(checked, rejects)
     numbered = point_ops.with_batch_numbers(point_ops.event_records(checked))
-    stored = insert_missing(records, numbered.withColumn("event_date", utc_date("time")), ["point_id"])
+    stored = insert_missing(
+        records, numbered.withColumn("event_date", utc_date("time")), ["point_id"]
+    )
     processed, rejected = checked.agg(F.count("*"), F.count("reason")).first()
     return WriteReport(processed, stored.count(), started, rejected=rejected).logged(records)
 

@@ -28,7 +28,8 @@ def chart_envelope(
     readings, catalog = catalog_readings(spark, data_dir, within)
     grid = BinGrid.over(within)
     steps = catalog.attach(bin_steps(readings, grid), "high_threshold")
-    threshold = F.when(F.col("measure") == "wind", WIND_THRESHOLD).otherwise(F.col("high_threshold"))
+    is_wind = F.col("measure") == "wind"
+    threshold = F.when(is_wind, WIND_THRESHOLD).otherwise(F.col("high_threshold"))
     points = detectors.sustained_days(detectors.sustained_bins(steps, grid, threshold), ["measure"])
     measures = catalog.to_frame(spark).select("measure")
     datasets = measures.join(charts.chart_datasets(points, ["measure"]), "measure", "left")

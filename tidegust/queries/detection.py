@@ -35,7 +35,9 @@ def sustained_threshold_events(
     """
     within = TimeRange.trailing(lookback, as_of)
     readings = standard_readings(spark, data_dir, measure, within=within)
-    days = detectors.sustained_threshold_events(readings, threshold, bin_width, lookback, within.end)
+    days = detectors.sustained_threshold_events(
+        readings, threshold, bin_width, lookback, within.end
+    )
     # There is one row per day of the lookback at most, so one task can number them.
     day_no = F.row_number().over(Window.partitionBy("measure").orderBy("x"))
     return days.withColumn("day_no", day_no).drop("measure").orderBy("x")
@@ -90,9 +92,8 @@ def rising_bins(
 ) -> DataFrame:
     """The station hours behind the rate events, with the rise and the gap it was spread over."""
     steps, _ = standard_steps(spark, data_dir, measure, lookback=lookback, as_of=as_of)
-    return steps.where(detectors.is_rising(threshold)).select(
-        "series_id", "bin_start", "min_value", "change", F.col("gap_bins").alias("gap_hours"), "rate"
-    )
+    rising = steps.where(detectors.is_rising(threshold)).withColumnRenamed("gap_bins", "gap_hours")
+    return rising.select("series_id", "bin_start", "min_value", "change", "gap_hours", "rate")
 
 
 def sustained_events_by_series(
@@ -182,4 +183,5 @@ def salinity_after_rain(
     """Each probe's salinity on the days before and after rain bursts in the network."""
     within = TimeRange.trailing(lookback, as_of)
     bursts = rate_of_change_events(spark, data_dir, lookback=lookback, as_of=within.end)
-    return rainfall.salinity_after_rain(bursts, standard_readings(spark, data_dir, "salinity"), within)
+    salinity = standard_readings(spark, data_dir, "salinity")
+    return rainfall.salinity_after_rain(bursts, salinity, within)

@@ -29,8 +29,11 @@ def rolling_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return health.rolling_anomalies(readings)
 
 
-def logger_probe_agreement(spark: SparkSession, data_dir: str, within: Duration = "60m") -> DataFrame:
+def logger_probe_agreement(
+    spark: SparkSession, data_dir: str, within: Duration = "60m"
+) -> DataFrame:
     """Per float and day, how its live temperature probe differs from its logger."""
     probe = standard_readings(spark, data_dir, "watertemprt")
     logger = standard_readings(spark, data_dir, "watertemp")
-    return health.instrument_agreement(probe, logger, within).withColumnRenamed("series_id", "sensorid")
+    agreement = health.instrument_agreement(probe, logger, within)
+    return agreement.withColumnRenamed("series_id", "sensorid")

@@ -17,7 +17,9 @@ from tidegust.sources.pages import parse_pages
 from tidegust.sources.tables import TableFolder
 
 
-def read_result_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def read_result_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Every cell of the saved pages, paired with its column. Unreadable pages are quarantined."""
     loaded = PageImport(spark, output_folder(spark, output_dir)).load(_saved(spark, data_dir))
     return pages.page_cells(loaded, ["page_id", "query_id"])
@@ -27,7 +29,8 @@ def import_page_events(
     spark: SparkSession, data_dir: str, as_of: Instant = AS_OF, output_dir: str | None = None
 ) -> DataFrame:
     """Store the rows of saved detector answers as event records."""
-    tables, target = TableFolder(spark, data_dir), PageImport(spark, output_folder(spark, output_dir))
+    tables = TableFolder(spark, data_dir)
+    target = PageImport(spark, output_folder(spark, output_dir))
     target.import_events(tables["result_pages"], tables.catalog(), as_of)
     return target.events.read().drop("version")
 
@@ -49,7 +52,9 @@ def decode_series_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def render_result_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def render_result_rows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export every row of the saved pages as a text line, whatever its column types."""
     rendered = render_page_rows(_parsed(spark, data_dir, "page_id"), ["page_id"])
     return export_lines(rendered, output_folder(spark, output_dir))

@@ -20,15 +20,15 @@ def scheduled_run(
     spark: SparkSession, data_dir: str, as_of: Instant = AS_OF, output_dir: str | None = None
 ) -> DataFrame:
     """The timed job: store sustained wind and rain bursts as labelled, versioned events."""
-    events = _event_table(spark, output_dir)
-    schedule.run_rules(TableFolder(spark, data_dir), STANDARD_CATALOG, STANDARD_RULES, events, as_of)
+    tables, events = TableFolder(spark, data_dir), _event_table(spark, output_dir)
+    schedule.run_rules(tables, STANDARD_CATALOG, STANDARD_RULES, events, as_of)
     return events.read().select(*EVENT_COLUMNS, "event_date")
 
 
 def preview_events(spark: SparkSession, data_dir: str, as_of: Instant = AS_OF) -> DataFrame:
     """A dry run of the timed job: the wind and rain events that it would store."""
-    run = Run(parse_instant(as_of))
-    found = rules.detect_events(TableFolder(spark, data_dir), STANDARD_CATALOG, STANDARD_RULES, [run])
+    tables, run = TableFolder(spark, data_dir), Run(parse_instant(as_of))
+    found = rules.detect_events(tables, STANDARD_CATALOG, STANDARD_RULES, [run])
     return found.select(*EVENT_COLUMNS)
 
 

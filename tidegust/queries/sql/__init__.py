@@ -14,7 +14,8 @@ _SHARED = "shared_views"
 def stated_queries() -> list[str]:
     """The names of the queries that have a statement."""
     names = (entry.name for entry in files(__name__).iterdir())
-    return sorted({name.removesuffix(".sql") for name in names if name.endswith(".sql")} - {_SHARED})
+    stems = {name.removesuffix(".sql") for name in names if name.endswith(".sql")}
+    return sorted(stems - {_SHARED})
 
 
 def statement(query: str) -> str:

@@ -1,5 +1,6 @@
 WITH changes AS (
-    SELECT *, (value, event_parm1, event_parm2) IS DISTINCT FROM lag((value, event_parm1, event_parm2))
+    SELECT *, (value, event_parm1, event_parm2)
+        IS DISTINCT FROM lag((value, event_parm1, event_parm2))
         OVER (PARTITION BY event_type, event_classification, measure, series_id, time
               ORDER BY version) AS changed
     FROM (SELECT DISTINCT * FROM stored_events)
@@ -15,7 +16,8 @@ WITH changes AS (
     GROUP BY ALL
 )
 SELECT * EXCLUDE (write_count),
-       lead(from_version) OVER (PARTITION BY event_type, event_classification, measure, series_id, time
-                                ORDER BY revision_no) AS to_version,
+       lead(from_version) OVER (
+           PARTITION BY event_type, event_classification, measure, series_id, time
+           ORDER BY revision_no) AS to_version,
        write_count
 FROM revisions

@@ -5,7 +5,8 @@ WITH seen AS (
            sign(sum(micro)) * ((abs(sum(micro)) + count(*) * 5000) // (count(*) * 10000)) AS cents
     FROM seen
     WHERE (NOT prompt_only OR epoch_us(ingested_at) - us <= 3600000000)
-      AND (SELECT as_of_us FROM clock) - us BETWEEN 0 AND if(measure = 'wind', 30, 365) * 86400000000
+      AND (SELECT as_of_us FROM clock) - us
+          BETWEEN 0 AND if(measure = 'wind', 30, 365) * 86400000000
     GROUP BY ALL
 ), steps AS (
     SELECT *, lag(cents) OVER series AS previous_cents, low - lag(low) OVER series AS rise,
@@ -30,7 +31,8 @@ SELECT measure, series_id, make_timestamptz(day_no * 86400000000) AS time,
        max(parm) FILTER (NOT prompt_only) AS final_parm1,
        CASE WHEN prompt_value IS NULL THEN 'added'
             WHEN final_value IS NULL THEN 'removed'
-            WHEN abs(prompt_value - final_value) > 1e-6 OR prompt_parm1 <> final_parm1 THEN 'changed'
+            WHEN abs(prompt_value - final_value) > 1e-6 OR prompt_parm1 <> final_parm1
+                THEN 'changed'
             ELSE 'same' END AS status
 FROM points
 GROUP BY measure, series_id, day_no

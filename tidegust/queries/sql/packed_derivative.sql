@@ -1,5 +1,6 @@
 SELECT cell_id, measure, series_id, time,
-       (low - lag(low) OVER cell) / ((epoch_us(time) - epoch_us(lag(time) OVER cell)) / 3600e6) AS rate
+       (low - lag(low) OVER cell)
+           / ((epoch_us(time) - epoch_us(lag(time) OVER cell)) / 3600e6) AS rate
 FROM (
     SELECT cell_id, measure, series_id, point.time AS time, min(point.value) AS low
     FROM (SELECT cell_id, measure, series_id, unnest(points) AS point FROM series_cells)

@@ -1,4 +1,5 @@
-SELECT measure, series_id, bin_start, avg_value, k AS baseline_count, total / k / 100 AS baseline_mean,
+SELECT measure, series_id, bin_start, avg_value, k AS baseline_count,
+       total / k / 100 AS baseline_mean,
        sqrt((k * squares - total * total) / (k * (k - 1))) / 100 AS baseline_stddev,
        (avg_value - baseline_mean) / baseline_stddev AS z_score
 FROM (

@@ -2,8 +2,8 @@ WITH instants AS (
     SELECT measure, series_id, time, us, min(value) AS value
     FROM readings WHERE measure <> 'rain' GROUP BY ALL
 ), marked AS (
-    SELECT *, coalesce(value <> lag(value) OVER series OR us - lag(us) OVER series > 7200000000, true)
-              AS opens
+    SELECT *, coalesce(value <> lag(value) OVER series
+                       OR us - lag(us) OVER series > 7200000000, true) AS opens
     FROM instants WINDOW series AS (PARTITION BY measure, series_id ORDER BY us)
 )
 SELECT measure, series_id, min(time) AS start_time, max(time) AS end_time, value,

@@ -3,7 +3,8 @@ WITH days AS (
     SELECT series_id, day_no, max(least(cents, previous_cents)) FILTER (gap IS NOT NULL) AS level
     FROM hours WHERE span = 365 AND measure = 'wind' GROUP BY ALL
 ), candidates AS (
-    SELECT DISTINCT series_id, unnest([0, greatest(0, ceil(level / 100))])::BIGINT AS threshold FROM days
+    SELECT DISTINCT series_id, unnest([0, greatest(0, ceil(level / 100))])::BIGINT AS threshold
+    FROM days
 )
 SELECT c.series_id, count(*) AS observed_days, threshold,
        count(*) FILTER (level > threshold * 100) AS alert_days,

@@ -13,7 +13,8 @@ WITH seen AS (
            hour_no - lag(hour_no) OVER series AS gap
     FROM bins WINDOW series AS (PARTITION BY run_us, measure, series_id ORDER BY hour_no)
 ), qualifying AS (
-    SELECT *, hour_no - lag(hour_no) OVER (PARTITION BY run_us, series_id ORDER BY hour_no) AS duration
+    SELECT *, hour_no - lag(hour_no) OVER (PARTITION BY run_us, series_id ORDER BY hour_no)
+              AS duration
     FROM steps WHERE measure = 'wind' AND cents > 2000 AND previous_cents > 2000
 ), points AS (
     SELECT run_us, 'threshold' AS event_type, measure, NULL AS series_id, day_no,

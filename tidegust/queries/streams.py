@@ -72,11 +72,14 @@ def stream_ingest_readings(
     return _replay(job, tables)
 
 
-def stream_hourly_bins(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_hourly_bins(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Maintain the hourly means, minima and maxima of the live water probes."""
     tables = TableFolder(spark, data_dir)
     probes = tables.catalog().stored_in("water_quality")
-    return _replay(BinStream(spark, output_folder(spark, output_dir), probes, period=_PERIOD), tables)
+    job = BinStream(spark, output_folder(spark, output_dir), probes, period=_PERIOD)
+    return _replay(job, tables)
 
 
 def stream_upsert_events(
@@ -89,11 +92,14 @@ def stream_upsert_events(
     return _replay(PointStream(spark, folder, tables.catalog(), events), tables)
 
 
-def stream_band_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_band_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Group the live feeds' out-of-band readings into alerts."""
     tables = TableFolder(spark, data_dir)
     live = tables.catalog().stored_in("weather_data", "water_quality")
-    return _replay(AlertStream(spark, output_folder(spark, output_dir), live, period=_PERIOD), tables)
+    job = AlertStream(spark, output_folder(spark, output_dir), live, period=_PERIOD)
+    return _replay(job, tables)
 
 
 def stream_latest_readings(
@@ -101,7 +107,8 @@ def stream_latest_readings(
 ) -> DataFrame:
     """Keep a board of every series' newest reading, and whether the series has gone silent."""
     tables, so_far = TableFolder(spark, data_dir), TimeRange(end=parse_instant(as_of))
-    return _replay(BoardStream(spark, output_folder(spark, output_dir), tables.catalog(), so_far), tables)
+    job = BoardStream(spark, output_folder(spark, output_dir), tables.catalog(), so_far)
+    return _replay(job, tables)
 
 
 def _replay(job: StreamJob, tables: TableFolder) -> DataFrame:

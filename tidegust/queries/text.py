@@ -22,7 +22,9 @@ def parse_chart_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.parse_chart_points(_saved_lines(spark, data_dir)).drop("line")
 
 
-def render_nested_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def render_nested_rows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export the descriptive columns of the series cells, arrays and structs included, as text."""
     cells = TableFolder(spark, data_dir)["series_cells"]
     rendered = lines.with_line(cells, ["measure", "series_id", "flags", "calibration", "device"])
@@ -33,7 +35,8 @@ def render_series(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Export packed time series as text, one line per cell."""
     rendered = lines.with_line(TableFolder(spark, data_dir)["series_cells"], ["points"])
     point_count = F.coalesce(F.array_size("points"), F.lit(0)).alias("point_count")
-    return export_lines(rendered.select("cell_id", point_count, "line"), output_folder(spark, output_dir))
+    folder = output_folder(spark, output_dir)
+    return export_lines(rendered.select("cell_id", point_count, "line"), folder)
 
 
 def event_text_round_trip(

@@ -19,7 +19,8 @@ _COLUMN = (
 _SCALAR = "NullValue:boolean, ScalarValue:string"
 _CELL = f"struct<{_SCALAR}, TimeSeriesValue:array<struct<Time:string, Value:struct<{_SCALAR}>>>>"
 PAGE_SCHEMA = (
-    f"struct<ColumnInfo:array<{_COLUMN}>, Rows:array<struct<Data:array<{_CELL}>>>, NextToken:string>"
+    f"struct<ColumnInfo:array<{_COLUMN}>, Rows:array<struct<Data:array<{_CELL}>>>, "
+    "NextToken:string>"
 )
 
 _STRICT_JSON = {

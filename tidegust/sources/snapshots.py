@@ -41,9 +41,8 @@ class SnapshotTable:
         self._partition = partition_by.cast("string")
         self._snapshots = Folder(spark, f"{self.path}/snapshots")
         self._state = {"number": 0, "partitions": {}, "progress": {}}
-        latest = max((name for name in self._snapshots.names() if name.endswith(".json")), default="")
-        if latest:
-            self._state = json.loads(self._snapshots.read(latest))
+        if published := [name for name in self._snapshots.names() if name.endswith(".json")]:
+            self._state = json.loads(self._snapshots.read(max(published)))
 
     @property
     def partitions(self) -> set[str]:
@@ -72,7 +71,8 @@ class SnapshotTable:
         self, partitions: Collection[str], rows: DataFrame, progress: Progress | None = None
     ) -> DataFrame:
         """Make these partitions hold exactly their share of ``rows``. Returns it, read back."""
-        return self.rewrite(partitions, rows.where(self._partition.isin(list(partitions))), progress)
+        share = rows.where(self._partition.isin(list(partitions)))
+        return self.rewrite(partitions, share, progress)
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> DataFrame:
         """Make the table hold exactly these rows. Returns them, read back."""
@@ -118,7 +118,8 @@ class SnapshotTable:
     def compact(self, max_folders: int = 32) -> None:
         """Rewrite the partitions that appends have split over many folders."""
         folders = self._state["partitions"]
-        if scattered := {partition for partition in folders if len(folders[partition]) > max_folders}:
+        scattered = {partition for partition in folders if len(folders[partition]) > max_folders}
+        if scattered:
             self.rewrite(scattered, self.read(scattered))
 
     def unused_folders(self) -> list[str]:

@@ -37,7 +37,8 @@ class BinStream(StreamJob):
         self.time_range = time_range
         self.period = period
         self.grid = BinGrid.over(time_range, bin_width)
-        self.bins = SnapshotTable(spark, f"{self.folder}/bins", _BINS, utc_period("bin_start", period))
+        by_period = utc_period("bin_start", period)
+        self.bins = SnapshotTable(spark, f"{self.folder}/bins", _BINS, by_period)
 
     def source(self, streams: Tables) -> DataFrame:
         return scan_measures(streams, self.catalog, self.time_range).drop("ingested_at")

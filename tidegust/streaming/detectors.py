@@ -37,7 +37,8 @@ class _DetectorStream(BinStream):
         return SnapshotTable(self.spark, f"{self.folder}/{name}", schema, by_period)
 
     def _steps_of(self, series: DataFrame) -> DataFrame:
-        return steps_from_totals(join_on(self.bins.read(), series, SERIES_KEY, "left_semi"), self.grid)
+        totals = join_on(self.bins.read(), series, SERIES_KEY, "left_semi")
+        return steps_from_totals(totals, self.grid)
 
     def _from_earliest(self, periods: set[str]) -> set[str]:
         earliest = min(periods)

@@ -69,11 +69,10 @@ class ReadingStream(StreamJob):
         """The stored readings of the device-hours that a batch falls in."""
         if not self.readings.partitions:
             return self.readings.read()
-        hours = materialize(offered.select("series_id", time_bin("time", HOUR).alias("time")).distinct())
+        hour = time_bin("time", HOUR)
+        hours = materialize(offered.select("series_id", hour.alias("time")).distinct())
         stored = self.readings.read(self.readings.partitions_of(hours))
-        return narrowed_to(
-            stored.withColumn("hour", time_bin("time", HOUR)), hours.withColumnRenamed("time", "hour")
-        )
+        return narrowed_to(stored.withColumn("hour", hour), hours.withColumnRenamed("time", "hour"))
 
 
 class PointStream(StreamJob):

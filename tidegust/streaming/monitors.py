@@ -61,8 +61,9 @@ class AlertStream(StreamJob):
         if self.alerts.has_reached(progress):
             return
         spans = materialize(self._spans(batch))
-        reach = spans.groupBy(*_TRACK).agg(shifted(F.min("start_time"), -self.max_gap).alias("since"))
-        earliest = self.alerts.partitions_of(reach.select(F.col("since").alias("last_time")))
+        since = shifted(F.min("start_time"), -self.max_gap)
+        reach = spans.groupBy(*_TRACK).agg(since.alias("since"))
+        earliest = self.alerts.partitions_of(spans.agg(since.alias("last_time")).dropna())
         if not earliest:
             return
         periods = {period for period in self.alerts.partitions if period >= min(earliest)}
@@ -93,7 +94,8 @@ class AlertStream(StreamJob):
         in_order = Window.partitionBy(*_TRACK).orderBy("start_time", "last_time")
         covered_until = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         opens = F.when(F.col("start_time") <= shifted(covered_until, self.max_gap), 0).otherwise(1)
-        numbered = spans.withColumn("opens", opens).withColumn("alert", F.sum("opens").over(in_order))
+        alert_no = F.sum("opens").over(in_order)
+        numbered = spans.withColumn("opens", opens).withColumn("alert", alert_no)
         return _combined(numbered, F.col("alert"))
 
 
@@ -112,7 +114,7 @@ def _combined(spans: DataFrame, group: Column) -> DataFrame:
 
 
 class BoardStream(StreamJob):
-    """Keeps the newest reading of every series. Ties go to the latest to arrive, then the greatest."""
+    """Keeps each series' newest reading. Ties go to the latest to arrive, then the greatest."""
 
     def __init__(
         self, spark: SparkSession, folder: str, catalog: Catalog, time_range: TimeRange = ALL_TIME
@@ -127,7 +129,9 @@ class BoardStream(StreamJob):
     def apply(self, batch: DataFrame, progress: Progress) -> None:
         newest = F.max(F.struct("time", "ingested_at", "value")).alias("newest")
         candidates = self.board.read().unionByName(batch)
-        self.board.overwrite(candidates.groupBy(*SERIES_KEY).agg(newest).select(*SERIES_KEY, "newest.*"))
+        self.board.overwrite(
+            candidates.groupBy(*SERIES_KEY).agg(newest).select(*SERIES_KEY, "newest.*")
+        )
 
     def read(self, as_of: Instant = None, silent_after: Duration = "24h") -> DataFrame:
         """The board, with each series' units and whether it has gone ``silent``."""
