@@ -39,6 +39,23 @@ def odd_tables(seed=7):
     }
 
 
+def wild_tables():
+    """The odd tables, plus readings with absurd values and times."""
+    tables = odd_tables()
+    values = [1.7e308, 1.7e308, -1.7e308, 1e300, -1e155, 1e19, 5e-324]
+    times = [
+        utc("0002-01-01"), utc("1969-12-31 23:59:59.5"), utc("9998-12-31"), jan(16), jan(24, 3)
+    ]
+    for name, encode in [("weather_data", repr), ("temp_logger", float), ("water_quality", float)]:
+        tables[name] += [
+            (time + step // 2 * HOUR, "a", measure_name, encode(value), jan(24))
+            for measure_name in sorted({row[2] for row in tables[name]})
+            for time in times
+            for step, value in enumerate(values)
+        ]
+    return tables
+
+
 def _weighted(rng, weights):
     return rng.choices(list(weights), weights.values())[0]
 

@@ -1,10 +1,10 @@
-"""Every query that SQL can state returns what its statement returns."""
+"""Every query against its SQL statement, if it has one, and on empty and absurd input."""
 
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.odd_network import odd_tables
+from tests.odd_network import odd_tables, wild_tables
 from tests.support import assert_same_rows, records, sql_records, write_tables
 from tidegust.queries import all_queries
 from tidegust.queries.sql import stated_queries, statement
@@ -25,6 +25,11 @@ def empty_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **tables)
 
 
+@pytest.fixture(scope="module")
+def wild_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("wild"), **wild_tables())
+
+
 @pytest.fixture(scope="module")
 def results(request, spark):
     """The rows of every selected case. The queries are small, so several run at once."""
@@ -58,3 +63,9 @@ def test_query_matches_its_statement(request, results, folder, name):
 @pytest.mark.parametrize("folder", ["empty_dir"])
 def test_query_copes_with_empty_tables(results, folder, name):
     assert len(results[name, folder].result()) == ROWS_WITHOUT_DATA.get(name, 0)
+
+
+@pytest.mark.parametrize("name", all_queries())
+@pytest.mark.parametrize("folder", ["wild_dir"])
+def test_one_wild_device_does_not_fail_the_query(results, folder, name):
+    assert results[name, folder].exception() is None

@@ -1,11 +1,14 @@
 """Streaming jobs under late rows and restarts."""
 
+import random
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import (
     assert_same_rows,
     jan,
+    readings_frame,
     records,
     sql_records,
     stopping_at,
@@ -14,6 +17,7 @@ from tests.support import (
 )
 from tidegust.catalog import STANDARD_CATALOG
 from tidegust.functions.times import epoch_millis
+from tidegust.operators.detectors import rate_of_change_events, sustained_threshold_events
 from tidegust.plans.event_table import EventTable
 from tidegust.queries import all_queries
 from tidegust.queries.sql import statement
@@ -141,3 +145,20 @@ def test_a_table_of_many_files_is_replayed_without_a_copy(spark, tmp_path):
     )
     assert tuples(bins, "reading_count", "avg_value") == [(6, 3.5)]
     assert not (tmp_path / "landing").exists()
+
+
+@pytest.mark.parametrize(
+    ("job_type", "detector"),
+    [(SustainedStream, sustained_threshold_events), (RateStream, rate_of_change_events)],
+)
+def test_stream_equals_batch_after_every_delivery(spark, report, job_type, detector):
+    rng, so_far = random.Random(5), []
+    for days in [(10, 11), (20,), (15, 21), (2, 11)]:
+        arrived = [
+            (rng.choice(["a", "b", None]), jan(rng.choice(days), rng.randrange(24)), value)
+            for value in rng.choices([0, 25, 60, 300], k=25)
+        ]
+        so_far += arrived
+        expected = records(detector(readings_frame(spark, so_far), 20, as_of=jan(31)))
+        assert expected
+        assert_same_rows(records(report(job_type, "wind", arrived, 20)), expected)

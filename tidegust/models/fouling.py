@@ -22,7 +22,7 @@ from tidegust.models.shifts import level_traces, own_steps, trace_hours
 from tidegust.operators.bins import BINS_PER_BLOCK
 from tidegust.operators.joins import join_on, join_summaries
 from tidegust.operators.sequences import with_next, with_total_before
-from tidegust.runtime import materialize
+from tidegust.runtime import materialize, side_by_side
 
 _PROBE = ["series_id"]
 _STRETCH = ["series_id", "stretch"]
@@ -54,7 +54,10 @@ def estimate_fouling(
     starts nor ends with a cleaning, ``anchored`` is false and only the loss since its start is
     corrected.
     """
-    hours = materialize(_in_stretches(level_traces(salinity, min_score)))
+    hours, rainfall = side_by_side(
+        salinity.sparkSession,
+        [lambda: _in_stretches(level_traces(salinity, min_score)), lambda: materialize(rainfall)],
+    )
     stretches = materialize(_stretches(_with_controls(hours, rainfall)))
     stretches = join_summaries(stretches, _rates(stretches), _PROBE, "stretch_count").select(
         *_STRETCH, "hour_count", "first_hour", "end_hour", "starts_clean", "final_loss", "rate"
@@ -93,9 +96,8 @@ def _in_stretches(traces: DataFrame) -> DataFrame:
     hours = materialize(join_on(own, cleanings, ["series_id", "hour"], "left"))
     opens = F.col("regained").isNotNull() | F.col("gap").isNull() | (F.col("gap") > _MAX_OUTAGE)
     block = F.floor(F.col("hour") / BINS_PER_BLOCK)
-    return with_total_before(hours, _PROBE, "hour", "stretch", opens, block).withColumn(
-        "stretch", F.col("stretch") + opens.cast("int")
-    )
+    numbered = with_total_before(hours, _PROBE, "hour", "stretch", opens, block)
+    return materialize(numbered.withColumn("stretch", F.col("stretch") + opens.cast("int")))
 
 
 def _with_controls(hours: DataFrame, rainfall: DataFrame) -> DataFrame:

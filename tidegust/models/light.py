@@ -12,6 +12,9 @@ from tidegust.runtime import local_frame, materialize
 
 BLOCKS_PER_DAY = 8
 
+# K-means refuses a value whose square overflows.
+_SQUARABLE = 1e100
+
 
 def daily_profiles(readings: DataFrame) -> DataFrame:
     """The means of a series' three-hour blocks, for each day that has readings in all of them."""
@@ -35,7 +38,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, seed: int = 1) -> D
     labelled = profiles.withColumn("label", F.lit(0))
     k = profiles.select("profile").distinct().limit(clusters).count()
     if k > 1:
-        vectors = profiles.withColumn("features", array_to_vector("profile"))
+        bounded = F.transform("profile", lambda mean: F.least(mean, F.lit(_SQUARABLE)))
+        vectors = profiles.withColumn("features", array_to_vector(bounded))
         # One seeding step per cluster finds k seeds even if a few wild profiles dwarf the rest.
         k_means = KMeans(k=k, initSteps=k, seed=seed, maxIter=100, tol=1e-9, predictionCol="label")
         labelled = k_means.fit(vectors).transform(vectors).drop("features")

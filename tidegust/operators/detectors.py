@@ -118,7 +118,9 @@ def sustained_days(qualifying: DataFrame, keys: Sequence[str]) -> DataFrame:
 def day_totals(qualifying: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The sums behind ``sustained_days``, in a form that can be added up across series."""
     return qualifying.groupBy(*keys, day_millis("bin_start").alias("x")).agg(
-        *Total.of(F.col("avg_value")).columns(), F.sum("duration_seconds").alias("duration_seconds")
+        *Total.of(F.col("avg_value")).columns(),
+        F.sum("duration_seconds").alias("duration_seconds"),
+        F.max("bin_start").alias("last_bin"),
     )
 
 

@@ -48,6 +48,10 @@ class SnapshotTable:
     def partitions(self) -> set[str]:
         return set(self._state["partitions"])
 
+    def partitions_from(self, first: str) -> set[str]:
+        """In a table partitioned by date, the partitions from this one on."""
+        return {partition for partition in self.partitions if partition >= first}
+
     def has_reached(self, progress: Progress) -> bool:
         stored = self._state["progress"]
         return all(writer in stored and stored[writer] >= step for writer, step in progress.items())

@@ -51,10 +51,10 @@ class BinStream(StreamJob):
         if not self.bins.has_reached(progress):
             merged = merge_totals(self.bins.read(touched).unionByName(totals))
             self.bins.replace(touched, merged, progress)
-        self.bins_changed(totals.select(*SERIES_KEY).distinct(), touched)
+        self.bins_changed(totals, touched)
 
-    def bins_changed(self, series: DataFrame, periods: set[str]) -> None:
-        """Called once a batch is in the bins, for jobs that derive further tables from them."""
+    def bins_changed(self, totals: DataFrame, periods: set[str]) -> None:
+        """Called once a batch's totals are in the bins, for jobs that derive more from them."""
 
     def read(self) -> DataFrame:
         mean = Total.stored().rounded_mean().alias("avg_value")

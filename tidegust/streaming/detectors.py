@@ -1,23 +1,28 @@
 """The two detectors on streams.
 
 A late reading can change a bin, the step to the next observed bin and a duration days later, but
-never an earlier day or another series. So each batch runs the batch detector's own steps over
-the stored bins of just the series it touched, and replaces their days from its earliest period
-on. That work is bounded by the bins in the time range, however many readings have gone by.
+never an earlier day or another series. So for each series that a batch touches, the batch
+detector's own steps are run again from the first touched day on. Of the days before it, only
+the last bin of each is read, from a small table of such *tails*.
 """
 
 from __future__ import annotations
 
+from abc import abstractmethod
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegust.catalog import Catalog
 from tidegust.functions.exact import Total
 from tidegust.functions.numbers import parse_threshold
-from tidegust.functions.times import utc_period
+from tidegust.functions.times import DAY, time_bin, utc_period
 from tidegust.operators import detectors
 from tidegust.operators.bins import steps_from_totals
 from tidegust.operators.joins import join_on
+from tidegust.runtime import side_by_side
 from tidegust.schemas import SERIES_KEY
 from tidegust.sources.snapshots import SnapshotTable
 from tidegust.streaming.bins import BinStream
@@ -25,52 +30,71 @@ from tidegust.streaming.bins import BinStream
 _PARMS = "event_parm1 string, event_parm2 string"
 
 
-class _DetectorStream(BinStream):
+class DetectorStream(BinStream):
+    """Keeps a detector's events current along with the bins. Takes ``BinStream``'s options too."""
+
+    EVENT_SCHEMA: str
+
     def __init__(
         self, spark: SparkSession, folder: str, catalog: Catalog, threshold: float | str, **binning
     ):
         super().__init__(spark, folder, catalog, **binning)
         self.threshold = parse_threshold(threshold)
+        self.events = self._day_table("events", self.EVENT_SCHEMA)
+        by_period = utc_period("bin_start", self.period)
+        self.tails = SnapshotTable(spark, f"{self.folder}/tails", self.bins.schema, by_period)
+        self._redo_grid = replace(self.grid, keys=(*SERIES_KEY, "since"))
+
+    @abstractmethod
+    def redo(self, touched: DataFrame, periods: set[str]) -> None:
+        """Recompute each touched series from its day ``since`` on, which lies in ``periods``."""
+
+    def bins_changed(self, totals: DataFrame, periods: set[str]) -> None:
+        touched = totals.groupBy(*SERIES_KEY).agg(time_bin(F.min("bin_start"), DAY).alias("since"))
+        redo = partial(self.redo, touched, self.bins.partitions_from(min(periods)))
+        side_by_side(self.spark, [redo, partial(self._store_tails, periods)])
+
+    def read(self) -> DataFrame:
+        return self.events.read()
 
     def _day_table(self, name: str, schema: str) -> SnapshotTable:
         by_period = utc_period(F.timestamp_millis("x"), self.period)
         return SnapshotTable(self.spark, f"{self.folder}/{name}", schema, by_period)
 
-    def _steps_of(self, series: DataFrame) -> DataFrame:
-        totals = join_on(self.bins.read(), series, SERIES_KEY, "left_semi")
-        return steps_from_totals(totals, self.grid)
-
-    def _from_earliest(self, periods: set[str]) -> set[str]:
-        earliest = min(periods)
-        return {period for period in self.bins.partitions if period >= earliest}
-
+    def _store_tails(self, periods: set[str]) -> None:
+        content = [name for name in self.bins.columns if name not in SERIES_KEY]
+        days = self.bins.read(periods).groupBy(*SERIES_KEY, time_bin("bin_start", DAY).alias("day"))
+        tails = days.agg(*(F.max_by(name, "bin_start").alias(name) for name in content))
+        self.tails.replace(periods, tails)
+
+    def _steps_since(self, touched: DataFrame, periods: set[str]) -> DataFrame:
+        bins = self.bins.read(periods).withColumn("is_tail", F.lit(False))
+        tails = self.tails.read().withColumn("is_tail", F.lit(True))
+        is_earlier = F.col("bin_start") < F.col("since")
+        totals = join_on(bins.union(tails), touched, SERIES_KEY).where(
+            is_earlier == F.col("is_tail")
+        )
+        return steps_from_totals(totals, self._redo_grid).where(~is_earlier)
 
-class RateStream(_DetectorStream):
-    """Keeps each series' rate-of-change events current. Takes ``BinStream``'s options too."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, catalog: Catalog, threshold: float | str, **binning
-    ):
-        super().__init__(spark, folder, catalog, threshold, **binning)
-        self.events = self._day_table(
-            "events", f"measure string, series_id string, x bigint, y double, {_PARMS}"
-        )
+class RateStream(DetectorStream):
+    """Keeps each series' rate-of-change events current."""
 
-    def bins_changed(self, series: DataFrame, periods: set[str]) -> None:
-        rising = self._steps_of(series).where(detectors.is_rising(self.threshold))
-        days = detectors.rate_days(rising, SERIES_KEY)
-        _replace_series(self.events, self._from_earliest(periods), series, days)
+    EVENT_SCHEMA = f"measure string, series_id string, x bigint, y double, {_PARMS}"
 
-    def read(self) -> DataFrame:
-        return self.events.read()
+    def redo(self, touched: DataFrame, periods: set[str]) -> None:
+        rising = self._steps_since(touched, periods).where(detectors.is_rising(self.threshold))
+        _replace_since(self.events, touched, periods, detectors.rate_days(rising, SERIES_KEY))
 
 
-class SustainedStream(_DetectorStream):
-    """Keeps the network-wide sustained events current. Takes ``BinStream``'s options too.
+class SustainedStream(DetectorStream):
+    """Keeps the network-wide sustained events current.
 
     Each series' share of a day is stored, so that untouched series need not be recomputed.
     """
 
+    EVENT_SCHEMA = f"measure string, x bigint, y double, duration_seconds bigint, {_PARMS}"
+
     def __init__(
         self, spark: SparkSession, folder: str, catalog: Catalog, threshold: float | str, **binning
     ):
@@ -78,29 +102,30 @@ class SustainedStream(_DetectorStream):
         self.shares = self._day_table(
             "shares",
             "measure string, series_id string, x bigint, reading_count bigint, sum_whole double, "
-            "sum_millionths double, duration_seconds bigint",
-        )
-        self.events = self._day_table(
-            "events", f"measure string, x bigint, y double, duration_seconds bigint, {_PARMS}"
+            "sum_millionths double, duration_seconds bigint, last_bin timestamp",
         )
 
-    def bins_changed(self, series: DataFrame, periods: set[str]) -> None:
-        affected = self._from_earliest(periods)
-        qualifying = detectors.sustained_bins(self._steps_of(series), self.grid, self.threshold)
-        shares = detectors.day_totals(qualifying, SERIES_KEY)
+    def redo(self, touched: DataFrame, periods: set[str]) -> None:
+        # A duration reaches back to the previous qualifying bin, which may lie on any earlier day.
+        is_earlier = F.col("bin_start") < F.col("since")
+        last_bins = self.shares.read().select(*SERIES_KEY, F.col("last_bin").alias("bin_start"))
+        earlier = join_on(last_bins, touched, SERIES_KEY).where(is_earlier)
+        recent = self._steps_since(touched, periods).where(detectors.is_sustained(self.threshold))
+        qualifying = detectors.with_durations(
+            recent.unionByName(earlier, allowMissingColumns=True), self._redo_grid
+        )
+        shares = detectors.day_totals(qualifying.where(~is_earlier), SERIES_KEY)
         days = (
-            _replace_series(self.shares, affected, series, shares)
+            _replace_since(self.shares, touched, periods, shares)
             .groupBy("measure", "x")
             .agg(*Total.merged().columns(), F.sum("duration_seconds").alias("duration_seconds"))
         )
-        self.events.replace(affected, detectors.sustained_points(days, ["measure"]))
-
-    def read(self) -> DataFrame:
-        return self.events.read()
+        self.events.replace(periods, detectors.sustained_points(days, ["measure"]))
 
 
-def _replace_series(
-    table: SnapshotTable, periods: set[str], series: DataFrame, rows: DataFrame
+def _replace_since(
+    table: SnapshotTable, touched: DataFrame, periods: set[str], days: DataFrame
 ) -> DataFrame:
-    others = join_on(table.read(periods), series, SERIES_KEY, "left_anti")
-    return table.replace(periods, others.unionByName(rows))
+    stored = join_on(table.read(periods), touched, SERIES_KEY, "left")
+    kept = stored.where(F.col("since").isNull() | (F.col("x") < F.unix_millis("since")))
+    return table.replace(periods, kept.drop("since").unionByName(days))

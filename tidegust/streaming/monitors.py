@@ -66,7 +66,7 @@ class AlertStream(StreamJob):
         earliest = self.alerts.partitions_of(spans.agg(since.alias("last_time")).dropna())
         if not earliest:
             return
-        periods = {period for period in self.alerts.partitions if period >= min(earliest)}
+        periods = self.alerts.partitions_from(min(earliest))
         stored = join_on(self.alerts.read(periods), reach, _TRACK, "left")
         in_reach = (F.col("last_time") >= F.col("since")).eqNullSafe(True)
         merged = self._merged(stored.where(in_reach).drop("since").unionByName(spans))
