@@ -23,7 +23,6 @@ def operators(plan):
         ("preview_events", 1, 3),
         ("storm_days", 1, 4),
         ("bin_rollups", 3, 2),
-        ("logger_probe_agreement", 2, 2),
         ("parse_kv_lines", 1, 1),
         # Two of these shuffles carry only one row per block of a series.
         ("binned_average", 3, 4),
@@ -31,6 +30,7 @@ def operators(plan):
         ("smoothed_series", 3, 4),
         ("reporting_gaps", 3, 4),
         ("daily_rain_totals", 1, 5),
+        ("logger_probe_agreement", 2, 5),
     ],
 )
 def test_each_table_is_scanned_once_and_stays_in_the_jvm(spark, odd_dir, name, scans, shuffles):

@@ -7,8 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, executed_plan, grouped, records, sql_records, tuples
-from tidegust.operators import bins, events, joins, points
-from tidegust.operators.sequences import merge_runs, with_next, with_previous, with_total_before
+from tidegust.operators import bins, joins, sequences
 from tidegust.queries import all_queries
 from tidegust.queries.sql import statement
 from tidegust.runtime import local_frame
@@ -33,17 +32,20 @@ def in_order(rows):
 
 
 @pytest.mark.parametrize("size", BLOCK_SIZES)
-def test_neighbours_and_running_totals_cross_block_boundaries(rows, size):
+def test_neighbours_totals_and_as_of_matches_cross_block_boundaries(rows, size):
     block = F.floor(F.col("place") / size)
-    found = with_previous(rows, ["key"], "place", {"before": "place"}, block)
-    found = with_next(found, ["key"], "place", {"after": "value"}, block)
-    found = with_total_before(found, ["key"], "place", "total", F.col("value"), block)
+    found = sequences.with_previous(rows, ["key"], "place", {"before": "place"}, block)
+    found = sequences.with_next(found, ["key"], "place", {"after": "value"}, block)
+    found = sequences.with_total_before(found, ["key"], "place", "total", F.col("value"), block)
+    is_two = F.col("value") == 2
+    found = sequences.with_last_known(found, ["key"], "place", is_two, {"two": "place"}, block)
     expected = [
         {
             **row,
             "before": group[n - 1]["place"] if n else None,
             "after": group[n + 1]["value"] if n + 1 < len(group) else None,
             "total": sum(earlier["value"] for earlier in group[:n]),
+            "two": max((r["place"] for r in group[: n + 1] if r["value"] == 2), default=None),
         }
         for group in in_order(rows)
         for n, row in enumerate(group)
@@ -53,7 +55,7 @@ def test_neighbours_and_running_totals_cross_block_boundaries(rows, size):
 
 @pytest.mark.parametrize("size", BLOCK_SIZES)
 def test_runs_cross_block_boundaries(rows, size):
-    found = merge_runs(
+    found = sequences.merge_runs(
         rows.withColumns({"start_time": F.col("place"), "end_time": F.col("place"), "n": F.lit(1)}),
         ["key"],
         block=F.floor(F.col("place") / size),
@@ -94,6 +96,8 @@ def test_only_large_groups_are_split_off(rows):
         "sustained_threshold_events",
         "sustained_episodes",
         "reporting_gaps",
+        "stuck_sensors",
+        "logger_probe_agreement",
         "write_events",
         "event_revisions",
         "event_evidence",
@@ -104,7 +108,6 @@ def test_only_large_groups_are_split_off(rows):
 def test_query_is_unchanged_when_every_group_counts_as_large(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(bins, "BINS_PER_BLOCK", 3)
-    monkeypatch.setattr(events, "VERSION_BLOCK_BITS", 1)
-    monkeypatch.setattr(points, "ID_BLOCK_BITS", 12)
+    monkeypatch.setattr(sequences, "ROWS_PER_BLOCK", 3)
     found = records(all_queries()[name](spark, odd_dir))
     assert_same_rows(found, sql_records(odd_dir, statement(name)))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidegust.functions.numbers import is_finite
@@ -23,17 +23,19 @@ from tidegust.functions.times import (
     utc_date,
     utc_period,
 )
-from tidegust.operators.joins import fits_broadcast, join_on, measured_bytes, split_by_group_size
-from tidegust.operators.sequences import overlapping_blocks, with_next, with_total_before
+from tidegust.operators.joins import fits_broadcast, join_on, measured_bytes
+from tidegust.operators.sequences import (
+    by_group_size,
+    overlapping_blocks,
+    with_next,
+    with_total_before,
+)
 from tidegust.runtime import materialize
 from tidegust.schemas import EVENT_KEY, EVENT_KIND, SERIES_KEY
 
 _PAYLOAD = ("measure_name", "value", "event_parm1", "event_parm2")
 _STATE = ("value", "event_parm1", "event_parm2")
 
-# An event with more than 2**16 versions is taken in blocks of that many milliseconds.
-VERSION_BLOCK_BITS = 16
-
 
 def current_events(history: DataFrame) -> DataFrame:
     """The highest version of every event in a table that keeps all versions."""
@@ -81,17 +83,12 @@ def event_revisions(history: DataFrame) -> DataFrame:
     A revision holds from ``from_version`` until ``to_version``, which is null for the last one.
     """
     versions = history.select(*EVENT_KEY, *_STATE, "version").distinct()
-    ordinary, crowded = split_by_group_size(versions, EVENT_KEY, 1 << VERSION_BLOCK_BITS)
-    revisions = _revisions(ordinary, blocked=False)
-    if crowded is None:
-        return revisions
-    return revisions.unionByName(_revisions(crowded, blocked=True))
+    return by_group_size(versions, EVENT_KEY, "version", _revisions)
 
 
-def _revisions(versions: DataFrame, blocked: bool) -> DataFrame:
-    block = F.shiftright("version", VERSION_BLOCK_BITS) if blocked else None
+def _revisions(versions: DataFrame, block: Column | None) -> DataFrame:
     following = {"next_version": "version", "next_state": "state"}
-    states = versions.select(*EVENT_KEY, "version", F.struct(*_STATE).alias("state"))
+    states = versions.withColumn("state", F.struct(*_STATE)).drop(*_STATE)
     linked = with_next(states, EVENT_KEY, "version", following, block)
     ends_revision = ~F.col("state").eqNullSafe(F.col("next_state"))
     return (

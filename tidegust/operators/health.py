@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tidegust.functions.exact import MILLION, Total, millionths
 from tidegust.functions.times import (
-    DAY,
     Duration,
     Instant,
     at,
@@ -18,9 +17,16 @@ from tidegust.functions.times import (
     parse_instant,
     seconds_between,
     time_bin,
+    utc_date,
 )
 from tidegust.operators.bins import BINS_PER_BLOCK, BinGrid, bin_means
-from tidegust.operators.sequences import merge_runs, overlapping_blocks, with_next
+from tidegust.operators.sequences import (
+    merge_runs,
+    overlapping_blocks,
+    with_last_known,
+    with_next,
+    with_time_blocks,
+)
 from tidegust.schemas import SERIES_KEY
 
 # A z-score this close to the limit is decided in whole numbers instead of floating point.
@@ -56,17 +62,14 @@ def reporting_gaps(
 
 
 def stuck_sensors(
-    readings: DataFrame,
-    min_readings: int = 6,
-    min_span: Duration = "3h",
-    max_gap: Duration = "2h",
-    block: Duration = "1d",
+    readings: DataFrame, min_readings: int = 6, min_span: Duration = "3h", max_gap: Duration = "2h"
 ) -> DataFrame:
-    """Long runs of one non-zero value. Of several readings at one instant the least counts.
-
-    One ``block`` of a series is sorted in one task; shorten it for very fast sensors.
-    """
-    instants = readings.groupBy(*SERIES_KEY, "time").agg(F.min("value").alias("value"))
+    """Long runs of one non-zero value. Of several readings at one instant the least counts."""
+    instants = (
+        with_time_blocks(readings, SERIES_KEY)
+        .groupBy(*SERIES_KEY, "block", "time")
+        .agg(F.min("value").alias("value"))
+    )
     spans = instants.withColumns(
         {"start_time": F.col("time"), "end_time": F.col("time"), "instant_count": F.lit(1)}
     )
@@ -74,7 +77,7 @@ def stuck_sensors(
     return merge_runs(
         spans,
         SERIES_KEY,
-        block=time_bin("time", parse_duration(block)),
+        block=F.col("block"),
         continues=lambda previous: (previous("value") == F.col("value"))
         & (micros_between(previous("end_time"), "start_time") <= gap_limit),
         summaries=[F.min("value").alias("value"), F.sum("instant_count").alias("instant_count")],
@@ -131,44 +134,36 @@ def instrument_agreement(
 ) -> DataFrame:
     """Per device and day, how a probe's readings differ from its logger's latest ones.
 
-    This as-of join puts both instruments on one timeline per device and day and carries the
-    logger's last value forward. The end of the previous day is copied in to cover midnight.
+    This as-of join puts both instruments on one timeline per device and carries the logger's last
+    value forward, so it forms no pairs of readings. Of logger values at one time the least counts.
     """
-    reach = micros(parse_duration(within))
-
-    def on_timeline(readings: DataFrame, name: str, behind: int) -> DataFrame:
-        known = readings.where(F.col("series_id").isNotNull())
-        blocks = overlapping_blocks(known, F.unix_micros("time"), micros(DAY), behind)
-        return blocks.select("series_id", "block", "time", F.col("value").alias(name))
-
-    # At one instant the logger's row has a null probe value, and so sorts ahead of the probe's.
+    both = (
+        probe.select("series_id", "time", F.col("value").alias("probe"))
+        .unionByName(
+            logger.select("series_id", "time", F.col("value").alias("logger")),
+            allowMissingColumns=True,
+        )
+        .where(F.col("series_id").isNotNull())
+    )
     timeline = (
-        on_timeline(probe, "probe", 0)
-        .unionByName(on_timeline(logger, "logger", reach), allowMissingColumns=True)
+        with_time_blocks(both, ["series_id"])
         .groupBy("series_id", "block", "time", "probe")
         .agg(F.count("probe").alias("copies"), F.min("logger").alias("logger"))
     )
-    so_far = (
-        Window.partitionBy("series_id", "block")
-        .orderBy("time", F.asc_nulls_first("probe"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    logged_at = F.max(F.when(F.col("logger").isNotNull(), F.col("time"))).over(so_far)
-    logged = F.last("logger", ignorenulls=True).over(so_far)
-    difference = millionths(F.col("probe") - logged) / MILLION
-    matched = timeline.withColumn(
-        "difference", F.when(micros_between(logged_at, "time") <= reach, difference)
-    )
+    names = {"logged": "logger", "logged_at": "time"}
+    is_recent = micros_between("logged_at", "time") <= micros(parse_duration(within))
+    difference = F.when(is_recent, millionths(F.col("probe") - F.col("logged")) / MILLION)
+    matched = with_last_known(
+        timeline, ["series_id"], "time", F.col("probe").isNull(), names, F.col("block")
+    ).withColumn("difference", difference)
     differences = Total.of(F.col("difference"), copies=F.col("copies"))
     return (
-        matched.groupBy("series_id", "block")
+        matched.groupBy("series_id", utc_date("time").alias("reading_date"))
         .agg(
-            F.date_from_unix_date(F.col("block").cast("int")).alias("reading_date"),
             F.sum("copies").alias("probe_count"),
             differences.count.alias("matched_count"),
             differences.mean().alias("mean_difference"),
             F.max(F.abs("difference")).alias("max_abs_difference"),
         )
         .where(F.col("matched_count") > 0)
-        .drop("block")
     )

@@ -74,6 +74,16 @@ def without_keys_of(rows: DataFrame, large: DataFrame, keys: Sequence[str]) -> D
     return join_on(rows, taken.distinct(), keys, "left_anti")
 
 
+def large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
+    """The keys that have over ``limit`` rows, ready to be joined, or ``None`` if there are none."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("group_size"))
+    large = materialize(sizes.where(F.col("group_size") > limit))
+    size = measured_bytes(large)
+    if size == 0:
+        return None
+    return F.broadcast(large) if fits_broadcast(size) else large
+
+
 def split_by_group_size(
     rows: DataFrame, keys: Sequence[str], limit: int
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -81,11 +91,7 @@ def split_by_group_size(
 
     A job can then take a small group in one task and spend extra shuffles only on the large ones.
     """
-    large = rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count")
-    size = measured_bytes(large)
-    if size == 0:
+    large = large_groups(rows, keys, limit)
+    if large is None:
         return rows, None
-    large = materialize(large)
-    if fits_broadcast(size):
-        large = F.broadcast(large)
     return join_on(rows, large, keys, "left_anti"), join_on(rows, large, keys, "left_semi")

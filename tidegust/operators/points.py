@@ -5,12 +5,12 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegust.catalog import Catalog
 from tidegust.functions.numbers import leading_number
-from tidegust.operators.sequences import with_total_before
+from tidegust.operators.sequences import by_group_size, with_total_before
 from tidegust.schemas import EVENT_COLUMNS, EVENT_KEY
 
 RECORDS_PER_BATCH = 100
@@ -20,9 +20,6 @@ MAX_EVENT_MILLIS = 253_402_300_799_999
 
 _LABELS = ("event_type", "event_classification", "event_parm1", "event_parm2")
 
-# Points are numbered in blocks of 2**16 consecutive ids.
-ID_BLOCK_BITS = 16
-
 
 def check_points(points: DataFrame, catalog: Catalog) -> DataFrame:
     """Each point once, with its numeric ``value`` and a ``reason`` if it cannot be stored.
@@ -68,9 +65,12 @@ def latest_records(records: DataFrame) -> DataFrame:
 
 def with_batch_numbers(records: DataFrame, batch_size: int = RECORDS_PER_BATCH) -> DataFrame:
     """Fill each write's batches in order of ``point_id``, however large the write is."""
-    block = F.shiftright("point_id", ID_BLOCK_BITS)
+
+    def counted(rows: DataFrame, block: Column | None) -> DataFrame:
+        return with_total_before(rows, ["write_id"], "point_id", "_earlier", F.lit(1), block)
+
     return (
-        with_total_before(records, ["write_id"], "point_id", "_earlier", F.lit(1), block)
+        by_group_size(records, ["write_id"], "point_id", counted)
         .withColumn("batch_no", (F.floor(F.col("_earlier") / batch_size) + 1).cast("int"))
         .drop("_earlier")
     )

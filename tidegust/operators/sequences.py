@@ -9,9 +9,52 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidegust.functions.times import DAY, MINUTE, time_bin
+from tidegust.operators.joins import join_on, large_groups, split_by_group_size
+from tidegust.runtime import materialize
+
+# A group, or a group's day, with more rows than this is split over several tasks.
+ROWS_PER_BLOCK = 50_000
+
+_MAX_EVEN_BLOCKS = 10_000
+
+
+def by_group_size(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    work: Callable[[DataFrame, Column | None], DataFrame],
+) -> DataFrame:
+    """Apply ``work(rows, block)`` without blocks to small groups, and with blocks to large ones.
+
+    The blocks are cut at quantiles of the numeric ``order``, so they are even however it is spread.
+    """
+    small, large = split_by_group_size(rows, keys, ROWS_PER_BLOCK)
+    if large is None:
+        return work(small, None)
+    large = materialize(large)
+    count = min(large.count() // ROWS_PER_BLOCK + 1, _MAX_EVEN_BLOCKS)
+    quantiles = QuantileDiscretizer(
+        numBuckets=count, relativeError=0.1 / count, inputCol=order, outputCol="_quantile"
+    )
+    blocked = work(quantiles.fit(large).transform(large), F.col("_quantile").cast("int"))
+    return work(small, None).unionByName(blocked.drop("_quantile"))
+
+
+def with_time_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``block``: the start of the row's day, or of its minute on a group's crowded days."""
+    daily = rows.withColumn("block", time_bin("time", DAY))
+    crowded = large_groups(daily, [*keys, "block"], ROWS_PER_BLOCK)
+    if crowded is None:
+        return daily
+    block = F.when(F.col("group_size").isNull(), F.col("block")).otherwise(time_bin("time", MINUTE))
+    marked = join_on(daily, crowded, [*keys, "block"], "left")
+    return marked.withColumn("block", block).drop("group_size")
+
 
 def in_blocks(rows: DataFrame, keys: Sequence[str], block: Column) -> DataFrame:
     """Add ``_block`` and bring each block's rows together, in the one shuffle that they need."""
@@ -61,6 +104,44 @@ def with_next(
     return _with_neighbour(rows, keys, order, names, block, step=-1)
 
 
+def with_last_known(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    known: Column,
+    names: Mapping[str, str],
+    block: Column,
+) -> DataFrame:
+    """Add columns of the group's latest ``known`` row at or before each row: an as-of match.
+
+    ``order`` must be unique among a group's known rows, and their copied columns not null.
+    """
+    blocked = in_blocks(rows.withColumn("_known", known), keys, block)
+    content = [name for name in blocked.columns if name not in (*keys, "_block")]
+    is_known = F.col("_known")
+    blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        blocked.groupBy(*keys, "_block")
+        .agg(*(F.max_by(name, F.when(is_known, F.col(order))).alias(name) for name in content))
+        .withColumns({name: F.last(name, ignorenulls=True).over(blocks) for name in content})
+    )
+    so_far = (
+        Window.partitionBy(*keys, "_block")
+        .orderBy(order, is_known.desc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    latest = {
+        name: F.last(F.when(is_known, F.col(column)), ignorenulls=True).over(so_far)
+        for name, column in names.items()
+    }
+    return (
+        with_guests(blocked, carried, keys)
+        .withColumns(latest)
+        .where(~F.col("_guest"))
+        .drop("_block", "_guest", "_known")
+    )
+
+
 def with_total_before(
     rows: DataFrame,
     keys: Sequence[str],
@@ -74,15 +155,14 @@ def with_total_before(
     if block is None:
         return weighted.withColumn(name, _sum_before(keys, order)).drop("_weight")
 
-    weighted = in_blocks(weighted, keys, block)
     offsets = (
-        weighted.groupBy(*keys, "_block")
+        weighted.groupBy(*keys, block.alias("_block"))
         .agg(F.sum("_weight").alias("_weight"))
         .withColumn("_weight", _sum_before(keys, "_block"))
     )
     # An offset row has a null order, so it sorts ahead of its block's own rows.
     return (
-        with_guests(weighted, offsets, keys)
+        with_guests(in_blocks(weighted, keys, block), offsets, keys)
         .withColumn(name, _sum_before([*keys, "_block"], order))
         .where(~F.col("_guest"))
         .drop("_block", "_guest", "_weight")
