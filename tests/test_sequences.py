@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, executed_plan, grouped, records, sql_records, tuples
-from tidegust.operators import bins, joins, sequences
+from tidegust.operators import bins, blocks, joins, sequences
 from tidegust.queries import all_queries
 from tidegust.queries.sql import statement
 from tidegust.runtime import local_frame
@@ -108,6 +108,6 @@ def test_only_large_groups_are_split_off(rows):
 def test_query_is_unchanged_when_every_group_counts_as_large(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(bins, "BINS_PER_BLOCK", 3)
-    monkeypatch.setattr(sequences, "ROWS_PER_BLOCK", 3)
+    monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", 3)
     found = records(all_queries()[name](spark, odd_dir))
     assert_same_rows(found, sql_records(odd_dir, statement(name)))

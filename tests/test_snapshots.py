@@ -9,11 +9,13 @@ from tidegust.runtime import local_frame
 from tidegust.sources.snapshots import SnapshotTable
 
 SCHEMA = "day int, note string"
+DAY_1, DAY_2 = "1970-01-01", "1970-01-02"
 
 
 @pytest.fixture
 def open_table(spark, tmp_path):
-    return lambda: SnapshotTable(spark, f"{tmp_path}/table", SCHEMA, F.col("day"))
+    time = F.timestamp_seconds((F.col("day") - 1) * 86400)
+    return lambda period="day": SnapshotTable(spark, f"{tmp_path}/table", SCHEMA, time, period)
 
 
 @pytest.fixture
@@ -24,19 +26,19 @@ def notes(spark):
 def test_a_merge_rewrites_only_the_partitions_it_touches(open_table, notes):
     table = open_table()
     table.append(notes((1, "a"), (2, "b")))
-    before, untouched = table.read(), table.read({"1"}).inputFiles()
+    before, untouched = table.read(), table.read({DAY_1}).inputFiles()
     table.merge(notes((2, "c"), (3, "d")), DataFrame.union)
 
     assert tuples(open_table().read()) == [(1, "a"), (2, "b"), (2, "c"), (3, "d")]
-    assert table.read({"1"}).inputFiles() == untouched
+    assert table.read({DAY_1}).inputFiles() == untouched
     assert tuples(before) == [(1, "a"), (2, "b")]
-    assert [folder.rsplit("/", 1)[1] for folder in table.unused_folders()] == ["part=2"]
+    assert [folder.rsplit("/", 1)[1] for folder in table.unused_folders()] == [f"part={DAY_2}"]
 
 
 def test_a_partition_can_be_emptied(open_table, notes):
     table = open_table()
     table.append(notes((1, "a"), (2, "b")))
-    table.replace({"2"}, notes((3, "outside the replaced partitions")))
+    table.replace({DAY_2}, notes((3, "outside the replaced partitions")))
     assert tuples(open_table().read()) == [(1, "a")]
 
 
@@ -44,11 +46,11 @@ def test_compaction_merges_only_scattered_partitions(open_table, notes):
     table = open_table()
     table.append(notes((1, "a"), (2, "b")), {"job": 1})
     table.append(notes((2, "b")))
-    tidy = table.read({"1"}).inputFiles()
+    tidy = table.read({DAY_1}).inputFiles()
     table.compact(max_folders=1)
 
     assert tuples(table.read()) == [(1, "a"), (2, "b"), (2, "b")]
-    assert table.read({"1"}).inputFiles() == tidy and len(table.read({"2"}).inputFiles()) == 1
+    assert table.read({DAY_1}).inputFiles() == tidy and len(table.read({DAY_2}).inputFiles()) == 1
     assert open_table().has_reached({"job": 1})
 
 
@@ -73,6 +75,13 @@ def test_a_second_writer_is_refused(open_table, notes):
     assert tuples(open_table().read()) == [(1, "first")]
 
 
+def test_the_first_write_fixes_the_period(open_table, notes):
+    open_table().append(notes((1, "a")))
+    assert open_table(None).partitions_of(notes((2, "b"))) == {DAY_2}
+    with pytest.raises(ValueError, match="partitioned by day, not month"):
+        open_table("month")
+
+
 def test_no_rows_make_no_snapshot(open_table, notes, tmp_path):
     assert tuples(open_table().append(notes())) == []
     assert not [*tmp_path.rglob("*.json"), *tmp_path.rglob("*.parquet")]

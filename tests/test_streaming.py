@@ -19,13 +19,14 @@ from tidegust.catalog import STANDARD_CATALOG
 from tidegust.functions.times import epoch_millis
 from tidegust.operators.detectors import rate_of_change_events, sustained_threshold_events
 from tidegust.plans.event_table import EventTable
+from tidegust.plans.imports import row_quarantine
 from tidegust.queries import all_queries
 from tidegust.queries.sql import statement
 from tidegust.sources.tables import TableFolder
 from tidegust.streaming.bins import BinStream
 from tidegust.streaming.detectors import RateStream, SustainedStream
 from tidegust.streaming.feeds import live_feeds, replayed_feeds
-from tidegust.streaming.ingest import PointStream, ReadingStream
+from tidegust.streaming.ingest import PointStream
 from tidegust.streaming.monitors import AlertStream, BoardStream
 
 
@@ -129,7 +130,7 @@ def test_a_batch_that_is_delivered_again_counts_once(spark, odd_dir, tmp_path, n
     assert_same_rows(run(), sql_records(odd_dir, statement(name)))
     assert len(list((tmp_path / "checkpoint" / "commits").glob("[0-9]*"))) == 3
     if name == "stream_ingest_readings":
-        quarantine = ReadingStream(spark, str(tmp_path), STANDARD_CATALOG).quarantine.read()
+        quarantine = row_quarantine(spark, f"{tmp_path}/quarantine").read()
         assert_same_rows(
             records(quarantine), sql_records(odd_dir, statement("quarantine_readings"))
         )

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from tidegust.functions.exact import Total
 from tidegust.functions.times import HOUR, Instant, at, epoch_hour, parse_instant
 from tidegust.operators.bins import BINS_PER_BLOCK, HOURLY_PER_DEVICE, bin_steps, bin_totals
+from tidegust.operators.blocks import overlapping_blocks
 from tidegust.operators.detectors import is_sustained
 from tidegust.operators.joins import join_summaries
-from tidegust.operators.sequences import overlapping_blocks
 from tidegust.runtime import materialize
 
 # A series' own swing counts as much as the network's once it has this many training hours.

@@ -23,13 +23,9 @@ from tidegust.functions.times import (
     utc_date,
     utc_period,
 )
+from tidegust.operators.blocks import by_group_size, overlapping_blocks
 from tidegust.operators.joins import fits_broadcast, join_on, measured_bytes
-from tidegust.operators.sequences import (
-    by_group_size,
-    overlapping_blocks,
-    with_next,
-    with_total_before,
-)
+from tidegust.operators.sequences import with_next, with_total_before
 from tidegust.runtime import materialize
 from tidegust.schemas import EVENT_KEY, EVENT_KIND, SERIES_KEY
 

@@ -20,13 +20,8 @@ from tidegust.functions.times import (
     utc_date,
 )
 from tidegust.operators.bins import BINS_PER_BLOCK, BinGrid, bin_means
-from tidegust.operators.sequences import (
-    merge_runs,
-    overlapping_blocks,
-    with_last_known,
-    with_next,
-    with_time_blocks,
-)
+from tidegust.operators.blocks import overlapping_blocks, with_time_blocks
+from tidegust.operators.sequences import merge_runs, with_last_known, with_next
 from tidegust.schemas import SERIES_KEY
 
 # A z-score this close to the limit is decided in whole numbers instead of floating point.

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tidegust.catalog import Catalog
 from tidegust.functions.numbers import leading_number
-from tidegust.operators.sequences import by_group_size, with_total_before
+from tidegust.operators.blocks import by_group_size
+from tidegust.operators.sequences import with_total_before
 from tidegust.schemas import EVENT_COLUMNS, EVENT_KEY
 
 RECORDS_PER_BATCH = 100

@@ -18,7 +18,7 @@ from tidegust.functions.times import (
     time_bin,
 )
 from tidegust.operators.bins import HOURLY, BinGrid, bin_means, bin_steps, bin_totals
-from tidegust.operators.sequences import handed_on, in_blocks, with_guests
+from tidegust.operators.blocks import handed_on, in_blocks, with_guests
 from tidegust.schemas import SERIES_KEY
 
 # The most points that one packed cell may hold.

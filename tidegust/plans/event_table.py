@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tidegust import schemas
-from tidegust.functions.times import utc_date, utc_period
+from tidegust.functions.times import utc_date
 from tidegust.operators.events import merge_events
 from tidegust.operators.joins import join_on
 from tidegust.sources.snapshots import Progress, SnapshotTable
@@ -16,9 +16,9 @@ _LOADED = {"initial_load": 1}
 class EventTable(SnapshotTable):
     """Events with their UTC date, and the rule or streamed point they came from, if any."""
 
-    def __init__(self, spark: SparkSession, path: str, period: str = "month"):
+    def __init__(self, spark: SparkSession, path: str, period: str | None = None):
         schema = f"{schemas.EVENTS}, event_date date, rule_id bigint, point_id bigint"
-        super().__init__(spark, path, schema, utc_period("time", period))
+        super().__init__(spark, path, schema, "time", period)
 
     def load(self, history: DataFrame) -> None:
         """Start the table from the current events of an existing history. Takes effect once."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidegust import schemas
 from tidegust.catalog import Catalog
-from tidegust.functions.times import Instant, epoch_millis, parse_instant, utc_period
+from tidegust.functions.times import Instant, epoch_millis, parse_instant
 from tidegust.operators.joins import without_keys_of
 from tidegust.operators.pages import page_events, page_readings
 from tidegust.plans.writes import insert_missing
@@ -19,44 +19,33 @@ from tidegust.sources.snapshots import SnapshotTable
 
 _PAGE_ROW = ("page_id", "row_no")
 _READING_KEY = (*schemas.SERIES_KEY, "time")
+_RESTORED_READINGS = "measure string, series_id string, time timestamp, value double, page_id long"
+_UNUSABLE_ROWS = "page_id bigint, row_no int, x string, y string, reason string"
 
 
-def row_quarantine(spark: SparkSession, path: str, period: str = "month") -> SnapshotTable:
+def row_quarantine(spark: SparkSession, path: str, period: str | None = None) -> SnapshotTable:
     """Sensor rows that give no reading, by time of arrival."""
     schema = (
         "table_name string, series_id string, time timestamp, measure_name string, "
         "raw_text string, ingested_at timestamp, reason string"
     )
-    return SnapshotTable(spark, path, schema, utc_period("ingested_at", period))
+    return SnapshotTable(spark, path, schema, "ingested_at", period)
 
 
 class PageImport:
     """The tables that imports of saved pages keep in one folder."""
 
-    def __init__(self, spark: SparkSession, folder: str, period: str = "month"):
+    def __init__(self, spark: SparkSession, folder: str, period: str | None = None):
         self.spark = spark
-        by_time = utc_period("time", period)
-        self.unreadable_pages = SnapshotTable(
-            spark, f"{folder}/unreadable_pages", schemas.RESULT_PAGES, F.lit(0)
-        )
-        self.unreadable_lines = SnapshotTable(
-            spark, f"{folder}/unreadable_lines", "folder string, body string", F.crc32("folder")
-        )
-        self.unusable_rows = SnapshotTable(
-            spark,
-            f"{folder}/unusable_rows",
-            "page_id bigint, row_no int, x string, y string, reason string",
-            F.col("reason"),
-        )
-        self.events = SnapshotTable(
-            spark, f"{folder}/events", f"page_id bigint, row_no int, {schemas.EVENTS}", by_time
-        )
-        self.readings = SnapshotTable(
-            spark,
-            f"{folder}/readings",
-            "measure string, series_id string, time timestamp, value double, page_id bigint",
-            by_time,
-        )
+
+        def table(name: str, schema: str, time: str | None = None) -> SnapshotTable:
+            return SnapshotTable(spark, f"{folder}/{name}", schema, time, period)
+
+        self.events = table("events", f"page_id bigint, row_no int, {schemas.EVENTS}", "time")
+        self.readings = table("readings", _RESTORED_READINGS, "time")
+        self.unreadable_pages = table("unreadable_pages", schemas.RESULT_PAGES)
+        self.unreadable_lines = table("unreadable_lines", "folder string, body string")
+        self.unusable_rows = table("unusable_rows", _UNUSABLE_ROWS)
 
     def load(self, pages: DataFrame) -> DataFrame:
         """Parse each page once, quarantine the unreadable ones and return the others."""

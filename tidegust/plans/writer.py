@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidegust import schemas
 from tidegust.catalog import Catalog
-from tidegust.functions.times import utc_date, utc_period
+from tidegust.functions.times import utc_date
 from tidegust.operators import points as point_ops
 from tidegust.plans.event_table import EventTable
 from tidegust.plans.writes import WriteReport, insert_missing, now
@@ -15,16 +15,16 @@ from tidegust.runtime import materialize
 from tidegust.sources.snapshots import SnapshotTable
 
 
-def record_table(spark: SparkSession, path: str, period: str = "month") -> SnapshotTable:
+def record_table(spark: SparkSession, path: str, period: str | None = None) -> SnapshotTable:
     """One record per accepted point, also where several are versions of one event."""
     schema = f"point_id bigint, write_id bigint, batch_no int, {schemas.EVENTS}, event_date date"
-    return SnapshotTable(spark, path, schema, utc_period("time", period))
+    return SnapshotTable(spark, path, schema, "time", period)
 
 
-def reject_table(spark: SparkSession, path: str, period: str = "month") -> SnapshotTable:
+def reject_table(spark: SparkSession, path: str, period: str | None = None) -> SnapshotTable:
     """Rejected points, whole, with the reason."""
     schema = f"{schemas.PENDING_POINTS}, reason string"
-    return SnapshotTable(spark, path, schema, utc_period("submitted_at", period))
+    return SnapshotTable(spark, path, schema, "submitted_at", period)
 
 
 def write_points(

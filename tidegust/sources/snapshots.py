@@ -16,10 +16,13 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Collection, Mapping
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidegust.functions.times import utc_period
 from tidegust.runtime import local_frame
 from tidegust.sources.files import Folder
 
@@ -30,30 +33,53 @@ Progress = Mapping[str, int]
 _PARTITION = "part"
 
 
+@dataclass(frozen=True)
+class _Snapshot:
+    period: str
+    number: int = 0
+    writes_by_partition: dict[str, list[str]] = field(default_factory=dict)
+    progress: dict[str, int] = field(default_factory=dict)
+
+
 class SnapshotTable:
-    """A table with a declared schema, partitioned by an expression that gives a date or number."""
+    """A table with a declared schema, as of the moment it is opened and its own later writes.
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Column):
+    It is partitioned by the UTC ``period`` of ``time``, or not at all without a ``time``. The
+    period is fixed by the first write, and is a month unless another is given then.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        time: Column | str | None = None,
+        period: str | None = None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
-        self._partition = partition_by.cast("string")
         self._snapshots = Folder(spark, f"{self.path}/snapshots")
-        self._state = {"number": 0, "partitions": {}, "progress": {}}
+        self._current = _Snapshot(period or "month")
         if published := [name for name in self._snapshots.names() if name.endswith(".json")]:
-            self._state = json.loads(self._snapshots.read(max(published)))
+            self._current = _Snapshot(**json.loads(self._snapshots.read(max(published))))
+        if period not in (None, self._current.period):
+            raise ValueError(f"{self.path} is partitioned by {self._current.period}, not {period}")
+        partition = F.lit("all") if time is None else utc_period(time, self._current.period)
+        self._partition = partition.cast("string")
 
     @property
     def partitions(self) -> set[str]:
-        return set(self._state["partitions"])
+        """The partitions that hold rows, each named by its first day."""
+        return set(self._current.writes_by_partition)
 
     def partitions_from(self, first: str) -> set[str]:
-        """In a table partitioned by date, the partitions from this one on."""
         return {partition for partition in self.partitions if partition >= first}
 
     def has_reached(self, progress: Progress) -> bool:
-        stored = self._state["progress"]
+        """Whether the table already holds these writers' steps."""
+        stored = self._current.progress
         return all(writer in stored and stored[writer] >= step for writer, step in progress.items())
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -108,20 +134,20 @@ class SnapshotTable:
 
         partitions = {
             partition: writes
-            for partition, writes in self._state["partitions"].items()
+            for partition, writes in self._current.writes_by_partition.items()
             if partition not in dropped
         }
         written = self._written_partitions(write)
         for partition in written:
             partitions[partition] = [*partitions.get(partition, []), write]
-        self._publish(partitions, {**self._state["progress"], **(progress or {})})
+        self._publish(partitions, {**self._current.progress, **(progress or {})})
 
         folders = [self._folder(write, partition) for partition in written]
         return self.spark.read.schema(self.schema).parquet(*folders) if folders else self.read(())
 
     def compact(self, max_folders: int = 32) -> None:
         """Rewrite the partitions that appends have split over many folders."""
-        folders = self._state["partitions"]
+        folders = self._current.writes_by_partition
         scattered = {partition for partition in folders if len(folders[partition]) > max_folders}
         if scattered:
             self.rewrite(scattered, self.read(scattered))
@@ -136,15 +162,15 @@ class SnapshotTable:
         return sorted(written - set(self._folders(self.partitions)))
 
     def _publish(self, partitions: dict[str, list[str]], progress: dict[str, int]) -> None:
-        if (partitions, progress) == (self._state["partitions"], self._state["progress"]):
+        current = self._current
+        if (partitions, progress) == (current.writes_by_partition, current.progress):
             return
-        number = self._state["number"] + 1
-        state = {"number": number, "partitions": partitions, "progress": progress}
+        snapshot = _Snapshot(current.period, current.number + 1, partitions, progress)
         try:
-            self._snapshots.publish(f"{number:010d}.json", json.dumps(state))
+            self._snapshots.publish(f"{snapshot.number:010d}.json", json.dumps(asdict(snapshot)))
         except FileExistsError as error:
             raise RuntimeError(f"another writer changed {self.path}; run the job again") from error
-        self._state = state
+        self._current = snapshot
 
     def _written_partitions(self, write: str) -> list[str]:
         prefix = f"{_PARTITION}="
@@ -155,7 +181,7 @@ class SnapshotTable:
         return [
             self._folder(write, partition)
             for partition in sorted(partitions)
-            for write in self._state["partitions"].get(partition, [])
+            for write in self._current.writes_by_partition.get(partition, [])
         ]
 
     def _folder(self, write: str, partition: str) -> str:

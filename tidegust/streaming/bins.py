@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidegust.catalog import Catalog
 from tidegust.functions.exact import Total
-from tidegust.functions.times import ALL_TIME, Duration, TimeRange, utc_period
+from tidegust.functions.times import ALL_TIME, Duration, TimeRange
 from tidegust.operators.bins import BinGrid, bin_totals, merge_totals
 from tidegust.runtime import materialize
 from tidegust.schemas import SERIES_KEY
 from tidegust.sources.readings import scan_measures
-from tidegust.sources.snapshots import Progress, SnapshotTable
+from tidegust.sources.snapshots import Progress
 from tidegust.sources.tables import Tables
 from tidegust.streaming.job import StreamJob
 
@@ -33,12 +33,10 @@ class BinStream(StreamJob):
         time_range: TimeRange = ALL_TIME,
         period: str = "day",
     ):
-        super().__init__(spark, folder, catalog)
+        super().__init__(spark, folder, catalog, period)
         self.time_range = time_range
-        self.period = period
         self.grid = BinGrid.over(time_range, bin_width)
-        by_period = utc_period("bin_start", period)
-        self.bins = SnapshotTable(spark, f"{self.folder}/bins", _BINS, by_period)
+        self.bins = self.table("bins", _BINS, "bin_start")
 
     def source(self, streams: Tables) -> DataFrame:
         return scan_measures(streams, self.catalog, self.time_range).drop("ingested_at")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidegust.catalog import Catalog
 from tidegust.functions.exact import Total
 from tidegust.functions.numbers import parse_threshold
-from tidegust.functions.times import DAY, time_bin, utc_period
+from tidegust.functions.times import DAY, time_bin
 from tidegust.operators import detectors
 from tidegust.operators.bins import steps_from_totals
 from tidegust.operators.joins import join_on
@@ -40,9 +40,8 @@ class DetectorStream(BinStream):
     ):
         super().__init__(spark, folder, catalog, **binning)
         self.threshold = parse_threshold(threshold)
-        self.events = self._day_table("events", self.EVENT_SCHEMA)
-        by_period = utc_period("bin_start", self.period)
-        self.tails = SnapshotTable(spark, f"{self.folder}/tails", self.bins.schema, by_period)
+        self.events = self.table("events", self.EVENT_SCHEMA, F.timestamp_millis("x"))
+        self.tails = self.table("tails", self.bins.schema, "bin_start")
         self._redo_grid = replace(self.grid, keys=(*SERIES_KEY, "since"))
 
     @abstractmethod
@@ -57,10 +56,6 @@ class DetectorStream(BinStream):
     def read(self) -> DataFrame:
         return self.events.read()
 
-    def _day_table(self, name: str, schema: str) -> SnapshotTable:
-        by_period = utc_period(F.timestamp_millis("x"), self.period)
-        return SnapshotTable(self.spark, f"{self.folder}/{name}", schema, by_period)
-
     def _store_tails(self, periods: set[str]) -> None:
         content = [name for name in self.bins.columns if name not in SERIES_KEY]
         days = self.bins.read(periods).groupBy(*SERIES_KEY, time_bin("bin_start", DAY).alias("day"))
@@ -99,10 +94,11 @@ class SustainedStream(DetectorStream):
         self, spark: SparkSession, folder: str, catalog: Catalog, threshold: float | str, **binning
     ):
         super().__init__(spark, folder, catalog, threshold, **binning)
-        self.shares = self._day_table(
+        self.shares = self.table(
             "shares",
             "measure string, series_id string, x bigint, reading_count bigint, sum_whole double, "
             "sum_millionths double, duration_seconds bigint, last_bin timestamp",
+            F.timestamp_millis("x"),
         )
 
     def redo(self, touched: DataFrame, periods: set[str]) -> None:

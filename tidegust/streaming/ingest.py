@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegust.catalog import Catalog
-from tidegust.functions.times import HOUR, time_bin, utc_date, utc_period
+from tidegust.functions.times import HOUR, time_bin, utc_date
 from tidegust.operators.joins import narrowed_to
 from tidegust.operators.points import check_points, event_records
 from tidegust.plans.event_table import EventTable
@@ -15,7 +15,7 @@ from tidegust.plans.writer import reject_table, set_aside
 from tidegust.runtime import materialize
 from tidegust.schemas import EVENT_COLUMNS, SENSOR_TABLES, SERIES_KEY
 from tidegust.sources.readings import scan_measures, unusable_rows
-from tidegust.sources.snapshots import Progress, SnapshotTable
+from tidegust.sources.snapshots import Progress
 from tidegust.sources.tables import Tables
 from tidegust.streaming.job import StreamJob
 
@@ -29,13 +29,12 @@ class ReadingStream(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, catalog: Catalog, period: str = "day"):
-        super().__init__(spark, folder, catalog)
+        super().__init__(spark, folder, catalog, period)
         self.quarantine = row_quarantine(spark, f"{self.folder}/quarantine", period)
-        self.readings = SnapshotTable(
-            spark,
-            f"{self.folder}/readings",
+        self.readings = self.table(
+            "readings",
             "measure string, series_id string, time timestamp, value double, reading_date date",
-            utc_period("time", period),
+            "time",
         )
 
     @property

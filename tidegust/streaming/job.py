@@ -4,21 +4,25 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidegust.catalog import Catalog
-from tidegust.sources.snapshots import Progress
+from tidegust.sources.snapshots import Progress, SnapshotTable
 from tidegust.sources.tables import Tables
 
 
 class StreamJob(ABC):
-    """A job that keeps its tables and its stream checkpoint together in one folder."""
+    """A job that keeps its tables and its stream checkpoint together in one folder.
 
-    def __init__(self, spark: SparkSession, folder: str, catalog: Catalog):
+    A batch rewrites whole periods of a table, so ``period`` should suit the span of a batch.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, catalog: Catalog, period: str = "day"):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.catalog = catalog
+        self.period = period
 
     @property
     def inputs(self) -> list[str]:
@@ -41,6 +45,9 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as stored so far."""
 
+    def table(self, name: str, schema: str, time: Column | str | None = None) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.folder}/{name}", schema, time, self.period)
+
     def start(self, streams: Tables, **trigger) -> StreamingQuery:
         """Start or resume the job. Without a trigger it stops once it has caught up."""
         return (

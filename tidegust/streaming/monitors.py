@@ -16,14 +16,13 @@ from tidegust.functions.times import (
     parse_instant,
     shifted,
     time_bin,
-    utc_period,
 )
 from tidegust.operators.inventory import classify_bands
 from tidegust.operators.joins import join_on
 from tidegust.runtime import materialize
 from tidegust.schemas import READINGS, SERIES_KEY
 from tidegust.sources.readings import scan_measures
-from tidegust.sources.snapshots import Progress, SnapshotTable
+from tidegust.sources.snapshots import Progress
 from tidegust.sources.tables import Tables
 from tidegust.streaming.job import StreamJob
 
@@ -49,10 +48,9 @@ class AlertStream(StreamJob):
         max_gap: Duration = "90m",
         period: str = "day",
     ):
-        super().__init__(spark, folder, catalog)
+        super().__init__(spark, folder, catalog, period)
         self.max_gap = parse_duration(max_gap)
-        by_period = utc_period("last_time", period)
-        self.alerts = SnapshotTable(spark, f"{self.folder}/alerts", _ALERTS, by_period)
+        self.alerts = self.table("alerts", _ALERTS, "last_time")
 
     def source(self, streams: Tables) -> DataFrame:
         return scan_measures(streams, self.catalog).drop("ingested_at")
@@ -121,7 +119,7 @@ class BoardStream(StreamJob):
     ):
         super().__init__(spark, folder, catalog)
         self.time_range = time_range
-        self.board = SnapshotTable(spark, f"{self.folder}/board", READINGS, F.lit(0))
+        self.board = self.table("board", READINGS)
 
     def source(self, streams: Tables) -> DataFrame:
         return scan_measures(streams, self.catalog, self.time_range)
