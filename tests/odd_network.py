@@ -19,6 +19,7 @@ _EDGES = [AS_OF, AS_OF + TICK, AS_OF - 30 * DAY, AS_OF - 30 * DAY - TICK, AS_OF
 _BAD_TEXTS = [None, "", "  ", "calm", "NaN", "Infinity", "41F", "7,5", "２１", "1e999", "21\n", "5d"]
 _BAD_NUMBERS = [None, math.nan, math.inf, -math.inf, -9999.0, 0.0, -0.0]
 _PAUSE_MINUTES = {20: 9, 45: 9, 60: 9, 90: 2, 120: 2, 121: 1, 420: 0.3, 480: 0.3}
+_DELAYS = {-HOUR: 1, -MINUTE: 3, TICK: 9, HOUR: 3, HOUR + TICK: 3, 7 * DAY: 5, 400 * DAY: 1}
 _ODD_MILLIS = [None, -1, 0, 253402300799999, 253402300800000]
 _POINT_VALUES = ["1.5", "-2", " 0.4in", "", "  ", "1e2x", "3e", None, "NaN", "~3", "1e999"]
 
@@ -107,7 +108,7 @@ def _feed(rng, devices, report, encode):
                 time += _weighted(rng, _PAUSE_MINUTES) * MINUTE
         for time in times:
             for name, value in report(rng, time.timestamp() / 3600).items():
-                delay = rng.choice([-MINUTE, TICK, TICK, TICK, HOUR, HOUR + TICK, 7 * DAY, 9 * DAY])
+                delay = _weighted(rng, _DELAYS)
                 row = (time, device, name, encode(rng, value), time + delay)
                 rows += [row] * rng.choice([1, 1, 2])
                 if rng.random() < 0.05:

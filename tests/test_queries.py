@@ -1,6 +1,8 @@
 """Every query against its SQL statement, if it has one, and on empty and absurd input."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +11,8 @@ from tests.support import assert_same_rows, records, sql_records, write_tables
 from tidegust.queries import all_queries
 from tidegust.queries.sql import stated_queries, statement
 
+DOCS = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+
 # These report on the catalog, the rules or a fixed grid, so they have rows even without data.
 ROWS_WITHOUT_DATA = {
     "list_measures": 9,
@@ -32,14 +36,15 @@ def wild_dir(spark, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(request, spark):
-    """The rows of every selected case. The queries are small, so several run at once."""
+    """Columns and rows of every selected case. The queries are small, so several run at once."""
     cases = [
         item.callspec.params for item in request.session.items if item.module is request.module
     ]
     queries = all_queries()
 
     def run(name, folder):
-        return records(queries[name](spark, folder))
+        frame = queries[name](spark, folder)
+        return frame.columns, records(frame)
 
     pool = ThreadPoolExecutor(6)
     yield {
@@ -55,14 +60,18 @@ def results(request, spark):
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
 def test_query_matches_its_statement(request, results, folder, name):
     expected = sql_records(request.getfixturevalue(folder), statement(name))
+    _, rows = results[name, folder].result()
     assert expected
-    assert_same_rows(results[name, folder].result(), expected)
+    assert_same_rows(rows, expected)
 
 
 @pytest.mark.parametrize("name", all_queries())
 @pytest.mark.parametrize("folder", ["empty_dir"])
-def test_query_copes_with_empty_tables(results, folder, name):
-    assert len(results[name, folder].result()) == ROWS_WITHOUT_DATA.get(name, 0)
+def test_empty_tables_give_the_documented_columns(results, folder, name):
+    columns, rows = results[name, folder].result()
+    documented = re.search(rf"### {name}\n.*?\nReturns (.*?)\.", DOCS, re.DOTALL)[1]
+    assert columns == re.findall(r"`(\w+)`", documented)
+    assert len(rows) == ROWS_WITHOUT_DATA.get(name, 0)
 
 
 @pytest.mark.parametrize("name", all_queries())

@@ -1,4 +1,4 @@
-"""Sensor health: outages, frozen values, outlying hours and disagreeing instruments."""
+"""Sensor health: outages, frozen values, outlying hours, disagreement, bad clocks and ids."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidegust.functions.exact import MILLION, Total, millionths
 from tidegust.functions.times import (
+    SECOND,
     Duration,
     Instant,
     at,
@@ -21,6 +22,7 @@ from tidegust.functions.times import (
 )
 from tidegust.operators.bins import BINS_PER_BLOCK, BinGrid, bin_means
 from tidegust.operators.blocks import overlapping_blocks, with_time_blocks
+from tidegust.operators.joins import join_on
 from tidegust.operators.sequences import merge_runs, with_last_known, with_next
 from tidegust.schemas import SERIES_KEY
 
@@ -162,3 +164,45 @@ def instrument_agreement(
         )
         .where(F.col("matched_count") > 0)
     )
+
+
+def clock_faults(
+    rows: DataFrame, max_lead: Duration = "1m", max_delay: Duration = "365d"
+) -> DataFrame:
+    """Per device, the rows stamped ``ahead`` of their arrival or as if by a ``reset`` clock.
+
+    ``worst_seconds`` is the greatest distance between such a row's time and its arrival.
+    """
+    delay = micros_between("time", "ingested_at")
+    fault = F.when(-delay > micros(parse_duration(max_lead)), "ahead").when(
+        delay > micros(parse_duration(max_delay)), "reset"
+    )
+    return (
+        rows.where(fault.isNotNull())
+        .groupBy("table_name", "series_id", fault.alias("fault"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.min("ingested_at").alias("first_seen"),
+            F.max("ingested_at").alias("last_seen"),
+            (F.max(F.abs(delay)) / micros(SECOND)).alias("worst_seconds"),
+        )
+    )
+
+
+def series_aliases(rows: DataFrame) -> DataFrame:
+    """Device ids that differ only in case or outer spaces from a more frequent ``usual_id``."""
+    spellings = (
+        rows.where(F.col("series_id").isNotNull())
+        .groupBy("table_name", "series_id")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("plain", F.lower(F.trim("series_id")))
+    )
+    usual = spellings.groupBy("table_name", "plain").agg(
+        F.max_by("series_id", F.struct("row_count", "series_id")).alias("usual_id"),
+        F.max("row_count").alias("usual_row_count"),
+    )
+    return (
+        join_on(spellings, usual, ["table_name", "plain"])
+        .where(F.col("series_id") != F.col("usual_id"))
+        .drop("plain")
+    )

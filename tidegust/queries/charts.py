@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegust.functions.numbers import parse_threshold
 from tidegust.functions.times import Duration, Instant, TimeRange
 from tidegust.operators import charts, detectors
 from tidegust.operators.bins import BinGrid, bin_steps
 from tidegust.queries.detection import rate_of_change_events
-from tidegust.queries.inputs import AS_OF, WIND_THRESHOLD, catalog_readings
+from tidegust.queries.inputs import AS_OF, RAIN_THRESHOLD, WIND_THRESHOLD, catalog_readings
 from tidegust.queries.text import parse_chart_points
 from tidegust.schemas import SERIES_KEY
 from tidegust.sources.tables import TableFolder
@@ -18,18 +21,25 @@ _EXTREMES = ("lowest_x", "lowest_y", "highest_x", "highest_y")
 
 
 def chart_envelope(
-    spark: SparkSession, data_dir: str, lookback: Duration = "30d", as_of: Instant = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    bin_width: Duration = "1h",
+    lookback: Duration = "30d",
+    thresholds: Mapping[str, float | str] | None = None,
+    as_of: Instant = AS_OF,
 ) -> DataFrame:
     """One chart document per measure: its sustained days, their extremes and display settings.
 
-    A measure's threshold is the top of its normal band, except that wind uses its alert level.
+    Unless ``thresholds`` names it, wind uses its alert level and any other measure the top of its
+    normal band.
     """
     within = TimeRange.trailing(lookback, as_of)
     readings, catalog = catalog_readings(spark, data_dir, within)
-    grid = BinGrid.over(within)
+    grid = BinGrid.over(within, bin_width)
     steps = catalog.attach(bin_steps(readings, grid), "high_threshold")
-    is_wind = F.col("measure") == "wind"
-    threshold = F.when(is_wind, WIND_THRESHOLD).otherwise(F.col("high_threshold"))
+    threshold = F.col("high_threshold")
+    for measure, level in {"wind": WIND_THRESHOLD, **(thresholds or {})}.items():
+        threshold = F.when(F.col("measure") == measure, parse_threshold(level)).otherwise(threshold)
     points = detectors.sustained_days(detectors.sustained_bins(steps, grid, threshold), ["measure"])
     measures = catalog.to_frame(spark).select("measure")
     datasets = measures.join(charts.chart_datasets(points, ["measure"]), "measure", "left")
@@ -49,11 +59,17 @@ def chart_envelope(
 
 
 def rain_chart_envelope(
-    spark: SparkSession, data_dir: str, lookback: Duration = "365d", as_of: Instant = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    measure: str = "rain",
+    bin_width: Duration = "1h",
+    lookback: Duration = "365d",
+    threshold: float | str = RAIN_THRESHOLD,
+    as_of: Instant = AS_OF,
 ) -> DataFrame:
     """One chart document per station: its rain bursts, their extremes and display settings."""
-    points = rate_of_change_events(spark, data_dir, lookback=lookback, as_of=as_of)
-    datasets = charts.chart_datasets(points.withColumn("measure", F.lit("rain")), SERIES_KEY)
+    points = rate_of_change_events(spark, data_dir, measure, bin_width, lookback, threshold, as_of)
+    datasets = charts.chart_datasets(points.withColumn("measure", F.lit(measure)), SERIES_KEY)
     return charts.chart_envelopes(datasets, TableFolder(spark, data_dir).catalog()).select(
         "series_id", "point_count", "first_x", "last_x", *_EXTREMES, "units", "title", "envelope"
     )

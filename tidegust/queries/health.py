@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tidegust.functions.times import Duration, Instant
 from tidegust.operators import health
 from tidegust.queries.inputs import AS_OF, catalog_readings, standard_readings
+from tidegust.sources.readings import sensor_rows
+from tidegust.sources.tables import TableFolder
 
 
 def reporting_gaps(
@@ -37,3 +39,13 @@ def logger_probe_agreement(
     logger = standard_readings(spark, data_dir, "watertemp")
     agreement = health.instrument_agreement(probe, logger, within)
     return agreement.withColumnRenamed("series_id", "sensorid")
+
+
+def clock_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices whose clock ran ahead or was reset, which puts readings into the wrong bins."""
+    return health.clock_faults(sensor_rows(TableFolder(spark, data_dir)))
+
+
+def series_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt device ids. Each is a sparse series of its own, which can raise false events."""
+    return health.series_aliases(sensor_rows(TableFolder(spark, data_dir)))

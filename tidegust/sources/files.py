@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,11 +32,9 @@ class Folder:
     """A folder on any file system that the session can reach. It never deletes anything."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._settings = spark._jsc.hadoopConfiguration()
-        self._hadoop = self._jvm.org.apache.hadoop.fs
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._path = self._hadoop.Path(path)
-        self._files = self._path.getFileSystem(self._settings)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def names(self) -> list[str]:
         if not self._files.exists(self._path):
@@ -49,6 +48,12 @@ class Folder:
         finally:
             stream.close()
 
+    def touch_in_order(self, names: list[str]) -> None:
+        """Give files modification times a second apart, the last one just before now."""
+        first = int(time.time()) - len(names)
+        for second, name in enumerate(names, first):
+            self._files.setTimes(self._hadoop.Path(self._path, name), second * 1000, -1)
+
     def publish(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all. Raises if the name is taken."""
         target = self._hadoop.Path(self._path, name)

@@ -50,20 +50,28 @@ def replayed_feeds(
     """
 
     def replay(name: str) -> DataFrame:
-        table = tables[name]
-        path, file_count = tables.path(name), len(table.inputFiles())
+        path, file_count = tables.path(name), len(tables[name].inputFiles())
         if file_count < max(batches, 2):
-            path, file_count = _sliced(table, f"{landing}/{name}", batches), batches
+            path = _sliced(tables[name], f"{landing}/{name}", batches)
+            file_count = len(_slice_names(Folder(tables.spark, path)))
         return file_stream(tables.spark, path, tables.schema(name), math.ceil(file_count / batches))
 
     return dict(zip(names, side_by_side(tables.spark, [partial(replay, name) for name in names])))
 
 
-def _sliced(table: DataFrame, folder: str, slices: int) -> str:
+def _sliced(table: DataFrame, folder: str, batches: int) -> str:
     notes = Folder(table.sparkSession, folder)
     if _FINISHED not in notes.names():
         arrival = next(column for column in _ARRIVAL_COLUMNS if column in table.columns)
+        count = batches * max(table.rdd.getNumPartitions(), 2)
         attempt = uuid.uuid4().hex
-        table.repartitionByRange(slices, arrival).write.parquet(f"{folder}/{attempt}")
+        table.repartitionByRange(count, arrival).write.parquet(f"{folder}/{attempt}")
+        # A file stream takes files by age, and the tasks finish in any order.
+        slices = Folder(table.sparkSession, f"{folder}/{attempt}")
+        slices.touch_in_order(_slice_names(slices))
         notes.publish(_FINISHED, attempt)
     return f"{folder}/{notes.read(_FINISHED)}"
+
+
+def _slice_names(folder: Folder) -> list[str]:
+    return sorted(name for name in folder.names() if name.endswith(".parquet"))
