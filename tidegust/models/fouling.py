@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidegust.functions.times import hour_start
 from tidegust.models.moments import cell, eliminated
-from tidegust.models.shifts import level_traces, own_steps, trace_hours
+from tidegust.models.steps import level_traces, own_steps, trace_hours
 from tidegust.operators.bins import BINS_PER_BLOCK
 from tidegust.operators.joins import join_on, join_summaries
 from tidegust.operators.sequences import with_next, with_total_before

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tidegust.functions.times import utc_date
 from tidegust.operators import points as point_ops
 from tidegust.plans.event_table import EventTable
 from tidegust.plans.writes import WriteReport, insert_missing, now
-from tidegust.runtime import materialize
+from tidegust.runtime import materialize, side_by_side
 from tidegust.sources.snapshots import SnapshotTable
 
 
@@ -33,13 +35,17 @@ def write_points(
     """Store a record for every valid point. A point that is already stored is not stored again."""
     started = now()
     checked = materialize(point_ops.check_points(points, catalog))
-    set_aside(checked, rejects)
-    numbered = point_ops.with_batch_numbers(point_ops.event_records(checked))
-    stored = insert_missing(
-        records, numbered.withColumn("event_date", utc_date("time")), ["point_id"]
+
+    def store_records() -> int:
+        numbered = point_ops.with_batch_numbers(point_ops.event_records(checked))
+        dated = numbered.withColumn("event_date", utc_date("time"))
+        return insert_missing(records, dated, ["point_id"]).count()
+
+    count_points = checked.agg(F.count("*"), F.count("reason")).first
+    ingested, (processed, rejected), _ = side_by_side(
+        points.sparkSession, [store_records, count_points, partial(set_aside, checked, rejects)]
     )
-    processed, rejected = checked.agg(F.count("*"), F.count("reason")).first()
-    return WriteReport(processed, stored.count(), started, rejected=rejected).logged(records)
+    return WriteReport(processed, ingested, started, rejected=rejected).logged(records)
 
 
 def upsert_points(
@@ -50,9 +56,11 @@ def upsert_points(
     At equal versions the latest point of this call wins, but no point beats a stored event.
     """
     checked = materialize(point_ops.check_points(points, catalog))
-    set_aside(checked, rejects)
-    target.upsert(point_ops.latest_records(point_ops.event_records(checked)))
+    latest = point_ops.latest_records(point_ops.event_records(checked))
+    writes = [partial(target.upsert, latest), partial(set_aside, checked, rejects)]
+    side_by_side(points.sparkSession, writes)
 
 
 def set_aside(checked: DataFrame, rejects: SnapshotTable) -> None:
+    """Add the rejected ones of some checked points to the rejects table."""
     insert_missing(rejects, point_ops.rejected_points(checked), ["point_id"])

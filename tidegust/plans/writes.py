@@ -59,4 +59,6 @@ def insert_missing(table: SnapshotTable, rows: DataFrame, key: Sequence[str]) ->
     if table.partitions:
         rows = materialize(rows)
         rows = without_keys_of(rows, table.read(table.partitions_of(rows)), key)
-    return table.append(rows)
+    inserted = table.append(rows)
+    table.compact()
+    return inserted

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tidegust.operators.points import check_points, event_records
 from tidegust.plans.event_table import EventTable
 from tidegust.plans.imports import row_quarantine
 from tidegust.plans.writer import reject_table, set_aside
-from tidegust.runtime import materialize
+from tidegust.runtime import materialize, side_by_side
 from tidegust.schemas import EVENT_COLUMNS, SENSOR_TABLES, SERIES_KEY
 from tidegust.sources.readings import scan_measures, unusable_rows
 from tidegust.sources.snapshots import Progress
@@ -47,22 +49,29 @@ class ReadingStream(StreamJob):
 
     def apply(self, batch: DataFrame, progress: Progress) -> None:
         is_usable = F.col("reason").isNull()
+        store = partial(self._store, batch.where(is_usable))
+        quarantine = partial(self._set_aside, batch.where(~is_usable), progress)
+        side_by_side(self.spark, [store, quarantine])
+
+    def read(self) -> DataFrame:
+        return self.readings.read()
+
+    def _set_aside(self, unusable: DataFrame, progress: Progress) -> None:
         if not self.quarantine.has_reached(progress):
-            self.quarantine.append(batch.where(~is_usable), progress)
-        # One aggregation drops both the batch's own repeats and what is already stored.
-        offered = batch.where(is_usable).select(*_READING, F.lit(True).alias("is_new"))
+            self.quarantine.append(unusable, progress)
+            self.quarantine.compact()
+
+    def _store(self, readings: DataFrame) -> None:
+        """One aggregation drops both the batch's own repeats and what is already stored."""
         fresh = (
-            offered.union(self._stored_near(offered).select(*_READING, F.lit(False)))
+            readings.select(*_READING, F.lit(True).alias("is_new"))
+            .union(self._stored_near(readings).select(*_READING, F.lit(False)))
             .groupBy(*_READING)
             .agg(F.every("is_new").alias("is_new"))
             .where("is_new")
         )
         self.readings.append(fresh.withColumn("reading_date", utc_date("time")))
         self.readings.compact()
-        self.quarantine.compact()
-
-    def read(self) -> DataFrame:
-        return self.readings.read()
 
     def _stored_near(self, offered: DataFrame) -> DataFrame:
         """The stored readings of the device-hours that a batch falls in."""
@@ -94,9 +103,8 @@ class PointStream(StreamJob):
 
     def apply(self, batch: DataFrame, progress: Progress) -> None:
         checked = materialize(check_points(batch, self.catalog))
-        set_aside(checked, self.rejects)
-        self.rejects.compact()
-        self.events.upsert(event_records(checked))
+        upsert = partial(self.events.upsert, event_records(checked))
+        side_by_side(self.spark, [upsert, partial(set_aside, checked, self.rejects)])
 
     def read(self) -> DataFrame:
         return self.events.read().select(*EVENT_COLUMNS)
