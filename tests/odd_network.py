@@ -258,12 +258,21 @@ def _result_pages():
         *((6, "rateofchange", "rain", str(n), link(n % 3, str(n + 1))) for n in range(8)),
         (6, "rateofchange", "rain", "8", link(2, "3")),
         (6, "rateofchange", "rain", "stray", link(2, "5")),
+        (8, "rateofchange", "rain", None, MISSHAPEN_BODY),
         *((7, "threshold", "wind", None, body) for body in UNREADABLE_BODIES),
     ]
     rows = [(number, *rest) for number, rest in enumerate(pages)]
     return rows + rows[::2]
 
 
+# Readable, although some of its columns, rows and cells are not objects.
+MISSHAPEN_BODY = json.dumps(
+    {
+        "ColumnInfo": [7, column("x"), column("y")],
+        "Rows": [1, None, {"Data": {}}, {"Data": ["text", cell("5"), cell("6")]}],
+    }
+)
+
 UNREADABLE_BODIES = [
     None,
     " \n",

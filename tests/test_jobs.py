@@ -147,6 +147,7 @@ def test_import_versions_its_records_and_quarantines_the_rest(spark, odd_dir, tm
     quarantined = {row["body"] for row in records(imported.unreadable_pages.read())}
     assert quarantined > set(UNREADABLE_BODIES)
     assert tuples(imported.unusable_rows.read(), "row_no", "reason") == [
+        *((misshapen_row, "bad_time") for misshapen_row in (1, 2, 3)),
         (4, "bad_time"),
         (5, "bad_time"),
         (6, "bad_value"),

@@ -6,7 +6,7 @@ from datetime import datetime
 from decimal import ROUND_HALF_UP, Context, Decimal
 from pathlib import Path
 
-from tests.odd_network import UNREADABLE_BODIES, cell, column, page
+from tests.odd_network import MISSHAPEN_BODY, UNREADABLE_BODIES, cell, column, page
 from tests.support import jan, records, sql_records, tuples, view_records
 from tidegust.functions.times import epoch_millis
 from tidegust.operators.lines import parse_fields, with_line
@@ -105,13 +105,18 @@ def page_value(info, datum):
     return label + shown(None if kind == "NullValue" else content)
 
 
+def page_lines(body):
+    if body == MISSHAPEN_BODY:
+        return ["", "", "", "NULL, x=5, y=6"]
+    document = json.loads(body)
+    columns = document["ColumnInfo"]
+    return [", ".join(map(page_value, columns, row["Data"])) for row in document["Rows"]]
+
+
 def test_page_rows(spark, data_dir, tmp_path):
     expected = []
     for saved in view_records(data_dir, "SELECT page_id, doc FROM readable_pages ORDER BY page_id"):
-        document = json.loads(saved["doc"])
-        for number, row in enumerate(document["Rows"], 1):
-            line = ", ".join(map(page_value, document["ColumnInfo"], row["Data"]))
-            expected.append((saved["page_id"], number, line))
+        expected += [(saved["page_id"], *each) for each in enumerate(page_lines(saved["doc"]), 1)]
     assert tuples(pages.render_result_rows(spark, data_dir, f"{tmp_path}/out")) == expected
     assert len(lines_in(tmp_path / "out")) == len(expected)
 

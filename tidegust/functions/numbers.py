@@ -72,4 +72,4 @@ def rounded_integer_text(text: Column) -> Column:
 
 
 def _leading(text: Column, pattern: str) -> Column:
-    return F.regexp_extract(text, rf"\A *({pattern})", 1)
+    return F.regexp_substr(text, F.lit(rf"\A *{pattern}"))

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidegust.catalog import Catalog
@@ -121,14 +121,17 @@ def validate_rules(rules: DataFrame, catalog: Catalog, as_of: Instant = None) ->
         "missing_label": (F.col("event_type") != "") & (F.col("event_classification") != ""),
     }
     fault = F.coalesce(*(F.when(~passed.eqNullSafe(True), name) for name, passed in checks.items()))
-    rivals = Window.partitionBy(*EVENT_KIND, "_fault").orderBy("rule_id")
-    rank_status = F.when(F.row_number().over(rivals) == 1, "ok").otherwise("duplicate_key")
+    first_of_each_kind = (
+        rules.where(fault.isNull())
+        .groupBy(*EVENT_KIND)
+        .agg(F.min("rule_id").alias("rule_id"))
+        .select("rule_id", F.lit("ok").alias("status"))
+    )
     is_ok = F.col("status") == "ok"
     return (
-        rules.withColumn("_fault", fault)
-        .withColumn("status", F.coalesce("_fault", rank_status))
+        rules.join(first_of_each_kind, "rule_id", "left")
+        .withColumn("status", F.coalesce("status", fault, F.lit("duplicate_key")))
         .withColumns({name: F.when(is_ok, value) for name, value in resolved.items()})
-        .drop("_fault")
     )
 
 

@@ -5,7 +5,7 @@ A page is *readable* if its body is valid JSON with ``ColumnInfo`` and ``Rows``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegust.runtime import with_column_once
@@ -22,6 +22,7 @@ PAGE_SCHEMA = (
     f"struct<ColumnInfo:array<{_COLUMN}>, Rows:array<struct<Data:array<{_CELL}>>>, "
     "NextToken:string>"
 )
+_OUTLINE_SCHEMA = "struct<ColumnInfo:array<string>, Rows:array<string>, NextToken:string>"
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -32,19 +33,12 @@ _STRICT_JSON = {
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``page``, the parsed ``body``, which is null if the page is unreadable."""
-    # Spark ignores whatever follows a JSON value. Wrapped like this, a body lets the parser
-    # reach `closed` only if it is exactly one value.
-    wrapped = F.concat(F.lit('{"page":'), "body", F.lit(',"closed":true}'))
-    schema = f"page {PAGE_SCHEMA}, closed boolean, irregular string"
     parsed = F.col("_parsed")
-    # A field of an unexpected type is irregular too, but leaves the page readable.
-    is_json = parsed["irregular"].isNull() | F.try_parse_json("body").isNotNull()
-    has_arrays = parsed["page"]["ColumnInfo"].isNotNull() & parsed["page"]["Rows"].isNotNull()
-    return (
-        with_column_once(pages, "_parsed", F.from_json(wrapped, schema, _STRICT_JSON))
-        .withColumn("page", F.when(parsed["closed"] & has_arrays & is_json, parsed["page"]))
-        .drop("_parsed")
-    )
+    page = F.when(parsed["irregular"].isNull(), parsed["page"]).otherwise(_parse_piecewise())
+    has_arrays = F.col("page.ColumnInfo").isNotNull() & F.col("page.Rows").isNotNull()
+    pages = with_column_once(pages, "_parsed", _parse_body(PAGE_SCHEMA))
+    pages = with_column_once(pages, "page", F.when(parsed["closed"], page))
+    return pages.withColumn("page", F.when(has_arrays, F.col("page"))).drop("_parsed")
 
 
 def readable(parsed: DataFrame) -> DataFrame:
@@ -58,3 +52,31 @@ def unreadable(parsed: DataFrame) -> DataFrame:
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     """Parse a folder of text files that hold one page per line."""
     return parse_pages(read_lines(spark, folder, "body"))
+
+
+def _parse_body(schema: str) -> Column:
+    """Parse ``body`` into ``page``; ``irregular`` is set if anything did not fit the schema.
+
+    Spark ignores whatever follows a JSON value. Wrapped like this, a body lets the parser reach
+    ``closed`` only if it is exactly one value.
+    """
+    wrapped = F.concat(F.lit('{"page":'), "body", F.lit(',"closed":true}'))
+    return F.from_json(wrapped, f"page {schema}, closed boolean, irregular string", _STRICT_JSON)
+
+
+def _parse_piecewise() -> Column:
+    """Parse an irregular page cell by cell, so that one misshapen piece spoils only itself."""
+
+    def each(texts: Column, schema: str) -> Column:
+        return F.transform(texts, lambda text: F.from_json(text, schema))
+
+    def row(text: Column) -> Column:
+        return F.struct(each(F.from_json(text, "Data array<string>")["Data"], _CELL).alias("Data"))
+
+    outline = _parse_body(_OUTLINE_SCHEMA)
+    page = F.struct(
+        each(outline["page"]["ColumnInfo"], _COLUMN).alias("ColumnInfo"),
+        F.transform(outline["page"]["Rows"], row).alias("Rows"),
+        outline["page"]["NextToken"].alias("NextToken"),
+    )
+    return F.when(outline["irregular"].isNull(), page)

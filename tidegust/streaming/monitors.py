@@ -89,6 +89,7 @@ class AlertStream(StreamJob):
         )
 
     def _merged(self, spans: DataFrame) -> DataFrame:
+        """Join overlapping and close spans, of which a series has at most two per ``max_gap``."""
         in_order = Window.partitionBy(*_TRACK).orderBy("start_time", "last_time")
         covered_until = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         opens = F.when(F.col("start_time") <= shifted(covered_until, self.max_gap), 0).otherwise(1)
