@@ -20,7 +20,7 @@ def double_text(value: Column) -> Column:
         value.try_cast("decimal(38,6)").cast("string"),
         F.when(value.isNotNull(), F.format_string("%.6f", value)),
     )
-    return F.rtrim(F.rtrim(fixed, F.lit("0")), F.lit("."))
+    return F.regexp_replace(fixed, r"[.]?0+\z", "")
 
 
 def render_row(schema: T.StructType) -> Column:

@@ -125,6 +125,7 @@ def day_totals(qualifying: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def sustained_points(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Turn the sums of ``day_totals`` into chart points."""
     return totals.select(
         *keys,
         "x",
@@ -135,6 +136,18 @@ def sustained_points(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def in_day_order(days: DataFrame) -> DataFrame:
+    """Sort network-wide points and add ``day_no``. A measure has one per day of the lookback."""
+    point = F.struct("x", *(name for name in days.columns if name not in ("measure", "x")))
+    return (
+        days.groupBy("measure")
+        .agg(F.sort_array(F.collect_list(point)).alias("points"))
+        .select("measure", F.posexplode("points").alias("position", "point"))
+        .select("measure", "point.*", (F.col("position") + 1).alias("day_no"))
+        .orderBy("x")
+    )
+
+
 def duration_parm(seconds: Column) -> Column:
     """A duration's whole days as text, ``'NaN'`` if there is no duration."""
     return F.coalesce(F.floor(seconds / (DAY // SECOND)).cast("string"), F.lit("NaN"))

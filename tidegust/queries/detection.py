@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegust.functions.times import Duration, Instant, TimeRange
@@ -38,9 +38,7 @@ def sustained_threshold_events(
     days = detectors.sustained_threshold_events(
         readings, threshold, bin_width, lookback, within.end
     )
-    # There is one row per day of the lookback at most, so one task can number them.
-    day_no = F.row_number().over(Window.partitionBy("measure").orderBy("x"))
-    return days.withColumn("day_no", day_no).drop("measure").orderBy("x")
+    return detectors.in_day_order(days).drop("measure")
 
 
 def rate_of_change_events(
