@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from tests.odd_network import odd_tables
+from tests.odd_network import odd_tables, wild_tables
 from tests.support import write_tables
 from tidegust.runtime import build_session
 
@@ -40,6 +40,12 @@ def odd_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture(scope="session")
+def wild_dir(spark, tmp_path_factory):
+    """The odd network, in which one device also sends absurd values and times."""
+    return write_tables(tmp_path_factory.mktemp("wild"), **wild_tables())
+
+
 @pytest.fixture(params=["sample_dir", "odd_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)

@@ -79,6 +79,12 @@ def test_tables_can_be_in_other_formats(spark, tmp_path, file_format):
     assert tuples(readings) == [("wind", "a", jan(1), 7.0, jan(1))]
 
 
+def test_times_stored_without_a_zone_are_utc(spark, tmp_path):
+    naive = weather(spark, "7").withColumn("time", F.expr("TIMESTAMP_NTZ '2024-01-05 03:00:00'"))
+    naive.write.parquet(f"{tmp_path}/weather_data.parquet")
+    assert tuples(scan_measures(TableFolder(spark, str(tmp_path)), WIND), "time") == [(jan(5, 3),)]
+
+
 def test_lookback_prunes_date_partitions(spark, tmp_path):
     dated = weather(spark, "1", "2", "3", "4").withColumn("reading_date", utc_date("time"))
     dated.write.partitionBy("reading_date").parquet(f"{tmp_path}/weather_data.parquet")

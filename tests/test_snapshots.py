@@ -85,3 +85,4 @@ def test_the_first_write_fixes_the_period(open_table, notes):
 def test_no_rows_make_no_snapshot(open_table, notes, tmp_path):
     assert tuples(open_table().append(notes())) == []
     assert not [*tmp_path.rglob("*.json"), *tmp_path.rglob("*.parquet")]
+    assert open_table().unused_folders() == [str(path) for path in tmp_path.glob("table/data/*")]

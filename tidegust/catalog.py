@@ -70,12 +70,14 @@ class Catalog:
         return sorted({entry.table_name for entry in self})
 
     def only(self, *measures: str) -> Catalog:
+        """Just these measures. An unknown one raises ``ValueError``."""
         return Catalog(self[measure] for measure in set(measures))
 
     def without(self, *measures: str) -> Catalog:
         return Catalog(entry for entry in self if entry.measure not in measures)
 
     def stored_in(self, *table_names: str) -> Catalog:
+        """The measures that lie in these tables."""
         return Catalog(entry for entry in self if entry.table_name in table_names)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:

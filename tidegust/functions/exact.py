@@ -72,6 +72,7 @@ class Total:
         return cls(*(F.sum(name) for name in cls.NAMES))
 
     def columns(self) -> list[Column]:
+        """The three parts, named so that ``stored`` and ``merged`` find them."""
         parts = (self.count, self.whole, self.fraction)
         return [part.alias(name) for part, name in zip(parts, self.NAMES)]
 

@@ -79,6 +79,7 @@ def time_bin(time: Column | str, width: timedelta | Column) -> Column:
 
 
 def shifted(time: Column | str, by: timedelta) -> Column:
+    """The time plus a duration, in which a day is always 24 hours."""
     return F.timestamp_micros(F.unix_micros(time) + micros(by))
 
 
@@ -97,6 +98,7 @@ def day_millis(time: Column | str) -> Column:
 
 
 def epoch_hour(time: Column | str) -> Column:
+    """The number of the clock hour, counted from the epoch."""
     return F.floor(F.unix_seconds(time) / (HOUR // SECOND))
 
 
@@ -125,6 +127,7 @@ class TimeRange:
 
     @classmethod
     def trailing(cls, lookback: Duration, as_of: Instant = None) -> TimeRange:
+        """The lookback that ends at ``as_of``."""
         end = parse_instant(as_of)
         return cls(end - parse_duration(lookback), end)
 

@@ -97,6 +97,7 @@ def with_retention_tier(
 
 
 def tier_sizes(tiered: DataFrame) -> DataFrame:
+    """How many rows each device has in each tier, and the time they span."""
     return tiered.groupBy("table_name", "series_id", "tier").agg(
         F.count("*").alias("row_count"),
         F.min("time").alias("oldest_time"),

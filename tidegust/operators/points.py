@@ -45,6 +45,7 @@ def check_points(points: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def rejected_points(checked: DataFrame) -> DataFrame:
+    """The invalid points as they were handed in, with the reason."""
     return checked.where(F.col("reason").isNotNull()).drop("measure_name", "value")
 
 

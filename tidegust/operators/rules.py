@@ -72,6 +72,7 @@ class Rule:
 
     @property
     def event_kind(self) -> tuple[str, str, str]:
+        """The part of an event's key that the rule decides."""
         return self.event_type, self.event_classification, self.measure
 
     def time_range(self, as_of: Instant) -> TimeRange:

@@ -36,6 +36,7 @@ class WriteReport:
         return (self.end_time - self.start_time) // timedelta(milliseconds=1)
 
     def logged(self, table: SnapshotTable) -> WriteReport:
+        """Log the report as a write to this table, and return it."""
         log.info("wrote %s: %s", table.path, self.as_dict())
         return self
 

@@ -52,4 +52,5 @@ def catalog_readings(
 
 
 def stored_current_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The highest version of every event in the folder's event history."""
     return current_events(TableFolder(spark, data_dir)["stored_events"])

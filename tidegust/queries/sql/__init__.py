@@ -24,6 +24,7 @@ def statement(query: str) -> str:
 
 
 def with_shared_views(sql: str) -> str:
+    """Make the shared views available to a statement."""
     return f"{_text(_SHARED)}SELECT * FROM (\n{sql}\n)"
 
 

@@ -25,6 +25,7 @@ def export_lines(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, folder: str, column: str) -> DataFrame:
+    """One row per line of a folder of text files."""
     return spark.read.text(folder).toDF(column)
 
 

@@ -75,6 +75,7 @@ class SnapshotTable:
         return set(self._current.writes_by_partition)
 
     def partitions_from(self, first: str) -> set[str]:
+        """The partitions that hold rows, from this one on."""
         return {partition for partition in self.partitions if partition >= first}
 
     def has_reached(self, progress: Progress) -> bool:
@@ -153,13 +154,12 @@ class SnapshotTable:
             self.rewrite(scattered, self.read(scattered))
 
     def unused_folders(self) -> list[str]:
-        """Data folders that the table no longer uses, for a retention policy to expire."""
-        written = {
-            self._folder(write, partition)
-            for write in Folder(self.spark, f"{self.path}/data").names()
-            for partition in self._written_partitions(write)
-        }
-        return sorted(written - set(self._folders(self.partitions)))
+        """Data folders that the table no longer uses. Expire those older than any running job."""
+        used, unused = set(self._folders(self.partitions)), []
+        for write in Folder(self.spark, f"{self.path}/data").names():
+            parts = {self._folder(write, name) for name in self._written_partitions(write)}
+            unused += parts - used if parts & used else [f"{self.path}/data/{write}"]
+        return sorted(unused)
 
     def _publish(self, partitions: dict[str, list[str]], progress: dict[str, int]) -> None:
         current = self._current

@@ -48,6 +48,7 @@ class TableFolder(dict[str, DataFrame]):
         return INPUT_TABLES.get(name) or self[name].schema.toDDL()
 
     def catalog(self) -> Catalog:
+        """The catalog in the folder's ``measure_catalog`` table."""
         return Catalog.from_frame(self["measure_catalog"])
 
     def _load(self, name: str, schema: str | None = None) -> DataFrame:
