@@ -22,6 +22,8 @@ def operators(plan):
         ("tune_wind_thresholds", 1, 2),
         ("preview_events", 1, 3),
         ("storm_days", 1, 4),
+        ("rain_chart_envelope", 1, 2),
+        ("classify_bands", 3, 0),
         ("bin_rollups", 3, 2),
         ("parse_kv_lines", 1, 1),
         # Two of these shuffles carry only one row per block of a series.

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
-from dataclasses import astuple, dataclass, fields
+from dataclasses import asdict, astuple, dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType, StructType
 
 from tidegust import schemas
 from tidegust.runtime import local_frame
 
 # The catalog names the tables and columns to read, so it is settings rather than data. This
-# bound is what makes it safe to hold in memory and to broadcast.
-MAX_MEASURES = 10_000
+# bound is what makes it safe to hold in memory and to write into plans.
+MAX_MEASURES = 1_000
 
 
 @dataclass(frozen=True)
@@ -84,9 +86,15 @@ class Catalog:
         return local_frame(spark, [astuple(entry) for entry in self], schemas.MEASURE_CATALOG)
 
     def attach(self, rows: DataFrame, *attributes: str) -> DataFrame:
-        """Add attributes of each row's ``measure``; they are null for an unknown measure."""
-        entries = self.to_frame(rows.sparkSession).select("measure", *attributes)
-        return rows.join(F.broadcast(entries), "measure", "left").select(*rows.columns, *attributes)
+        """Add attributes of each row's ``measure``; they are null for an unknown measure.
+
+        The catalog goes into the plan as one constant map, so the lookup needs no join.
+        """
+        entries = {entry.measure: asdict(entry) for entry in self}
+        declared = StructType.fromDDL(schemas.MEASURE_CATALOG)
+        wanted = MapType(StringType(), StructType([declared[name] for name in attributes]))
+        entry = F.try_element_at(F.from_json(F.lit(json.dumps(entries)), wanted), "measure")
+        return rows.withColumns({name: entry[name] for name in attributes})
 
 
 # The nine measures of a standard network: where each is stored, its units and title, its normal
