@@ -22,6 +22,8 @@ def operators(plan):
         ("tune_wind_thresholds", 1, 2),
         ("preview_events", 1, 3),
         ("storm_days", 1, 4),
+        ("event_revisions", 1, 1),
+        ("stuck_sensors", 3, 2),
         ("rain_chart_envelope", 1, 2),
         ("classify_bands", 3, 0),
         ("bin_rollups", 3, 2),
@@ -32,7 +34,7 @@ def operators(plan):
         ("smoothed_series", 3, 4),
         ("reporting_gaps", 3, 4),
         ("daily_rain_totals", 1, 5),
-        ("logger_probe_agreement", 2, 5),
+        ("logger_probe_agreement", 2, 4),
     ],
 )
 def test_each_table_is_scanned_once_and_stays_in_the_jvm(spark, odd_dir, name, scans, shuffles):

@@ -50,7 +50,8 @@ def with_time_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     daily = rows.withColumn("block", time_bin("time", DAY))
     crowded = large_groups(daily, [*keys, "block"], ROWS_PER_BLOCK)
     if crowded is None:
-        return daily
+        # Every block is small, so this one shuffle can serve all later work within blocks.
+        return daily.repartition(*keys, "block")
     block = F.when(F.col("group_size").isNull(), F.col("block")).otherwise(time_bin("time", MINUTE))
     marked = join_on(daily, crowded, [*keys, "block"], "left")
     return marked.withColumn("block", block).drop("group_size")

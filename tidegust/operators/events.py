@@ -78,13 +78,16 @@ def event_revisions(history: DataFrame) -> DataFrame:
 
     A revision holds from ``from_version`` until ``to_version``, which is null for the last one.
     """
-    versions = history.select(*EVENT_KEY, *_STATE, "version").distinct()
+    versions = history.select(*EVENT_KEY, *_STATE, "version")
     return by_group_size(versions, EVENT_KEY, "version", _revisions)
 
 
 def _revisions(versions: DataFrame, block: Column | None) -> DataFrame:
     following = {"next_version": "version", "next_state": "state"}
-    states = versions.withColumn("state", F.struct(*_STATE)).drop(*_STATE)
+    if block is None:
+        # No event is large, so one shuffle serves both for dropping repeats and for the windows.
+        versions = versions.repartition(*EVENT_KEY)
+    states = versions.distinct().withColumn("state", F.struct(*_STATE)).drop(*_STATE)
     linked = with_next(states, EVENT_KEY, "version", following, block)
     ends_revision = ~F.col("state").eqNullSafe(F.col("next_state"))
     return (
