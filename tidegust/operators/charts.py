@@ -90,7 +90,7 @@ def extreme_hints(points: DataFrame, key: str, order: str) -> DataFrame:
 
 def daily_chart_points(readings: DataFrame) -> DataFrame:
     """Each series' first, last, lowest and highest reading of every day."""
-    picks = readings.groupBy(*SERIES_KEY, utc_date("time").alias("reading_date")).agg(
+    picks = readings.groupBy(utc_date("time").alias("reading_date"), *SERIES_KEY).agg(
         F.min(F.struct("time", "value")).alias("first"),
         F.max(F.struct("time", "value")).alias("last"),
         F.min(F.struct("value", "time")).alias("low"),

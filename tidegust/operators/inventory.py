@@ -57,12 +57,15 @@ def dedupe_readings(readings: DataFrame) -> DataFrame:
         F.count("*").alias("copies"), F.max("ingested_at").alias("ingested_at")
     )
     latest = F.max(F.struct("ingested_at", "value"))
-    return values.groupBy(*SERIES_KEY, "time").agg(
-        latest["value"].alias("value"),
-        latest["ingested_at"].alias("ingested_at"),
+    # This aggregate sorts its input, which is fastest with the most varied key in front.
+    instants = values.groupBy("time", *SERIES_KEY).agg(
+        latest.alias("latest"),
         F.sum("copies").alias("copies"),
         F.count("*").alias("distinct_values"),
     )
+    return instants.select(
+        *SERIES_KEY, "time", "latest.value", "latest.ingested_at", "copies", "distinct_values"
+    )
 
 
 def classify_bands(readings: DataFrame, catalog: Catalog) -> DataFrame:
