@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, executed_plan, grouped, records, sql_records, tuples
 from tidegust.operators import bins, blocks, joins, sequences
+from tidegust.operators.page_chains import order_pages
 from tidegust.queries import all_queries
 from tidegust.queries.sql import statement
 from tidegust.runtime import local_frame
+from tidegust.sources.pages import parse_pages
 
 BLOCK_SIZES = [1, 7, 1000]
 
@@ -111,3 +113,33 @@ def test_query_is_unchanged_when_every_group_counts_as_large(spark, odd_dir, mon
     monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", 3)
     found = records(all_queries()[name](spark, odd_dir))
     assert_same_rows(found, sql_records(odd_dir, statement(name)))
+
+
+@pytest.mark.parametrize("name", ["event_evidence", "water_quality_outliers", "stuck_sensors"])
+def test_what_was_measured_too_large_is_not_broadcast(spark, odd_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", 3)
+    assert "Broadcast" not in executed_plan(all_queries()[name](spark, odd_dir))
+
+
+def test_a_very_long_chain_of_pages_is_ordered(spark):
+    length = 100_000
+    next_token = F.when(F.col("id") < length, F.col("id").cast("string")).otherwise("")
+    body = F.format_string('{"ColumnInfo":[],"Rows":[{},{}],"NextToken":"%s"}', next_token)
+    pages = spark.range(1, length + 1).select(
+        (F.col("id") * 7919 % 1_000_003).alias("page_id"),
+        F.lit(1).alias("query_id"),
+        F.nullif(F.col("id") - 1, F.lit(0)).cast("string").alias("request_token"),
+        body.alias("body"),
+    )
+    in_place = order_pages(parse_pages(pages)).where(
+        "complete AND page_id = page_no * 7919 % 1000003 AND rows_before = 2 * (page_no - 1)"
+    )
+    assert in_place.count() == length
+
+
+def test_evidence_is_unchanged_when_only_hashes_fit_a_broadcast(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 8000)
+    evidence = all_queries()["event_evidence"](spark, odd_dir)
+    assert "LeftSemi" in executed_plan(evidence)
+    assert_same_rows(records(evidence), sql_records(odd_dir, statement("event_evidence")))

@@ -24,7 +24,13 @@ from tidegust.functions.times import (
     utc_period,
 )
 from tidegust.operators.blocks import by_group_size, overlapping_blocks
-from tidegust.operators.joins import fits_broadcast, join_on, measured_bytes
+from tidegust.operators.joins import (
+    fits_broadcast,
+    join_on,
+    join_side,
+    measured_bytes,
+    narrowed_to,
+)
 from tidegust.operators.sequences import with_next, with_total_before
 from tidegust.runtime import materialize
 from tidegust.schemas import EVENT_KEY, EVENT_KIND, SERIES_KEY
@@ -192,16 +198,28 @@ def _readings_around(
 ) -> DataFrame:
     """A range join, as an equi-join on blocks of time.
 
-    Events that fit are broadcast, and the readings never shuffle. Otherwise the blocks shrink from
-    a day to an hour, which spreads a busy series over many tasks.
+    Events that fit are broadcast, and the readings never shuffle. Otherwise the readings are
+    thinned to the days near an event, by a list of hashes, and the blocks shrink from a day to an
+    hour, which spreads a busy series over many tasks.
     """
-    is_small = fits_broadcast(measured_bytes(events) * ((before + after) // DAY + 2))
-    size, position = micros(DAY if is_small else HOUR), F.unix_micros("time")
-    windows = overlapping_blocks(events, position, size, micros(after) - 1, micros(before))
-    offered = overlapping_blocks(readings, position, size).select(
-        *keys, "block", F.col("time").alias("read_at"), "value", "ingested_at"
-    )
+
+    def in_blocks_of(size: timedelta, offered: DataFrame) -> tuple[DataFrame, DataFrame]:
+        position, reach = F.unix_micros("time"), (micros(after) - 1, micros(before))
+        return (
+            overlapping_blocks(offered, position, micros(size)),
+            overlapping_blocks(events, position, micros(size), *reach),
+        )
+
+    offered, windows = in_blocks_of(DAY, readings)
+    is_small = fits_broadcast(measured_bytes(windows))
+    if not is_small:
+        day = F.xxhash64(*keys, "block").alias("day")
+        near = narrowed_to(offered.select("*", day), windows.select(day))
+        offered, windows = in_blocks_of(HOUR, near)
+
     read_at = F.col("read_at")
-    return offered.join(F.broadcast(windows) if is_small else windows, [*keys, "block"]).where(
-        (read_at >= shifted("time", -before)) & (read_at < shifted("time", after))
+    return (
+        offered.select(*keys, "block", F.col("time").alias("read_at"), "value", "ingested_at")
+        .join(join_side(windows, is_small), [*keys, "block"])
+        .where((read_at >= shifted("time", -before)) & (read_at < shifted("time", after)))
     )

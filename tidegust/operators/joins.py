@@ -39,6 +39,11 @@ def fits_broadcast(size_in_bytes: int) -> bool:
     return size_in_bytes <= MAX_BROADCAST_BYTES
 
 
+def join_side(frame: DataFrame, broadcast: bool) -> DataFrame:
+    """Settle how a frame is joined. Left alone, Spark might broadcast it on a low estimate."""
+    return frame.hint("broadcast" if broadcast else "merge")
+
+
 def join_summaries(
     rows: DataFrame, summaries: DataFrame, keys: Sequence[str], row_count: str
 ) -> DataFrame:
@@ -51,10 +56,11 @@ def join_summaries(
     if fits_broadcast(measured_bytes(summaries)):
         return join_on(rows, F.broadcast(summaries), keys)
     heavy = materialize(summaries.orderBy(F.desc(row_count), *keys).limit(HEAVY_KEYS))
+    shuffled = join_side(summaries, broadcast=False)
     if not fits_broadcast(measured_bytes(heavy)):
-        return join_on(rows, summaries, keys)
+        return join_on(rows, shuffled, keys)
     light_rows = join_on(rows, F.broadcast(heavy), keys, "left_anti")
-    return join_on(rows, F.broadcast(heavy), keys).unionByName(join_on(light_rows, summaries, keys))
+    return join_on(rows, F.broadcast(heavy), keys).unionByName(join_on(light_rows, shuffled, keys))
 
 
 def narrowed_to(large: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -81,7 +87,7 @@ def large_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame
     size = measured_bytes(large)
     if size == 0:
         return None
-    return F.broadcast(large) if fits_broadcast(size) else large
+    return join_side(large, fits_broadcast(size))
 
 
 def split_by_group_size(

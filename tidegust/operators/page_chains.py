@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidegust.operators.joins import join_summaries
 from tidegust.operators.pages import first_fetches
-from tidegust.runtime import materialize
+from tidegust.runtime import materialize, staged
 from tidegust.sources.pages import readable
 
 
@@ -31,7 +31,7 @@ def order_pages(parsed: DataFrame) -> DataFrame:
     )
     state, stride = materialize(_first_hops(links)), 1
     while not state.where(F.col("page_no") == stride).isEmpty():
-        state, stride = materialize(_doubled(state, stride)), 2 * stride
+        state, stride = staged(_doubled(state, stride)), 2 * stride
 
     placed = materialize(links.join(state, "page_id", "left"))
     queries = placed.groupBy("query_id").agg(

@@ -72,6 +72,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def staged(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but through a written table, whose true size Spark then knows.
+
+    A checkpoint keeps the estimate of the plan behind it. In a loop of self-joins that estimate
+    is squared by every pass, until planning takes longer than the work.
+    """
+    folder = output_folder(frame.sparkSession)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def side_by_side[T](spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent steps as concurrent Spark jobs, so that a small one leaves no core idle."""
     with ThreadPoolExecutor() as pool:
