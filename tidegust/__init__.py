@@ -1,8 +1 @@
 """Tidegust turns the readings of a weather and water sensor network into events, on Spark."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Send the few NumPy and JSON helpers along with their tasks, so executors need no installation.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

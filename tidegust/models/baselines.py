@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegust.operators.joins import join_summaries, split_by_group_size
-from tidegust.runtime import materialize
+from tidegust.runtime import batch_udf, materialize
 from tidegust.schemas import SERIES_KEY
 
 _RESULT = {
@@ -48,7 +48,7 @@ def clipped_baselines(
 
 
 def _clip_within_tasks(histogram: DataFrame, deviations: float, max_passes: int) -> DataFrame:
-    @F.pandas_udf(", ".join(f"{name} {kind}" for name, kind in _RESULT.items()))
+    @batch_udf(", ".join(f"{name} {kind}" for name, kind in _RESULT.items()))
     def clip(values: pd.Series, copies: pd.Series) -> pd.DataFrame:
         rows = [_clip(*series, deviations, max_passes) for series in zip(values, copies)]
         return pd.DataFrame(rows, columns=list(_RESULT))

@@ -13,6 +13,7 @@ from tidegust.catalog import MEASURE_FIELDS, Catalog
 from tidegust.functions.times import utc_date
 from tidegust.operators.bins import BinGrid, bin_means
 from tidegust.operators.series import MAX_CELL_POINTS
+from tidegust.runtime import batch_udf
 from tidegust.schemas import SERIES_KEY
 
 
@@ -117,7 +118,7 @@ def simplify_series(
     """
     grid.require_at_most(MAX_CELL_POINTS)
 
-    @F.pandas_udf("array<boolean>")
+    @batch_udf("array<boolean>")
     def kept(times: pd.Series, values: pd.Series, tolerances: pd.Series) -> pd.Series:
         return pd.Series([points_to_keep(*line) for line in zip(times, values, tolerances)])
 

@@ -30,7 +30,7 @@ def measured_bytes(frame: DataFrame) -> int:
     """The size of a frame of scalar columns, measured by a Spark job."""
     row_bytes = F.lit(_BYTES_PER_CELL * len(frame.columns)).cast("bigint")
     for name, data_type in frame.dtypes:
-        if data_type == "string":
+        if data_type in ("string", "binary"):
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
     return frame.agg(F.sum(row_bytes)).first()[0] or 0
 
@@ -44,23 +44,29 @@ def join_side(frame: DataFrame, broadcast: bool) -> DataFrame:
     return frame.hint("broadcast" if broadcast else "merge")
 
 
+def measured_side(frame: DataFrame) -> DataFrame:
+    """A materialized frame, to be broadcast if it measures small and else to be shuffled."""
+    return join_side(frame, fits_broadcast(measured_bytes(frame)))
+
+
 def join_summaries(
-    rows: DataFrame, summaries: DataFrame, keys: Sequence[str], row_count: str
+    rows: DataFrame, summaries: DataFrame, keys: Sequence[str], row_count: str, how: str = "inner"
 ) -> DataFrame:
-    """Join rows to one summary per key, however many of the rows one key holds.
+    """An inner or left join to one summary per key, however many of the rows one key holds.
 
     Summaries that fit are broadcast. Otherwise only those of the heaviest keys are, as told by
     their ``row_count`` column, so those keys' rows stay where they are and the rest shuffle evenly.
     """
     summaries = materialize(summaries)
     if fits_broadcast(measured_bytes(summaries)):
-        return join_on(rows, F.broadcast(summaries), keys)
+        return join_on(rows, F.broadcast(summaries), keys, how)
     heavy = materialize(summaries.orderBy(F.desc(row_count), *keys).limit(HEAVY_KEYS))
     shuffled = join_side(summaries, broadcast=False)
     if not fits_broadcast(measured_bytes(heavy)):
-        return join_on(rows, shuffled, keys)
+        return join_on(rows, shuffled, keys, how)
     light_rows = join_on(rows, F.broadcast(heavy), keys, "left_anti")
-    return join_on(rows, F.broadcast(heavy), keys).unionByName(join_on(light_rows, shuffled, keys))
+    heavy_rows = join_on(rows, F.broadcast(heavy), keys)
+    return heavy_rows.unionByName(join_on(light_rows, shuffled, keys, how))
 
 
 def narrowed_to(large: DataFrame, wanted: DataFrame) -> DataFrame:

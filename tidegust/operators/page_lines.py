@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegust.functions.text import NULL, SEPARATOR
+from tidegust.runtime import batch_udf
 from tidegust.sources.pages import readable
 
 
 def render_page_rows(parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One ``line`` per row of every readable page, with its ``row_no``."""
 
-    @F.pandas_udf("array<string>")
+    @batch_udf("array<string>")
     def nested_lines(bodies: pd.Series) -> pd.Series:
         return pd.Series([body and render_body(body) for body in bodies], dtype=object)
 

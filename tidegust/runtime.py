@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow as pa
@@ -44,6 +46,21 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def show_package_to_workers() -> None:
+    """Let a local session's Python workers import a checkout. A cluster uses ``--py-files``."""
+    context = SparkSession.active().sparkContext
+    root = str(Path(__file__).resolve().parents[1])
+    known = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if context.master.startswith("local") and root not in known:
+        context.environment["PYTHONPATH"] = os.pathsep.join([*known, root])
+
+
+def batch_udf(return_type: str) -> Callable:
+    """The ``pandas_udf`` decorator, for a function that calls into this package."""
+    show_package_to_workers()
+    return F.pandas_udf(return_type)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
