@@ -5,14 +5,14 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Sequence
-from itertools import batched, chain, compress, islice
+from itertools import chain, compress, islice
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tidegust.llm.tasks import binary_rows, bounds_of, flat_values
+from tidegust.llm.tasks import binary_rows, bounds_of, byte_strings, flat_values
 from tidegust.llm.words import sorted_distinct
 
 # How token ids travel in binary columns: ``np.frombuffer(row.ids, ID_TYPE)`` reads them.
@@ -76,32 +76,34 @@ class Encoder:
         joined, text_bounds = b"".join(texts), bounds_of([len(text) for text in texts])
         cuts = sorted_distinct(np.concatenate([_word_cuts(joined), text_bounds]))
         words = binary_rows(np.frombuffer(joined, np.uint8), cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(words.dictionary.to_pylist()), pa.large_binary())
-        ids, word_bounds = flat_values(encoded.take(words.indices), ID_TYPE)
+        encoded = self._look_up(words.dictionary).take(words.indices)
+        ids, word_bounds = flat_values(encoded, ID_TYPE)
         return ids, word_bounds[np.searchsorted(cuts, text_bounds)]
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, which are encoded and remembered if they are new."""
         if len(self._known) > _CACHED_WORDS:
             # Frequent words are met first, so the older half is the one worth keeping.
             self._known = dict(islice(self._known.items(), _CACHED_WORDS // 2))
-        known = self._known
-        unseen = [word for word in words if word not in known]
-        ends = bounds_of([len(word) for word in unseen])
-        data = np.frombuffer(b"".join(unseen), np.uint8)
+        parts = [pa.array(list(map(self._known.get, byte_strings(words))), pa.large_binary())]
+        is_new, source = parts[0].is_null().to_numpy(zero_copy_only=False), np.arange(len(words))
+        data, ends = flat_values(words, np.uint8)
         can_chain = np.isin(data[ends[:-1]], list(_SPACES)) & _ends_word(data, ends[1:])
-        for chosen, encode in ((can_chain, self._chained), (~can_chain, self._one_by_one)):
-            own = list(compress(unseen, chosen.tolist()))
-            known.update(zip(own, binary_rows(*encode(own)).to_pylist()))
-        encoded = list(map(known.__getitem__, words))
-        for word in compress(unseen, (np.diff(ends) > _LONGEST_CACHED_WORD).tolist()):
-            del known[word]
-        return encoded
-
-    def _chained(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        is_short = np.diff(ends) <= _LONGEST_CACHED_WORD
+        for chosen, per_call in ((is_new & can_chain, _WORDS_PER_CALL), (is_new & ~can_chain, 1)):
+            new = words.filter(chosen)
+            source[chosen] = sum(map(len, parts)) + np.arange(len(new))
+            parts.append(self._chained(new, per_call))
+            pairs = zip(byte_strings(new), byte_strings(parts[-1]))
+            self._known.update(compress(pairs, is_short[chosen].tolist()))
+        return pa.concat_arrays(parts).take(source)
+
+    def _chained(self, words: pa.Array, per_call: int) -> pa.Array:
         """Encode words that stay apart when strung together, and part their ids by length."""
-        ids, _ = self._one_by_one([b"".join(some) for some in batched(words, _WORDS_PER_CALL)])
-        word_bounds = bounds_of([len(word) for word in words])
-        return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds)
+        data, bounds = flat_values(words, np.uint8)
+        chains = binary_rows(data, np.append(bounds[:-1:per_call], bounds[-1]))
+        ids, _ = self._one_by_one(byte_strings(chains))
+        return binary_rows(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
 
     def _one_by_one(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         decoded = [text.decode() for text in texts]

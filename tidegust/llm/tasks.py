@@ -87,6 +87,11 @@ def binary_rows(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def byte_strings(rows: pa.Array) -> list[bytes]:
+    """Like ``to_pylist``, which makes a scalar of every row first and takes ten times as long."""
+    return rows.to_numpy(zero_copy_only=False).tolist()
+
+
 def flat_values(rows: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds behind ``binary_rows``."""
     _, offsets, data = rows.cast(pa.large_binary()).buffers()

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tidegust.llm.tasks import Columns, per_text, text_bytes
+from tidegust.llm.tasks import Columns, byte_strings, per_text, text_bytes
 
 WORD_MARKER = "▁"
 
@@ -147,7 +147,7 @@ def _count(texts: list[bytes], trie: PrefixTrie) -> Columns:
     spaced = pa.array([text.replace(marker, b" ") or None for text in texts], pa.large_binary())
     split = pc.split_pattern(spaced, b" ")
     pretokens = split.flatten().dictionary_encode()
-    distinct = pretokens.dictionary.to_pylist()
+    distinct = byte_strings(pretokens.dictionary)
     terminals = np.fromiter(
         (trie.insert(WORD_MARKER + word.decode(errors="replace")) for word in distinct),
         [("tokens", np.int64), ("score", np.float64)],

@@ -8,9 +8,10 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from tidegust.llm.tasks import binary_rows, bounds_of
+from tidegust.llm.tasks import binary_rows, bounds_of, byte_strings
 
 # Which bytes belong to words: all but ASCII white space, or ASCII letters and digits and all
 # characters beyond ASCII.
@@ -91,8 +92,8 @@ class Words:
 
     def hashes(self, prefix: int | None = None) -> np.ndarray:
         """A 64-bit hash of each word, or of its first bytes, that is the same in every task."""
-        distinct = self.vocabulary.to_pylist()
-        hashed = [word[:prefix] for word in distinct] if prefix else distinct
+        cut = pc.binary_slice(self.vocabulary, 0, prefix) if prefix else self.vocabulary
+        hashed = byte_strings(cut)
         return np.fromiter(map(xxh3_64_intdigest, hashed), np.uint64, len(hashed))[self.ids]
 
 
