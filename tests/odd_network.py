@@ -284,6 +284,11 @@ UNREADABLE_BODIES = [
     "{'ColumnInfo': [], 'Rows': []}",
     '[{"ColumnInfo": [], "Rows": []}]',
     '{"ColumnInfo": [], "Rows": [{"Data": [{"ScalarValue": oops}]}]}',
+    # Bodies that close early and go on with further members.
+    page(["x"], [["1"]]) + ',"NextToken":"t"',
+    page([column(ArrayColumnInfo=column())], [[{"ArrayValue": []}]]) + ',"NextToken":"t"',
+    page(["x"], [["1"]]) + ',"closed":true}',
+    page(["x"], [["1"]]) + "]",
 ]
 
 LINES = [

@@ -14,7 +14,13 @@ from tidegust.operators.joins import without_keys_of
 from tidegust.operators.pages import page_events, page_readings
 from tidegust.plans.writes import insert_missing
 from tidegust.runtime import materialize
-from tidegust.sources.pages import parse_pages, read_page_files, readable, unreadable
+from tidegust.sources.pages import (
+    distinct_pages,
+    parse_pages,
+    read_page_files,
+    readable,
+    unreadable,
+)
 from tidegust.sources.snapshots import SnapshotTable
 
 _PAGE_ROW = ("page_id", "row_no")
@@ -49,7 +55,7 @@ class PageImport:
 
     def load(self, pages: DataFrame) -> DataFrame:
         """Parse each page once, quarantine the unreadable ones and return the others."""
-        parsed = _kept(parse_pages(pages.distinct()))
+        parsed = _kept(parse_pages(distinct_pages(pages)))
         insert_missing(self.unreadable_pages, unreadable(parsed), ["page_id"])
         return readable(parsed).drop("body")
 

@@ -13,7 +13,7 @@ from tidegust.queries.inputs import AS_OF, catalog_readings
 from tidegust.runtime import output_folder
 from tidegust.schemas import SERIES_KEY
 from tidegust.sources.files import export_lines
-from tidegust.sources.pages import parse_pages
+from tidegust.sources.pages import distinct_pages, outline_pages, parse_pages
 from tidegust.sources.tables import TableFolder
 
 
@@ -62,7 +62,7 @@ def render_result_rows(
 
 def order_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved query's pages in token order, and whether its answer is complete."""
-    return order_pages(parse_pages(_saved(spark, data_dir)))
+    return order_pages(outline_pages(_saved(spark, data_dir)))
 
 
 def _saved(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,4 +70,4 @@ def _saved(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return parse_pages(_saved(spark, data_dir).select(*columns, "body").distinct())
+    return parse_pages(distinct_pages(_saved(spark, data_dir).select(*columns, "body")))

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegust.operators.joins import split_by_group_size
 from tidegust.runtime import with_column_once
 from tidegust.sources.files import read_lines
 
@@ -31,14 +32,20 @@ _STRICT_JSON = {
 }
 
 
+def distinct_pages(pages: DataFrame) -> DataFrame:
+    """Each ``page_id`` once. Only the ids, and the bodies of repeated pages, are shuffled."""
+    single, repeated = split_by_group_size(pages, ["page_id"], 1)
+    return single if repeated is None else single.unionByName(repeated.distinct())
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``page``, the parsed ``body``, which is null if the page is unreadable."""
-    parsed = F.col("_parsed")
-    page = F.when(parsed["irregular"].isNull(), parsed["page"]).otherwise(_parse_piecewise())
-    has_arrays = F.col("page.ColumnInfo").isNotNull() & F.col("page.Rows").isNotNull()
-    pages = with_column_once(pages, "_parsed", _parse_body(PAGE_SCHEMA))
-    pages = with_column_once(pages, "page", F.when(parsed["closed"], page))
-    return pages.withColumn("page", F.when(has_arrays, F.col("page"))).drop("_parsed")
+    return _with_page(pages, PAGE_SCHEMA, _parse_piecewise())
+
+
+def outline_pages(pages: DataFrame) -> DataFrame:
+    """Like ``parse_pages``, but leaving each column and row as JSON text."""
+    return _with_page(pages, _OUTLINE_SCHEMA, F.lit(None))
 
 
 def readable(parsed: DataFrame) -> DataFrame:
@@ -54,11 +61,22 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     return parse_pages(read_lines(spark, folder, "body"))
 
 
+def _with_page(pages: DataFrame, schema: str, if_irregular: Column) -> DataFrame:
+    parsed = F.col("_parsed")
+    page = F.when(parsed["irregular"].isNull(), parsed["page"]).otherwise(if_irregular)
+    # Whatever goes on after a body's first value cannot be valid both in an object and in an array.
+    is_one_value = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
+    has_arrays = F.col("page.ColumnInfo").isNotNull() & F.col("page.Rows").isNotNull()
+    pages = with_column_once(pages, "_parsed", _parse_body(schema))
+    pages = with_column_once(pages, "page", F.when(parsed["closed"] & is_one_value, page))
+    return pages.withColumn("page", F.when(has_arrays, F.col("page"))).drop("_parsed")
+
+
 def _parse_body(schema: str) -> Column:
     """Parse ``body`` into ``page``; ``irregular`` is set if anything did not fit the schema.
 
     Spark ignores whatever follows a JSON value. Wrapped like this, a body lets the parser reach
-    ``closed`` only if it is exactly one value.
+    ``closed`` only if it is one value, or one value followed by further members.
     """
     wrapped = F.concat(F.lit('{"page":'), "body", F.lit(',"closed":true}'))
     return F.from_json(wrapped, f"page {schema}, closed boolean, irregular string", _STRICT_JSON)
