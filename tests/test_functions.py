@@ -79,8 +79,17 @@ def test_leading_numbers(spark):
     integers = {"17.9": 17, "-3x": -3, "+007": 7, str(2**63): None, ".5": None}
     check(spark, numbers.leading_integer, integers)
     rounded = {"2 13:00": "2", "2.5": "3", "-2.5": "-3", "-0.4": "0", "1e40": "1" + "0" * 40}
-    extremes = {"1e-99999999": "0", "1e99999999": "Infinity", "NULL": "NaN", None: "NaN"}
+    extremes = {"1e-99999999": "0", "1e99999999": "NaN", "NULL": "NaN", None: "NaN"}
     check(spark, numbers.rounded_integer_text, rounded | extremes)
+    digits = "1234567890" * 4
+    long = {
+        f"+00{digits}1.49x": f"{digits}1",
+        f"-{digits}99.5": f"-{digits[:-1]}100",
+        "9" * 40 + ".5": "1" + "0" * 40,
+        f".{digits}5e40": f"{digits[:-1]}1",
+        f"{digits}449E-2": f"{digits}4",
+    }
+    check(spark, numbers.rounded_integer_text, long)
 
 
 @pytest.mark.parametrize("threshold", ["steep", "1e999", math.nan, None, True])

@@ -243,3 +243,8 @@ def test_clusters_are_never_empty(spark, levels):
     profiles = local_frame(spark, [([level] * 8,) for level in levels], "profile array<double>")
     labels = {label for (label,) in tuples(light.cluster_profiles(profiles), "cluster_no")}
     assert labels == set(range(min(4, len(set(levels)))))
+
+
+def test_a_wind_warning_with_nothing_to_learn_from_says_so(spark, tiny_dir, caplog):
+    models.predict_sustained_wind(spark, tiny_dir, train_until="1990-01-01")
+    assert "using a fixed curve" in caplog.text

@@ -60,16 +60,34 @@ def leading_integer(text: Column) -> Column:
 
 
 def rounded_integer_text(text: Column) -> Column:
-    """The leading number, rounded half away from zero, as integer text; ``'NaN'`` without one."""
+    """The leading number, rounded half away from zero, as integer text.
+
+    It is ``'NaN'`` without a leading number, or with one too large to be a finite double.
+    """
     number = _leading(text, _NUMBER)
     approximate = number.try_cast("double")
     return (
-        F.when(approximate.isNull(), "NaN")
+        F.when(approximate.isNull() | ~is_finite(approximate), "NaN")
         .when(F.abs(approximate) < 0.1, "0")
         .when(F.abs(approximate) < 1e37, number.try_cast("decimal(38,0)").cast("string"))
-        .otherwise(F.format_string("%.0f", approximate))
+        .otherwise(_rounded_digits(number))
     )
 
 
+def _rounded_digits(number: Column) -> Column:
+    """Round a number of at least 1 on its text, which may have more digits than a decimal holds."""
+    parts = r"\A *(?:[+]|(-))?([0-9]*)[.]?([0-9]*)[eE]?(.*)"
+    sign, whole, fraction, exponent = (F.regexp_extract(number, parts, n) for n in range(1, 5))
+    digits = F.concat(F.lit("0"), whole, fraction)
+    point = 1 + F.length(whole) + F.coalesce(exponent.try_cast("int"), F.lit(0))
+    down = F.rpad(digits, point, F.lit("0"))
+    # Adding one raises the last digit that is no nine, and turns the nines after it into zeros.
+    head = F.rtrim(down, F.lit("9"))
+    raised = F.translate(F.right(head, F.lit(1)), "012345678", "123456789")
+    up = F.rpad(F.concat(F.left(head, F.length(head) - 1), raised), point, F.lit("0"))
+    rounded = F.when(F.substring(digits, point + 1, 1) >= "5", up).otherwise(down)
+    return F.concat(sign, F.ltrim(rounded, F.lit("0")))
+
+
 def _leading(text: Column, pattern: str) -> Column:
     return F.regexp_substr(text, F.lit(rf"\A *{pattern}"))

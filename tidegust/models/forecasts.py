@@ -6,6 +6,7 @@ on using nothing later than the hour itself.
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.ml.classification import LogisticRegression
@@ -21,6 +22,8 @@ from tidegust.operators.detectors import is_sustained
 from tidegust.operators.joins import join_summaries
 from tidegust.runtime import materialize
 
+log = logging.getLogger(__name__)
+
 # A series' own swing counts as much as the network's once it has this many training hours.
 _PRIOR_HOURS = 12
 
@@ -105,6 +108,7 @@ def predict_sustained(
         log_odds = sum(weight * features[n] for n, weight in enumerate(weights)) + model.intercept
     else:
         # With nothing to learn from, the risk simply grows toward even odds at the threshold.
+        log.warning("training hours before %s lack an outcome; using a fixed curve", cut_off)
         log_odds = 8 * (features[0] - 1)
     upcoming = calm.where(F.col("bin_start") >= at(cut_off))
     return upcoming.withColumn("probability", 1 / (1 + F.exp(-log_odds))).drop("features")
