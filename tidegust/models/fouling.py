@@ -39,20 +39,23 @@ _STEP_VARIANCE = 0.01**2
 _DEPARTURE_VARIANCE = 48 * 0.02**2
 _RATE_VARIANCE = 0.00015**2
 
+# Only hours within these shares of a probe's clean level inform the trend. The others, as out of the
+# water or in a river's plume, are corrected all the same.
+_TREND_SHARES = (0.2, 1.5)
+
 # The trend regression's columns: two controls, then time, then what is explained.
 _TERMS = ("runoff", "others", "hour", "departure")
 _TIME, _DEPARTURE = 2, 3
 
 
-def estimate_fouling(
-    salinity: DataFrame, rainfall: DataFrame, min_score: float = 4.5, max_loss: float = 0.3
-) -> DataFrame:
+def estimate_fouling(salinity: DataFrame, rainfall: DataFrame, min_score: float = 4.5) -> DataFrame:
     """One row per probe and observed hour, with its ``response`` and ``corrected_salinity``.
 
-    ``salinity`` holds positive readings, and ``rainfall`` is the network's hourly rain. ``cleaned``
-    marks the hour of a cleaning and ``loss_per_day`` is the probe's rate. Where a stretch neither
-    starts nor ends with a cleaning, ``anchored`` is false and only the loss since its start is
-    corrected.
+    ``rainfall`` is the network's hourly rain. An hour with nothing but fault codes is not observed.
+    ``cleaned`` marks the hour of a cleaning and ``loss_per_day`` is the probe's rate. Where a
+    stretch neither starts nor ends with a cleaning, ``anchored`` is false and only the loss since
+    its start is corrected. A loss of any size is corrected, until by the estimate no response is
+    left: such hours are not ``correctable``, and have a null response and corrected salinity.
     """
     hours, rainfall = side_by_side(
         salinity.sparkSession,
@@ -70,7 +73,7 @@ def estimate_fouling(
         .when(starts_clean, final_loss * age / (age + remaining))
         .otherwise(F.greatest(final_loss - rate * remaining, F.lit(0.0)))
     )
-    response = 1 - F.least(loss, F.lit(max_loss))
+    response = F.when(loss < 1, 1 - loss)
     return join_summaries(hours, stretches, _STRETCH, "hour_count").select(
         "series_id",
         hour_start("hour").alias("bin_start"),
@@ -81,6 +84,7 @@ def estimate_fouling(
         (rate * 24).alias("loss_per_day"),
         response.alias("response"),
         (F.col("value") / response).alias("corrected_salinity"),
+        response.isNotNull().alias("correctable"),
     )
 
 
@@ -102,8 +106,11 @@ def _in_stretches(traces: DataFrame) -> DataFrame:
 
 def _with_controls(hours: DataFrame, rainfall: DataFrame) -> DataFrame:
     """Add each hour's relative ``departure``, that of the ``others``, and the ``runoff``."""
-    usual = hours.groupBy(*_PROBE).agg(F.avg("level").alias("usual"), F.count("*").alias("rows"))
-    departure = F.try_divide("level", "usual") - 1
+    # A probe is near its highest levels when it is clean.
+    clean_level = F.percentile_approx("level", 0.9, 1000).alias("usual")
+    usual = hours.groupBy(*_PROBE).agg(clean_level, F.count("*").alias("rows"))
+    share = F.try_divide("level", "usual")
+    departure = F.when(share.between(*_TREND_SHARES), share - 1)
     hours = join_summaries(hours, usual, _PROBE, "rows").withColumn("departure", departure)
 
     delay = F.col("delay")
