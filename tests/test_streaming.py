@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.odd_network import odd_tables
 from tests.support import (
     assert_same_rows,
     jan,
@@ -23,9 +24,8 @@ from tidegust.plans.imports import row_quarantine
 from tidegust.queries import all_queries
 from tidegust.queries.sql import statement
 from tidegust.sources.tables import TableFolder
-from tidegust.streaming.bins import BinStream
 from tidegust.streaming.detectors import RateStream, SustainedStream
-from tidegust.streaming.feeds import live_feeds, replayed_feeds
+from tidegust.streaming.feeds import live_feeds
 from tidegust.streaming.ingest import PointStream
 from tidegust.streaming.monitors import AlertStream, BoardStream
 
@@ -52,6 +52,16 @@ def report(deliver):
     return reported
 
 
+@pytest.fixture(scope="module")
+def split_dir(spark, tmp_path_factory):
+    """The odd network with three files per table, which replay as three batches."""
+    folder = tmp_path_factory.mktemp("split")
+    for name, rows in odd_tables().items():
+        for part in range(3):
+            write_rows(folder / f"{name}.parquet" / f"{part}.parquet", name, rows[part::3])
+    return str(folder)
+
+
 def x(day):
     return epoch_millis(jan(day))
 
@@ -117,13 +127,17 @@ def test_the_greatest_point_wins_a_tie_across_batches(spark, tmp_path, deliver):
     [
         ("stream_hourly_bins", 2),
         ("stream_sustained_events", 4),
+        ("stream_sustained_events", 7),
+        ("stream_rate_events", 5),
         ("stream_band_alerts", 2),
         ("stream_ingest_readings", 3),
     ],
 )
-def test_a_batch_that_is_delivered_again_counts_once(spark, odd_dir, tmp_path, name, commit):
+def test_a_batch_that_is_delivered_again_counts_once(
+    spark, odd_dir, split_dir, tmp_path, name, commit
+):
     def run():
-        return records(all_queries()[name](spark, odd_dir, output_dir=str(tmp_path)))
+        return records(all_queries()[name](spark, split_dir, output_dir=str(tmp_path)))
 
     with stopping_at(commit, after=True), pytest.raises(StreamingQueryException, match="Stopped"):
         run()
@@ -136,18 +150,6 @@ def test_a_batch_that_is_delivered_again_counts_once(spark, odd_dir, tmp_path, n
         )
 
 
-def test_a_table_of_many_files_is_replayed_without_a_copy(spark, tmp_path):
-    for day in range(1, 7):
-        row = (jan(1), "a", "wind", str(day), jan(day))
-        write_rows(tmp_path / "weather_data.parquet" / f"{day}.parquet", "weather_data", [row])
-    job = BinStream(spark, f"{tmp_path}/job", STANDARD_CATALOG.only("wind"))
-    bins = job.drain(
-        replayed_feeds(TableFolder(spark, str(tmp_path)), job.inputs, f"{tmp_path}/landing")
-    )
-    assert tuples(bins, "reading_count", "avg_value") == [(6, 3.5)]
-    assert not (tmp_path / "landing").exists()
-
-
 @pytest.mark.parametrize(
     ("job_type", "detector"),
     [(SustainedStream, sustained_threshold_events), (RateStream, rate_of_change_events)],

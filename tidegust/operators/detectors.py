@@ -120,7 +120,6 @@ def day_totals(qualifying: DataFrame, keys: Sequence[str]) -> DataFrame:
     return qualifying.groupBy(*keys, day_millis("bin_start").alias("x")).agg(
         *Total.of(F.col("avg_value")).columns(),
         F.sum("duration_seconds").alias("duration_seconds"),
-        F.max("bin_start").alias("last_bin"),
     )
 
 

@@ -2,7 +2,8 @@
 
 Each returns its stored result once everything is consumed, and resumes where it stopped if given
 the same ``output_dir`` again. A replayed batch spans months, so the tables are partitioned by
-month; on live feeds the jobs default to days.
+month; on live feeds the jobs default to days. ``feeds`` maps table names to streams of your own,
+to be consumed in place of those tables' files.
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ from tidegust.functions.times import Duration, Instant, TimeRange, parse_instant
 from tidegust.plans.event_table import EventTable
 from tidegust.queries.inputs import AS_OF, RAIN_THRESHOLD, WIND_THRESHOLD
 from tidegust.runtime import output_folder
-from tidegust.sources.tables import TableFolder
+from tidegust.sources.tables import TableFolder, Tables
 from tidegust.streaming.bins import BinStream
 from tidegust.streaming.detectors import RateStream, SustainedStream
-from tidegust.streaming.feeds import replayed_feeds
+from tidegust.streaming.feeds import replayed_files
 from tidegust.streaming.ingest import PointStream, ReadingStream
 from tidegust.streaming.job import StreamJob
 from tidegust.streaming.monitors import AlertStream, BoardStream
@@ -31,6 +32,7 @@ def stream_sustained_events(
     lookback: Duration = "30d",
     as_of: Instant = AS_OF,
     output_dir: str | None = None,
+    feeds: Tables | None = None,
 ) -> DataFrame:
     """Keep the sustained-wind events current as readings arrive."""
     job = SustainedStream(
@@ -41,7 +43,7 @@ def stream_sustained_events(
         time_range=TimeRange.trailing(lookback, as_of),
         period=_PERIOD,
     )
-    return _replay(job, TableFolder(spark, data_dir)).drop("measure")
+    return _replay(job, TableFolder(spark, data_dir), feeds).drop("measure")
 
 
 def stream_rate_events(
@@ -50,6 +52,7 @@ def stream_rate_events(
     lookback: Duration = "365d",
     as_of: Instant = AS_OF,
     output_dir: str | None = None,
+    feeds: Tables | None = None,
 ) -> DataFrame:
     """Keep each station's rain-burst events current as readings arrive."""
     job = RateStream(
@@ -60,56 +63,63 @@ def stream_rate_events(
         time_range=TimeRange.trailing(lookback, as_of),
         period=_PERIOD,
     )
-    return _replay(job, TableFolder(spark, data_dir)).drop("measure")
+    return _replay(job, TableFolder(spark, data_dir), feeds).drop("measure")
 
 
 def stream_ingest_readings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feeds: Tables | None = None
 ) -> DataFrame:
     """Merge the three sensor feeds into one validated table, storing a resent reading once."""
     tables = TableFolder(spark, data_dir)
     job = ReadingStream(spark, output_folder(spark, output_dir), tables.catalog(), _PERIOD)
-    return _replay(job, tables)
+    return _replay(job, tables, feeds)
 
 
 def stream_hourly_bins(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feeds: Tables | None = None
 ) -> DataFrame:
     """Maintain the hourly means, minima and maxima of the live water probes."""
     tables = TableFolder(spark, data_dir)
     probes = tables.catalog().stored_in("water_quality")
     job = BinStream(spark, output_folder(spark, output_dir), probes, period=_PERIOD)
-    return _replay(job, tables)
+    return _replay(job, tables, feeds)
 
 
 def stream_upsert_events(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feeds: Tables | None = None
 ) -> DataFrame:
     """Apply a stream of chart points to the stored events, the highest version winning."""
     tables, folder = TableFolder(spark, data_dir), output_folder(spark, output_dir)
     events = EventTable(spark, f"{folder}/events")
     events.load(tables["stored_events"])
-    return _replay(PointStream(spark, folder, tables.catalog(), events), tables)
+    return _replay(PointStream(spark, folder, tables.catalog(), events), tables, feeds)
 
 
 def stream_band_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feeds: Tables | None = None
 ) -> DataFrame:
     """Group the live feeds' out-of-band readings into alerts."""
     tables = TableFolder(spark, data_dir)
     live = tables.catalog().stored_in("weather_data", "water_quality")
     job = AlertStream(spark, output_folder(spark, output_dir), live, period=_PERIOD)
-    return _replay(job, tables)
+    return _replay(job, tables, feeds)
 
 
 def stream_latest_readings(
-    spark: SparkSession, data_dir: str, as_of: Instant = AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: Instant = AS_OF,
+    output_dir: str | None = None,
+    feeds: Tables | None = None,
 ) -> DataFrame:
     """Keep a board of every series' newest reading, and whether the series has gone silent."""
     tables, so_far = TableFolder(spark, data_dir), TimeRange(end=parse_instant(as_of))
     job = BoardStream(spark, output_folder(spark, output_dir), tables.catalog(), so_far)
-    return _replay(job, tables)
+    return _replay(job, tables, feeds)
 
 
-def _replay(job: StreamJob, tables: TableFolder) -> DataFrame:
-    return job.drain(replayed_feeds(tables, job.inputs, f"{job.folder}/landing"))
+def _replay(job: StreamJob, tables: TableFolder, feeds: Tables | None) -> DataFrame:
+    streams = dict(feeds or {})
+    for name in set(job.inputs) - set(streams):
+        streams[name] = replayed_files(tables.spark, tables.path(name), tables[name].schema.toDDL())
+    return job.drain(streams)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,12 +48,6 @@ class Folder:
         finally:
             stream.close()
 
-    def touch_in_order(self, names: list[str]) -> None:
-        """Give files modification times a second apart, the last one just before now."""
-        first = int(time.time()) - len(names)
-        for second, name in enumerate(names, first):
-            self._files.setTimes(self._hadoop.Path(self._path, name), second * 1000, -1)
-
     def publish(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all. Raises if the name is taken."""
         target = self._hadoop.Path(self._path, name)

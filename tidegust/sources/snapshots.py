@@ -74,10 +74,6 @@ class SnapshotTable:
         """The partitions that hold rows, each named by its first day."""
         return set(self._current.writes_by_partition)
 
-    def partitions_from(self, first: str) -> set[str]:
-        """The partitions that hold rows, from this one on."""
-        return {partition for partition in self.partitions if partition >= first}
-
     def has_reached(self, progress: Progress) -> bool:
         """Whether the table already holds these writers' steps."""
         stored = self._current.progress
@@ -146,12 +142,14 @@ class SnapshotTable:
         folders = [self._folder(write, partition) for partition in written]
         return self.spark.read.schema(self.schema).parquet(*folders) if folders else self.read(())
 
-    def compact(self, max_folders: int = 32) -> None:
-        """Rewrite the partitions that appends have split over many folders."""
+    def compact(
+        self, max_folders: int = 32, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Rewrite, as ``combine(rows)``, the partitions that appends have split over many folders."""
         folders = self._current.writes_by_partition
         scattered = {partition for partition in folders if len(folders[partition]) > max_folders}
         if scattered:
-            self.rewrite(scattered, self.read(scattered))
+            self.rewrite(scattered, combine(self.read(scattered)))
 
     def unused_folders(self) -> list[str]:
         """Data folders that the table no longer uses. Expire those older than any running job."""

@@ -8,7 +8,6 @@ from tidegust.catalog import Catalog
 from tidegust.functions.exact import Total
 from tidegust.functions.times import ALL_TIME, Duration, TimeRange
 from tidegust.operators.bins import BinGrid, bin_totals, merge_totals
-from tidegust.runtime import materialize
 from tidegust.schemas import SERIES_KEY
 from tidegust.sources.readings import scan_measures
 from tidegust.sources.snapshots import Progress
@@ -22,7 +21,11 @@ _BINS = (
 
 
 class BinStream(StreamJob):
-    """Keeps the bins of the catalog's measures. A batch rewrites only the periods it falls in."""
+    """Keeps the bins of the catalog's measures.
+
+    A batch only appends its own totals. Those of one bin are merged on reading, and for good once
+    their period has been appended to many times.
+    """
 
     def __init__(
         self,
@@ -42,20 +45,18 @@ class BinStream(StreamJob):
         return scan_measures(streams, self.catalog, self.time_range).drop("ingested_at")
 
     def apply(self, batch: DataFrame, progress: Progress) -> None:
-        totals = materialize(bin_totals(batch, self.grid))
-        touched = self.bins.partitions_of(totals)
-        if not touched:
-            return
-        if not self.bins.has_reached(progress):
-            merged = merge_totals(self.bins.read(touched).unionByName(totals))
-            self.bins.replace(touched, merged, progress)
-        self.bins_changed(totals, touched)
+        self.add_totals(self.totals_of(batch), progress)
 
-    def bins_changed(self, totals: DataFrame, periods: set[str]) -> None:
-        """Called once a batch's totals are in the bins, for jobs that derive more from them."""
+    def totals_of(self, batch: DataFrame) -> DataFrame:
+        return bin_totals(batch, self.grid)
+
+    def add_totals(self, totals: DataFrame, progress: Progress) -> None:
+        if not self.bins.has_reached(progress):
+            self.bins.append(totals, progress)
+            self.bins.compact(combine=merge_totals)
 
     def read(self) -> DataFrame:
         mean = Total.stored().rounded_mean().alias("avg_value")
-        return self.bins.read().select(
+        return merge_totals(self.bins.read()).select(
             *SERIES_KEY, "bin_start", "reading_count", mean, "min_value", "max_value"
         )

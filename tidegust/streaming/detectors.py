@@ -1,33 +1,39 @@
 """The two detectors on streams.
 
-A late reading can change a bin, the step to the next observed bin and a duration days later, but
-never an earlier day or another series. So for each series that a batch touches, the batch
-detector's own steps are run again from the first touched day on. Of the days before it, only
-the last bin of each is read, from a small table of such *tails*.
+A changed bin affects only itself, the series' next observed bin and its next qualifying bin. A
+*calendar* of one row per series lists the days that have such bins. From it a batch works out the
+few days to recompute and to read, however far apart they lie, runs the batch detector's own steps
+on those, and writes only the periods whose rows came out differently.
 """
 
 from __future__ import annotations
 
 from abc import abstractmethod
-from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegust.catalog import Catalog
 from tidegust.functions.exact import Total
 from tidegust.functions.numbers import parse_threshold
-from tidegust.functions.times import DAY, time_bin
+from tidegust.functions.times import day_millis
 from tidegust.operators import detectors
-from tidegust.operators.bins import steps_from_totals
+from tidegust.operators.bins import merge_totals, steps_from_totals
 from tidegust.operators.joins import join_on
-from tidegust.runtime import side_by_side
+from tidegust.runtime import materialize, side_by_side
 from tidegust.schemas import SERIES_KEY
-from tidegust.sources.snapshots import SnapshotTable
+from tidegust.sources.snapshots import Progress
 from tidegust.streaming.bins import BinStream
+from tidegust.streaming.job import revised
 
+_DAY_KEY = (*SERIES_KEY, "x")
 _PARMS = "event_parm1 string, event_parm2 string"
+_CALENDAR = (
+    "measure string, series_id string, observed array<bigint>, qualifying array<bigint>, "
+    "batch bigint"
+)
+_CALENDAR_VERSIONS = 8
 
 
 class DetectorStream(BinStream):
@@ -41,35 +47,73 @@ class DetectorStream(BinStream):
         super().__init__(spark, folder, catalog, **binning)
         self.threshold = parse_threshold(threshold)
         self.events = self.table("events", self.EVENT_SCHEMA, F.timestamp_millis("x"))
-        self.tails = self.table("tails", self.bins.schema, "bin_start")
-        self._redo_grid = replace(self.grid, keys=(*SERIES_KEY, "since"))
+        self.calendar = self.table("calendar", _CALENDAR)
 
     @abstractmethod
-    def redo(self, touched: DataFrame, periods: set[str]) -> None:
-        """Recompute each touched series from its day ``since`` on, which lies in ``periods``."""
+    def daily_rows(self, steps: DataFrame) -> DataFrame:
+        """What the detector keeps for each series and day ``x`` of these steps."""
 
-    def bins_changed(self, totals: DataFrame, periods: set[str]) -> None:
-        touched = totals.groupBy(*SERIES_KEY).agg(time_bin(F.min("bin_start"), DAY).alias("since"))
-        redo = partial(self.redo, touched, self.bins.partitions_from(min(periods)))
-        side_by_side(self.spark, [redo, partial(self._store_tails, periods)])
+    @abstractmethod
+    def store(self, periods: set[str], days: DataFrame, rows: DataFrame) -> None:
+        """Make ``rows`` the result of these series' ``days``, which lie in ``periods``."""
+
+    def qualifying_days(self, rows: DataFrame) -> DataFrame:
+        """Of some daily rows, those that a later day's result reaches back to."""
+        return rows.limit(0)
+
+    def apply(self, batch: DataFrame, progress: Progress) -> None:
+        totals = materialize(self.totals_of(batch))
+        _, (reach, periods) = side_by_side(
+            self.spark, [partial(self.add_totals, totals, progress), partial(self._reach, totals)]
+        )
+        if not periods:
+            return
+        bins = join_on(self.bins.read(periods).withColumn("x", _day()), _days(reach, "needed"), _DAY_KEY)
+        steps = steps_from_totals(merge_totals(bins), self.grid).withColumn("x", _day())
+        rows = self.daily_rows(join_on(steps, _days(reach, "stepped"), _DAY_KEY).drop("x"))
+        redone = _days(reach, "redone")
+        rows = materialize(join_on(rows, redone, _DAY_KEY))
+        side_by_side(
+            self.spark,
+            [
+                partial(self.store, periods, redone, rows),
+                partial(self._update_calendar, reach, rows, max(progress.values())),
+            ],
+        )
 
     def read(self) -> DataFrame:
         return self.events.read()
 
-    def _store_tails(self, periods: set[str]) -> None:
-        content = [name for name in self.bins.columns if name not in SERIES_KEY]
-        days = self.bins.read(periods).groupBy(*SERIES_KEY, time_bin("bin_start", DAY).alias("day"))
-        tails = days.agg(*(F.max_by(name, "bin_start").alias(name) for name in content))
-        self.tails.replace(periods, tails)
-
-    def _steps_since(self, touched: DataFrame, periods: set[str]) -> DataFrame:
-        bins = self.bins.read(periods).withColumn("is_tail", F.lit(False))
-        tails = self.tails.read().withColumn("is_tail", F.lit(True))
-        is_earlier = F.col("bin_start") < F.col("since")
-        totals = join_on(bins.union(tails), touched, SERIES_KEY).where(
-            is_earlier == F.col("is_tail")
+    def _reach(self, totals: DataFrame) -> tuple[DataFrame, set[str]]:
+        """Per touched series, ever wider lists of days, and the periods that they lie in.
+
+        Which bins qualify can change on ``dirty`` days, and the result on ``redone`` ones. That
+        takes the steps of the ``stepped`` days, which take the bins of the ``needed`` ones.
+        """
+        touched = totals.groupBy(*SERIES_KEY).agg(F.collect_set(_day()).alias("touched"))
+        known = join_on(touched, _latest(self.calendar.read()), SERIES_KEY, "left")
+        reach = materialize(
+            known.withColumns({name: F.coalesce(name, F.array()) for name in ("observed", "qualifying")})
+            .withColumn("days", F.array_union("observed", "touched"))
+            .withColumn("dirty", F.array_union("touched", _after("touched", "days")))
+            .withColumn("settled", F.array_except("qualifying", "dirty"))
+            .withColumn("redone", F.array_union("dirty", _after("dirty", "settled")))
+            .withColumn("stepped", F.array_union("redone", _before("dirty", "settled")))
+            .withColumn("needed", F.array_union("stepped", _before("stepped", "days")))
         )
-        return steps_from_totals(totals, self._redo_grid).where(~is_earlier)
+        return reach, self.events.partitions_of(_days(reach, "needed"))
+
+    def _update_calendar(self, reach: DataFrame, rows: DataFrame, batch_no: int) -> None:
+        found = self.qualifying_days(rows).groupBy(*SERIES_KEY).agg(F.collect_set("x").alias("found"))
+        observed = F.sort_array("days")
+        qualifying = F.sort_array(F.array_union("settled", F.coalesce("found", F.array())))
+        self.calendar.append(
+            join_on(reach, found, SERIES_KEY, "left")
+            .where((observed != F.col("observed")) | (qualifying != F.col("qualifying")))
+            .withColumns({"observed": observed, "qualifying": qualifying})
+            .withColumn("batch", F.lit(batch_no).cast("bigint"))
+        )
+        self.calendar.compact(_CALENDAR_VERSIONS, _latest)
 
 
 class RateStream(DetectorStream):
@@ -77,9 +121,13 @@ class RateStream(DetectorStream):
 
     EVENT_SCHEMA = f"measure string, series_id string, x bigint, y double, {_PARMS}"
 
-    def redo(self, touched: DataFrame, periods: set[str]) -> None:
-        rising = self._steps_since(touched, periods).where(detectors.is_rising(self.threshold))
-        _replace_since(self.events, touched, periods, detectors.rate_days(rising, SERIES_KEY))
+    def daily_rows(self, steps: DataFrame) -> DataFrame:
+        return detectors.rate_days(steps.where(detectors.is_rising(self.threshold)), SERIES_KEY)
+
+    def store(self, periods: set[str], days: DataFrame, rows: DataFrame) -> None:
+        changed, events = revised(self.events, periods, days, rows)
+        if changed:
+            self.events.replace(changed, events)
 
 
 class SustainedStream(DetectorStream):
@@ -97,31 +145,47 @@ class SustainedStream(DetectorStream):
         self.shares = self.table(
             "shares",
             "measure string, series_id string, x bigint, reading_count bigint, sum_whole double, "
-            "sum_millionths double, duration_seconds bigint, last_bin timestamp",
+            "sum_millionths double, duration_seconds bigint",
             F.timestamp_millis("x"),
         )
 
-    def redo(self, touched: DataFrame, periods: set[str]) -> None:
-        # A duration reaches back to the previous qualifying bin, which may lie on any earlier day.
-        is_earlier = F.col("bin_start") < F.col("since")
-        last_bins = self.shares.read().select(*SERIES_KEY, F.col("last_bin").alias("bin_start"))
-        earlier = join_on(last_bins, touched, SERIES_KEY).where(is_earlier)
-        recent = self._steps_since(touched, periods).where(detectors.is_sustained(self.threshold))
-        qualifying = detectors.with_durations(
-            recent.unionByName(earlier, allowMissingColumns=True), self._redo_grid
-        )
-        shares = detectors.day_totals(qualifying.where(~is_earlier), SERIES_KEY)
-        days = (
-            _replace_since(self.shares, touched, periods, shares)
-            .groupBy("measure", "x")
-            .agg(*Total.merged().columns(), F.sum("duration_seconds").alias("duration_seconds"))
+    def daily_rows(self, steps: DataFrame) -> DataFrame:
+        qualifying = detectors.sustained_bins(steps, self.grid, self.threshold)
+        return detectors.day_totals(qualifying, SERIES_KEY)
+
+    def qualifying_days(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def store(self, periods: set[str], days: DataFrame, rows: DataFrame) -> None:
+        changed, shares = revised(self.shares, periods, days, rows)
+        if not changed:
+            return
+        totals = shares.groupBy("measure", "x").agg(
+            *Total.merged().columns(), F.sum("duration_seconds").alias("duration_seconds")
         )
-        self.events.replace(periods, detectors.sustained_points(days, ["measure"]))
+        # The events go first: after a stop between the two, the shares still show what changed.
+        self.events.replace(changed, detectors.sustained_points(totals, ["measure"]))
+        self.shares.replace(changed, shares)
+
+
+def _day() -> Column:
+    return day_millis("bin_start")
+
+
+def _days(reach: DataFrame, name: str) -> DataFrame:
+    return reach.select(*SERIES_KEY, F.explode(name).alias("x"))
+
+
+def _after(days: str, among: str) -> Column:
+    nearest = F.transform(days, lambda day: F.array_min(F.filter(among, lambda x: x > day)))
+    return F.array_compact(nearest)
+
+
+def _before(days: str, among: str) -> Column:
+    nearest = F.transform(days, lambda day: F.array_max(F.filter(among, lambda x: x < day)))
+    return F.array_compact(nearest)
 
 
-def _replace_since(
-    table: SnapshotTable, touched: DataFrame, periods: set[str], days: DataFrame
-) -> DataFrame:
-    stored = join_on(table.read(periods), touched, SERIES_KEY, "left")
-    kept = stored.where(F.col("since").isNull() | (F.col("x") < F.unix_millis("since")))
-    return table.replace(periods, kept.drop("since").unionByName(days))
+def _latest(calendar: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct("observed", "qualifying", "batch"), "batch").alias("newest")
+    return calendar.groupBy(*SERIES_KEY).agg(newest).select(*SERIES_KEY, "newest.*")

@@ -3,19 +3,12 @@
 from __future__ import annotations
 
 import math
-import uuid
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegust.runtime import side_by_side
-from tidegust.sources.files import Folder
 from tidegust.sources.tables import TableFolder, Tables
 
-_ARRIVAL_COLUMNS = ("ingested_at", "submitted_at")
-_FINISHED = "finished.txt"
-
 # Spark skips files that are much older than the newest it has seen, unless told otherwise.
 _ANY_AGE = "36500d"
 
@@ -40,38 +33,10 @@ def live_feeds(
     }
 
 
-def replayed_feeds(
-    tables: TableFolder, names: Sequence[str], landing: str, batches: int = 3
-) -> Tables:
-    """Streams that deliver stored Parquet tables in about this many batches.
-
-    A table of many files is streamed where it lies. One of too few files is first laid out in
-    ``landing`` as slices by time of arrival, which a restart finds and uses again.
-    """
-
-    def replay(name: str) -> DataFrame:
-        path, file_count = tables.path(name), len(tables[name].inputFiles())
-        if file_count < max(batches, 2):
-            path = _sliced(tables[name], f"{landing}/{name}", batches)
-            file_count = len(_slice_names(Folder(tables.spark, path)))
-        return file_stream(tables.spark, path, tables.schema(name), math.ceil(file_count / batches))
-
-    return dict(zip(names, side_by_side(tables.spark, [partial(replay, name) for name in names])))
-
-
-def _sliced(table: DataFrame, folder: str, batches: int) -> str:
-    notes = Folder(table.sparkSession, folder)
-    if _FINISHED not in notes.names():
-        arrival = next(column for column in _ARRIVAL_COLUMNS if column in table.columns)
-        count = batches * max(table.rdd.getNumPartitions(), 2)
-        attempt = uuid.uuid4().hex
-        table.repartitionByRange(count, arrival).write.parquet(f"{folder}/{attempt}")
-        # A file stream takes files by age, and the tasks finish in any order.
-        slices = Folder(table.sparkSession, f"{folder}/{attempt}")
-        slices.touch_in_order(_slice_names(slices))
-        notes.publish(_FINISHED, attempt)
-    return f"{folder}/{notes.read(_FINISHED)}"
-
-
-def _slice_names(folder: Folder) -> list[str]:
-    return sorted(name for name in folder.names() if name.endswith(".parquet"))
+def replayed_files(spark: SparkSession, path: str, schema: str, batches: int = 3) -> DataFrame:
+    """A stored Parquet table as a stream of about this many batches, of whole files each."""
+    files = spark.read.schema(schema).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith("/" + path.rpartition("/")[2]):
+        # A stream takes a single file only if a pattern names it.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return file_stream(spark, path, schema, max(math.ceil(len(files) / batches), 1))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,20 +44,24 @@ class ReadingStream(StreamJob):
         return sorted({*SENSOR_TABLES, *self.catalog.table_names})
 
     def source(self, streams: Tables) -> DataFrame:
-        usable = scan_measures(streams, self.catalog).select(*_READING)
-        return usable.unionByName(unusable_rows(streams, self.catalog), allowMissingColumns=True)
+        feeds = [streams[name].select(F.struct("*").alias(name)) for name in self.inputs]
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), feeds)
 
     def apply(self, batch: DataFrame, progress: Progress) -> None:
-        is_usable = F.col("reason").isNull()
-        store = partial(self._store, batch.where(is_usable))
-        quarantine = partial(self._set_aside, batch.where(~is_usable), progress)
-        side_by_side(self.spark, [store, quarantine])
+        batch.persist()
+        try:
+            tables = {name: batch.dropna(subset=name).select(f"{name}.*") for name in self.inputs}
+            store = partial(self._store, scan_measures(tables, self.catalog))
+            quarantine = partial(self._set_aside, unusable_rows(tables, self.catalog), progress)
+            side_by_side(self.spark, [store, quarantine])
+        finally:
+            batch.unpersist()
 
     def read(self) -> DataFrame:
         return self.readings.read()
 
     def _set_aside(self, unusable: DataFrame, progress: Progress) -> None:
-        if not self.quarantine.has_reached(progress):
+        if not self.quarantine.has_reached(progress) and not unusable.isEmpty():
             self.quarantine.append(unusable, progress)
             self.quarantine.compact()
 

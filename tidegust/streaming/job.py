@@ -5,9 +5,11 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidegust.catalog import Catalog
+from tidegust.operators.joins import join_on
 from tidegust.sources.snapshots import Progress, SnapshotTable
 from tidegust.sources.tables import Tables
 
@@ -15,7 +17,7 @@ from tidegust.sources.tables import Tables
 class StreamJob(ABC):
     """A job that keeps its tables and its stream checkpoint together in one folder.
 
-    A batch rewrites whole periods of a table, so ``period`` should suit the span of a batch.
+    A changed row rewrites its whole period of a table, so ``period`` should suit a batch's span.
     """
 
     def __init__(self, spark: SparkSession, folder: str, catalog: Catalog, period: str = "day"):
@@ -63,3 +65,17 @@ class StreamJob(ABC):
         if self.inputs:
             self.start(streams).awaitTermination()
         return self.read()
+
+
+def revised(
+    table: SnapshotTable, periods: set[str], scope: DataFrame, rows: DataFrame
+) -> tuple[set[str], DataFrame]:
+    """The periods that change if ``rows`` take the place of those with the keys in ``scope``.
+
+    Only ``periods`` are looked at. Also returns the rows to ``replace`` the changed ones with.
+    """
+    old = join_on(table.read(periods), scope, scope.columns, "left_semi")
+    versions = old.unionByName(rows.select(*table.columns)).groupBy(*table.columns).count()
+    changed = table.partitions_of(versions.where(F.col("count") == 1))
+    others = join_on(table.read(changed), scope, scope.columns, "left_anti")
+    return changed, others.unionByName(rows.select(*table.columns))

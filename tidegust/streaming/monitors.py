@@ -16,15 +16,16 @@ from tidegust.functions.times import (
     parse_instant,
     shifted,
     time_bin,
+    utc_period,
 )
 from tidegust.operators.inventory import classify_bands
 from tidegust.operators.joins import join_on
-from tidegust.runtime import materialize
+from tidegust.runtime import local_frame, materialize
 from tidegust.schemas import READINGS, SERIES_KEY
 from tidegust.sources.readings import scan_measures
 from tidegust.sources.snapshots import Progress
 from tidegust.sources.tables import Tables
-from tidegust.streaming.job import StreamJob
+from tidegust.streaming.job import StreamJob, revised
 
 _TRACK = (*SERIES_KEY, "band")
 _ALERTS = (
@@ -38,6 +39,10 @@ class AlertStream(StreamJob):
 
     A batch is first reduced to one span per ``max_gap`` of time, then merged with the stored
     alerts within its reach. A late reading can thus extend an alert or join two.
+
+    An alert is stored in the period in which it ends. A table of *extents* tells how far back each
+    period's alerts start, so a batch reads only the periods that it can meet, and writes only those
+    that it changes.
     """
 
     def __init__(
@@ -51,6 +56,7 @@ class AlertStream(StreamJob):
         super().__init__(spark, folder, catalog, period)
         self.max_gap = parse_duration(max_gap)
         self.alerts = self.table("alerts", _ALERTS, "last_time")
+        self.extents = self.table("extents", "last string, first string")
 
     def source(self, streams: Tables) -> DataFrame:
         return scan_measures(streams, self.catalog).drop("ingested_at")
@@ -59,21 +65,36 @@ class AlertStream(StreamJob):
         if self.alerts.has_reached(progress):
             return
         spans = materialize(self._spans(batch))
-        since = shifted(F.min("start_time"), -self.max_gap)
-        reach = spans.groupBy(*_TRACK).agg(since.alias("since"))
-        earliest = self.alerts.partitions_of(spans.agg(since.alias("last_time")).dropna())
-        if not earliest:
+        near = [shifted("start_time", -self.max_gap), shifted("last_time", self.max_gap)]
+        touched, extents = self._extents_of(spans, *near), dict(self.extents.read().collect())
+        if not touched:
             return
-        periods = self.alerts.partitions_from(min(earliest))
-        stored = join_on(self.alerts.read(periods), reach, _TRACK, "left")
-        in_reach = (F.col("last_time") >= F.col("since")).eqNullSafe(True)
-        merged = self._merged(stored.where(in_reach).drop("since").unionByName(spans))
-        untouched = stored.where(~in_reach).drop("since")
-        self.alerts.rewrite(periods, untouched.unionByName(merged), progress)
+        periods = {
+            period
+            for period in self.alerts.partitions
+            for last, first in touched.items()
+            if first <= period and extents.get(period, period) <= last
+        }
+        tracks = spans.select(*_TRACK).distinct()
+        stored = join_on(self.alerts.read(periods), tracks, _TRACK, "left_semi")
+        merged = materialize(self._merged(stored.unionByName(spans)))
+        # The extents go first: after a stop they are at worst wider than they need be.
+        self._widen(extents, self._extents_of(merged, "start_time", "last_time"))
+        self.alerts.replace(*revised(self.alerts, periods, tracks, merged), progress)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
 
+    def _extents_of(self, rows: DataFrame, start: Column | str, end: Column | str) -> dict[str, str]:
+        """For each period in which some rows end, the earliest in which one of them starts."""
+        first, last = (utc_period(time, self.period).cast("string") for time in (start, end))
+        return dict(rows.groupBy(last).agg(F.min(first)).collect())
+
+    def _widen(self, extents: dict[str, str], found: dict[str, str]) -> None:
+        if wider := {last: first for last, first in found.items() if first < extents.get(last, last)}:
+            rows = list((extents | wider).items())
+            self.extents.overwrite(local_frame(self.spark, rows, self.extents.schema))
+
     def _spans(self, readings: DataFrame) -> DataFrame:
         moments = classify_bands(readings, self.catalog).where(F.col("band") != "normal")
         return _combined(
