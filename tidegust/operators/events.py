@@ -6,7 +6,6 @@ series marks a network-wide event. Of an event's versions the highest is current
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -35,6 +34,8 @@ from tidegust.operators.sequences import with_next, with_total_before
 from tidegust.runtime import materialize
 from tidegust.schemas import EVENT_KEY, EVENT_KIND, SERIES_KEY
 
+_NETWORK_LANES = 32
+
 _PAYLOAD = ("measure_name", "value", "event_parm1", "event_parm2")
 _STATE = ("value", "event_parm1", "event_parm2")
 
@@ -171,16 +172,15 @@ def event_evidence(
 ) -> DataFrame:
     """Summarise the readings around each current event, and how many came after it was written.
 
-    A network-wide event takes all series of its measure. Such events are few but match every
-    reading, so they are joined apart from those of single series.
+    A network-wide event takes all series of its measure. One scan of the readings, bounded by the
+    events' time range, serves both kinds of event.
     """
     before, after = parse_duration(before), parse_duration(after)
     events = materialize(events.select(*EVENT_KEY, "version"))
-    is_network_wide = F.col("series_id").isNull()
-    evidence = _readings_around(events.where(is_network_wide), readings, ["measure"], before, after)
-    evidence = evidence.unionByName(
-        _readings_around(events.where(~is_network_wide), readings, SERIES_KEY, before, after)
-    )
+    ends = events.agg(*(F.coalesce(end(F.unix_micros("time")), F.lit(0)) for end in (F.min, F.max)))
+    first, last = (F.timestamp_micros(F.lit(end)) for end in ends.first())
+    in_range = F.col("time").between(shifted(first, -before), shifted(last, after))
+    evidence = _readings_around(events, readings.where(in_range), before, after)
     return (
         evidence.unionByName(events, allowMissingColumns=True)
         .groupBy(*EVENT_KEY)
@@ -194,13 +194,14 @@ def event_evidence(
 
 
 def _readings_around(
-    events: DataFrame, readings: DataFrame, keys: Sequence[str], before: timedelta, after: timedelta
+    events: DataFrame, readings: DataFrame, before: timedelta, after: timedelta
 ) -> DataFrame:
     """A range join, as an equi-join on blocks of time.
 
+    Each reading is offered under its own series and under the null one of network-wide events.
     Events that fit are broadcast, and the readings never shuffle. Otherwise the readings are
-    thinned to the days near an event, by a list of hashes, and the blocks shrink from a day to an
-    hour, which spreads a busy series over many tasks.
+    thinned to the days near an event, by a list of hashes, the blocks shrink from a day to an hour,
+    and the network's hour is split into lanes, which spreads the work over many tasks.
     """
 
     def in_blocks_of(size: timedelta, offered: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -210,16 +211,21 @@ def _readings_around(
             overlapping_blocks(events, position, micros(size), *reach),
         )
 
-    offered, windows = in_blocks_of(DAY, readings)
+    keys, scopes = [*SERIES_KEY, "block"], F.array_distinct(F.array("series_id", F.lit(None)))
+    readings = readings.withColumn("device", F.xxhash64("series_id"))
+    offered, windows = in_blocks_of(DAY, readings.withColumn("series_id", F.explode(scopes)))
     is_small = fits_broadcast(measured_bytes(windows))
     if not is_small:
-        day = F.xxhash64(*keys, "block").alias("day")
+        day = F.xxhash64(*keys).alias("day")
         near = narrowed_to(offered.select("*", day), windows.select(day))
         offered, windows = in_blocks_of(HOUR, near)
+        lanes = F.when(F.col("series_id").isNull(), _NETWORK_LANES).otherwise(1).cast("bigint")
+        offered = offered.withColumn("lane", F.pmod("device", lanes))
+        windows = windows.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+        keys.append("lane")
 
     read_at = F.col("read_at")
-    return (
-        offered.select(*keys, "block", F.col("time").alias("read_at"), "value", "ingested_at")
-        .join(join_side(windows, is_small), [*keys, "block"])
-        .where((read_at >= shifted("time", -before)) & (read_at < shifted("time", after)))
+    offered = offered.select(*keys, F.col("time").alias("read_at"), "value", "ingested_at")
+    return join_on(offered, join_side(windows, is_small), keys).where(
+        (read_at >= shifted("time", -before)) & (read_at < shifted("time", after))
     )
