@@ -5,6 +5,7 @@ import pytest
 from tests.support import jan, tuples, write_rows, write_tables
 from tidegust.catalog import STANDARD_CATALOG
 from tidegust.cli import main
+from tidegust.plans.writes import now
 from tidegust.queries import all_queries
 from tidegust.streaming.monitors import BoardStream
 
@@ -27,6 +28,13 @@ def test_run_takes_settings_and_saves_the_result(spark, tmp_path):
     assert json.loads(saved.read_text())["y"] == 9
 
 
+def test_the_clock_defaults_to_the_present(spark, tmp_path, capsys):
+    rows = [(jan(30), "old", "wind", "1", jan(30)), (now(), "recent", "wind", "1", now())]
+    main(["run", "scan_measure", "--data", write_tables(tmp_path, weather_data=rows)])
+    shown = capsys.readouterr().out
+    assert "recent" in shown and "old" not in shown
+
+
 @pytest.mark.parametrize("setting", ["colour=red", "lookback=soon", "threshold"])
 def test_a_bad_setting_is_a_usage_error(spark, tiny_dir, capsys, setting):
     with pytest.raises(SystemExit, match="2"):

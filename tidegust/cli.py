@@ -70,7 +70,7 @@ def _parser() -> argparse.ArgumentParser:
         action="append",
         default=[],
         metavar="NAME=VALUE",
-        help="a setting of the query, as text or JSON; as_of=now means the present",
+        help="a setting of the query, as text or JSON; as_of is the present unless set",
     )
     run.add_argument("--save", metavar="FOLDER", help="write the result to this new folder")
     run.add_argument("--format", default="parquet", help="format of the saved result")
@@ -98,7 +98,9 @@ def _setting(text: str) -> tuple[str, object]:
 
 def _defaults(query: Callable) -> dict[str, object]:
     parameters = inspect.signature(query).parameters.values()
-    return {each.name: each.default for each in parameters if each.default is not each.empty}
+    defaults = {each.name: each.default for each in parameters if each.default is not each.empty}
+    # A timer that leaves the time out must not recompute the same days for ever.
+    return defaults | ({"as_of": "now"} if "as_of" in defaults else {})
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -111,7 +113,7 @@ def _run(arguments: argparse.Namespace) -> None:
     query, settings = all_queries()[arguments.query], dict(arguments.set)
     if unknown := settings.keys() - _defaults(query).keys():
         raise ValueError(f"{arguments.query} has no setting {', '.join(sorted(unknown))}")
-    result = query(build_session(arguments.master), arguments.data, **settings)
+    result = query(build_session(arguments.master), arguments.data, **_defaults(query) | settings)
     if arguments.save:
         result.write.save(arguments.save, arguments.format)
     else:
