@@ -1,19 +1,28 @@
 """The writing jobs: their reports, and what happens when they are stopped or run again."""
 
 import logging
-from dataclasses import replace
+from dataclasses import astuple, replace
 
 import pytest
 
 from tests.odd_network import UNREADABLE_BODIES
-from tests.support import Stopped, assert_same_rows, jan, records, sql_records, stopping_at, tuples
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    jan,
+    records,
+    sql_records,
+    stopping_at,
+    tuples,
+    write_tables,
+)
 from tidegust.catalog import STANDARD_CATALOG
 from tidegust.functions.times import epoch_millis
 from tidegust.operators.rules import STANDARD_RULES
 from tidegust.plans import schedule, writer
 from tidegust.plans.event_table import EventTable
 from tidegust.plans.imports import PageImport
-from tidegust.queries import all_queries, pages
+from tidegust.queries import all_queries, charts, detection, pages, runs
 from tidegust.queries.sql import statement
 from tidegust.runtime import local_frame
 from tidegust.schemas import STATION_ROWS
@@ -79,6 +88,47 @@ def test_a_long_rule_list_is_run_in_groups(spark, events, monkeypatch):
     assert tuples(events.read(), "rule_id") == [(0,), (1,), (2,)]
 
 
+def test_catching_up_and_refreshing_take_any_number_of_rules(spark, events):
+    wind = STANDARD_RULES[0]
+    rules = [replace(wind, rule_id=n, event_classification=str(n)) for n in range(5001)]
+    reports = schedule.catch_up(weather(spark, WINDY), STANDARD_CATALOG, rules, events, [jan(17), jan(24)])
+    assert [report.ingested for report in reports] == [0, 5001]
+
+    rules = [replace(rule, threshold=30) for rule in rules]
+    rules += [replace(wind, rule_id=-n, event_type=str(n)) for n in range(1, 5001)]
+    schedule.refresh_events(weather(spark, WINDY), STANDARD_CATALOG, rules, events, jan(31))
+    assert tuples(events.read(), "rule_id") == [(n,) for n in range(-5000, 0)]
+
+
+def test_an_added_measure_is_detected_charted_and_written(spark, events, tmp_path):
+    gust = replace(STANDARD_CATALOG["wind"], measure="gust", measure_name="gst", ordinal=10)
+    # The two water tables do not exist here, so nothing may scan them.
+    folder = write_tables(
+        tmp_path / "tables",
+        measure_catalog=[astuple(entry) for entry in (*STANDARD_CATALOG, gust)],
+        weather_data=[(*row[:2], "gst", *row[3:]) for row in WINDY],
+    )
+    with pytest.raises(ValueError, match="unknown measure"):
+        detection.sustained_threshold_events(spark, folder, "gust")
+    envelope = charts.chart_envelope(spark, folder, measure="gust", thresholds={"gust": 20})
+    assert tuples(envelope, "measure", "point_count", "highest_y") == [("gust", 1, 40)]
+
+    points = detection.sustained_threshold_events(spark, folder, "gust", own_catalog=True)
+    report = writer.write_detected(points, gust, "threshold", "severe", events, jan(31))
+    assert (report.processed, report.ingested) == (1, 1)
+    columns = ("event_classification", "measure_name", "series_id", "time", "value", "version")
+    assert tuples(events.read(), *columns) == [
+        ("severe", "gst", None, jan(20), 40, epoch_millis(jan(31)))
+    ]
+
+
+def test_the_timed_job_replies_without_a_second_scan(spark, odd_dir):
+    reply = runs.scheduled_run(spark, odd_dir, reply=True)
+    expected = charts.rain_chart_envelope(spark, odd_dir)
+    assert reply.inputFiles() == []
+    assert_same_rows(records(reply.select(expected.columns)), records(expected))
+
+
 def test_an_older_run_overwrites_nothing_newer(spark, events):
     corrected = [*WINDY, (jan(20, 2), "a", "wind", "60", jan(25))]
     schedule.run_rules(weather(spark, corrected), STANDARD_CATALOG, STANDARD_RULES, events, jan(31))

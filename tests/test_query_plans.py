@@ -1,11 +1,15 @@
 """The shape of the executed plans, which is what decides how they scale."""
 
 import re
+from dataclasses import replace
 
 import pytest
 
-from tests.support import executed_plan
+from tests.support import executed_plan, jan
+from tidegust.catalog import STANDARD_CATALOG
+from tidegust.operators import rules
 from tidegust.queries import all_queries
+from tidegust.sources.tables import TableFolder
 
 
 def operators(plan):
@@ -24,6 +28,7 @@ def operators(plan):
         ("storm_days", 1, 4),
         ("event_revisions", 1, 1),
         ("stuck_sensors", 3, 2),
+        ("event_evidence", 3, 1),
         ("rain_chart_envelope", 1, 2),
         ("classify_bands", 3, 0),
         ("bin_rollups", 3, 2),
@@ -53,6 +58,21 @@ def test_filters_and_columns_reach_the_scan(spark, odd_dir):
     assert "ingested_at" not in re.search("ReadSchema: (.*)", plan)[1]
 
 
+def test_fifty_thresholds_bin_each_reading_once(spark, odd_dir, monkeypatch):
+    binned, bin_steps = [], rules.bin_steps
+
+    def counted(readings, grid):
+        binned.append(readings.count())
+        return bin_steps(readings, grid)
+
+    monkeypatch.setattr(rules, "bin_steps", counted)
+    wind = rules.STANDARD_RULES[0]
+    ladder = [replace(wind, rule_id=n, threshold=n, event_classification=f"{n}") for n in range(50)]
+    for chosen in (ladder[:1], ladder):
+        rules.detect_events(TableFolder(spark, odd_dir), STANDARD_CATALOG, chosen, [rules.Run(jan(31))])
+    assert binned[0] == binned[1] > 0
+
+
 def test_top_events_are_limited_before_the_shuffle(spark, odd_dir):
     plan = executed_plan(all_queries()["top_events"](spark, odd_dir))
     assert re.search(r"row_number\(\), 10, Partial", plan)

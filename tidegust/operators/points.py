@@ -8,8 +8,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegust.catalog import Catalog
+from tidegust.catalog import Catalog, Measure
 from tidegust.functions.numbers import leading_number
+from tidegust.functions.times import Instant, epoch_millis, parse_instant
 from tidegust.operators.blocks import by_group_size
 from tidegust.operators.sequences import with_total_before
 from tidegust.schemas import EVENT_COLUMNS, EVENT_KEY
@@ -58,6 +59,31 @@ def event_records(checked: DataFrame) -> DataFrame:
     )
 
 
+def labelled_events(
+    points: DataFrame,
+    measure: Measure,
+    event_type: str,
+    event_classification: str,
+    as_of: Instant = None,
+) -> DataFrame:
+    """A detector's chart points as events of version ``as_of``, network-wide if they lack a series."""
+    if not event_type or not event_classification:
+        raise ValueError("an event type and classification are required")
+    series_id = F.col("series_id") if "series_id" in points.columns else F.lit(None)
+    return points.withColumns(
+        {
+            "event_type": F.lit(event_type),
+            "event_classification": F.lit(event_classification),
+            "measure": F.lit(measure.measure),
+            "series_id": series_id.cast("string"),
+            "time": F.timestamp_millis("x"),
+            "measure_name": F.lit(measure.measure_name),
+            "value": F.col("y"),
+            "version": F.lit(epoch_millis(parse_instant(as_of))).cast("bigint"),
+        }
+    ).select(*EVENT_COLUMNS)
+
+
 def latest_records(records: DataFrame) -> DataFrame:
     """Per event, the record with the highest version, and of those the last one handed in."""
     content = F.struct(*(name for name in EVENT_COLUMNS if name not in EVENT_KEY))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import reduce
 
@@ -41,10 +41,15 @@ DETECTORS = ("sustained", "rate")
 # The most pairs of rule and run that one pass takes, which bounds what it broadcasts.
 MAX_DETECTIONS = 10_000
 
+# Rules that differ only in detector, threshold or labels share a *binning* of the readings.
+_BINNINGS = (
+    "binning int, run_no int, measure string, step bigint, range_start timestamp, "
+    "range_end timestamp"
+)
 _DETECTIONS = (
-    "detection int, run_no int, rule_id bigint, measure string, step bigint, "
-    "range_start timestamp, range_end timestamp, is_rate boolean, threshold double, "
-    "event_type string, event_classification string, measure_name string, version bigint"
+    "detection int, binning int, run_no int, rule_id bigint, measure string, is_rate boolean, "
+    "threshold double, event_type string, event_classification string, measure_name string, "
+    "version bigint"
 )
 
 
@@ -156,15 +161,18 @@ def detect_events(
     """The events of every rule in every run, with ``run_no`` (from 0) and ``rule_id``.
 
     The rules are rows that are joined to the readings, so each table is scanned once and the
-    plan is the same size for two rules as for a thousand.
+    plan is the same size for two rules as for a thousand. Readings are binned once per measure, bin
+    width and time range, and only those bins meet the thresholds.
     """
     if not 0 < len(rules) * len(runs) <= MAX_DETECTIONS:
         raise ValueError(f"one pass takes 1 to {MAX_DETECTIONS} pairs of rule and run")
-    if len({rule.event_kind for rule in rules}) < len(rules):
-        raise ValueError("two rules with the same labels and measure would overwrite each other")
+    require_distinct_kinds(rules)
 
     readings = _readings_in_reach(tables, catalog, rules, runs)
-    detections = local_frame(readings.sparkSession, _detections(catalog, rules, runs), _DETECTIONS)
+    binnings, detections = (
+        F.broadcast(local_frame(readings.sparkSession, rows, schema))
+        for rows, schema in zip(_settings(catalog, rules, runs), (_BINNINGS, _DETECTIONS))
+    )
 
     visible = F.col("time").between(F.col("range_start"), F.col("range_end"))
     for run_no, run in enumerate(runs):
@@ -173,14 +181,20 @@ def detect_events(
     max_bins = max(
         rule.time_range(run.as_of).max_bins(rule.bin_width) for rule in rules for run in runs
     )
-    grid = BinGrid("step", ("detection", "step", "series_id"), max_bins)
-    steps = bin_steps(readings.join(F.broadcast(detections), "measure").where(visible), grid)
+    grid = BinGrid("step", ("binning", "step", "series_id"), max_bins)
+    steps = bin_steps(readings.join(binnings, "measure").where(visible), grid)
 
     threshold = F.col("threshold")
-    hits = steps.join(F.broadcast(detections.drop("step")), "detection").where(
+    hits = steps.join(detections, "binning").where(
         _by_detector(detectors.is_sustained(threshold), detectors.is_rising(threshold))
     )
-    return _daily_events(detectors.with_durations(hits, grid))
+    per_detection = replace(grid, keys=(*grid.keys, "detection"))
+    return _daily_events(detectors.with_durations(hits, per_detection))
+
+
+def require_distinct_kinds(rules: Sequence[Rule]) -> None:
+    if len({rule.event_kind for rule in rules}) < len(rules):
+        raise ValueError("two rules with the same labels and measure would overwrite each other")
 
 
 def late_data_impact(
@@ -265,23 +279,26 @@ def _readings_in_reach(
     return reduce(DataFrame.unionByName, scans)
 
 
-def _detections(catalog: Catalog, rules: Sequence[Rule], runs: Sequence[Run]) -> list[tuple]:
-    return [
-        (
-            run_no * len(rules) + position,
-            run_no,
-            rule.rule_id,
-            rule.measure,
-            micros(rule.bin_width),
-            run.as_of - rule.lookback,
-            run.as_of,
-            rule.detector == "rate",
-            rule.threshold,
-            rule.event_type,
-            rule.event_classification,
-            catalog[rule.measure].measure_name,
-            run.version,
-        )
-        for run_no, run in enumerate(runs)
-        for position, rule in enumerate(rules)
-    ]
+def _settings(catalog: Catalog, rules: Sequence[Rule], runs: Sequence[Run]) -> tuple[list, list]:
+    """The rows of the distinct binnings, and one row per pair of rule and run."""
+    binnings, detections = {}, []
+    for run_no, run in enumerate(runs):
+        for rule in rules:
+            span = (run.as_of - rule.lookback, run.as_of)
+            binning = (run_no, rule.measure, micros(rule.bin_width), *span)
+            detections.append(
+                (
+                    len(detections),
+                    binnings.setdefault(binning, len(binnings)),
+                    run_no,
+                    rule.rule_id,
+                    rule.measure,
+                    rule.detector == "rate",
+                    rule.threshold,
+                    rule.event_type,
+                    rule.event_classification,
+                    catalog[rule.measure].measure_name,
+                    run.version,
+                )
+            )
+    return [(number, *binning) for binning, number in binnings.items()], detections

@@ -7,30 +7,40 @@ never overwrites a newer one.
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import reduce
 from itertools import batched
-from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegust.catalog import Catalog
-from tidegust.functions.times import Duration, Instant, at, parse_duration, parse_instant
+from tidegust.functions.times import (
+    EPOCH,
+    Duration,
+    Instant,
+    at,
+    micros,
+    parse_duration,
+    parse_instant,
+)
+from tidegust.operators.charts import chart_datasets, chart_envelopes
 from tidegust.operators.rules import (
     MAX_DETECTIONS,
     Rule,
     Run,
     detect_events,
+    require_distinct_kinds,
     rule_from_row,
     validate_rules,
 )
 from tidegust.plans.event_table import EventTable
 from tidegust.plans.writes import WriteReport, now
 from tidegust.runtime import materialize
-from tidegust.schemas import EVENT_KIND
+from tidegust.schemas import EVENT_KIND, SERIES_KEY
 from tidegust.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -53,7 +63,7 @@ def run_rules(
     reports = []
     for group in batched(rules, MAX_DETECTIONS):
         started = now()
-        events = materialize(detect_events(tables, catalog, group, [run]))
+        events = _detected(tables, catalog, group, [run])
         reports.append(_report(events, target.upsert(events), group, run, started).logged(target))
     return reports
 
@@ -74,6 +84,14 @@ def run_rule_table(
     return run_rules(tables, catalog, valid_rules(), target, as_of)
 
 
+def run_reply(report: WriteReport, rule: Rule, catalog: Catalog) -> DataFrame:
+    """The chart documents of what one rule found in a run, without scanning the readings again."""
+    points = report.events.where(F.col("rule_id") == rule.rule_id).withColumns(
+        {"x": F.unix_millis("time"), "y": F.col("value")}
+    )
+    return chart_envelopes(chart_datasets(points, SERIES_KEY), catalog)
+
+
 def run_times(first: Instant, last: Instant = None, every: Duration = "7d") -> list[datetime]:
     """The times at which a timer that started at ``first`` has fired, up to ``last``."""
     first, every = parse_instant(first), parse_duration(every)
@@ -98,7 +116,7 @@ def catch_up(
     pending = [run for run in runs if not target.has_reached({"schedule": run.version})]
     reports = []
     for group in batched(pending, _RUNS_PER_SCAN):
-        detected = materialize(detect_events(tables, catalog, rules, group))
+        detected = _detected(tables, catalog, rules, group)
         for run_no, run in enumerate(group):
             started = now()
             events = detected.where(F.col("run_no") == run_no)
@@ -120,16 +138,33 @@ def refresh_events(
     is any event that a later run wrote.
     """
     started, run = now(), Run(parse_instant(as_of))
-    events = materialize(detect_events(tables, catalog, rules, [run]))
-    in_scope = reduce(or_, (_recomputed_by(rule, run) for rule in rules))
-    stored = target.swap(in_scope & (F.col("version") < run.version), events)
+    events = _detected(tables, catalog, rules, [run])
+    stored = target.swap(_recomputed_by(rules, run) & (F.col("version") < run.version), events)
     return _report(events, stored, rules, run, started).logged(target)
 
 
-def _recomputed_by(rule: Rule, run: Run) -> Column:
-    same_kind = [F.col(name) == label for name, label in zip(EVENT_KIND, rule.event_kind)]
-    time = F.col("time")
-    return reduce(and_, [*same_kind, time > at(run.as_of - rule.lookback), time <= at(run.as_of)])
+def _detected(
+    tables: Tables, catalog: Catalog, rules: Sequence[Rule], runs: Sequence[Run]
+) -> DataFrame:
+    """The materialized events of any number of rules, in as few passes as will hold them."""
+    if not rules:
+        raise ValueError("there are no rules to run")
+    require_distinct_kinds(rules)
+    groups = batched(rules, max(MAX_DETECTIONS // len(runs), 1))
+    passes = (materialize(detect_events(tables, catalog, group, runs)) for group in groups)
+    return reduce(DataFrame.unionByName, passes)
+
+
+def _recomputed_by(rules: Sequence[Rule], run: Run) -> Column:
+    """Whether an event is of a rule's kind and within its lookback, by one constant lookup."""
+    starts = {}
+    for rule in rules:
+        by_measure = starts.setdefault(rule.event_type, {}).setdefault(rule.event_classification, {})
+        by_measure[rule.measure] = micros(run.as_of - rule.lookback - EPOCH)
+    start = F.from_json(F.lit(json.dumps(starts)), "map<string, map<string, map<string, bigint>>>")
+    for name in EVENT_KIND:
+        start = F.try_element_at(start, name)
+    return (F.unix_micros("time") > start).eqNullSafe(True) & (F.col("time") <= at(run.as_of))
 
 
 def _report(
@@ -150,4 +185,5 @@ def _report(
         ingested=sum(per_rule.values()),
         start_time=started,
         ingested_per_rule=per_rule,
+        events=events,
     )

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegust import schemas
-from tidegust.catalog import Catalog
-from tidegust.functions.times import utc_date
+from tidegust.catalog import Catalog, Measure
+from tidegust.functions.times import Instant, utc_date
 from tidegust.operators import points as point_ops
+from tidegust.operators.joins import join_on
 from tidegust.plans.event_table import EventTable
 from tidegust.plans.writes import WriteReport, insert_missing, now
 from tidegust.runtime import materialize, side_by_side
@@ -37,7 +38,10 @@ def write_points(
     checked = materialize(point_ops.check_points(points, catalog))
 
     def store_records() -> int:
-        numbered = point_ops.with_batch_numbers(point_ops.event_records(checked))
+        valid = point_ops.event_records(checked)
+        if valid.isEmpty():
+            return 0
+        numbered = point_ops.with_batch_numbers(valid)
         dated = numbered.withColumn("event_date", utc_date("time"))
         return insert_missing(records, dated, ["point_id"]).count()
 
@@ -48,6 +52,23 @@ def write_points(
     return WriteReport(processed, ingested, started, rejected=rejected).logged(records)
 
 
+def write_detected(
+    points: DataFrame,
+    measure: Measure,
+    event_type: str,
+    event_classification: str,
+    target: EventTable,
+    as_of: Instant = None,
+) -> WriteReport:
+    """Label a detector's chart points and merge them into the event table."""
+    started = now()
+    events = materialize(
+        point_ops.labelled_events(points, measure, event_type, event_classification, as_of)
+    )
+    stored = join_on(target.upsert(events), events, [*schemas.EVENT_KEY, "version"], "left_semi")
+    return WriteReport(events.count(), stored.count(), started).logged(target)
+
+
 def upsert_points(
     points: DataFrame, catalog: Catalog, target: EventTable, rejects: SnapshotTable
 ) -> None:
@@ -63,4 +84,6 @@ def upsert_points(
 
 def set_aside(checked: DataFrame, rejects: SnapshotTable) -> None:
     """Add the rejected ones of some checked points to the rejects table."""
-    insert_missing(rejects, point_ops.rejected_points(checked), ["point_id"])
+    rejected = point_ops.rejected_points(checked)
+    if not rejected.isEmpty():
+        insert_missing(rejects, rejected, ["point_id"])

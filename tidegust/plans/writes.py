@@ -30,6 +30,8 @@ class WriteReport:
     end_time: datetime = field(default_factory=now)
     rejected: int = 0
     ingested_per_rule: Mapping[int, int] = field(default_factory=dict)
+    # What a rule run detected, materialized.
+    events: DataFrame | None = field(default=None, compare=False, repr=False)
 
     @property
     def elapsed_ms(self) -> int:

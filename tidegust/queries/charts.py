@@ -15,6 +15,7 @@ from tidegust.queries.detection import rate_of_change_events
 from tidegust.queries.inputs import AS_OF, RAIN_THRESHOLD, WIND_THRESHOLD, catalog_readings
 from tidegust.queries.text import parse_chart_points
 from tidegust.schemas import SERIES_KEY
+from tidegust.sources.readings import scan_measures
 from tidegust.sources.tables import TableFolder
 
 _EXTREMES = ("lowest_x", "lowest_y", "highest_x", "highest_y")
@@ -27,19 +28,20 @@ def chart_envelope(
     lookback: Duration = "30d",
     thresholds: Mapping[str, float | str] | None = None,
     as_of: Instant = AS_OF,
+    measure: str | None = None,
 ) -> DataFrame:
     """One chart document per measure: its sustained days, their extremes and display settings.
 
     Unless ``thresholds`` names it, wind uses its alert level and any other measure the top of its
-    normal band.
+    normal band. With ``measure``, only that one is scanned and charted.
     """
-    within = TimeRange.trailing(lookback, as_of)
-    readings, catalog = catalog_readings(spark, data_dir, within)
-    grid = BinGrid.over(within, bin_width)
+    tables, within = TableFolder(spark, data_dir), TimeRange.trailing(lookback, as_of)
+    catalog = tables.catalog().only(measure) if measure else tables.catalog()
+    readings, grid = scan_measures(tables, catalog, within), BinGrid.over(within, bin_width)
     steps = catalog.attach(bin_steps(readings, grid), "high_threshold")
     threshold = F.col("high_threshold")
-    for measure, level in {"wind": WIND_THRESHOLD, **(thresholds or {})}.items():
-        threshold = F.when(F.col("measure") == measure, parse_threshold(level)).otherwise(threshold)
+    for name, level in {"wind": WIND_THRESHOLD, **(thresholds or {})}.items():
+        threshold = F.when(F.col("measure") == name, parse_threshold(level)).otherwise(threshold)
     points = detectors.sustained_days(detectors.sustained_bins(steps, grid, threshold), ["measure"])
     measures = catalog.to_frame(spark).select("measure")
     datasets = measures.join(charts.chart_datasets(points, ["measure"]), "measure", "left")
@@ -66,9 +68,12 @@ def rain_chart_envelope(
     lookback: Duration = "365d",
     threshold: float | str = RAIN_THRESHOLD,
     as_of: Instant = AS_OF,
+    own_catalog: bool = False,
 ) -> DataFrame:
     """One chart document per station: its rain bursts, their extremes and display settings."""
-    points = rate_of_change_events(spark, data_dir, measure, bin_width, lookback, threshold, as_of)
+    points = rate_of_change_events(
+        spark, data_dir, measure, bin_width, lookback, threshold, as_of, own_catalog
+    )
     datasets = charts.chart_datasets(points.withColumn("measure", F.lit(measure)), SERIES_KEY)
     return charts.chart_envelopes(datasets, TableFolder(spark, data_dir).catalog()).select(
         "series_id", "point_count", "first_x", "last_x", *_EXTREMES, "units", "title", "envelope"

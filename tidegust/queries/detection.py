@@ -15,6 +15,7 @@ from tidegust.queries.inputs import (
     RAIN_THRESHOLD,
     WIND_THRESHOLD,
     catalog_readings,
+    measure_readings,
     standard_readings,
     standard_steps,
 )
@@ -28,13 +29,15 @@ def sustained_threshold_events(
     lookback: Duration = "30d",
     threshold: float | str = WIND_THRESHOLD,
     as_of: Instant = AS_OF,
+    own_catalog: bool = False,
 ) -> DataFrame:
     """Days on which wind stayed over the threshold for two observed hours running, in time order.
 
     All stations are merged. An unknown measure or a malformed argument raises ``ValueError``.
+    With ``own_catalog``, the measure is looked up in the folder's ``measure_catalog`` table.
     """
     within = TimeRange.trailing(lookback, as_of)
-    readings = standard_readings(spark, data_dir, measure, within=within)
+    readings = measure_readings(spark, data_dir, measure, within, own_catalog)
     days = detectors.sustained_threshold_events(
         readings, threshold, bin_width, lookback, within.end
     )
@@ -49,13 +52,15 @@ def rate_of_change_events(
     lookback: Duration = "365d",
     threshold: float | str = RAIN_THRESHOLD,
     as_of: Instant = AS_OF,
+    own_catalog: bool = False,
 ) -> DataFrame:
     """Per station, the days on which the rain gauge rose faster than the threshold per hour.
 
     An unknown measure or a malformed argument raises ``ValueError``.
+    With ``own_catalog``, the measure is looked up in the folder's ``measure_catalog`` table.
     """
     within = TimeRange.trailing(lookback, as_of)
-    readings = standard_readings(spark, data_dir, measure, within=within)
+    readings = measure_readings(spark, data_dir, measure, within, own_catalog)
     days = detectors.rate_of_change_events(readings, threshold, bin_width, lookback, within.end)
     return days.drop("measure")
 

@@ -11,7 +11,8 @@ from tidegust.operators.events import current_events
 from tidegust.sources.readings import scan_measures
 from tidegust.sources.tables import TableFolder
 
-# Queries default to a fixed as-of time, so that they repeat. Pass as_of="now" for the present.
+# Called from Python, a query defaults to a fixed as-of time, so that it repeats. The command line,
+# the operators and the jobs in ``plans`` default to the present.
 AS_OF = "2024-01-31T00:00:00Z"
 
 WIND_THRESHOLD = 20
@@ -25,6 +26,19 @@ def standard_readings(
     return scan_measures(TableFolder(spark, data_dir), STANDARD_CATALOG.only(*measures), within)
 
 
+def chosen_catalog(tables: TableFolder, own_catalog: bool) -> Catalog:
+    """The folder's ``measure_catalog`` table if asked for, else the standard measures."""
+    return tables.catalog() if own_catalog else STANDARD_CATALOG
+
+
+def measure_readings(
+    spark: SparkSession, data_dir: str, measure: str, within: TimeRange, own_catalog: bool
+) -> DataFrame:
+    """Readings of one measure of the chosen catalog."""
+    tables = TableFolder(spark, data_dir)
+    return scan_measures(tables, chosen_catalog(tables, own_catalog).only(measure), within)
+
+
 def standard_steps(
     spark: SparkSession,
     data_dir: str,

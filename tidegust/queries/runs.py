@@ -1,34 +1,49 @@
-"""Rule runs that store events. Each returns its event table, read back from ``output_dir``."""
+"""Rule runs that store events. Each returns its event table, read back from ``output_dir``.
+
+With ``own_catalog``, the standard rules find wind and rain through the folder's catalog table.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegust.catalog import STANDARD_CATALOG
 from tidegust.functions.times import Duration, Instant, parse_instant
 from tidegust.operators import rules
 from tidegust.operators.rules import STANDARD_RULES, Run
 from tidegust.plans import schedule
 from tidegust.plans.event_table import EventTable
-from tidegust.queries.inputs import AS_OF
+from tidegust.queries.inputs import AS_OF, chosen_catalog
 from tidegust.runtime import output_folder
 from tidegust.schemas import EVENT_COLUMNS
 from tidegust.sources.tables import TableFolder
 
 
 def scheduled_run(
-    spark: SparkSession, data_dir: str, as_of: Instant = AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: Instant = AS_OF,
+    output_dir: str | None = None,
+    own_catalog: bool = False,
+    reply: bool = False,
 ) -> DataFrame:
-    """The timed job: store sustained wind and rain bursts as labelled, versioned events."""
+    """The timed job: store sustained wind and rain bursts as labelled, versioned events.
+
+    With ``reply`` it returns each station's rain chart instead, made from the events just found.
+    """
     tables, events = TableFolder(spark, data_dir), _event_table(spark, output_dir)
-    schedule.run_rules(tables, STANDARD_CATALOG, STANDARD_RULES, events, as_of)
+    catalog = chosen_catalog(tables, own_catalog)
+    (report,) = schedule.run_rules(tables, catalog, STANDARD_RULES, events, as_of)
+    if reply:
+        return schedule.run_reply(report, STANDARD_RULES[-1], catalog)
     return events.read().select(*EVENT_COLUMNS, "event_date")
 
 
-def preview_events(spark: SparkSession, data_dir: str, as_of: Instant = AS_OF) -> DataFrame:
+def preview_events(
+    spark: SparkSession, data_dir: str, as_of: Instant = AS_OF, own_catalog: bool = False
+) -> DataFrame:
     """A dry run of the timed job: the wind and rain events that it would store."""
     tables, run = TableFolder(spark, data_dir), Run(parse_instant(as_of))
-    found = rules.detect_events(tables, STANDARD_CATALOG, STANDARD_RULES, [run])
+    found = rules.detect_events(tables, chosen_catalog(tables, own_catalog), STANDARD_RULES, [run])
     return found.select(*EVENT_COLUMNS)
 
 
@@ -48,20 +63,27 @@ def weekly_runs(
     every: Duration = "7d",
     as_of: Instant = AS_OF,
     output_dir: str | None = None,
+    own_catalog: bool = False,
 ) -> DataFrame:
     """Replay the weekly schedule, each run seeing only the rows that had arrived by then."""
     events, times = _event_table(spark, output_dir), schedule.run_times(first_run, as_of, every)
-    schedule.catch_up(TableFolder(spark, data_dir), STANDARD_CATALOG, STANDARD_RULES, events, times)
+    tables = TableFolder(spark, data_dir)
+    schedule.catch_up(tables, chosen_catalog(tables, own_catalog), STANDARD_RULES, events, times)
     return events.read().select(*EVENT_COLUMNS, "event_date")
 
 
 def refresh_events(
-    spark: SparkSession, data_dir: str, as_of: Instant = AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: Instant = AS_OF,
+    output_dir: str | None = None,
+    own_catalog: bool = False,
 ) -> DataFrame:
     """Bring the stored events up to date, removing those the readings no longer support."""
     tables, events = TableFolder(spark, data_dir), _event_table(spark, output_dir)
     events.load(tables["stored_events"])
-    schedule.refresh_events(tables, STANDARD_CATALOG, STANDARD_RULES, events, as_of)
+    catalog = chosen_catalog(tables, own_catalog)
+    schedule.refresh_events(tables, catalog, STANDARD_RULES, events, as_of)
     return events.read().select(*EVENT_COLUMNS)
 
 
@@ -74,11 +96,16 @@ def validate_rules(spark: SparkSession, data_dir: str, as_of: Instant = AS_OF) -
 
 
 def late_data_impact(
-    spark: SparkSession, data_dir: str, prompt_within: Duration = "1h", as_of: Instant = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    prompt_within: Duration = "1h",
+    as_of: Instant = AS_OF,
+    own_catalog: bool = False,
 ) -> DataFrame:
     """Which wind and rain events appear, vanish or change once late readings have arrived."""
     tables = TableFolder(spark, data_dir)
-    impact = rules.late_data_impact(tables, STANDARD_CATALOG, STANDARD_RULES, as_of, prompt_within)
+    catalog = chosen_catalog(tables, own_catalog)
+    impact = rules.late_data_impact(tables, catalog, STANDARD_RULES, as_of, prompt_within)
     return impact.drop("event_type", "event_classification")
 
 
