@@ -76,8 +76,9 @@ def expectation_maximisation(patterns: np.ndarray, counts: np.ndarray) -> LabelM
             (bad @ objects + weight * _ASSUMED_ON_BAD) / (bad @ voted + weight),
         )
 
-    posterior = np.zeros(len(counts))
-    model = maximise(posterior, posterior)
+    # Starting from "all must pass" lets a rare kind of junk be learned as junk.
+    posterior = 1.0 - objects.any(axis=1)
+    model = maximise(counts * posterior, counts * (1 - posterior))
     for _ in range(_MAX_STEPS):
         prior, approvals, objections = model.evidence()
         log_odds = prior + approves @ approvals + objects @ objections
