@@ -48,7 +48,9 @@ def test_each_layout_is_told_by_its_fields(spark):
     assert [layout for _, layout, _ in classified] == [*(case[1] for case in cases), None, None]
     assert classified[0][2] == classified[1][2] != classified[3][2]
     assert tuples(canonical_turns(frame, "record").drop("layout")) == [
-        (number, turn, *said) for number, case in enumerate(cases) for turn, said in enumerate(case[2])
+        (number, turn, *said)
+        for number, (*_, turns) in enumerate(cases)
+        for turn, said in enumerate(turns)
     ]
 
 
@@ -82,7 +84,9 @@ def test_hostile_texts_and_roles_read_back_unchanged(spark):
     def hostile():
         return "".join(rng.choices(pieces, k=rng.randrange(7)))
 
-    said = [[(rng.choice(["assistant", hostile()]), hostile()) for _ in range(4)] for _ in range(200)]
+    said = [
+        [(rng.choice(["assistant", hostile()]), hostile()) for _ in range(4)] for _ in range(200)
+    ]
     rows = [(n, turn, *pair) for n, own in enumerate(said) for turn, pair in enumerate(own)]
     formatted = format_conversations(local_frame(spark, rows, TURN_ROWS)).orderBy("conv_id")
     text = F.col("text")
@@ -112,6 +116,7 @@ def test_odd_rows_and_a_conversation_in_parts(spark):
 
 def test_the_sample_reads_back_without_leaving_the_jvm(spark, sample_dir, sample):
     digests = conversation_digests(queries.formatted_chats(spark, sample_dir))
-    expected = statement_rows(statements.CONVERSATION_DIGESTS, conversations=sample["conversations"])
+    turns = sample["conversations"]
+    expected = statement_rows(statements.CONVERSATION_DIGESTS, conversations=turns)
     assert tuples(digests.drop("formatted_chars")) == expected
     assert not re.search("Python|Pandas|Arrow", executed_plan(digests))

@@ -52,7 +52,7 @@ def test_flags_become_grades(spark):
 def test_unseen_texts_and_odd_rows_are_graded(spark):
     rows = [(number, graded_text(number)) for number in range(300, 600)]
     documents = documents_frame(spark, [*rows, *odd_documents()])
-    odd_ratings = [(11, GOOD), (11, GOOD), (300, GOOD), (None, POOR), (5, None), (7, 9), (999, POOR)]
+    odd_ratings = [*[(11, GOOD)] * 2, (300, GOOD), (None, POOR), (5, None), (7, 9), (999, POOR)]
     ratings = [*((number, number % 3) for number in range(300, 540)), *odd_ratings]
     model = fit_grades(documents, local_frame(spark, ratings, "doc_id long, grade int"))
     assert model.n_examples == 241

@@ -79,10 +79,12 @@ def test_limits_of_coverage_and_length(spark):
     documents = documents_frame(spark, rows).withColumn("n_chars", F.lit(-1).cast("long"))
     benchmark = benchmark_frame(spark, [(1, ITEM), (2, "Short item.")])
 
-    assert tuples(find_overlap(documents, benchmark), "doc_id", "longest_match", "contaminated") == [
+    report = find_overlap(documents, benchmark)
+    assert tuples(report, "doc_id", "longest_match", "contaminated") == [
         (1, 15, True), (2, 15, False), (3, 2, False), (4, 2, True), (5, 0, False), (6, 0, False)
     ]
-    kept, cut = decontaminate(documents, benchmark, length_column="n_chars"), f"Ünder {filler(285)}: \n! End"
+    kept = decontaminate(documents, benchmark, length_column="n_chars")
+    cut = f"Ünder {filler(285)}: \n! End"
     assert kept.dtypes == documents.dtypes
     assert tuples(kept, "doc_id", "text", "n_chars") == [
         (2, cut, len(cut)), *((*rows[n], -1) for n in (2, 4, 5))

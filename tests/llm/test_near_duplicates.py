@@ -41,7 +41,8 @@ def test_pairs_at_the_threshold_share_a_band_and_pass_the_estimate(own):
         registers = overlapping_sketches(seed, 8 * own, own)
         one, other = hmh.band_keys(registers, hmh.rows_per_band(0.8))
         assert (one == other).any()
-        estimates += [*hmh.estimate_jaccard(registers[0], 9 * own, registers[1:], np.array([9 * own]))]
+        sizes = np.array([9 * own])
+        estimates.extend(hmh.estimate_jaccard(registers[0], sizes[0], registers[1:], sizes))
     assert min(estimates) > hmh.lowest_estimate(0.8)
     assert np.mean(estimates) == pytest.approx(0.8, abs=0.005)
 
@@ -80,7 +81,8 @@ def test_groups_equal_those_from_all_pairs(spark, blocks):
         *(f"{prose(2, 60)} {prose(100 + n, n)}" for n in range(40)),
         *(numbered(0, count, "tie") for count in (7, 8)),
         *(numbered(0, count, "under") for count in (82, 103)),
-        *["Short TEXT", "short\ttext", "short", "É a", "é a", "a a a a", "a a a a a a", "", "", None],
+        *["Short TEXT", "short\ttext", "short", "É a", "é a"],
+        *["a a a a", "a a a a a a", "", "", None],
     ]
     rows = list(zip(rng.sample(range(-50, 1000), len(texts)), texts))
     groups = near_duplicate_groups(documents_frame(spark, rows), Similarity(4), blocks)

@@ -28,7 +28,8 @@ def balanced_by_scanning(lengths, capacity):
     while waiting:
         waiting.sort()
         negated, item, first = waiting.pop(0)
-        choices = [each for each in sequences if room(each) >= -negated] or [max(sequences, key=room)]
+        choices = [each for each in sequences if room(each) >= -negated]
+        choices = choices or [max(sequences, key=room)]
         chosen = min(choices, key=lambda each: sum(COST(length) for *_, length in each))
         placed = min(-negated, room(chosen))
         chosen.append((item, first, placed))
@@ -64,7 +65,7 @@ def test_odd_rows_keep_every_id(spark, encoder, plain_ids):
             own = enumerate(ids[piece["offset"] :][: piece["length"]], piece["start"])
             found += [(str(piece["doc_id"]), *token) for token in own]
 
-    expected = [(str(doc_id), *token) for doc_id, text in rows for token in enumerate(plain_ids(text))]
+    expected = [(str(n), *token) for n, text in rows for token in enumerate(plain_ids(text))]
     assert sorted(found) == sorted(expected)
     assert len({sequence["sequence_id"] for sequence in sequences}) == len(sequences)
     assert 100 * len(sequences) - len(expected) < 3 * 100

@@ -58,7 +58,8 @@ def test_a_corpus_without_junk_loses_nothing(spark):
 
 
 def test_odd_rows_and_ties(spark):
-    at_the_limit = "a b c d e " * 2 + " ".join(f"w{chr(97 + n // 9)}{chr(97 + n % 9)}" for n in range(40))
+    others = [f"w{first}{second}" for first in "abcde" for second in "abcdefgh"]
+    at_the_limit = "a b c d e " * 2 + " ".join(others)
     rows = [*odd_documents(), (20, at_the_limit), (21, at_the_limit[:-4]), (22, prose(0, 9))]
     frame = documents_frame(spark, rows)
     report = assess_quality(frame)
@@ -76,5 +77,6 @@ def test_verdicts_on_the_sample(spark, sample_dir, sample, sample_texts):
     report = queries.rule_verdicts(spark, sample_dir)
     expected = [{"doc_id": doc_id, **base_signals(text)} for doc_id, text in sample_texts.items()]
     assert_same_rows(records(report.select("doc_id", *BASE)), expected)
-    judged = tuples(report.where("NOT base_failed").join(sample["labels"], "doc_id"), "kept", "quality")
+    labelled = report.where("NOT base_failed").join(sample["labels"], "doc_id")
+    judged = tuples(labelled, "kept", "quality")
     assert np.mean([kept == quality for kept, quality in judged]) > 0.99

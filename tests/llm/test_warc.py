@@ -70,7 +70,8 @@ def test_segments_in_any_order_and_every_kind_of_damage(spark, tmp_path):
     (tmp_path / "a b.warc").write_bytes(b"".join(plain))
     (tmp_path / "c.warc.gz").write_bytes(b"".join(map(gzip.compress, good))[:-30])
 
-    found = {row["record_id"]: row for row in records(read_captures(list_archives(spark, str(tmp_path))))}
+    captures = read_captures(list_archives(spark, str(tmp_path)))
+    found = {row["record_id"]: row for row in records(captures)}
     assert found.pop(None)["problem"].startswith("unreadable rest of")
     assert {name: (row["payload"], row["problem"]) for name, row in found.items()} == {
         "good": (b"abc0123456789", None),

@@ -77,7 +77,8 @@ class GradeModel:
 
     def selects(self, score: Column, min_grade: int, min_probability: float) -> Column:
         """A model that has seen no ratings has no grounds to reject anything."""
-        return self.tail_probability(score, min_grade) >= (min_probability if self.n_examples else 0)
+        needed = min_probability if self.n_examples else 0.0
+        return self.tail_probability(score, min_grade) >= needed
 
 
 def ratings_from_flags(labels: DataFrame) -> DataFrame:
@@ -86,7 +87,8 @@ def ratings_from_flags(labels: DataFrame) -> DataFrame:
     One bad flag settles the grade. ``GOOD`` takes both flags, so a null leaves such a row unrated.
     """
     quality, toxic = F.col("quality"), F.col("toxic")
-    grade = F.when(toxic == 1, TOXIC).when(quality == 0, POOR).when((quality == 1) & (toxic == 0), GOOD)
+    is_good = (quality == 1) & (toxic == 0)
+    grade = F.when(toxic == 1, TOXIC).when(quality == 0, POOR).when(is_good, GOOD)
     return labels.select("doc_id", grade.alias("grade"))
 
 
@@ -106,8 +108,10 @@ def fit_grades(
     examples = staged(_examples(documents, ratings, n_grades, training.max_examples))
     keys, grades = (c.to_numpy() for c in examples.select("key", "grade").toArrow().sort_by("key"))
     occurrences = examples.select("key", "grade", F.explode("features").alias("feature"))
-    chosen = staged(_telling_features(occurrences, np.bincount(grades, minlength=n_grades), training))
-    features = chosen.toArrow().sort_by([("evidence", "descending"), ("feature", "ascending")])["feature"]
+    sizes = np.bincount(grades, minlength=n_grades)
+    chosen = staged(_telling_features(occurrences, sizes, training))
+    ranking = [("evidence", "descending"), ("feature", "ascending")]
+    features = chosen.toArrow().sort_by(ranking)["feature"]
 
     present = occurrences.join(F.broadcast(chosen), "feature", "left_semi")
     present = present.select("feature", "key").toArrow()

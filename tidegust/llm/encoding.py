@@ -115,7 +115,8 @@ class Encoder:
 def _word_cuts(text: bytes) -> np.ndarray:
     data = np.frombuffer(text, np.uint8)
     places = np.flatnonzero(np.frombuffer(text.translate(_MAY_CUT), np.bool_)[2:]) + 2
-    is_cut = np.where(_IS_STOP[data[places]], _IS_LETTER[data[places - 1]], _ends_word(data, places))
+    after_letter, after_word = _IS_LETTER[data[places - 1]], _ends_word(data, places)
+    is_cut = np.where(_IS_STOP[data[places]], after_letter, after_word)
     return places[is_cut]
 
 

@@ -165,7 +165,7 @@ class Page:
         return element
 
     def _score(self) -> None:
-        """Sum up from the leaves. What wraps the page's substance is no furniture, despite its name."""
+        """Sum up from the leaves. What wraps the page's substance is never furniture."""
         total = sum(element.prose for element in self._elements)
         for element in self._elements:
             element.score = element.prose
@@ -182,9 +182,10 @@ class Page:
 
 @lru_cache(maxsize=1024)
 def _describe(tag: str, attributes: str) -> tuple[str, set[str], bool]:
-    """A start tag's step in a path, the signs that it is furniture, and whether it is an article."""
+    """A start tag's step in a path, its signs of furniture, and whether it is an article."""
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-    classes = [name for name in values.get("class", "").split() if not name.startswith(_STATE_PREFIXES)]
+    classes = values.get("class", "").split()
+    classes = [name for name in classes if not name.startswith(_STATE_PREFIXES)]
     # A heading's id is made from its words, and says nothing about its purpose.
     own_id = "" if re.fullmatch("h[1-6]|a|span", tag) else values.get("id", "")
     words = re.findall("[a-z]+", " ".join([*classes, own_id, values.get("role", "")]))

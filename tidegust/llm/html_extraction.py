@@ -48,7 +48,8 @@ def winning_paths(pages: DataFrame, min_share: float = 0.2) -> DataFrame:
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be over 0 and at most 1")
     path = per_text(_vote, "path string", text_bytes("html"))["path"]
-    votes = staged(pages.select(_host().alias("host"), path.alias("path")).groupBy("host", "path").count())
+    ballots = pages.select(_host().alias("host"), path.alias("path"))
+    votes = staged(ballots.groupBy("host", "path").count())
     sizes = votes.groupBy("host").agg(F.sum("count").alias("n_pages"))
     has_won = F.col("host").isNotNull() & (F.col("count") >= min_share * F.col("n_pages"))
     ranked = F.array_sort(F.collect_list(F.when(has_won, F.struct(-F.col("count"), "path"))))

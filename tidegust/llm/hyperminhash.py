@@ -82,9 +82,11 @@ class Shingles:
 
 def sketch(sets: Sequence[np.ndarray]) -> np.ndarray:
     """One row of registers for each sorted set of hashes."""
-    least = np.zeros((len(sets), BUCKETS), np.uint64)
+    # A bucket that ends up with a hash of another bucket is empty.
+    least = np.tile(~_BUCKET_STARTS, (len(sets), 1))
     for row, hashes in zip(least, sets):
-        row[:] = hashes.take(hashes.searchsorted(_BUCKET_STARTS), mode="clip") if len(hashes) else ~_BUCKET_STARTS
+        if len(hashes):
+            row[:] = hashes.take(hashes.searchsorted(_BUCKET_STARTS), mode="clip")
     is_filled = least >> 64 - _BUCKET_BITS == np.arange(BUCKETS)
     value = (least << _BUCKET_BITS >> 64 - _VALUE_BITS | 1).astype(np.float64)
     fraction, bit_length = np.frexp(value)

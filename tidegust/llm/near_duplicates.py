@@ -84,9 +84,9 @@ def near_duplicate_groups(
     shared = linkable.groupBy("set_hash").agg(F.min("node").alias("root"), F.count("*").alias("n"))
     classed = join_summaries(linkable, shared.where("n > 1"), ["set_hash"], "n", "left")
     copies = classed.where("node != root").select("node", "root")
-    representatives = classed.where("root IS NULL OR node = root")
+    representatives = classed.where("root IS NULL OR node = root").drop("set_hash", "root", "n")
 
-    candidates = _candidates(representatives.select("node", "size", "registers"), texts, similarity, blocks)
+    candidates = _candidates(representatives, texts, similarity, blocks)
     members = _members(connected_components(candidates), linkable, blocks)
     roots = _confirmed_components(members, texts, copies, similarity, blocks)
 
@@ -137,7 +137,8 @@ def _candidates(
     def bands(registers: list[bytes]) -> Columns:
         matrix = np.frombuffer(b"".join(registers), hmh.REGISTER).reshape(-1, hmh.BUCKETS)
         keys = hmh.band_keys(matrix, rows)
-        return {"keys": pa.ListArray.from_arrays(np.arange(len(keys) + 1) * keys.shape[1], keys.ravel())}
+        bounds = np.arange(len(keys) + 1) * keys.shape[1]
+        return {"keys": pa.ListArray.from_arrays(bounds, keys.ravel())}
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
@@ -189,7 +190,10 @@ def _rare_shingle_edges(texts: DataFrame, similarity: Similarity) -> DataFrame:
     hashes = per_text(listed, "hashes array<long>", F.col("text"))["hashes"]
     sets = staged(texts.select("node", F.xxhash64("text").alias("version"), hashes.alias("hashes")))
     shingles = sets.select(
-        "node", "version", F.size("hashes").cast("long").alias("size"), F.explode("hashes").alias("shingle")
+        "node",
+        "version",
+        F.size("hashes").cast("long").alias("size"),
+        F.explode("hashes").alias("shingle"),
     )
     holders = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("root"))
     shared = join_summaries(shingles, holders.where("n > 1"), ["shingle"], "n")
@@ -204,8 +208,9 @@ def _rare_shingle_edges(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _members(neighbours: DataFrame, sketches: DataFrame, blocks: Blocks) -> DataFrame:
-    """Each ``node`` that has neighbours, with its ``size``, its ``hood`` and that one's ``n_blocks``."""
-    nodes = neighbours.unionByName(neighbours.select(F.col("root").alias("node"), "root").distinct())
+    """Each ``node`` with neighbours: its ``size``, its ``hood`` and that one's ``n_blocks``."""
+    leaders = neighbours.select(F.col("root").alias("node"), "root").distinct()
+    nodes = neighbours.unionByName(leaders)
     sizes = sketches.groupBy("node").agg(F.max("size").alias("size"))
     members = staged(nodes.withColumnRenamed("root", "hood").join(sizes, "node"))
     hoods = members.groupBy("hood").agg(_block_count(blocks).alias("n_blocks"))
@@ -239,7 +244,8 @@ def _confirmed_components(
         with_texts(members)
         .withColumn("n_deals", F.least("n_blocks", F.lit(2)))
         .withColumn("deal", every("n_deals"))
-        .withColumns({"block": block(F.col("deal")), "label": F.col("node"), "is_probe": F.lit(True)})
+        .withColumn("block", block(F.col("deal")))
+        .withColumns({"label": F.col("node"), "is_probe": F.lit(True)})
     )
     roots = connected_components(links(dealt).unionByName(copies))
 
@@ -255,7 +261,8 @@ def _confirmed_components(
         .agg(F.max_by("label", F.struct("count", "label")).alias("core"), F.sum("count").alias("n"))
     )
     large = join_summaries(large, cores, ["hood"], "n")
-    parties = large.where("label != core").groupBy("hood", "n").agg(_block_count(blocks).alias("n_deals"))
+    outsiders = large.where("label != core")
+    parties = outsiders.groupBy("hood", "n").agg(_block_count(blocks).alias("n_deals"))
     unsettled = staged(join_summaries(large.drop("n"), parties, ["hood"], "n"))
     if unsettled.isEmpty():
         return roots
@@ -309,7 +316,9 @@ def _merge_labels(
         is_apart = (labels[probe + 1 :] != labels[probe]) & (sizes[probe + 1 :] > 0)
         others = np.flatnonzero(is_apart) + probe + 1
         if len(others):
-            estimates = hmh.estimate_jaccard(registers[probe], sizes[probe], registers[others], sizes[others])
+            estimates = hmh.estimate_jaccard(
+                registers[probe], sizes[probe], registers[others], sizes[others]
+            )
             others = others[estimates >= floor]
         if len(others) and is_linked:
             others = others[is_linked(probe, others)]

@@ -75,7 +75,8 @@ def pack_sequences(
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
+    doc_id = F.col("doc_id").cast("long")
+    rows = documents.select(doc_id.alias("doc_id"), text_bytes().alias("text"))
     # No text has more tokens than bytes, apart from its end id.
     size = rows.agg(F.sum(F.length("text").cast("long") + 1)).first()[0] or 0
     n_pools = size // pool_bytes + 1

@@ -133,7 +133,7 @@ def keep_by_rules(
 
 def text_signals(name: str = "text") -> Column:
     """A struct of the ``SIGNALS`` of a text column."""
-    return per_text(_measure, ", ".join(f"{signal} long" for signal in SIGNALS), text_bytes(name))
+    return per_text(measure_texts, ", ".join(f"{each} long" for each in SIGNALS), text_bytes(name))
 
 
 def _fails_base(signals: Column) -> Column:
@@ -141,7 +141,8 @@ def _fails_base(signals: Column) -> Column:
     return (n_words < MIN_WORDS) | (100 * signals["n_repeat_words"] > MAX_REPEAT_PERCENT * n_words)
 
 
-def _measure(texts: list[bytes]) -> Columns:
+def measure_texts(texts: list[bytes]) -> Columns:
+    """The ``SIGNALS`` of some UTF-8 texts, by name."""
     return {**_character_signals(texts), **_line_signals(texts), **_word_signals(texts)}
 
 

@@ -1,4 +1,4 @@
-"""Ready-made runs of the operators over a folder of tables, each a function of ``(spark, data_dir)``.
+"""Ready-made runs of the operators over a folder of tables, as functions of ``(spark, data_dir)``.
 
 The tables are ``documents`` (doc_id, text), ``pages`` (page_id, url, html), ``conversations``
 (conv_id, turn, role, text), ``benchmark`` (item_id, text) and ``labels`` (doc_id, quality, toxic).
@@ -58,7 +58,7 @@ def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_pieces(
     spark: SparkSession, data_dir: str, capacity: int = 1024, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Pack the documents, and list where each piece lies, with the CRC-32 of the ids found there."""
+    """Pack the documents, and list where each piece lies, with the CRC-32 of its ids."""
     encoder = Encoder(tokenizer_file(BYTE_VOCABULARY, tokenizer_dir))
     sequences = pack_sequences(TableFolder(spark, data_dir)["documents"], encoder, capacity)
     return piece_listing(sequences).drop("ids")
@@ -68,7 +68,8 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality signals, and whether the rules, weighed by accuracy, keep it."""
     report = assess_quality(TableFolder(spark, data_dir)["documents"])
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return report.select("doc_id", *counts, "base_failed", "kept", "quality_probability", "objections")
+    verdicts = ["base_failed", "kept", "quality_probability", "objections"]
+    return report.select("doc_id", *counts, *verdicts)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +110,8 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
         "payload_digest": F.sha2("payload", 256),
     }
     captures = read_captures(written_archives(spark, folder)).withColumns(measures)
-    captures = staged(captures.select("record_id", "record_type", "page_id", "refers_to", *measures))
+    identity = ["record_id", "record_type", "page_id", "refers_to"]
+    captures = staged(captures.select(*identity, *measures))
     return resolve_revisits(captures, list(measures)).select(
         "page_id", *measures, "record_type", F.col("original_page_id").alias("refers_to")
     )

@@ -1,4 +1,4 @@
-"""DuckDB SQL that states, straight from the tables, what must read back from the operators' output."""
+"""DuckDB SQL that states, from the tables alone, what must read back from the operators."""
 
 CONVERSATION_DIGESTS = r"""
 WITH turns AS (

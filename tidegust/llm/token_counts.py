@@ -128,7 +128,7 @@ def count_tokens(documents: DataFrame, vocabulary: UnigramVocabulary) -> DataFra
 
 
 def token_totals(documents: DataFrame, vocabulary: UnigramVocabulary, *by: str) -> DataFrame:
-    """``n_documents``, ``n_bytes``, ``n_pretokens`` and ``n_tokens`` per group, such as a source."""
+    """``n_documents``, ``n_bytes``, ``n_pretokens`` and ``n_tokens`` for each group."""
     counts = _counts(documents, vocabulary)
     sums = [F.sum(counts[name]).alias(name) for name in ("n_bytes", "n_pretokens", "n_tokens")]
     return documents.groupBy(*by).agg(F.count("*").alias("n_documents"), *sums)

@@ -70,7 +70,7 @@ def write_token_files(
 
 
 def token_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Per shard: ``path``, ``start`` (the ids in all earlier shards), ``n_tokens``, ``n_documents``."""
+    """Per shard: ``path``, ``start`` (the ids before it), ``n_tokens`` and ``n_documents``."""
     shards = storage.manifest(spark, folder, _SHARD_FIELDS)
     shards = shards.withColumn("prefix", F.substring("name", 1, _NAME_PREFIX))
 

@@ -62,7 +62,8 @@ def whole_number(text: str | None) -> int | None:
 def response_head(size: int, chunk_bytes: int) -> bytes:
     """The status line and headers of an HTML response. A body of over one chunk is chunked."""
     framing = "Transfer-Encoding: chunked" if size > chunk_bytes else f"Content-Length: {size}"
-    return f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n{framing}\r\n\r\n".encode()
+    lines = ["HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", framing]
+    return "\r\n".join(lines).encode() + _HEAD_END
 
 
 def response_body(payload: bytes, chunk_bytes: int) -> bytes:

@@ -89,7 +89,8 @@ def resolve_revisits(captures: DataFrame, columns: Sequence[str] = ("payload",))
         .dropDuplicates(["record_id"])
         .withColumnsRenamed({**taken, "record_id": "refers_to", "count": "n_revisits"})
     )
-    revisits = join_summaries(captures.where(is_revisit), originals, ["refers_to"], "n_revisits", "left")
+    revisits = captures.where(is_revisit)
+    revisits = join_summaries(revisits, originals, ["refers_to"], "n_revisits", "left")
     revisits = revisits.withColumns({name: F.col(taken[name]) for name in columns})
     others = captures.where(~is_revisit.eqNullSafe(True))
     return revisits.select(*captures.columns, "original_page_id").unionByName(others, True)

@@ -74,7 +74,7 @@ def write_archives(
 
 
 def written_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path``, ``n_records`` and ``n_bytes`` of each file that ``write_archives`` committed."""
+    """The ``path``, ``n_records`` and ``n_bytes`` of each file that was committed."""
     return storage.manifest(spark, folder, _FILE_FIELDS).select("path", "n_records", "n_bytes")
 
 
