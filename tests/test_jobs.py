@@ -91,7 +91,8 @@ def test_a_long_rule_list_is_run_in_groups(spark, events, monkeypatch):
 def test_catching_up_and_refreshing_take_any_number_of_rules(spark, events):
     wind = STANDARD_RULES[0]
     rules = [replace(wind, rule_id=n, event_classification=str(n)) for n in range(5001)]
-    reports = schedule.catch_up(weather(spark, WINDY), STANDARD_CATALOG, rules, events, [jan(17), jan(24)])
+    times = [jan(17), jan(24)]
+    reports = schedule.catch_up(weather(spark, WINDY), STANDARD_CATALOG, rules, events, times)
     assert [report.ingested for report in reports] == [0, 5001]
 
     rules = [replace(rule, threshold=30) for rule in rules]

@@ -69,7 +69,8 @@ def test_fifty_thresholds_bin_each_reading_once(spark, odd_dir, monkeypatch):
     wind = rules.STANDARD_RULES[0]
     ladder = [replace(wind, rule_id=n, threshold=n, event_classification=f"{n}") for n in range(50)]
     for chosen in (ladder[:1], ladder):
-        rules.detect_events(TableFolder(spark, odd_dir), STANDARD_CATALOG, chosen, [rules.Run(jan(31))])
+        tables = TableFolder(spark, odd_dir)
+        rules.detect_events(tables, STANDARD_CATALOG, chosen, [rules.Run(jan(31))])
     assert binned[0] == binned[1] > 0
 
 

@@ -32,7 +32,8 @@ def follow(spark, tmp_path, monkeypatch):
     read, numbers, days_read = SnapshotTable.read, count(), set()
 
     def watched(table, partitions=None):
-        days_read.update(table.partitions & set(table.partitions if partitions is None else partitions))
+        asked = table.partitions if partitions is None else partitions
+        days_read.update(table.partitions.intersection(asked))
         return read(table, partitions)
 
     def started(job_type, *arguments, history=HISTORY):
@@ -43,10 +44,11 @@ def follow(spark, tmp_path, monkeypatch):
             before = set(tmp_path.rglob("*.parquet"))
             job.apply(readings_frame(spark, readings), {"stream": next(numbers)})
             written = [
-                (path.relative_to(tmp_path).parts[0], path.parent.name[5:], pq.read_metadata(path).num_rows)
+                (path.parents[3].name, path.parent.name[5:], pq.read_metadata(path).num_rows)
                 for path in set(tmp_path.rglob("*.parquet")) - before
             ]
-            return sorted(int(day[-2:]) for day in days_read if day.startswith("2024")), sorted(written)
+            january = [int(day[-2:]) for day in days_read if day.startswith("2024")]
+            return sorted(january), sorted(written)
 
         batch(*history)
         return job, batch
@@ -83,7 +85,8 @@ def test_rate_events_change_only_their_day(follow):
         [1, 4, 5, 6],
         [("bins", "2000-01-01", 1), ("bins", "2024-01-05", 1), ("calendar", "all", 1)],
     )
-    assert batch(("a", jan(5, 11), 0))[1] == [("bins", "2024-01-05", 1), ("events", "2024-01-05", 2)]
+    _, written = batch(("a", jan(5, 11), 0))
+    assert written == [("bins", "2024-01-05", 1), ("events", "2024-01-05", 2)]
 
 
 def test_an_alert_is_reached_in_the_period_where_it_ends(follow):

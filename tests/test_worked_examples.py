@@ -57,7 +57,9 @@ def test_cells_pair_with_columns_by_position(run):
     ]
 
 
-@pytest.mark.parametrize("name", ["render_result_rows", "order_result_pages", "decode_series_pages"])
+@pytest.mark.parametrize(
+    "name", ["render_result_rows", "order_result_pages", "decode_series_pages"]
+)
 def test_unreadable_pages_give_no_rows(run, name):
     assert run(name, result_pages=list(map(saved, range(99), UNREADABLE_BODIES))) == []
 
@@ -103,7 +105,8 @@ def test_metadata_follows_the_logical_measure(run):
 
 def test_the_ends_of_a_band_and_a_chart_are_inside_them(run):
     rows = hourly(None, "temp", jan(1), -0.1, 0, 37.999999, 38, 100, 120, 120.1, "NaN")
-    assert [row[1:] for row in run("classify_bands", "time", "band", "out_of_domain", weather_data=rows)] == [
+    bands = run("classify_bands", "time", "band", "out_of_domain", weather_data=rows)
+    assert [row[1:] for row in bands] == [
         ("low", True),
         *[("low", False)] * 2,
         *[("normal", False)] * 2,
@@ -129,7 +132,8 @@ def test_a_storm_reaches_exactly_three_hours_across_midnight(run):
 
 def test_salinity_on_the_days_around_rain(run):
     rain = hourly("a", "rain", jan(5), 0, 25) + hourly(None, "rain", jan(5), 0, 75)
-    salt = sent(None, "salinity", (jan(4), 10.0), (jan(5) - TICK, 10.01), (jan(6), 9.0), (jan(7), 1.0))
+    salt = sent(None, "salinity", (jan(4), 10.0), (jan(5) - TICK, 10.01))
+    salt += sent(None, "salinity", (jan(6), 9.0), (jan(7), 1.0))
     salt += sent("b", "salinity", (jan(5), 3.0)) + sent("c", "salinity", (jan(4) - TICK, 3.0))
     assert run("salinity_after_rain", weather_data=rain, water_quality=salt) == [
         (date(2024, 1, 5), None, 2, 0.5, 10.01, 9.0, -1.01),
@@ -150,7 +154,8 @@ def test_a_tuned_threshold_may_alert_on_exactly_a_tenth_of_the_days(run):
     levels = enumerate([30, 21.5, *[0] * 8], 1)
     rows = [row for day, level in levels for row in hourly(None, "wind", jan(day), level, level)]
     rows += hourly("b", "wind", jan(1), 20, 20)
-    assert run("tune_wind_thresholds", weather_data=rows) == [(None, 10, 22, 1, 2), ("b", 1, 20, 0, 0)]
+    tuned = run("tune_wind_thresholds", weather_data=rows)
+    assert tuned == [(None, 10, 22, 1, 2), ("b", 1, 20, 0, 0)]
 
 
 def test_a_row_is_late_only_after_more_than_an_hour(run):
@@ -181,7 +186,8 @@ def test_stuck_takes_six_readings_over_three_hours(run):
     rows = frozen(None, 7.0, 0, 0, 15, 30, 45, 60, 180) + frozen(None, 8.0, 30)
     rows += frozen("short", 7.0, 0, 15, 30, 45, 60, 179) + frozen("gap", 7.0, 0, 1, 2, 3, 59, 180)
     rows += frozen("few", 7.0, 0, 0, 30, 45, 60, 180) + frozen("zero", 0.0, 0, 15, 30, 45, 60, 180)
-    assert run("stuck_sensors", temp_logger=rows) == [("watertemp", None, jan(5), jan(5, 3), 7.0, 6)]
+    stuck = run("stuck_sensors", temp_logger=rows)
+    assert stuck == [("watertemp", None, jan(5), jan(5, 3), 7.0, 6)]
 
 
 def test_exactly_two_hours_is_no_gap(run):
@@ -194,7 +200,8 @@ def test_exactly_two_hours_is_no_gap(run):
 
 
 def test_a_probe_matches_the_latest_logger_row_within_an_hour(run):
-    logger = sent("a", "tempf", (jan(5, 1), 51.0), (jan(5, 1), 50.0)) + sent(None, "tempf", (jan(5), 1.0))
+    logger = sent("a", "tempf", (jan(5, 1), 51.0), (jan(5, 1), 50.0))
+    logger += sent(None, "tempf", (jan(5), 1.0))
     probe = [(jan(5, 1) - TICK, 0.0), (jan(5, 1), 51.0), (jan(5, 2), 47.0), (jan(5, 2) + TICK, 0.0)]
     probe = sent("a", "tempf", *probe) + sent(None, "tempf", (jan(5), 1.0))
     assert run("logger_probe_agreement", temp_logger=logger, water_quality=probe) == [
@@ -223,7 +230,8 @@ def test_evidence_runs_from_an_hour_before_to_just_under_a_day_after(run):
 def test_a_clock_may_lead_by_a_minute_and_lag_by_a_year(run):
     leads = [MINUTE, 2 * MINUTE, -365 * DAY, utc("2023-01-04") - jan(5)]
     rows = [(jan(5) + lead, None, "wind", None, jan(5)) for lead in leads]
-    assert run("clock_faults", "series_id", "fault", "row_count", "worst_seconds", weather_data=rows) == [
+    columns = ("series_id", "fault", "row_count", "worst_seconds")
+    assert run("clock_faults", *columns, weather_data=rows) == [
         (None, "ahead", 1, 120), (None, "reset", 1, 366 * 86400)
     ]
 

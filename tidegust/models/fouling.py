@@ -39,8 +39,8 @@ _STEP_VARIANCE = 0.01**2
 _DEPARTURE_VARIANCE = 48 * 0.02**2
 _RATE_VARIANCE = 0.00015**2
 
-# Only hours within these shares of a probe's clean level inform the trend. The others, as out of the
-# water or in a river's plume, are corrected all the same.
+# Only hours within these shares of a probe's clean level inform the trend. The others, as out of
+# the water or in a river's plume, are corrected all the same.
 _TREND_SHARES = (0.2, 1.5)
 
 # The trend regression's columns: two controls, then time, then what is explained.

@@ -66,7 +66,7 @@ def labelled_events(
     event_classification: str,
     as_of: Instant = None,
 ) -> DataFrame:
-    """A detector's chart points as events of version ``as_of``, network-wide if they lack a series."""
+    """A detector's chart points as events of version ``as_of``; network-wide without a series."""
     if not event_type or not event_classification:
         raise ValueError("an event type and classification are required")
     series_id = F.col("series_id") if "series_id" in points.columns else F.lit(None)

@@ -159,7 +159,8 @@ def _recomputed_by(rules: Sequence[Rule], run: Run) -> Column:
     """Whether an event is of a rule's kind and within its lookback, by one constant lookup."""
     starts = {}
     for rule in rules:
-        by_measure = starts.setdefault(rule.event_type, {}).setdefault(rule.event_classification, {})
+        by_classification = starts.setdefault(rule.event_type, {})
+        by_measure = by_classification.setdefault(rule.event_classification, {})
         by_measure[rule.measure] = micros(run.as_of - rule.lookback - EPOCH)
     start = F.from_json(F.lit(json.dumps(starts)), "map<string, map<string, map<string, bigint>>>")
     for name in EVENT_KIND:

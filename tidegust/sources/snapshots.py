@@ -145,7 +145,7 @@ class SnapshotTable:
     def compact(
         self, max_folders: int = 32, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> None:
-        """Rewrite, as ``combine(rows)``, the partitions that appends have split over many folders."""
+        """Rewrite, as ``combine(rows)``, the partitions that are split over many folders."""
         folders = self._current.writes_by_partition
         scattered = {partition for partition in folders if len(folders[partition]) > max_folders}
         if scattered:

@@ -68,7 +68,8 @@ class DetectorStream(BinStream):
         )
         if not periods:
             return
-        bins = join_on(self.bins.read(periods).withColumn("x", _day()), _days(reach, "needed"), _DAY_KEY)
+        stored = self.bins.read(periods).withColumn("x", _day())
+        bins = join_on(stored, _days(reach, "needed"), _DAY_KEY)
         steps = steps_from_totals(merge_totals(bins), self.grid).withColumn("x", _day())
         rows = self.daily_rows(join_on(steps, _days(reach, "stepped"), _DAY_KEY).drop("x"))
         redone = _days(reach, "redone")
@@ -93,7 +94,8 @@ class DetectorStream(BinStream):
         touched = totals.groupBy(*SERIES_KEY).agg(F.collect_set(_day()).alias("touched"))
         known = join_on(touched, _latest(self.calendar.read()), SERIES_KEY, "left")
         reach = materialize(
-            known.withColumns({name: F.coalesce(name, F.array()) for name in ("observed", "qualifying")})
+            known.withColumn("observed", F.coalesce("observed", F.array()))
+            .withColumn("qualifying", F.coalesce("qualifying", F.array()))
             .withColumn("days", F.array_union("observed", "touched"))
             .withColumn("dirty", F.array_union("touched", _after("touched", "days")))
             .withColumn("settled", F.array_except("qualifying", "dirty"))
@@ -104,7 +106,8 @@ class DetectorStream(BinStream):
         return reach, self.events.partitions_of(_days(reach, "needed"))
 
     def _update_calendar(self, reach: DataFrame, rows: DataFrame, batch_no: int) -> None:
-        found = self.qualifying_days(rows).groupBy(*SERIES_KEY).agg(F.collect_set("x").alias("found"))
+        days = self.qualifying_days(rows)
+        found = days.groupBy(*SERIES_KEY).agg(F.collect_set("x").alias("found"))
         observed = F.sort_array("days")
         qualifying = F.sort_array(F.array_union("settled", F.coalesce("found", F.array())))
         self.calendar.append(

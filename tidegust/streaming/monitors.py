@@ -85,13 +85,16 @@ class AlertStream(StreamJob):
     def read(self) -> DataFrame:
         return self.alerts.read()
 
-    def _extents_of(self, rows: DataFrame, start: Column | str, end: Column | str) -> dict[str, str]:
+    def _extents_of(
+        self, rows: DataFrame, start: Column | str, end: Column | str
+    ) -> dict[str, str]:
         """For each period in which some rows end, the earliest in which one of them starts."""
         first, last = (utc_period(time, self.period).cast("string") for time in (start, end))
         return dict(rows.groupBy(last).agg(F.min(first)).collect())
 
     def _widen(self, extents: dict[str, str], found: dict[str, str]) -> None:
-        if wider := {last: first for last, first in found.items() if first < extents.get(last, last)}:
+        wider = {last: first for last, first in found.items() if first < extents.get(last, last)}
+        if wider:
             rows = list((extents | wider).items())
             self.extents.overwrite(local_frame(self.spark, rows, self.extents.schema))
 
