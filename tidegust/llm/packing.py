@@ -31,6 +31,8 @@ from tidegust.llm.tasks import (
 
 POOL_BYTES = 2 << 20
 
+_REMEMBERED_ROWS = 200_000
+
 _PIECE_FIELDS = "doc_id long, copy long, start long, doc_tokens long, ids binary"
 _SEQUENCE_FIELDS = (
     "sequence_id long, n_tokens long, cost double, ids binary, "
@@ -148,7 +150,7 @@ def _cut(
     for batch in batches:
         for run in runs(batch["text"], Encoder.RUN_BYTES):
             doc_ids, texts = batch["doc_id"][run], batch["text"][run].to_pylist()
-            copies = []
+            copies, seen = [], seen if len(seen) < _REMEMBERED_ROWS else Counter()
             for row in zip(doc_ids.to_pylist(), map(zlib.crc32, texts)):
                 copies.append(seen[row])
                 seen[row] += 1
