@@ -50,6 +50,7 @@ def pages_frame(spark, rows):
         ('<div><p class="notice">Notice<p>Body</div>', "Body"),
         (f'<form><div class="content-sidebar-wrap"><h1>T</h1><p>{LONG}</div>', f"T\n{LONG}"),
         ('<div><a href="/">One</a> <a href="/">Two</a></div><div><p>Body</p></div>', "Body"),
+        ('<div><div class="entry-header"><h2>T</h2></div><p>Body text</div>', "T\nBody text"),
         ("<p>Body<script>never closed", "Body"),
         pytest.param("<div>" * 20_000 + "deep", "deep", id="deeply nested"),
     ],

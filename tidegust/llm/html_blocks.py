@@ -36,6 +36,8 @@ _FURNITURE_WORDS = set(
     "navbar navigation newsletter notice pagination popup promo related replies search share "
     "sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+# A header with one of these words is the article's own, and holds its title.
+_STORY_WORDS = {"article", "entry", "post", "story"}
 # Class names that describe the page rather than the element, as in "has-sidebar".
 _STATE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 
@@ -190,6 +192,8 @@ def _describe(tag: str, attributes: str) -> tuple[str, set[str], bool]:
     own_id = "" if re.fullmatch("h[1-6]|a|span", tag) else values.get("id", "")
     words = re.findall("[a-z]+", " ".join([*classes, own_id, values.get("role", "")]))
     marks = (_FURNITURE_TAGS & {tag}) | _FURNITURE_WORDS.intersection(words)
+    if _STORY_WORDS.intersection(words):
+        marks.discard("header")
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         marks.add("hidden")
     names = {re.sub(r"[\d>\s]+", "", name) for name in (f"#{own_id}", *(f".{c}" for c in classes))}
