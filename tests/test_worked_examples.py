@@ -160,13 +160,13 @@ def test_a_tuned_threshold_may_alert_on_exactly_a_tenth_of_the_days(run):
 
 def test_a_row_is_late_only_after_more_than_an_hour(run):
     rows = [row for series in "abc" for row in hourly(series, "rain", jan(5), 0, 50)]
-    rows += hourly(None, "rain", jan(5), 0) + [(jan(5, 1), "a", "rain", "0", jan(5, 2))]
+    rows += hourly(None, "rain", jan(5), 0) + [(jan(5, 1), "a", "rain", "25", jan(5, 2))]
     late = [("b", "15"), ("c", "25"), (None, "75")]
     rows += [(jan(5, 1), series, "rain", value, jan(5, 2) + TICK) for series, value in late]
     columns = ("series_id", "prompt_value", "final_value", "status")
     assert run("late_data_impact", *columns, weather_data=rows) == [
         (None, None, 0.75, "added"),
-        ("a", 0.5, 0.5, "same"),
+        ("a", 0.25, 0.25, "same"),
         ("b", 0.5, None, "removed"),
         ("c", 0.5, 0.25, "changed"),
     ]
