@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegust.llm.tasks import Columns, map_batches
+from tidegust.operators.joins import join_summaries
 from tidegust.runtime import staged
 
 EDGE_FIELDS = "node long, root long"
@@ -22,27 +23,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A node that is itself the least has no row. Edges with a null end are ignored.
 
-    Each pass contracts the edges within each partition into stars, then lets every edge skip to
-    its root's root. Neither adds edges, and chains halve. Edges are dealt by their larger end, so
-    those of a huge star stay spread out. Every pass is stored, and survives lost executors.
+    Each pass contracts the edges within each partition into stars. A node in several stars then
+    hooks their roots onto the least of them, and every edge skips to its root's root. No step adds
+    edges, and chains halve. Ids are pre-aggregated and joined as summaries, so the edges of a huge
+    star stay spread out. Every pass is stored, and survives lost executors.
     """
-    node, root = F.col("node"), F.col("root")
-    edges = edges.where(node != root).select(
-        F.greatest(node, root).alias("node"), F.least(node, root).alias("root")
-    )
-    # Before the first contraction, any number of edges may share their larger end too.
-    dealt = edges.repartition("node", "root")
+    node, root, least = F.col("node"), F.col("root"), F.col("least")
+    edges = edges.where(node != root).select("node", "root")
     while True:
-        stars = staged(map_batches(dealt, _contract, EDGE_FIELDS))
-        onward = stars.groupBy(node.alias("via")).agg(
-            F.min(root).alias("next"), F.max(root).alias("other")
+        stars = staged(map_batches(edges, _contract, EDGE_FIELDS))
+        ids = staged(
+            stars.union(stars.select("root", F.lit(None)))
+            .groupBy("node")
+            .agg(
+                F.min(root).alias("least"),
+                F.count("*").alias("degree"),
+                ((F.min(root) < F.max(root)) | (F.count(root) < F.count("*"))).alias("is_joint"),
+            )
+            .where(least.isNotNull())
         )
-        forks = onward.where(F.col("next") != F.col("other")).select("via")
-        chains = onward.join(stars.select(root.alias("via")).distinct(), "via").select("via")
-        if forks.unionByName(chains).isEmpty():
-            return stars.distinct()
-        skipped = stars.join(onward, root == F.col("via"), "left")
-        dealt = skipped.select("node", F.coalesce("next", root).alias("root")).repartition("node")
+        joints = ids.where("is_joint").drop("is_joint")
+        if joints.isEmpty():
+            return ids.select("node", least.alias("root"))
+        hooked = join_summaries(stars, joints, ["node"], "degree", "left").select(
+            F.when(least < root, root).otherwise(node).alias("node"),
+            F.coalesce(least, root).alias("root"),
+        )
+        onward = joints.withColumnRenamed("node", "root")
+        skipped = join_summaries(hooked, onward, ["root"], "degree", "left")
+        edges = skipped.select("node", F.coalesce(least, root).alias("root"))
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
