@@ -7,8 +7,8 @@ ordinal regression weighs those.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegust.llm.ordinal import fit_ordinal
-from tidegust.llm.tasks import Columns, per_text, text_bytes
+from tidegust.llm.tasks import (
+    Columns,
+    binary_rows,
+    bounds_of,
+    flat_values,
+    map_batches,
+    per_text,
+    text_bytes,
+)
 from tidegust.llm.words import ALPHANUMERIC, KIND_OF_BYTE, KINDS, NON_BLANK, Words, sorted_distinct
 from tidegust.operators.joins import measured_side
 from tidegust.runtime import staged
@@ -106,22 +114,11 @@ def fit_grades(
     if n_grades < 2:
         raise ValueError("there must be at least two grades")
     examples = staged(_examples(documents, ratings, n_grades, training.max_examples))
-    keys, grades = (c.to_numpy() for c in examples.select("key", "grade").toArrow().sort_by("key"))
-    occurrences = examples.select("key", "grade", F.explode("features").alias("feature"))
-    sizes = np.bincount(grades, minlength=n_grades)
-    chosen = staged(_telling_features(occurrences, sizes, training))
-    ranking = [("evidence", "descending"), ("feature", "ascending")]
-    features = chosen.toArrow().sort_by(ranking)["feature"]
-
-    present = occurrences.join(F.broadcast(chosen), "feature", "left_semi")
-    present = present.select("feature", "key").toArrow()
-    columns = pc.index_in(present["feature"], features).to_numpy().astype(np.int64)
-    cells = np.sort(columns << 32 | np.searchsorted(keys, present["key"].to_numpy()))
-    bounds = np.searchsorted(cells, np.arange(len(features) + 1) << 32)
-    holders = [cells[first:last].astype(np.uint32) for first, last in pairwise(bounds)]
+    features = _telling_features(examples, training)
+    grades, holders = _design(examples, features)
     weights, thresholds = fit_ordinal(holders, grades, n_grades, training.penalty)
     used = np.flatnonzero(weights)
-    return GradeModel(features.to_numpy()[used], weights[used], thresholds, len(grades))
+    return GradeModel(features[used], weights[used], thresholds, len(grades))
 
 
 def grade_documents(
@@ -164,25 +161,49 @@ def _examples(documents: DataFrame, ratings: DataFrame, n_grades: int, limit: in
     return texts.select("key", "grade", features.alias("features"))
 
 
-def _telling_features(occurrences: DataFrame, sizes: np.ndarray, training: Training) -> DataFrame:
+def _telling_features(examples: DataFrame, training: Training) -> np.ndarray:
     """The features whose holders' grades differ most from those of all examples, by G statistic."""
-    total, holding = int(sizes.sum()), F.count("*")
+    sizes = sorted(examples.groupBy("grade").count().collect())
+    total, holding = sum(size for _, size in sizes), F.count("*")
 
     def term(observed: Column, expected: Column) -> Column:
         return F.when(observed > 0, 2 * observed * F.log(observed / expected)).otherwise(0.0)
 
     evidence = F.lit(0.0)
-    for grade in np.flatnonzero(sizes).tolist():
-        size, with_grade = int(sizes[grade]), F.count_if(F.col("grade") == grade)
+    for grade, size in sizes:
+        with_grade = F.count_if(F.col("grade") == grade)
         evidence += term(with_grade, holding * (size / total))
         evidence += term(size - with_grade, (total - holding) * (size / total))
-    return (
-        occurrences.groupBy("feature")
+    chosen = (
+        examples.select("grade", F.explode("features").alias("feature"))
+        .groupBy("feature")
         .agg(evidence.alias("evidence"))
         .where(F.col("evidence") >= training.min_evidence)
         .orderBy(F.desc("evidence"), "feature")
-        .limit(training.max_features)
+        .take(training.max_features)
     )
+    return np.array([row.feature for row in chosen], np.int32)
+
+
+def _design(examples: DataFrame, features: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The examples' grades, and for each of the features the examples that have it."""
+    narrow = np.min_scalar_type(len(features))
+
+    def restrict(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            lists = batch["features"]
+            found = pc.index_in(lists.flatten(), pa.array(features)).fill_null(-1).to_numpy()
+            known = np.flatnonzero(found >= 0)
+            bounds = np.searchsorted(known, bounds_of(lists.value_lengths()))
+            columns = binary_rows(found[known].astype(narrow), bounds)
+            yield {"key": batch["key"], "grade": batch["grade"], "columns": columns}
+
+    sample = map_batches(examples, restrict, "key long, grade int, columns binary")
+    sample = sample.toArrow().sort_by("key")
+    columns, bounds = flat_values(sample["columns"].combine_chunks(), narrow)
+    rows = np.repeat(np.arange(len(sample), dtype=np.int32), np.diff(bounds))
+    ends = np.cumsum(np.bincount(columns, minlength=len(features)))
+    return sample["grade"].to_numpy(), np.split(rows[np.argsort(columns, kind="stable")], ends)[:-1]
 
 
 def _feature_lists(texts: list[bytes]) -> Columns:
