@@ -29,7 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     star stay spread out. Every pass is stored, and survives lost executors.
     """
     node, root, least = F.col("node"), F.col("root"), F.col("least")
-    edges = edges.where(node != root).select("node", "root")
+    # Stored edges come in full partitions, and need no second Python worker beside their maker's.
+    edges = staged(edges.where(node != root).select("node", "root"))
     while True:
         stars = staged(map_batches(edges, _contract, EDGE_FIELDS))
         ids = staged(

@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +23,9 @@ RUN_BYTES = 1 << 20
 # Charged for every row, so that a run of empty texts ends too.
 _ROW_BYTES = 256
 
+# A batch is held several times over, outside the executor's heap. Spark's default is 64 MB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 
 def text_bytes(name: str = "text") -> Column:
     """A text column as UTF-8, with null as the empty text."""
@@ -30,9 +33,10 @@ def text_bytes(name: str = "text") -> Column:
 
 
 def runs(texts: pa.Array, run_bytes: int = RUN_BYTES) -> list[slice]:
-    """Cut a batch into runs of about ``run_bytes``. A longer text ends its run."""
+    """Cut a batch into even runs of about ``run_bytes``. A longer text ends its run."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES
-    run_of_text = (np.cumsum(sizes) - sizes) // run_bytes
+    count = max(round(sizes.sum() / run_bytes), 1)
+    run_of_text = (np.cumsum(sizes) - sizes) * count // max(sizes.sum(), 1)
     cuts = [0, *(np.flatnonzero(np.diff(run_of_text)) + 1).tolist(), len(texts)]
     return [slice(first, last) for first, last in pairwise(cuts)]
 
@@ -48,6 +52,7 @@ def per_text(
             pa.record_batch(function(*(array[run].to_pylist() for array in arrays)), schema=layout)
             for run in runs(arrays[0], run_bytes)
         ]
+        _return_memory()
         return pa.concat_batches(parts).to_struct_array()
 
     return F.arrow_udf(apply, struct)(*columns)
@@ -62,7 +67,8 @@ def map_batches(
     struct, layout = _prepare(fields)
 
     def apply(batches):
-        return (pa.record_batch(columns, schema=layout) for columns in function(batches))
+        yield from (pa.record_batch(columns, schema=layout) for columns in function(batches))
+        _return_memory()
 
     return frame.mapInArrow(apply, struct)
 
@@ -72,7 +78,14 @@ def map_groups(
 ) -> DataFrame:
     """Apply ``function`` to each group. The caller must have bounded the groups' sizes."""
     struct, layout = _prepare(fields)
-    return groups.applyInArrow(lambda group: pa.table(function(group), schema=layout), struct)
+
+    def apply(group):
+        result = pa.table(function(group), schema=layout)
+        if group.nbytes > RUN_BYTES:
+            _return_memory()
+        return result
+
+    return groups.applyInArrow(apply, struct)
 
 
 def bounds_of(lengths) -> np.ndarray:
@@ -102,5 +115,14 @@ def flat_values(rows: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray
 
 def _prepare(fields: str) -> tuple[StructType, pa.Schema]:
     show_package_to_workers()
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
     struct = StructType.fromDDL(fields)
     return struct, to_arrow_schema(struct)
+
+
+def _return_memory() -> None:
+    """A worker serves one job after another, and its allocators would keep every job's peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
