@@ -110,13 +110,15 @@ class DetectorStream(BinStream):
         found = days.groupBy(*SERIES_KEY).agg(F.collect_set("x").alias("found"))
         observed = F.sort_array("days")
         qualifying = F.sort_array(F.array_union("settled", F.coalesce("found", F.array())))
-        self.calendar.append(
+        changed = (
             join_on(reach, found, SERIES_KEY, "left")
             .where((observed != F.col("observed")) | (qualifying != F.col("qualifying")))
             .withColumns({"observed": observed, "qualifying": qualifying})
             .withColumn("batch", F.lit(batch_no).cast("bigint"))
         )
-        self.calendar.compact(_CALENDAR_VERSIONS, _latest)
+        if not changed.isEmpty():
+            self.calendar.append(changed)
+            self.calendar.compact(_CALENDAR_VERSIONS, _latest)
 
 
 class RateStream(DetectorStream):
