@@ -12,6 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidegust.operators.joins import join_on, measured_side
+from tidegust.runtime import staged
+
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
 
@@ -108,11 +111,7 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
         parse_turns(F.col("text")), lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text)
     )
     masked = F.array_join(masked_texts(F.col("text"), F.col("loss_spans")), "")
-    parts = F.sort_array(F.collect_list(F.struct("part", "text", masked.alias("masked"))))
-    whole = formatted.groupBy("conv_id").agg(parts.alias("parts"))
-    whole = whole.select(
-        "conv_id", *(F.array_join(f"parts.{name}", "").alias(name) for name in ("text", "masked"))
-    )
+    whole = _with_parts_joined(formatted.select("conv_id", "part", "text", masked.alias("masked")))
     return whole.withColumn("said", said).select(
         "conv_id",
         F.size("said").cast("long").alias("n_turns"),
@@ -121,3 +120,18 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
         F.sha2("masked", 256).alias("loss_sha256"),
         F.length("text").cast("long").alias("formatted_chars"),
     )
+
+
+def _with_parts_joined(rows: DataFrame) -> DataFrame:
+    """One row per conversation. Only those that go on beyond part 0 are shuffled for it."""
+    continued = staged(rows.where(F.col("part") != 0).select("conv_id").distinct())
+    if continued.isEmpty():
+        return rows
+    continued, texts = measured_side(continued), ("text", "masked")
+    parts = F.sort_array(F.collect_list(F.struct("part", *texts)))
+    joined = (
+        join_on(rows, continued, ["conv_id"], "left_semi")
+        .groupBy("conv_id")
+        .agg(*(F.array_join(parts[name], "").alias(name) for name in texts))
+    )
+    return join_on(rows, continued, ["conv_id"], "left_anti").drop("part").unionByName(joined)
