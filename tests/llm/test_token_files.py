@@ -1,6 +1,7 @@
 """Encoding, bit packing, and the round trip through token shards."""
 
 import io
+import pickle
 import zlib
 from itertools import accumulate
 
@@ -35,6 +36,12 @@ def test_forgetting_words_and_invalid_bytes_change_no_id(encoder, plain_ids, mon
         assert ids.tolist() == plain_ids(prose(seed) + " �")
 
 
+def test_a_special_token_in_a_text_can_be_taken_as_text(encoder):
+    literal = Encoder(tokenizer_file(queries.BYTE_VOCABULARY), special_as_text=True)
+    ids, _ = pickle.loads(pickle.dumps(literal)).encode([b"a <|endoftext|> b"])
+    assert 50256 not in ids and encoder.tokenizer.decode(ids[:-1].tolist()) == "a <|endoftext|> b"
+
+
 @pytest.mark.parametrize("bits", range(1, 33))
 def test_ids_take_exactly_their_bits(bits):
     ids = np.append(np.random.default_rng(bits).integers(0, 2**bits, 20), 2**bits - 1)

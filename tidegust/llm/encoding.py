@@ -43,16 +43,19 @@ class Encoder:
     A byte-level tokenizer never merges a word with the space or stop after it. Texts are therefore
     cut there, and the tokenizer only sees words that this worker has not met lately. The ids are
     those of the whole text, several times sooner. Any other tokenizer gets the texts uncut.
+
+    A special token's spelling in a text gives that token, as is the library's default. With
+    ``special_as_text`` it is ordinary text, which is safer where that token is also the end id.
     """
 
     # Text to hand over at once: the more there is, the more of its words repeat.
     RUN_BYTES = 2 << 20
 
-    def __init__(self, path: str, end_id: int = 0):
+    def __init__(self, path: str, end_id: int = 0, special_as_text: bool = False):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.end_id = end_id
+        self.end_id, self.special_as_text = end_id, special_as_text
         vocabulary = self.tokenizer.get_vocab()
         self.id_bits = max(1, end_id, *vocabulary.values()).bit_length()
         self._cuts_words = _is_plain_byte_level(json.loads(self.tokenizer.to_str()))
@@ -106,6 +109,8 @@ class Encoder:
         return binary_rows(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
 
     def _one_by_one(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        # This setting does not survive the tokenizer's journey to a worker.
+        self.tokenizer.encode_special_tokens = self.special_as_text
         decoded = [text.decode() for text in texts]
         results = self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
         ids = [result.ids for result in results]
