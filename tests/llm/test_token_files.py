@@ -87,7 +87,7 @@ def test_odd_rows_come_back_in_order(spark, encoder, plain_ids, tmp_path):
 
 def test_many_shards_of_a_word_tokenizer(spark, tmp_path):
     path, text = tokenizer_file("word_bpe_49k.json"), "Two words"
-    rows = spark.range(20_000).selectExpr("id AS doc_id", f"'{text}' AS text")
+    rows = spark.range(50_000).selectExpr("id AS doc_id", f"'{text}' AS text")
     write_token_files(rows, str(tmp_path), Encoder(path, end_id=2**16), shard_ids=1)
     # What a lost task attempt may leave behind.
     (tmp_path / "00000000-00000-999999.tokens").write_bytes(b"half a shard")
@@ -96,7 +96,7 @@ def test_many_shards_of_a_word_tokenizer(spark, tmp_path):
     stored = read_token_files(spark, str(tmp_path))
     assert token_shards(spark, str(tmp_path)).count() > 2
     assert tuples(stored) == [
-        (n, n * len(ids), len(ids), np.array(ids, ID_TYPE).tobytes()) for n in range(20_000)
+        (n, n * len(ids), len(ids), np.array(ids, ID_TYPE).tobytes()) for n in range(50_000)
     ]
 
 
