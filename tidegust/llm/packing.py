@@ -150,7 +150,9 @@ def _cut(
     for batch in batches:
         for run in runs(batch["text"], Encoder.RUN_BYTES):
             doc_ids, texts = batch["doc_id"][run], batch["text"][run].to_pylist()
-            copies, seen = [], seen if len(seen) < _REMEMBERED_ROWS else Counter()
+            if len(seen) > _REMEMBERED_ROWS:
+                seen.clear()
+            copies = []
             for row in zip(doc_ids.to_pylist(), map(zlib.crc32, texts)):
                 copies.append(seen[row])
                 seen[row] += 1
