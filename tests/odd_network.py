@@ -28,7 +28,7 @@ def odd_tables(seed=7):
     rng = random.Random(seed)
     return {
         "measure_catalog": [astuple(entry) for entry in STANDARD_CATALOG][::-1],
-        "weather_data": _feed(rng, STATIONS, _weather, _as_text),
+        "weather_data": _with_gusts(_feed(rng, STATIONS, _weather, _as_text)),
         "temp_logger": _feed(rng, FLOATS, _logger, _as_number),
         "water_quality": _feed(rng, FLOATS, _probe, _as_number),
         "detection_rules": RULES,
@@ -70,6 +70,12 @@ def _weather(rng, hours):
     }
 
 
+def _with_gusts(rows):
+    """Report the morning's wind as gusts too, which the catalog does not know."""
+    morning_wind = (row for row in rows if row[2] == "wind" and row[0].hour < 12)
+    return rows + [(*row[:2], "gust", *row[3:]) for row in morning_wind]
+
+
 def _logger(rng, hours):
     light = max(0, 900 * math.sin(hours * math.pi / 12)) * rng.random()
     stuck_overnight = not 3 <= hours % 24 <= 19

@@ -48,6 +48,8 @@ def events(spark, tmp_path):
         ("refresh_events", 2),
         ("write_events", 2),
         ("import_page_events", 3),
+        ("onboard_measure", 2),
+        ("expire_readings", 4),
     ],
 )
 def test_job_survives_a_stop_and_a_rerun(spark, odd_dir, tmp_path, name, failing_commit):

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
-from dataclasses import asdict, astuple, dataclass, fields
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import asdict, astuple, dataclass, fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +35,15 @@ class Measure:
     domain_low: float
     domain_high: float
 
+    @classmethod
+    def from_settings(cls, settings: Mapping[str, object]) -> Measure:
+        """An entry from its fields by name. The ordinal may be left to ``Catalog.with_entry``."""
+        given = {name: value for name, value in settings.items() if value is not None}
+        given.setdefault("ordinal", 0)
+        if faults := given.keys() ^ set(MEASURE_FIELDS):
+            raise ValueError(f"missing or unknown in the entry: {', '.join(sorted(faults))}")
+        return cls(**given)
+
 
 MEASURE_FIELDS = tuple(field.name for field in fields(Measure))
 
@@ -78,6 +87,12 @@ class Catalog:
     def without(self, *measures: str) -> Catalog:
         return Catalog(entry for entry in self if entry.measure not in measures)
 
+    def with_entry(self, entry: Measure) -> Catalog:
+        """Add a measure after the others, or replace a known one in its place."""
+        known = self._measures.get(entry.measure)
+        ordinal = known.ordinal if known else max((each.ordinal for each in self), default=0) + 1
+        return Catalog([*self.without(entry.measure), replace(entry, ordinal=ordinal)])
+
     def stored_in(self, *table_names: str) -> Catalog:
         """The measures that lie in these tables."""
         return Catalog(entry for entry in self if entry.table_name in table_names)

@@ -39,7 +39,7 @@ from tidegust.operators.rules import (
 )
 from tidegust.plans.event_table import EventTable
 from tidegust.plans.writes import WriteReport, now
-from tidegust.runtime import materialize
+from tidegust.runtime import local_frame, materialize
 from tidegust.schemas import EVENT_KIND, SERIES_KEY
 from tidegust.sources.tables import Tables
 
@@ -84,12 +84,21 @@ def run_rule_table(
     return run_rules(tables, catalog, valid_rules(), target, as_of)
 
 
-def run_reply(report: WriteReport, rule: Rule, catalog: Catalog) -> DataFrame:
-    """The chart documents of what one rule found in a run, without scanning the readings again."""
+def run_reply(
+    report: WriteReport, rule: Rule, catalog: Catalog, or_empty: bool = False
+) -> DataFrame:
+    """The chart documents of what one rule found in a run, without scanning the readings again.
+
+    With ``or_empty``, a rule that found nothing gives one chart without points.
+    """
     points = report.events.where(F.col("rule_id") == rule.rule_id).withColumns(
         {"x": F.unix_millis("time"), "y": F.col("value")}
     )
-    return chart_envelopes(chart_datasets(points, SERIES_KEY), catalog)
+    datasets = chart_datasets(points, SERIES_KEY)
+    if or_empty and points.isEmpty():
+        blank = local_frame(points.sparkSession, [(rule.measure,)], "measure string")
+        datasets = datasets.unionByName(blank, allowMissingColumns=True)
+    return chart_envelopes(datasets, catalog)
 
 
 def run_times(first: Instant, last: Instant = None, every: Duration = "7d") -> list[datetime]:

@@ -6,9 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegust.functions.times import Duration, Instant, TimeRange
+from tidegust.functions.times import Duration, Instant, TimeRange, parse_duration, parse_instant
 from tidegust.operators import inventory
 from tidegust.plans.imports import row_quarantine
+from tidegust.plans.retention import ReadingStore
 from tidegust.queries.inputs import AS_OF, catalog_readings, standard_readings
 from tidegust.runtime import output_folder
 from tidegust.sources import readings as sensors
@@ -69,6 +70,30 @@ def retention_tiers(spark: SparkSession, data_dir: str, as_of: Instant = AS_OF)
     return inventory.tier_sizes(inventory.with_retention_tier(rows, as_of))
 
 
+def expire_readings(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: Instant = AS_OF,
+    hot_for: Duration = "24h",
+    cold_for: Duration = "7d",
+    sweeps: int = 2,
+    every: Duration = "7d",
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Keep recent readings in a live table, and fold expired ones into an hourly archive.
+
+    Runs the last ``sweeps`` sweeps of a timer that ends at ``as_of``, and reads both tables back.
+    """
+    if sweeps < 1:
+        raise ValueError("there must be at least one sweep")
+    tables, as_of = TableFolder(spark, data_dir), parse_instant(as_of)
+    store = ReadingStore(spark, output_folder(spark, output_dir), hot_for, cold_for)
+    catalog = tables.catalog()
+    for remaining in reversed(range(sweeps)):
+        store.sweep(tables, catalog, as_of - remaining * parse_duration(every))
+    return store.read(as_of)
+
+
 def approx_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly quantiles of every measure, as a guide to bands and thresholds."""
     readings, _ = catalog_readings(spark, data_dir)

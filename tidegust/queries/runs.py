@@ -5,18 +5,36 @@ With ``own_catalog``, the standard rules find wind and rain through the folder's
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tidegust.catalog import Measure
 from tidegust.functions.times import Duration, Instant, parse_instant
 from tidegust.operators import rules
-from tidegust.operators.rules import STANDARD_RULES, Run
-from tidegust.plans import schedule
+from tidegust.operators.rules import STANDARD_RULES, Rule, Run
+from tidegust.plans import onboarding, schedule
 from tidegust.plans.event_table import EventTable
-from tidegust.queries.inputs import AS_OF, chosen_catalog
+from tidegust.queries.inputs import AS_OF, WIND_THRESHOLD, chosen_catalog
 from tidegust.runtime import output_folder
 from tidegust.schemas import EVENT_COLUMNS
 from tidegust.sources.tables import TableFolder
 
+# Stations report gusts, which the standard catalog does not list.
+GUST_ENTRY = {
+    "measure": "gust",
+    "table_name": "weather_data",
+    "series_column": "source",
+    "measure_name": "gust",
+    "value_column": "value_varchar",
+    "units": "mph",
+    "title": "Wind gust",
+    "low_threshold": 0,
+    "high_threshold": 50,
+    "domain_low": 0,
+    "domain_high": 90,
+}
+
 
 def scheduled_run(
     spark: SparkSession,
@@ -87,6 +105,34 @@ def refresh_events(
     return events.read().select(*EVENT_COLUMNS)
 
 
+def onboard_measure(
+    spark: SparkSession,
+    data_dir: str,
+    entry: Mapping[str, object] = GUST_ENTRY,
+    detector: str = "sustained",
+    bin_width: Duration = "1h",
+    lookback: Duration = "365d",
+    threshold: float | str = WIND_THRESHOLD,
+    event_type: str = "threshold",
+    event_classification: str = "high",
+    as_of: Instant = AS_OF,
+    output_dir: str | None = None,
+    reply: bool = False,
+) -> DataFrame:
+    """Add a measure to a copy of the catalog, and store the events of its past.
+
+    The events at the chart's lowest and highest point are marked. With ``reply`` it returns the
+    measure's chart instead, made from the events just found.
+    """
+    tables, folder = TableFolder(spark, data_dir), output_folder(spark, output_dir)
+    measure, labels = Measure.from_settings(entry), (event_type, event_classification)
+    rule = Rule(0, detector, measure.measure, bin_width, lookback, threshold, *labels)
+    catalog = onboarding.CatalogTable(spark, f"{folder}/measure_catalog", tables.catalog())
+    events = _event_table(spark, folder)
+    outcome = onboarding.onboard_measure(tables, measure, rule, catalog, events, as_of)
+    return outcome.charts if reply else outcome.events
+
+
 def validate_rules(spark: SparkSession, data_dir: str, as_of: Instant = AS_OF) -> DataFrame:
     """Check the rule table, and resolve each valid rule's durations, threshold and range."""
     tables = TableFolder(spark, data_dir)

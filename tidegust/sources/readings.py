@@ -11,6 +11,7 @@ from collections import defaultdict
 from collections.abc import Iterable
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +46,15 @@ def scan_measures(
     return reduce(DataFrame.unionByName, scans)
 
 
+def require_source(tables: Tables, entry: Measure) -> None:
+    """Raise ``ValueError`` unless the entry's table exists and has the columns to read it from."""
+    try:
+        rows = tables[entry.table_name]
+    except (KeyError, AnalysisException) as error:
+        raise ValueError(f"table {entry.table_name} of {entry.measure} cannot be read") from error
+    _checked(rows, entry)
+
+
 def sensor_rows(tables: Tables, table_names: Iterable[str] = tuple(SENSOR_TABLES)) -> DataFrame:
     """Every row of the sensor tables, usable or not, without its value."""
     feeds = [tables[name].select(*_row_identity(name), "ingested_at") for name in table_names]

@@ -74,6 +74,11 @@ class SnapshotTable:
         """The partitions that hold rows, each named by its first day."""
         return set(self._current.writes_by_partition)
 
+    @property
+    def progress(self) -> dict[str, int]:
+        """How far each writer has got."""
+        return dict(self._current.progress)
+
     def has_reached(self, progress: Progress) -> bool:
         """Whether the table already holds these writers' steps."""
         stored = self._current.progress

@@ -8,17 +8,12 @@ from tidegust.catalog import Catalog
 from tidegust.functions.exact import Total
 from tidegust.functions.times import ALL_TIME, Duration, TimeRange
 from tidegust.operators.bins import BinGrid, bin_totals, merge_totals
-from tidegust.schemas import SERIES_KEY
+from tidegust.schemas import BIN_TOTALS, SERIES_KEY
 from tidegust.sources.readings import scan_measures
 from tidegust.sources.snapshots import Progress
 from tidegust.sources.tables import Tables
 from tidegust.streaming.job import StreamJob
 
-_BINS = (
-    "measure string, series_id string, bin_start timestamp, reading_count bigint, "
-    "sum_whole double, sum_millionths double, min_value double, max_value double"
-)
-
 
 class BinStream(StreamJob):
     """Keeps the bins of the catalog's measures.
@@ -39,7 +34,7 @@ class BinStream(StreamJob):
         super().__init__(spark, folder, catalog, period)
         self.time_range = time_range
         self.grid = BinGrid.over(time_range, bin_width)
-        self.bins = self.table("bins", _BINS, "bin_start")
+        self.bins = self.table("bins", BIN_TOTALS, "bin_start")
 
     def source(self, streams: Tables) -> DataFrame:
         return scan_measures(streams, self.catalog, self.time_range).drop("ingested_at")
