@@ -5,10 +5,11 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Sequence
-from itertools import chain, compress, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -18,6 +19,8 @@ from tidegust.llm.words import sorted_distinct
 # How token ids travel in binary columns: ``np.frombuffer(row.ids, ID_TYPE)`` reads them.
 ID_TYPE = np.dtype("<u4")
 
+# Known words are held in columns, since Python objects would take several times the memory.
+_CACHE = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()})
 _CACHED_WORDS = 600_000
 _LONGEST_CACHED_WORD = 48
 _WORDS_PER_CALL = 256
@@ -62,7 +65,7 @@ class Encoder:
         # A byte-level token is spelled with one character per byte.
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._known: dict[bytes, bytes] = {}
+        self._known = pa.record_batch([[], []], schema=_CACHE)
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and bounds such that text ``i`` has ``ids[bounds[i]:bounds[i + 1]]``.
@@ -87,9 +90,12 @@ class Encoder:
         """The ids of distinct words, which are encoded and remembered if they are new."""
         if len(self._known) > _CACHED_WORDS:
             # Frequent words are met first, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _CACHED_WORDS // 2))
-        parts = [pa.array(list(map(self._known.get, byte_strings(words))), pa.large_binary())]
-        is_new, source = parts[0].is_null().to_numpy(zero_copy_only=False), np.arange(len(words))
+            self._known = self._known[: _CACHED_WORDS // 2]
+        places = pc.index_in(self._known["word"], words)
+        parts, known = [self._known["ids"].filter(places.is_valid())], [self._known]
+        source = np.full(len(words), -1)
+        source[places.drop_null().to_numpy()] = np.arange(len(parts[0]))
+        is_new = source < 0
         data, ends = flat_values(words, np.uint8)
         can_chain = np.isin(data[ends[:-1]], list(_SPACES)) & _ends_word(data, ends[1:])
         is_short = np.diff(ends) <= _LONGEST_CACHED_WORD
@@ -97,8 +103,8 @@ class Encoder:
             new = words.filter(chosen)
             source[chosen] = sum(map(len, parts)) + np.arange(len(new))
             parts.append(self._chained(new, per_call))
-            pairs = zip(byte_strings(new), byte_strings(parts[-1]))
-            self._known.update(compress(pairs, is_short[chosen].tolist()))
+            known.append(pa.record_batch([new, parts[-1]], schema=_CACHE).filter(is_short[chosen]))
+        self._known = pa.concat_batches(known)
         return pa.concat_arrays(parts).take(source)
 
     def _chained(self, words: pa.Array, per_call: int) -> pa.Array:
