@@ -16,7 +16,7 @@ from tidegust.llm.chat_template import (
     masked_texts,
     parse_turns,
 )
-from tidegust.runtime import local_frame
+from tidegust.runtime import local_frame, staged
 
 TURN_ROWS = "conv_id long, turn long, role string, text string"
 EXCHANGE = [("user", "Q"), ("assistant", "A")]
@@ -114,6 +114,23 @@ def test_odd_rows_and_a_conversation_in_parts(spark):
     assert tuples(conversation_digests(format_conversations(canonical_turns(frame.limit(0))))) == []
 
 
+def test_a_long_conversation_is_digested_without_gathering_its_parts(spark):
+    # Made-up turns. The first conversation's 12 MB take several Arrow batches.
+    rows = [
+        (conv_id, turn, ("user", "assistant")[turn % 2], f"{turn} é<|im_end|>" + "x" * size)
+        for conv_id, count, size in [(1, 120, 100_000), (None, 25, 3), (2, 11, 0), (3, 2, 1)]
+        for turn in range(count)
+    ]
+    frame = local_frame(spark, rows, TURN_ROWS)
+    formatted = staged(format_conversations(frame, turns_per_part=10).orderBy(F.desc("part")))
+    digests = conversation_digests(formatted)
+    expected = statement_rows(statements.CONVERSATION_DIGESTS, conversations=frame)
+    assert tuples(digests.drop("formatted_chars")) == expected
+    sizes = formatted.groupBy("conv_id").agg(F.sum(F.length("text")))
+    assert tuples(digests, "conv_id", "formatted_chars") == tuples(sizes)
+    assert "collect_list" not in executed_plan(digests)
+
+
 def test_the_sample_reads_back_without_leaving_the_jvm(spark, sample_dir, sample):
     digests = conversation_digests(queries.formatted_chats(spark, sample_dir))
     turns = sample["conversations"]

@@ -3,15 +3,23 @@
 A turn is ``<|im_start|>role``, a line break, its text, ``<|im_end|>`` and a line break. So that a
 text cannot fake a marker, a backslash is added between every ``<`` and ``|`` that have nothing
 but backslashes between them. Other text stays as it is. Roles are URL-encoded.
+
+Python runs only in the audit, to hash conversations of several parts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidegust.llm.tasks import Columns, map_batches
 from tidegust.operators.joins import join_on, measured_side
 from tidegust.runtime import staged
 
@@ -104,34 +112,61 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
 
     Per ``conv_id``: ``n_turns``, ``turns_sha256`` (of role, line break, text and line break per
     turn), ``loss_chars`` and ``loss_sha256`` (of the masked texts, with nothing between them) and
-    ``formatted_chars``. SHA-256 cannot be merged from pieces, so this audit, unlike the formatting,
-    needs each conversation's text in one value.
+    ``formatted_chars``. Each part is parsed and counted on its own. SHA-256 cannot be merged from
+    pieces and Spark's takes a single value, so the parts of a conversation that goes on beyond part
+    0 are streamed, in order, through a hash in Python.
     """
-    said = F.transform(
+    turns = F.transform(
         parse_turns(F.col("text")), lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text)
     )
     masked = F.array_join(masked_texts(F.col("text"), F.col("loss_spans")), "")
-    whole = _with_parts_joined(formatted.select("conv_id", "part", "text", masked.alias("masked")))
-    return whole.withColumn("said", said).select(
+    parts = formatted.withColumns({"turns": turns, "masked": masked}).select(
         "conv_id",
-        F.size("said").cast("long").alias("n_turns"),
-        F.sha2(F.array_join("said", ""), 256).alias("turns_sha256"),
+        "part",
+        F.array_join("turns", "").cast("binary").alias("said"),
+        F.col("masked").cast("binary").alias("masked"),
+        F.size("turns").cast("long").alias("n_turns"),
         F.length("masked").cast("long").alias("loss_chars"),
-        F.sha2("masked", 256).alias("loss_sha256"),
         F.length("text").cast("long").alias("formatted_chars"),
     )
+    continued = staged(formatted.where(F.col("part") != 0).select("conv_id").distinct())
+    if continued.isEmpty():
+        return _single_part_digests(parts)
+    continued = measured_side(continued)
+    single = _single_part_digests(join_on(parts, continued, ["conv_id"], "left_anti"))
+    in_order = (
+        join_on(parts, continued, ["conv_id"], "left_semi")
+        .repartition("conv_id")
+        .sortWithinPartitions("conv_id", "part")
+    )
+    streamed = map_batches(in_order, _streamed_digests, single.schema.toDDL())
+    return single.unionByName(streamed)
 
 
-def _with_parts_joined(rows: DataFrame) -> DataFrame:
-    """One row per conversation. Only those that go on beyond part 0 are shuffled for it."""
-    continued = staged(rows.where(F.col("part") != 0).select("conv_id").distinct())
-    if continued.isEmpty():
-        return rows
-    continued, texts = measured_side(continued), ("text", "masked")
-    parts = F.sort_array(F.collect_list(F.struct("part", *texts)))
-    joined = (
-        join_on(rows, continued, ["conv_id"], "left_semi")
-        .groupBy("conv_id")
-        .agg(*(F.array_join(parts[name], "").alias(name) for name in texts))
+def _single_part_digests(parts: DataFrame) -> DataFrame:
+    return parts.select(
+        "conv_id",
+        "n_turns",
+        F.sha2("said", 256).alias("turns_sha256"),
+        "loss_chars",
+        F.sha2("masked", 256).alias("loss_sha256"),
+        "formatted_chars",
     )
-    return join_on(rows, continued, ["conv_id"], "left_anti").drop("part").unionByName(joined)
+
+
+def _streamed_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """One row per conversation from its sorted parts, holding only one batch of them at a time."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for conv_id, parts in groupby(rows, itemgetter("conv_id")):
+        said, masked, counts = hashlib.sha256(), hashlib.sha256(), Counter()
+        for part in parts:
+            said.update(part["said"])
+            masked.update(part["masked"])
+            for name in ("n_turns", "loss_chars", "formatted_chars"):
+                counts[name] += part[name]
+        yield {
+            "conv_id": [conv_id],
+            "turns_sha256": [said.hexdigest()],
+            "loss_sha256": [masked.hexdigest()],
+            **{name: [count] for name, count in counts.items()},
+        }
