@@ -12,7 +12,7 @@ from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -100,6 +100,25 @@ def staged(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+class Metrics:
+    """Aggregates that are taken from rows on their way into a write, so they cost no further job.
+
+    Put them on the frame that is written, after its last shuffle. A task of the last stage counts
+    once, whereas an earlier one that is run again for a lost executor would count twice.
+    """
+
+    def __init__(self, **aggregates: Column):
+        self._aggregates = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        self._observation = Observation()
+
+    def on(self, frame: DataFrame) -> DataFrame:
+        """The same rows. The first job that computes them fills in the metrics."""
+        return frame.observe(self._observation, *self._aggregates)
+
+    def __getitem__(self, name: str):
+        return self._observation.get[name]
+
+
 def side_by_side[T](spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent steps as concurrent Spark jobs, so that a small one leaves no core idle."""
     with ThreadPoolExecutor() as pool:
