@@ -4,6 +4,8 @@ import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
+
 
 def blank_words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
@@ -83,3 +85,55 @@ def duplicate_components(rows, width, percent=80):
         and 100 * (common := len(one & other)) >= percent * (len(one) + len(other) - common)
     ]
     return {node: (len(sets[node]), root) for node, root in least_reachable(sets, links).items()}
+
+
+def variant_rows(counts, min_length, min_count, dominance):
+    """Sorted rows of word, form, root, n, n_near and form_n, by trying every edit of every word."""
+    words = {word: n for word, n in counts.items() if len(word) >= min_length and n >= min_count}
+    near = {word: set() for word in words}
+    letters_at = defaultdict(set)
+    for word in words:
+        for at, letter in enumerate(word):
+            letters_at[len(word), at].add(letter)
+    for word in words:
+        for at in range(len(word)):
+            for letter in {"", *letters_at[len(word), at]} - {word[at]}:
+                if (other := word[:at] + letter + word[at + 1 :]) in words:
+                    near[word].add(other)
+                    near[other].add(word)
+
+    def form(word):
+        best = min(near[word], key=lambda other: (-words[other], other), default=None)
+        return best if best and words[best] >= dominance * words[word] else None
+
+    def root(word):
+        return root(form(word)) if form(word) else word
+
+    return sorted(
+        (word, form(word), root(word), n, len(near[word]), words.get(form(word)))
+        for word, n in words.items()
+    )
+
+
+def assert_whitened(rows, vectors, n_components):
+    """Compare a whitening report with a dense decomposition of (id, integer vector) pairs."""
+    fit = sorted({tuple(vector) for _, vector in vectors})
+    n, sums = len(fit), [sum(column) for column in zip(*fit)]
+
+    def scaled(vector):
+        return [n * entry - total for entry, total in zip(vector, sums)]
+
+    centred = np.array([scaled(vector) for vector in fit]) / n
+    values, axes = np.linalg.eigh(centred.T @ centred / n)
+    assert Counter((row["vec_id"], row["component"]) for row in rows) == Counter(
+        (key, number + 1) for key, _ in vectors for number in range(n_components)
+    )
+    by_id, signs = {key: scaled(vector) for key, vector in vectors}, {}
+    for row in sorted(rows, key=lambda row: -abs(row["whitened"])):
+        own, at = by_id[row["vec_id"]], -row["component"]
+        expected = np.array(own) / n @ axes[:, at] / np.sqrt(values[at])
+        sign = signs.setdefault(at, np.sign(expected * row["whitened"]))
+        assert abs(row["whitened"] - sign * expected) < 1e-10
+        assert abs(row["explained"] * values.sum() / values[at] - 1) < 1e-10
+        assert (row["n"], row["deviation"]) == (n, sum(entry**2 for entry in own))
+        assert row["identity_error"] < 1e-12
