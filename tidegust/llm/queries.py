@@ -1,13 +1,16 @@
 """Ready-made runs of the operators over a folder of tables, as functions of ``(spark, data_dir)``.
 
 The tables are ``documents`` (doc_id, text), ``pages`` (page_id, url, html), ``conversations``
-(conv_id, turn, role, text), ``benchmark`` (item_id, text) and ``labels`` (doc_id, quality, toxic).
-Bulky outputs are reported by checksum. Files go to ``output_dir``, or else to a new folder under
-``spark.checkpoint.dir``, and vocabularies come from ``tokenizer_dir`` or ``$TOKENIZER_DIR``.
+(conv_id, turn, role, text), ``benchmark`` (item_id, text), ``labels`` (doc_id, quality, toxic) and
+``embeddings`` (vec_id, embedding). Bulky outputs are reported by checksum. Files go to
+``output_dir``, or else to a new folder under ``spark.checkpoint.dir``, and vocabularies come from
+``tokenizer_dir`` or ``$TOKENIZER_DIR``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,14 +25,23 @@ from tidegust.llm.packing import pack_sequences, piece_listing
 from tidegust.llm.quality_rules import assess_quality
 from tidegust.llm.token_counts import UnigramVocabulary, count_tokens
 from tidegust.llm.token_files import read_token_files, write_token_files
+from tidegust.llm.url_filters import RULE_FIELDS, domains_named, judge_urls
 from tidegust.llm.warc_reader import read_captures, resolve_revisits
 from tidegust.llm.warc_writer import write_archives, written_archives
-from tidegust.runtime import output_folder, staged
+from tidegust.runtime import local_frame, output_folder, staged
 from tidegust.sources.tables import TableFolder
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 
+# The crawl's hand-kept exceptions, as (verdict, host, path).
+URL_RULES = (
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+)
+
 
 def token_file_checksums(
     spark: SparkSession,
@@ -123,3 +135,11 @@ def document_token_counts(
     """Each document's number of tokens under a unigram model of the piece vocabulary."""
     pieces = UnigramVocabulary.from_sentencepiece(tokenizer_file(PIECE_VOCABULARY, tokenizer_dir))
     return count_tokens(TableFolder(spark, data_dir)["documents"], pieces)
+
+
+def url_verdicts(
+    spark: SparkSession, data_dir: str, rules: Sequence[tuple[str, str, str]] = URL_RULES
+) -> DataFrame:
+    """Allow or block every page by the rules, and else by a list of domains with unwanted names."""
+    pages = TableFolder(spark, data_dir)["pages"]
+    return judge_urls(pages, local_frame(spark, rules, RULE_FIELDS), domains_named(pages))
