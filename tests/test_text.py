@@ -2,12 +2,14 @@
 
 import json
 import math
+import random
+import re
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Context, Decimal
 from pathlib import Path
 
 from tests.odd_network import MISSHAPEN_BODY, UNREADABLE_BODIES, cell, column, page
-from tests.support import jan, records, sql_records, tuples, view_records
+from tests.support import executed_plan, jan, records, sql_records, tuples, view_records
 from tidegust.functions.times import epoch_millis
 from tidegust.operators.lines import parse_fields, with_line
 from tidegust.operators.page_lines import render_page_rows
@@ -15,7 +17,6 @@ from tidegust.operators.pages import page_layouts
 from tidegust.plans.imports import PageImport
 from tidegust.queries import pages, text
 from tidegust.runtime import local_frame
-from tidegust.sources.pages import parse_pages
 
 
 def shown(value):
@@ -126,10 +127,60 @@ def test_page_columns_nest_to_any_depth(spark):
     for _ in range(40):
         info, value = column(ArrayColumnInfo=info), {"ArrayValue": [value]}
     saved = local_frame(spark, [(1, page([info], [[value]]))], "page_id int, body string")
-    rendered = render_page_rows(parse_pages(saved), [])
+    rendered = render_page_rows(saved, [])
     assert tuples(rendered, "line") == [("[" * 40 + "7" + "]" * 40,)]
 
 
+def random_column(rng, depth):
+    name = rng.choice([None, "a", "é{"])
+    kind = rng.choice(["scalar", "array", "row", "series"]) if depth else "scalar"
+    inner = [random_column(rng, depth - 1) for _ in range(rng.randint(1, 3) * (kind != "scalar"))]
+    types = {"array": "ArrayColumnInfo", "series": "TimeSeriesMeasureValueColumnInfo"}
+    if kind in types:
+        return column(name, **{types[kind]: inner[0]})
+    return column(name, RowColumnInfo=inner) if inner else column(name)
+
+
+def random_cell(rng, info):
+    ((kind, inner),) = info["Type"].items()
+    some = range(rng.randrange(4))
+    if rng.random() < 0.15:
+        return cell(None)
+    match kind:
+        case "RowColumnInfo":
+            cells = [random_cell(rng, field) for field in inner] + [cell("unpaired")]
+            return {"RowValue": {"Data": cells[: len(some)]}}
+        case "ArrayColumnInfo":
+            return {"ArrayValue": [random_cell(rng, inner) for _ in some]}
+        case "TimeSeriesMeasureValueColumnInfo":
+            points = [{"Time": f"t{n}", "Value": random_cell(rng, inner)} for n in some]
+            return {"TimeSeriesValue": points}
+    return cell(rng.choice(["", "1.50", '[{"q": "\\"}]', "ø, 🙂=\n"]))
+
+
+def test_random_nestings_are_rendered_in_the_jvm_without_a_shuffle(spark):
+    rng, bodies = random.Random(7), []
+    for _ in range(150):
+        columns = [random_column(rng, 4) for _ in range(rng.randrange(4))]
+        bodies.append(page(columns, [[random_cell(rng, each) for each in columns]] * 2))
+    saved = local_frame(spark, list(enumerate(bodies)), "page_id int, body string")
+    rendered = render_page_rows(saved, ["page_id"])
+    assert tuples(rendered) == [
+        (page_id, *line)
+        for page_id, body in enumerate(bodies)
+        for line in enumerate(page_lines(body), 1)
+    ]
+    assert not re.search("Python|Arrow|Exchange", executed_plan(rendered))
+
+
+def test_a_misshapen_member_spoils_only_itself(spark):
+    lists = column("a", ArrayColumnInfo=column())
+    contents = [[cell("1"), 5, None, cell("2")], cell("1"), None]
+    body = page([lists], [[{"ArrayValue": content}] for content in contents])
+    rendered = render_page_rows(local_frame(spark, [(body,)], "body string"), [])
+    assert tuples(rendered) == [(1, "a=[1, NULL, NULL, 2]"), (2, "a=[]"), (3, "a=[]")]
+
+
 def test_a_folder_of_page_files_gives_its_layouts(spark, tmp_path):
     unreadable = UNREADABLE_BODIES[2:] * 2
     readable = [page(["x", column(ArrayColumnInfo=column())], [["1"]] * 3)] * 2 + [page([], [])]

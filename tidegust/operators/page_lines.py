@@ -1,98 +1,140 @@
 """Rendering the rows of saved result pages as ``name=value`` lines.
 
-A page's column types nest to any depth, which no fixed Spark schema can describe. Pages with
-nested columns therefore go through a small recursive function; flat pages stay in the JVM.
+A page's column types nest to any depth, which no fixed Spark schema can describe. A line is
+therefore built as a list of *pieces*: some finished text, followed perhaps by a nested cell that is
+still JSON. One step opens each such cell into the pieces of its members, and ``aggregate`` repeats
+that step until none is left. It all runs in the JVM, within the row and without a shuffle.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegust.functions.text import NULL, SEPARATOR
-from tidegust.runtime import batch_udf
-from tidegust.sources.pages import readable
+from tidegust.sources.pages import COLUMN, OUTER_CELL, parse_outer_cells, readable
 
+_POINT = f"struct<Time:string, Value:{OUTER_CELL}>"
 
-def render_page_rows(parsed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One ``line`` per row of every readable page, with its ``row_no``."""
 
-    @batch_udf("array<string>")
-    def nested_lines(bodies: pd.Series) -> pd.Series:
-        return pd.Series([body and render_body(body) for body in bodies], dtype=object)
-
-    is_nested = F.exists("page.ColumnInfo", _is_nested)
-    lines = F.coalesce(
-        nested_lines(F.when(is_nested, F.col("body"))), F.transform("page.Rows", _flat_line)
+def render_page_rows(pages: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One ``line`` per row of every readable page ``body``, with its ``row_no``."""
+    columns = F.col("page.ColumnInfo")
+    # Every level of a type opens at least one JSON object.
+    depth = F.array_max(
+        F.transform(columns, lambda column: F.regexp_count(_inner_type(column), F.lit("[{]")) + 1)
+    )
+    rows = (
+        readable(parse_outer_cells(pages))
+        .select(*keys, "page.Rows", columns.alias("_columns"), depth.alias("_depth"))
+        .select(*keys, "_columns", "_depth", F.posexplode("Rows").alias("_position", "_row"))
     )
+    pieces = _row_pieces(F.col("_columns"), F.col("_row.Data"))
+    steps = F.array_repeat(F.lit(0), F.coalesce("_depth", F.lit(0)))
+    line = F.aggregate(steps, pieces, lambda so_far, _: _one_level_down(so_far), _text)
+    return rows.select(*keys, (F.col("_position") + 1).alias("row_no"), line.alias("line"))
+
+
+def _one_level_down(pieces: Column) -> Column:
+    """Open the nested cells. Finished pieces become one, so that further steps cost nothing."""
+    is_unfinished = F.exists(pieces, lambda piece: piece["nested"].isNotNull())
+    finished = F.array(_piece(_text(pieces)))
+    return F.when(is_unfinished, F.flatten(F.transform(pieces, _opened))).otherwise(finished)
+
+
+def _opened(piece: Column) -> Column:
+    """The pieces that one piece stands for. Only an array shows the name of its column."""
+    column, cell = piece["nested"]["column"], piece["nested"]["cell"]
+    measured, element, fields = _inner_types(column)
+
+    def point(value_column: Column, point: Column, index: Column) -> Column:
+        time = F.coalesce(point["Time"], F.lit(NULL))
+        lead = F.concat(_after_first(index, "}" + SEPARATOR), F.lit("{time="), time)
+        return _member(F.concat(lead, F.lit(", value=")), value_column, point["Value"])
+
+    def item(item_column: Column, item: Column, index: Column) -> Column:
+        return _member(_after_first(index, SEPARATOR), item_column, item)
+
+    def members(column_text: Column, items: Column, member: Callable[..., Column]) -> Column:
+        return _with(
+            F.from_json(column_text, COLUMN),
+            lambda parsed: F.transform(items, lambda each, index: member(parsed, each, index)),
+        )
+
+    def enclosed(opening: Column, inside: Column, closing: Column) -> Column:
+        first = _piece(F.concat(piece["text"], opening))
+        return F.concat(F.array(first), F.coalesce(inside, F.array()), F.array(_piece(closing)))
+
+    def series(points: Column) -> Column:
+        return enclosed(F.lit("["), points, F.when(F.size(points) > 0, "}]").otherwise("]"))
+
+    points = members(measured, _parsed_array(cell["TimeSeriesValue"], _POINT), point)
+    items = members(element, _parsed_array(cell["ArrayValue"], OUTER_CELL), item)
+    cells = _parsed_array(cell["RowValue"]["Data"], OUTER_CELL)
+    row = _with(_parsed_array(fields, COLUMN), lambda columns: _row_pieces(columns, cells))
     return (
-        readable(parsed)
-        .select(*keys, F.posexplode(lines).alias("_position", "line"))
-        .select(*keys, (F.col("_position") + 1).alias("row_no"), "line")
+        F.when(piece["nested"].isNull(), F.array(piece))
+        .when(measured.isNotNull(), _with(points, series))
+        .when(element.isNotNull(), enclosed(_named(column, F.lit("[")), items, F.lit("]")))
+        .otherwise(enclosed(F.lit(""), row, F.lit("")))
     )
 
 
-def render_body(body: str) -> list[str]:
-    """The lines of one readable page."""
-    page = json.loads(body, parse_int=str, parse_float=str)
-    lines = (_row_text(page["ColumnInfo"], row) for row in page["Rows"])
-    # JSON can escape half of a surrogate pair, which UTF-8 cannot hold. Spark writes "?" for it.
-    return [line.encode(errors="replace").decode() for line in lines]
+def _row_pieces(columns: Column, cells: Column) -> Column:
+    """Cells pair with columns by position, and the unpaired ones are skipped."""
+    paired = F.slice(cells, 1, F.coalesce(F.array_size(columns), F.lit(0)))
+    return F.transform(
+        paired, lambda cell, at: _member(_after_first(at, SEPARATOR), F.get(columns, at), cell)
+    )
 
 
-def _is_nested(column: Column) -> Column:
-    kinds = ("ArrayColumnInfo", "RowColumnInfo", "TimeSeriesMeasureValueColumnInfo")
-    return F.coalesce(*(column["Type"][kind] for kind in kinds)).isNotNull()
+def _member(lead: Column, column: Column, cell: Column) -> Column:
+    """A cell as a piece. A null or a scalar is finished at once."""
+    is_null = cell.isNull() | cell["NullValue"].eqNullSafe(True)
+    text = _named(column, F.coalesce(F.when(~is_null, cell["ScalarValue"]), F.lit(NULL)))
+    nested = _piece(lead, F.struct(column.alias("column"), cell.alias("cell")))
+    return F.when(is_null | _inner_type(column).isNull(), _piece(F.concat(lead, text))).otherwise(
+        nested
+    )
 
 
-def _flat_line(row: Column) -> Column:
-    columns = F.col("page.ColumnInfo")
+def _piece(text: Column, nested: Column | None = None) -> Column:
+    if nested is None:
+        nested = F.lit(None).cast(f"struct<column:{COLUMN}, cell:{OUTER_CELL}>")
+    return F.struct(text.alias("text"), nested.alias("nested"))
 
-    def cell_text(cell: Column, index: Column) -> Column:
-        scalar = F.when(~cell["NullValue"].eqNullSafe(True), cell["ScalarValue"])
-        text = F.concat_ws("=", F.get(columns, index)["Name"], F.coalesce(scalar, F.lit(NULL)))
-        return F.when(index < F.size(columns), text)
 
-    return F.concat_ws(SEPARATOR, F.transform(row["Data"], cell_text))
+def _text(pieces: Column) -> Column:
+    return F.concat_ws("", pieces["text"])
 
 
-def _part(node: object, name: str, expected: type) -> object:
-    """A member of a JSON object, or ``None`` if either is not of the expected type."""
-    part = node.get(name) if isinstance(node, dict) else None
-    return part if isinstance(part, expected) else None
+def _inner_types(column: Column) -> list[Column]:
+    kinds = ("TimeSeriesMeasureValueColumnInfo", "ArrayColumnInfo", "RowColumnInfo")
+    return [column["Type"][kind] for kind in kinds]
 
 
-def _row_text(columns: list, row: object) -> str:
-    return SEPARATOR.join(map(_cell_text, columns, _part(row, "Data", list) or []))
+def _inner_type(column: Column) -> Column:
+    return F.coalesce(*_inner_types(column))
 
 
-def _cell_text(column: object, cell: object) -> str:
-    name, column_type = _part(column, "Name", str), _part(column, "Type", dict)
-    prefix = "" if name is None else f"{name}="
-    if cell is None or _part(cell, "NullValue", bool):
-        return prefix + NULL
+def _named(column: Column, text: Column) -> Column:
+    return F.concat_ws("=", column["Name"], text)
 
-    if (measured := _part(column_type, "TimeSeriesMeasureValueColumnInfo", dict)) is not None:
-        points = [
-            _point_text(measured, point) for point in _part(cell, "TimeSeriesValue", list) or []
-        ]
-        return f"[{SEPARATOR.join(points)}]"
-    if (element := _part(column_type, "ArrayColumnInfo", dict)) is not None:
-        items = [_cell_text(element, item) for item in _part(cell, "ArrayValue", list) or []]
-        return f"{prefix}[{SEPARATOR.join(items)}]"
-    if (fields := _part(column_type, "RowColumnInfo", list)) is not None:
-        return _row_text(fields, _part(cell, "RowValue", dict))
-    return prefix + _or_null(_part(cell, "ScalarValue", str))
 
+def _after_first(index: Column, text: str) -> Column:
+    return F.when(index > 0, text).otherwise("")
 
-def _point_text(column: dict, point: object) -> str:
-    value = _cell_text(column, _part(point, "Value", dict))
-    return f"{{time={_or_null(_part(point, 'Time', str))}, value={value}}}"
+
+def _parsed_array(text: Column, element: str) -> Column:
+    """A JSON array, else null. If an element is misshapen they are parsed one by one."""
+    singly = F.transform(
+        F.from_json(text, "array<string>"), lambda each: F.from_json(each, element)
+    )
+    return F.when(text.startswith("["), F.coalesce(F.from_json(text, f"array<{element}>"), singly))
 
 
-def _or_null(text: str | None) -> str:
-    return NULL if text is None else text
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -47,7 +47,8 @@ def backfill_page_readings(
 def decode_series_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time-series cells of the saved pages as typed points."""
     keys = ["page_id", "measure"]
-    return pages.series_points(_parsed(spark, data_dir, *keys), keys).select(
+    parsed = parse_pages(distinct_pages(_saved(spark, data_dir).select(*keys, "body")))
+    return pages.series_points(parsed, keys).select(
         "page_id", "row_no", "column_no", "point_no", *SERIES_KEY, "time", "value"
     )
 
@@ -56,8 +57,8 @@ def render_result_rows(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export every row of the saved pages as a text line, whatever its column types."""
-    rendered = render_page_rows(_parsed(spark, data_dir, "page_id"), ["page_id"])
-    return export_lines(rendered, output_folder(spark, output_dir))
+    saved = distinct_pages(_saved(spark, data_dir).select("page_id", "body"))
+    return export_lines(render_page_rows(saved, ["page_id"]), output_folder(spark, output_dir))
 
 
 def order_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +68,3 @@ def order_result_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _saved(spark: SparkSession, data_dir: str) -> DataFrame:
     return TableFolder(spark, data_dir)["result_pages"]
-
-
-def _parsed(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return parse_pages(distinct_pages(_saved(spark, data_dir).select(*columns, "body")))

@@ -13,15 +13,16 @@ from tidegust.runtime import with_column_once
 from tidegust.sources.files import read_lines
 
 # Column types nest without limit, so below the top level they are kept as JSON text.
-_COLUMN = (
+COLUMN = (
     "struct<Name:string, Type:struct<ArrayColumnInfo:string, RowColumnInfo:string, "
     "TimeSeriesMeasureValueColumnInfo:string>>"
 )
 _SCALAR = "NullValue:boolean, ScalarValue:string"
 _CELL = f"struct<{_SCALAR}, TimeSeriesValue:array<struct<Time:string, Value:struct<{_SCALAR}>>>>"
-PAGE_SCHEMA = (
-    f"struct<ColumnInfo:array<{_COLUMN}>, Rows:array<struct<Data:array<{_CELL}>>>, "
-    "NextToken:string>"
+
+# A cell of any type, with whatever is nested in it kept as JSON text.
+OUTER_CELL = (
+    f"struct<{_SCALAR}, ArrayValue:string, RowValue:struct<Data:string>, TimeSeriesValue:string>"
 )
 _OUTLINE_SCHEMA = "struct<ColumnInfo:array<string>, Rows:array<string>, NextToken:string>"
 
@@ -40,7 +41,12 @@ def distinct_pages(pages: DataFrame) -> DataFrame:
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``page``, the parsed ``body``, which is null if the page is unreadable."""
-    return _with_page(pages, PAGE_SCHEMA, _parse_piecewise())
+    return _with_cells(pages, _CELL)
+
+
+def parse_outer_cells(pages: DataFrame) -> DataFrame:
+    """Like ``parse_pages``, with each cell an ``OUTER_CELL``."""
+    return _with_cells(pages, OUTER_CELL)
 
 
 def outline_pages(pages: DataFrame) -> DataFrame:
@@ -61,6 +67,12 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
     return parse_pages(read_lines(spark, folder, "body"))
 
 
+def _with_cells(pages: DataFrame, cell: str) -> DataFrame:
+    rows = f"array<struct<Data:array<{cell}>>>"
+    schema = f"struct<ColumnInfo:array<{COLUMN}>, Rows:{rows}, NextToken:string>"
+    return _with_page(pages, schema, _parse_piecewise(cell))
+
+
 def _with_page(pages: DataFrame, schema: str, if_irregular: Column) -> DataFrame:
     parsed = F.col("_parsed")
     page = F.when(parsed["irregular"].isNull(), parsed["page"]).otherwise(if_irregular)
@@ -82,18 +94,18 @@ def _parse_body(schema: str) -> Column:
     return F.from_json(wrapped, f"page {schema}, closed boolean, irregular string", _STRICT_JSON)
 
 
-def _parse_piecewise() -> Column:
+def _parse_piecewise(cell: str) -> Column:
     """Parse an irregular page cell by cell, so that one misshapen piece spoils only itself."""
 
     def each(texts: Column, schema: str) -> Column:
         return F.transform(texts, lambda text: F.from_json(text, schema))
 
     def row(text: Column) -> Column:
-        return F.struct(each(F.from_json(text, "Data array<string>")["Data"], _CELL).alias("Data"))
+        return F.struct(each(F.from_json(text, "Data array<string>")["Data"], cell).alias("Data"))
 
     outline = _parse_body(_OUTLINE_SCHEMA)
     page = F.struct(
-        each(outline["page"]["ColumnInfo"], _COLUMN).alias("ColumnInfo"),
+        each(outline["page"]["ColumnInfo"], COLUMN).alias("ColumnInfo"),
         F.transform(outline["page"]["Rows"], row).alias("Rows"),
         outline["page"]["NextToken"].alias("NextToken"),
     )
