@@ -10,8 +10,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.support import assert_same_rows, grouped, records, view_records
+from tidegust.functions.times import ALL_TIME
+from tidegust.operators.bins import BinGrid
 from tidegust.operators.charts import chart_datasets, points_to_keep
-from tidegust.operators.series import packed_derivative, unnest_series
+from tidegust.operators.series import (
+    MAX_CELL_POINTS,
+    collect_series,
+    packed_derivative,
+    unnest_series,
+)
 from tidegust.queries import charts, series
 from tidegust.runtime import local_frame
 from tidegust.schemas import SERIES_KEY
@@ -134,3 +141,23 @@ def test_packed_and_unpacked_series_agree(spark, odd_dir):
     assert_same_rows(records(points), records(hours.select(*points.columns)))
     rates = packed_derivative(cells, SERIES_KEY)
     assert_same_rows(records(rates), records(hours.select(*rates.columns).dropna(subset="rate")))
+
+
+def test_continuation_cells_unpack_as_one_series(spark, odd_dir):
+    whole = series.collect_series(spark, odd_dir, bin_width="1m")
+    split = series.collect_series(spark, odd_dir, bin_width="1m", max_points=7)
+    for unpack in (unnest_series, packed_derivative):
+        assert tuples(unpack(split, SERIES_KEY)) == tuples(unpack(whole, SERIES_KEY))
+    for cells in grouped(records(split.orderBy("cell_no")), *SERIES_KEY).values():
+        assert [cell["cell_no"] for cell in cells] == list(range(1, len(cells) + 1))
+        assert all(cell["point_count"] == 7 for cell in cells[:-1])
+
+
+def test_a_series_of_over_a_million_bins_is_split(spark):
+    readings = spark.range(MAX_CELL_POINTS + 5).selectExpr(
+        "'wind' AS measure", "'a' AS series_id", "timestamp_seconds(id) AS time", "id / 2 AS value"
+    )
+    cells = collect_series(readings, BinGrid.over(ALL_TIME, "1s"))
+    assert tuples(cells, "cell_no", "points_before", "point_count", "previous_point.value") == [
+        (1, 0, MAX_CELL_POINTS, None), (2, MAX_CELL_POINTS, 5, (MAX_CELL_POINTS - 1) / 2)
+    ]

@@ -60,13 +60,17 @@ class BinGrid:
     @property
     def block(self) -> Column | None:
         """How to split a series for windows, or ``None`` if every series fits in one."""
-        if self.max_bins is not None and self.max_bins <= BINS_PER_BLOCK:
+        if self.has_at_most(BINS_PER_BLOCK):
             return None
         return F.floor(F.unix_micros("bin_start") / self.step / BINS_PER_BLOCK)
 
+    def has_at_most(self, limit: int) -> bool:
+        """Whether it is proven that no series has more than ``limit`` bins."""
+        return self.max_bins is not None and self.max_bins <= limit
+
     def require_at_most(self, limit: int) -> None:
         """Refuse a grid on which one series could have more than ``limit`` bins."""
-        if self.max_bins is None or self.max_bins > limit:
+        if not self.has_at_most(limit):
             raise ValueError(f"a series may span {limit} bins here; use a shorter range")
 
 

@@ -19,39 +19,62 @@ from tidegust.functions.times import (
 )
 from tidegust.operators.bins import HOURLY, BinGrid, bin_means, bin_steps, bin_totals
 from tidegust.operators.blocks import handed_on, in_blocks, with_guests
+from tidegust.operators.sequences import with_previous, with_total_before
 from tidegust.schemas import SERIES_KEY
 
 # The most points that one packed cell may hold.
 MAX_CELL_POINTS = 1_000_000
 
+# The columns that tie a continuation cell to the cells before it.
+CONTINUATION = ("cell_no", "points_before", "previous_point")
+
 # What lies this many half-lives back weighs under 1e-240, far below a double's precision.
 _HALF_LIVES_PER_BLOCK = 800
 
 
-def collect_series(readings: DataFrame, grid: BinGrid) -> DataFrame:
-    """Pack each series' bin minima into one cell of ``points``, in time order.
+def collect_series(
+    readings: DataFrame, grid: BinGrid, max_points: int = MAX_CELL_POINTS
+) -> DataFrame:
+    """Pack each series' bin minima into cells of ``points``, in time order.
 
-    The grid must bound a series' bins, which makes a cell's size independent of the data.
+    A series of more than ``max_points`` observed bins goes on in *continuation cells*, all but the
+    last of them full. A cell has its ``cell_no`` from 1, the number of ``points_before`` it and the
+    ``previous_point``, with which ``unnest_series`` and ``packed_derivative`` treat the cells as
+    one, without a shuffle. Bins are ranked only if the grid does not prove that one cell will do.
     """
-    grid.require_at_most(MAX_CELL_POINTS)
+    if max_points < 1:
+        raise ValueError("a cell must hold at least one point")
     point = F.struct(F.col("bin_start").alias("time"), F.col("min_value").alias("value"))
+    bins = bin_totals(readings, grid).select(*grid.keys, "bin_start", point.alias("point"))
+    if grid.has_at_most(max_points):
+        none = F.lit(None).cast(bins.schema["point"].dataType)
+        bins = bins.withColumns({"rank": F.lit(0).cast("bigint"), "previous": none})
+    else:
+        bins = with_previous(bins, grid.keys, "bin_start", {"previous": "point"}, grid.block)
+        bins = with_total_before(bins, grid.keys, "bin_start", "rank", F.lit(1), grid.block)
+    place = F.col("rank") % max_points
     return (
-        bin_totals(readings, grid)
-        .groupBy(*grid.keys)
+        bins.groupBy(*grid.keys, (F.col("rank") - place).alias("points_before"))
         .agg(
             F.count("*").cast("int").alias("point_count"),
             F.min("bin_start").alias("first_time"),
             F.max("bin_start").alias("last_time"),
-            F.sort_array(F.collect_list(point)).alias("points"),
+            F.sort_array(F.collect_list("point")).alias("points"),
+            F.max(F.when(place == 0, F.col("previous"))).alias("previous_point"),
         )
+        .withColumn("cell_no", (F.col("points_before") / max_points + 1).cast("int"))
     )
 
 
 def unnest_series(cells: DataFrame, keys: Sequence[str], column: str = "points") -> DataFrame:
-    """One row per packed point, numbered from 1 in stored order. An empty cell gives none."""
-    return cells.select(*keys, F.posexplode(column).alias("_position", "_point")).select(
-        *keys, (F.col("_position") + 1).alias("point_no"), "_point.time", "_point.value"
-    )
+    """One row per packed point, numbered from 1 in stored order. An empty cell gives none.
+
+    The numbers of a continuation cell go on from its ``points_before``.
+    """
+    first = F.col("points_before") + 1 if "points_before" in cells.columns else F.lit(1)
+    points = cells.select(*keys, first.alias("_first"), F.posexplode(column).alias("_at", "_point"))
+    point_no = (F.col("_first") + F.col("_at")).alias("point_no")
+    return points.select(*keys, point_no, "_point.time", "_point.value")
 
 
 def packed_derivative(
@@ -59,7 +82,8 @@ def packed_derivative(
 ) -> DataFrame:
     """The rate between consecutive points of each cell, per ``unit``, without a shuffle.
 
-    Points without a time or a finite value are skipped; of those at one time the least counts.
+    Points without a time or a finite value are skipped; of those at one time the least counts. A
+    continuation cell starts from its ``previous_point``, so no rate is lost between two cells.
     """
     unit_micros = micros(parse_duration(unit))
     points = F.col("_points")
@@ -69,7 +93,10 @@ def packed_derivative(
         change = later["value"] - earlier["value"]
         return F.struct(later["time"].alias("time"), (change / units).alias("rate"))
 
-    usable = F.filter(column, lambda point: point["time"].isNotNull() & is_finite(point["value"]))
+    packed = F.col(column)
+    if "previous_point" in cells.columns:
+        packed = F.array_prepend(packed, F.col("previous_point"))
+    usable = F.filter(packed, lambda point: point["time"].isNotNull() & is_finite(point["value"]))
     first_at_each_time = F.filter(
         points, lambda point, index: ~point["time"].eqNullSafe(F.get(points, index - 1)["time"])
     )

@@ -46,12 +46,22 @@ def linear_derivative(
 
 
 def collect_series(
-    spark: SparkSession, data_dir: str, lookback: Duration = "365d", as_of: Instant = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    lookback: Duration = "365d",
+    as_of: Instant = AS_OF,
+    bin_width: Duration = "1h",
+    max_points: int = series.MAX_CELL_POINTS,
 ) -> DataFrame:
-    """Each series' hourly minima packed into one time-series cell."""
+    """Each series' hourly minima packed into one time-series cell.
+
+    Where the settings let a series outgrow a cell, the columns of continuation cells are added.
+    """
     within = TimeRange.trailing(lookback, as_of)
     readings, _ = catalog_readings(spark, data_dir, within)
-    return series.collect_series(readings, BinGrid.over(within))
+    grid = BinGrid.over(within, bin_width)
+    cells = series.collect_series(readings, grid, max_points)
+    return cells.drop(*series.CONTINUATION) if grid.has_at_most(max_points) else cells
 
 
 def unnest_series(spark: SparkSession, data_dir: str) -> DataFrame:
