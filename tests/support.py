@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from collections import defaultdict
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timezone
@@ -19,6 +20,7 @@ from tidegust.queries.sql import with_shared_views
 from tidegust.runtime import local_frame
 from tidegust.schemas import INPUT_TABLES, READINGS
 from tidegust.sources.files import Folder
+from tidegust.sources.snapshots import SnapshotTable
 
 
 def utc(text):
@@ -75,6 +77,47 @@ def executed_plan(frame):
     return printed.getvalue()
 
 
+@contextmanager
+def new_files(folder):
+    """Afterwards lists the table files written meanwhile, as sorted (table, partition, rows)."""
+    before, written = set(folder.rglob("*.parquet")), []
+    yield written
+    for path in set(folder.rglob("*.parquet")) - before:
+        if found := re.search(r"(\w+)/data/\w+/part=(.*)/", str(path)):
+            written.append((*found.groups(), pq.read_metadata(path).num_rows))
+    written.sort()
+
+
+@contextmanager
+def partitions_read():
+    """Collects the stored partitions that are opened meanwhile, as (table, partition)."""
+    read, opened = SnapshotTable.read, set()
+
+    def watched(table, partitions=None):
+        asked = table.partitions if partitions is None else table.partitions & set(partitions)
+        opened.update((Path(table.path).name, partition) for partition in asked)
+        return read(table, partitions)
+
+    with patch.object(SnapshotTable, "read", watched):
+        yield opened
+
+
+@contextmanager
+def actions(spark):
+    """Afterwards lists the plans of the DataFrame actions that ran meanwhile."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def newest(back=0):
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList(store.executionsCount() - 1 - back, 1).head()
+
+    spark.range(1).collect()
+    last_before = newest().executionId()
+    yield plans
+    while (action := newest(len(plans))).executionId() > last_before:
+        plans.insert(0, action.physicalPlanDescription())
+
+
 class Stopped(Exception):
     """Stands for the job being killed."""
 

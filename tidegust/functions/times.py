@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -118,6 +118,14 @@ def utc_period(time: Column | str, period: str) -> Column:
     return utc_date(time) if period == "day" else F.trunc(utc_date(time), period)
 
 
+def period_start(instant: datetime, period: str) -> date:
+    """``utc_period`` of one instant."""
+    day = instant.astimezone(timezone.utc).date()
+    if months := {"month": 1, "quarter": 3, "year": 12}.get(period):
+        return date(day.year, day.month - (day.month - 1) % months, 1)
+    return day - day.weekday() * DAY if period == "week" else day
+
+
 @dataclass(frozen=True)
 class TimeRange:
     """A range of instants that includes both ends. A missing end is open."""
@@ -139,13 +147,13 @@ class TimeRange:
             inside &= time <= at(self.end)
         return inside
 
-    def touches(self, date: Column) -> Column:
+    def touches(self, day: Column) -> Column:
         """Whether a UTC date overlaps the range; this is what prunes date partitions."""
         inside = F.lit(True)
         if self.start is not None:
-            inside &= date >= utc_date(at(self.start))
+            inside &= day >= utc_date(at(self.start))
         if self.end is not None:
-            inside &= date <= utc_date(at(self.end))
+            inside &= day <= utc_date(at(self.end))
         return inside
 
     def max_bins(self, width: timedelta) -> int | None:

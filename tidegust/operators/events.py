@@ -53,16 +53,18 @@ def merge_events(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
     At equal versions, a record without a ``point_id`` beats one with it, a greater ``point_id``
     a lesser one, and a stored record an incoming one. Merging again therefore changes nothing.
+    ``accepted`` tells whether the event now has the version of an incoming record.
     """
     content = [name for name in stored.columns if name not in EVENT_KEY]
     candidates = stored.withColumn("_stored", F.lit(True)).unionByName(
         incoming.withColumn("_stored", F.lit(False)), allowMissingColumns=True
     )
     rank = F.struct("version", F.col("point_id").isNull(), "point_id", "_stored")
+    accepted = F.max(F.when(~F.col("_stored"), F.col("version"))).eqNullSafe(F.max("version"))
     return (
         candidates.groupBy(*EVENT_KEY)
-        .agg(F.max_by(F.struct(*content), rank).alias("winner"))
-        .select(*EVENT_KEY, "winner.*")
+        .agg(F.max_by(F.struct(*content), rank).alias("winner"), accepted.alias("accepted"))
+        .select(*EVENT_KEY, "winner.*", "accepted")
     )
 
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegust.catalog import Catalog
@@ -36,6 +37,8 @@ from tidegust.schemas import EVENT_COLUMNS, EVENT_KIND
 from tidegust.sources.readings import scan_measures
 from tidegust.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 DETECTORS = ("sustained", "rate")
 
 # The most pairs of rule and run that one pass takes, which bounds what it broadcasts.
@@ -141,18 +144,22 @@ def validate_rules(rules: DataFrame, catalog: Catalog, as_of: Instant = None) ->
     )
 
 
-def rule_from_row(row: Row) -> Rule:
-    """The rule in a row that ``validate_rules`` found ok."""
-    return Rule(
-        row.rule_id,
-        row.detector,
-        row.measure,
-        row.bin_seconds * SECOND,
-        row.lookback_seconds * SECOND,
-        row.threshold_value,
-        row.event_type,
-        row.event_classification,
-    )
+def valid_rules(rules: DataFrame, catalog: Catalog) -> Iterator[Rule]:
+    """The rules of a hand-kept table that are ok. Each of the others is logged with its fault."""
+    for row in validate_rules(rules, catalog).toLocalIterator():
+        if row.status != "ok":
+            log.warning("skipping rule %s: %s", row.rule_id, row.status)
+            continue
+        yield Rule(
+            row.rule_id,
+            row.detector,
+            row.measure,
+            row.bin_seconds * SECOND,
+            row.lookback_seconds * SECOND,
+            row.threshold_value,
+            row.event_type,
+            row.event_classification,
+        )
 
 
 def detect_events(
@@ -168,7 +175,8 @@ def detect_events(
         raise ValueError(f"one pass takes 1 to {MAX_DETECTIONS} pairs of rule and run")
     require_distinct_kinds(rules)
 
-    readings = _readings_in_reach(tables, catalog, rules, runs)
+    times = [run.as_of for run in runs]
+    readings = readings_in_reach(tables, catalog, rules, min(times), max(times))
     binnings, detections = (
         F.broadcast(local_frame(readings.sparkSession, rows, schema))
         for rows, schema in zip(_settings(catalog, rules, runs), (_BINNINGS, _DETECTIONS))
@@ -186,7 +194,7 @@ def detect_events(
 
     threshold = F.col("threshold")
     hits = steps.join(detections, "binning").where(
-        _by_detector(detectors.is_sustained(threshold), detectors.is_rising(threshold))
+        by_detector(detectors.is_sustained(threshold), detectors.is_rising(threshold))
     )
     per_detection = replace(grid, keys=(*grid.keys, "detection"))
     return _daily_events(detectors.with_durations(hits, per_detection))
@@ -233,14 +241,15 @@ def late_data_impact(
     )
 
 
-def _by_detector(sustained: Column, rate: Column) -> Column:
+def by_detector(sustained: Column, rate: Column) -> Column:
+    """One of two expressions, by the row's ``is_rate``."""
     return F.when(F.col("is_rate"), rate).otherwise(sustained)
 
 
 def _daily_events(hits: DataFrame) -> DataFrame:
     """Sustained hits merge across series into network-wide events; rate hits stay per series."""
-    value = _by_detector(Total.of(F.col("avg_value")).mean(), F.sum("rate") * detectors.RATE_SCALE)
-    parm = _by_detector(
+    value = by_detector(Total.of(F.col("avg_value")).mean(), F.sum("rate") * detectors.RATE_SCALE)
+    parm = by_detector(
         detectors.duration_parm(F.sum("duration_seconds")), F.lit(detectors.RATE_PARM)
     )
     return (
@@ -251,7 +260,7 @@ def _daily_events(hits: DataFrame) -> DataFrame:
             *EVENT_KIND,
             "measure_name",
             "version",
-            _by_detector(F.lit(None), F.col("series_id")).alias("series_id"),
+            by_detector(F.lit(None), F.col("series_id")).alias("series_id"),
             time_bin("bin_start", DAY).alias("time"),
         )
         .agg(value.alias("value"), parm.alias("event_parm1"))
@@ -260,14 +269,13 @@ def _daily_events(hits: DataFrame) -> DataFrame:
     )
 
 
-def _readings_in_reach(
-    tables: Tables, catalog: Catalog, rules: Sequence[Rule], runs: Sequence[Run]
+def readings_in_reach(
+    tables: Tables, catalog: Catalog, rules: Sequence[Rule], first: datetime, last: datetime | None
 ) -> DataFrame:
-    """Scan each table for just the measures and the time that its rules look at."""
+    """Scan each table for what its rules look at, as of any time from ``first`` to ``last``."""
     by_table = defaultdict(list)
     for rule in rules:
         by_table[catalog[rule.measure].table_name].append(rule)
-    first, last = min(run.as_of for run in runs), max(run.as_of for run in runs)
     scans = [
         scan_measures(
             tables,

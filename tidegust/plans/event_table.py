@@ -1,44 +1,67 @@
-"""The event table: one current record per event, partitioned by the event's time."""
+"""The event table: one current record per event, partitioned by its time and then its series."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidegust import schemas
-from tidegust.functions.times import utc_date
+from tidegust.functions.times import TimeRange, utc_date
 from tidegust.operators.events import merge_events
 from tidegust.operators.joins import join_on
-from tidegust.sources.snapshots import Progress, SnapshotTable
+from tidegust.runtime import Metrics
+from tidegust.sources.snapshots import Incoming, Progress, SnapshotTable
 
 _LOADED = {"initial_load": 1}
 
 
 class EventTable(SnapshotTable):
-    """Events with their UTC date, and the rule or streamed point they came from, if any."""
+    """Events with their UTC date, and the rule or streamed point they came from, if any.
 
-    def __init__(self, spark: SparkSession, path: str, period: str | None = None):
-        schema = f"{schemas.EVENTS}, event_date date, rule_id bigint, point_id bigint"
-        super().__init__(spark, path, schema, "time", period)
+    A changed event rewrites one bucket of its period. Buckets go by measure and series, so that
+    correcting one device touches one bucket however many of its days and rules change. Choose
+    ``buckets`` so that each holds about a file's worth of events.
+    """
+
+    SCHEMA = f"{schemas.EVENTS}, event_date date, rule_id bigint, point_id bigint"
+    DEFAULT_BUCKETS = 4
+
+    def __init__(self, spark: SparkSession, path: str, period: str | None = None, **layout):
+        super().__init__(
+            spark, path, self.SCHEMA, "time", period, bucket_by=schemas.SERIES_KEY, **layout
+        )
 
     def load(self, history: DataFrame) -> None:
         """Start the table from the current events of an existing history. Takes effect once."""
         if not self.has_reached(_LOADED):
             self.upsert(history, _LOADED)
 
-    def upsert(self, events: DataFrame, progress: Progress | None = None) -> DataFrame:
-        """Merge events in, the highest version winning. Returns the rewritten partitions."""
-        return self.merge(_dated(events), merge_events, progress)
+    def upsert(
+        self,
+        events: DataFrame | Incoming,
+        progress: Progress | None = None,
+        metrics: Metrics | None = None,
+    ) -> None:
+        """Merge events in, the highest version winning.
+
+        ``metrics`` see all rows of the rewritten buckets, as ``merge_events`` returns them.
+        """
+        self.merge(events, lambda old, new: merge_events(old, _dated(new)), progress, metrics)
 
-    def swap(self, stale: Column, events: DataFrame) -> DataFrame:
-        """In one step, remove the stale events and add those of ``events`` whose key is then free.
+    def swap(
+        self, within: TimeRange, stale: Column, events: Incoming, metrics: Metrics | None = None
+    ) -> None:
+        """In one step, remove a time range's stale events and add the new ones whose key is free.
 
-        Returns the rewritten partitions.
+        Only the range's periods and the buckets of the new events are read.
         """
-        stale_times = self.read().where(stale).select("time")
-        touched = self.partitions_of(stale_times.union(events.select("time")))
+        stale &= within.contains(F.col("time"))
+        touched = set(events.partitions)
+        if others := self.partitions_within(within) - touched:
+            touched |= self.partitions_of(self.read(others).where(stale))
         kept = self.read(touched).where(~stale)
-        added = join_on(_dated(events), kept, schemas.EVENT_KEY, "left_anti")
-        return self.replace(touched, kept.unionByName(added, allowMissingColumns=True))
+        added = join_on(_dated(events.rows), kept, schemas.EVENT_KEY, "left_anti")
+        self.rewrite(touched, kept.unionByName(added, allowMissingColumns=True), metrics=metrics)
 
 
 def _dated(events: DataFrame) -> DataFrame:

@@ -8,11 +8,11 @@ never overwrites a newer one.
 from __future__ import annotations
 
 import json
-import logging
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import reduce
 from itertools import batched
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from tidegust.functions.times import (
     EPOCH,
     Duration,
     Instant,
+    TimeRange,
     at,
     micros,
     parse_duration,
@@ -34,17 +35,15 @@ from tidegust.operators.rules import (
     Run,
     detect_events,
     require_distinct_kinds,
-    rule_from_row,
-    validate_rules,
+    valid_rules,
 )
 from tidegust.plans.event_table import EventTable
 from tidegust.plans.writes import WriteReport, now
-from tidegust.runtime import local_frame, materialize
+from tidegust.runtime import Metrics, local_frame, materialize
 from tidegust.schemas import EVENT_KIND, SERIES_KEY
+from tidegust.sources.snapshots import Incoming
 from tidegust.sources.tables import Tables
 
-log = logging.getLogger(__name__)
-
 _RUNS_PER_SCAN = 10
 
 
@@ -62,9 +61,10 @@ def run_rules(
     run = Run(parse_instant(as_of))
     reports = []
     for group in batched(rules, MAX_DETECTIONS):
-        started = now()
-        events = _detected(tables, catalog, group, [run])
-        reports.append(_report(events, target.upsert(events), group, run, started).logged(target))
+        write = _Write(group, run)
+        (events,) = _detected(tables, catalog, group, [run], target)
+        target.upsert(events, metrics=write.metrics)
+        reports.append(write.report(events).logged(target))
     return reports
 
 
@@ -72,16 +72,7 @@ def run_rule_table(
     tables: Tables, catalog: Catalog, rules: DataFrame, target: EventTable, as_of: Instant = None
 ) -> list[WriteReport]:
     """Run a hand-kept table of rules. An invalid rule is logged and does not stop the others."""
-    as_of = parse_instant(as_of)
-
-    def valid_rules() -> Iterable[Rule]:
-        for row in validate_rules(rules, catalog, as_of).toLocalIterator():
-            if row.status == "ok":
-                yield rule_from_row(row)
-            else:
-                log.warning("skipping rule %s: %s", row.rule_id, row.status)
-
-    return run_rules(tables, catalog, valid_rules(), target, as_of)
+    return run_rules(tables, catalog, valid_rules(rules, catalog), target, as_of)
 
 
 def run_reply(
@@ -125,12 +116,10 @@ def catch_up(
     pending = [run for run in runs if not target.has_reached({"schedule": run.version})]
     reports = []
     for group in batched(pending, _RUNS_PER_SCAN):
-        detected = _detected(tables, catalog, rules, group)
-        for run_no, run in enumerate(group):
-            started = now()
-            events = detected.where(F.col("run_no") == run_no)
-            stored = target.upsert(events, {"schedule": run.version})
-            reports.append(_report(events, stored, rules, run, started).logged(target))
+        for run, events in zip(group, _detected(tables, catalog, rules, group, target)):
+            write = _Write(rules, run)
+            target.upsert(events, {"schedule": run.version}, write.metrics)
+            reports.append(write.report(events).logged(target))
     return reports
 
 
@@ -144,28 +133,67 @@ def refresh_events(
     """Recompute the rules' lookbacks, replacing older events and removing unsupported ones.
 
     A lookback covers its oldest day only in part, so an event already stored there is kept, as
-    is any event that a later run wrote.
+    is any event that a later run wrote. Stored periods outside the lookbacks are never opened.
     """
-    started, run = now(), Run(parse_instant(as_of))
-    events = _detected(tables, catalog, rules, [run])
-    stored = target.swap(_recomputed_by(rules, run) & (F.col("version") < run.version), events)
-    return _report(events, stored, rules, run, started).logged(target)
+    run = Run(parse_instant(as_of))
+    write = _Write(rules, run)
+    (events,) = _detected(tables, catalog, rules, [run], target)
+    within = TimeRange.trailing(max(rule.lookback for rule in rules), run.as_of)
+    stale = _recomputed_by(rules, run) & (F.col("version") < run.version)
+    target.swap(within, stale, events, write.metrics)
+    return write.report(events).logged(target)
+
+
+class _Write:
+    """One run's write: its clock, and the metrics by which it counts each rule's stored events.
+
+    A histogram with a bar for each rule is exact, and is one aggregate for any number of rules.
+    """
+
+    def __init__(self, rules: Sequence[Rule], run: Run):
+        self.started, self.rule_ids = now(), [rule.rule_id for rule in rules]
+        listed = F.from_json(F.lit(json.dumps(self.rule_ids)), "array<bigint>")
+        place = F.when(F.col("version") == run.version, F.array_position(listed, F.col("rule_id")))
+        self.metrics = Metrics(bars=F.histogram_numeric(place * 1.0, F.lit(len(rules) + 2)))
+
+    def report(self, events: Incoming) -> WriteReport:
+        per_rule = dict.fromkeys(self.rule_ids, 0)
+        for place, count in self.metrics["bars"] or ():
+            if round(place):
+                per_rule[self.rule_ids[round(place) - 1]] += round(count)
+        return WriteReport(
+            processed=events.count,
+            ingested=sum(per_rule.values()),
+            start_time=self.started,
+            ingested_per_rule=per_rule,
+            events=events.rows,
+        )
 
 
 def _detected(
-    tables: Tables, catalog: Catalog, rules: Sequence[Rule], runs: Sequence[Run]
-) -> DataFrame:
-    """The materialized events of any number of rules, in as few passes as will hold them."""
+    tables: Tables, catalog: Catalog, rules: Sequence[Rule], runs: Sequence[Run], target: EventTable
+) -> list[Incoming]:
+    """Each run's materialized events of any number of rules, in as few passes as will hold them."""
     if not rules:
         raise ValueError("there are no rules to run")
     require_distinct_kinds(rules)
-    groups = batched(rules, max(MAX_DETECTIONS // len(runs), 1))
-    passes = (materialize(detect_events(tables, catalog, group, runs)) for group in groups)
-    return reduce(DataFrame.unionByName, passes)
+    in_run = [F.col("run_no") == run_no for run_no in range(len(runs))]
+    counts = F.array(*map(F.count_if, in_run))
+    partitions = F.array(*(F.collect_set(F.when(own, target.partition)) for own in in_run))
+    passes = []
+    for group in batched(rules, max(MAX_DETECTIONS // len(runs), 1)):
+        seen = Metrics(counts=counts, partitions=partitions)
+        events = materialize(seen.on(detect_events(tables, catalog, group, runs)))
+        by_run = zip(in_run, seen["counts"], seen["partitions"])
+        passes.append([Incoming(events.where(own), n, set(names)) for own, n, names in by_run])
+    return [reduce(add, parts) for parts in zip(*passes)]
 
 
 def _recomputed_by(rules: Sequence[Rule], run: Run) -> Column:
-    """Whether an event is of a rule's kind and within its lookback, by one constant lookup."""
+    """Whether an event is of a rule's kind and after the start of its lookback.
+
+    That is one constant lookup for any number of rules. The filter on measures reaches the scan.
+    """
     starts = {}
     for rule in rules:
         by_classification = starts.setdefault(rule.event_type, {})
@@ -174,26 +202,5 @@ def _recomputed_by(rules: Sequence[Rule], run: Run) -> Column:
     start = F.from_json(F.lit(json.dumps(starts)), "map<string, map<string, map<string, bigint>>>")
     for name in EVENT_KIND:
         start = F.try_element_at(start, name)
-    return (F.unix_micros("time") > start).eqNullSafe(True) & (F.col("time") <= at(run.as_of))
-
-
-def _report(
-    events: DataFrame, stored: DataFrame, rules: Sequence[Rule], run: Run, started: datetime
-) -> WriteReport:
-    from_this_run = stored.where(F.col("version") == run.version)
-    counts = (
-        events.select("rule_id", F.lit(1).alias("found"), F.lit(0).alias("stored"))
-        .union(from_this_run.select("rule_id", F.lit(0), F.lit(1)))
-        .groupBy("rule_id")
-        .agg(F.sum("found").alias("found"), F.sum("stored").alias("stored"))
-        .where(F.col("found") > 0)
-        .collect()
-    )
-    per_rule = {rule.rule_id: 0 for rule in rules} | {row.rule_id: row.stored for row in counts}
-    return WriteReport(
-        processed=sum(row.found for row in counts),
-        ingested=sum(per_rule.values()),
-        start_time=started,
-        ingested_per_rule=per_rule,
-        events=events,
-    )
+    is_watched = F.col("measure").isin(sorted({rule.measure for rule in rules}))
+    return is_watched & (F.unix_micros("time") > start).eqNullSafe(True)

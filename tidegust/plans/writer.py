@@ -11,17 +11,21 @@ from tidegust import schemas
 from tidegust.catalog import Catalog, Measure
 from tidegust.functions.times import Instant, utc_date
 from tidegust.operators import points as point_ops
-from tidegust.operators.joins import join_on
 from tidegust.plans.event_table import EventTable
 from tidegust.plans.writes import WriteReport, insert_missing, now
-from tidegust.runtime import materialize, side_by_side
+from tidegust.runtime import Metrics, materialize, side_by_side
 from tidegust.sources.snapshots import SnapshotTable
 
 
-def record_table(spark: SparkSession, path: str, period: str | None = None) -> SnapshotTable:
-    """One record per accepted point, also where several are versions of one event."""
+def record_table(
+    spark: SparkSession, path: str, period: str | None = None, rows_per_file: int | None = None
+) -> SnapshotTable:
+    """One record per accepted point, also where several are versions of one event.
+
+    ``rows_per_file`` suits a reader that loads a file at a time into a store of limited batches.
+    """
     schema = f"point_id bigint, write_id bigint, batch_no int, {schemas.EVENTS}, event_date date"
-    return SnapshotTable(spark, path, schema, "time", period)
+    return SnapshotTable(spark, path, schema, "time", period, rows_per_file=rows_per_file)
 
 
 def reject_table(spark: SparkSession, path: str, period: str | None = None) -> SnapshotTable:
@@ -33,22 +37,28 @@ def reject_table(spark: SparkSession, path: str, period: str | None = None) -> S
 def write_points(
     points: DataFrame, catalog: Catalog, records: SnapshotTable, rejects: SnapshotTable
 ) -> WriteReport:
-    """Store a record for every valid point. A point that is already stored is not stored again."""
+    """Store a record for every valid point. A point that is already stored is not stored again.
+
+    The report's counts are observed by the jobs that check and write the points.
+    """
     started = now()
-    checked = materialize(point_ops.check_points(points, catalog))
+    seen = Metrics(processed=F.count("*"), rejected=F.count("reason"))
+    checked = materialize(seen.on(point_ops.check_points(points, catalog)))
+    processed, rejected = seen["processed"], seen["rejected"]
 
     def store_records() -> int:
-        valid = point_ops.event_records(checked)
-        if valid.isEmpty():
+        if rejected == processed:
             return 0
-        numbered = point_ops.with_batch_numbers(valid)
-        dated = numbered.withColumn("event_date", utc_date("time"))
-        return insert_missing(records, dated, ["point_id"]).count()
+        numbered = point_ops.with_batch_numbers(point_ops.event_records(checked))
+        dated, stored = numbered.withColumn("event_date", utc_date("time")), Metrics(n=F.count("*"))
+        insert_missing(records, dated, ["point_id"], stored)
+        return stored["n"]
 
-    count_points = checked.agg(F.count("*"), F.count("reason")).first
-    ingested, (processed, rejected), _ = side_by_side(
-        points.sparkSession, [store_records, count_points, partial(set_aside, checked, rejects)]
-    )
+    def store_rejects() -> None:
+        if rejected:
+            insert_missing(rejects, point_ops.rejected_points(checked), ["point_id"])
+
+    ingested, _ = side_by_side(points.sparkSession, [store_records, store_rejects])
     return WriteReport(processed, ingested, started, rejected=rejected).logged(records)
 
 
@@ -61,12 +71,12 @@ def write_detected(
     as_of: Instant = None,
 ) -> WriteReport:
     """Label a detector's chart points and merge them into the event table."""
-    started = now()
-    events = materialize(
+    started, stored = now(), Metrics(ingested=F.count_if("accepted"))
+    events = target.incoming(
         point_ops.labelled_events(points, measure, event_type, event_classification, as_of)
     )
-    stored = join_on(target.upsert(events), events, [*schemas.EVENT_KEY, "version"], "left_semi")
-    return WriteReport(events.count(), stored.count(), started).logged(target)
+    target.upsert(events, metrics=stored)
+    return WriteReport(events.count, stored["ingested"], started).logged(target)
 
 
 def upsert_points(
@@ -78,7 +88,7 @@ def upsert_points(
     """
     checked = materialize(point_ops.check_points(points, catalog))
     latest = point_ops.latest_records(point_ops.event_records(checked))
-    writes = [partial(target.upsert, latest), partial(set_aside, checked, rejects)]
+    writes = [lambda: target.upsert(target.incoming(latest)), partial(set_aside, checked, rejects)]
     side_by_side(points.sparkSession, writes)
 
 

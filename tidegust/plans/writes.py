@@ -10,7 +10,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame
 
 from tidegust.operators.joins import without_keys_of
-from tidegust.runtime import materialize
+from tidegust.runtime import Metrics, materialize
 from tidegust.sources.snapshots import SnapshotTable
 
 log = logging.getLogger(__name__)
@@ -22,7 +22,7 @@ def now() -> datetime:
 
 @dataclass(frozen=True)
 class WriteReport:
-    """Counts and timing of one write. ``ingested`` is counted from the files that were stored."""
+    """Counts and timing of one write. ``ingested`` is counted by the tasks that stored it."""
 
     processed: int
     ingested: int
@@ -54,14 +54,16 @@ class WriteReport:
         }
 
 
-def insert_missing(table: SnapshotTable, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+def insert_missing(
+    table: SnapshotTable, rows: DataFrame, key: Sequence[str], metrics: Metrics | None = None
+) -> DataFrame:
     """Append the rows whose key their partition lacks, and return them as stored.
 
-    Stored rows never change, so a retry adds nothing.
+    Stored rows never change, so a retry adds nothing. ``metrics`` see the appended rows.
     """
     if table.partitions:
-        rows = materialize(rows)
-        rows = without_keys_of(rows, table.read(table.partitions_of(rows)), key)
-    inserted = table.append(rows)
+        offered = table.incoming(rows)
+        rows = without_keys_of(offered.rows, table.read(offered.partitions), key)
+    inserted = table.append(rows, metrics=metrics)
     table.compact()
     return inserted

@@ -14,9 +14,14 @@ from tidegust.schemas import EVENT_COLUMNS, EVENT_KEY
 from tidegust.sources.tables import TableFolder
 
 
-def write_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def write_events(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rows_per_file: int | None = None,
+) -> DataFrame:
     """Store the valid pending points as event records, numbered in batches."""
-    records, _ = _write_pending(spark, data_dir, output_dir)
+    records, _ = _write_pending(spark, data_dir, output_dir, rows_per_file)
     return records
 
 
@@ -33,10 +38,12 @@ def rejected_events(spark: SparkSession, data_dir: str, output_dir: str | None =
     return rejects.read().select("point_id", "write_id", "measure", "x", "y", "reason")
 
 
-def upsert_events(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_events(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, buckets: int | None = None
+) -> DataFrame:
     """Merge the pending points into the stored events, and tell what became of each event."""
     tables, folder = TableFolder(spark, data_dir), output_folder(spark, output_dir)
-    table = EventTable(spark, f"{folder}/events")
+    table = EventTable(spark, f"{folder}/events", buckets=buckets)
     table.load(tables["stored_events"])
     before = table.read()
     rejects = writer.reject_table(spark, f"{folder}/rejects")
@@ -80,11 +87,11 @@ def event_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write_pending(
-    spark: SparkSession, data_dir: str, output_dir: str | None
+    spark: SparkSession, data_dir: str, output_dir: str | None, rows_per_file: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Write the pending points, and read back the records and the rejects."""
     tables, folder = TableFolder(spark, data_dir), output_folder(spark, output_dir)
-    records = writer.record_table(spark, f"{folder}/records")
+    records = writer.record_table(spark, f"{folder}/records", rows_per_file=rows_per_file)
     rejects = writer.reject_table(spark, f"{folder}/rejects")
     writer.write_points(tables["pending_points"], tables.catalog(), records, rejects)
     return records.read(), rejects.read()

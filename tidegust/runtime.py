@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cached_property
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -116,7 +117,11 @@ class Metrics:
         return frame.observe(self._observation, *self._aggregates)
 
     def __getitem__(self, name: str):
-        return self._observation.get[name]
+        return self._values[name]
+
+    @cached_property
+    def _values(self) -> dict[str, object]:
+        return self._observation.get
 
 
 def side_by_side[T](spark: SparkSession, steps: Sequence[Callable[[], T]]) -> list[T]:

@@ -5,6 +5,7 @@ partition. Here Spark writes each update to a folder of its own, and a small num
 file, written last, says which folders make up each partition::
 
     <table>/data/<write>/part=2024-01-01/*.parquet
+    <table>/data/<write>/part=2024-01-01/bucket=3/*.parquet    (a table with buckets)
     <table>/snapshots/0000000007.json
 
 An update rewrites only the partitions it touches. No file is ever changed or removed, so a
@@ -15,22 +16,25 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidegust.functions.times import utc_period
-from tidegust.runtime import local_frame
+from tidegust.functions.times import TimeRange, period_start, utc_period
+from tidegust.runtime import Metrics, local_frame, materialize
 from tidegust.sources.files import Folder
 
 # How far each named writer has got, such as ``{"stream": 41}``. It is stored together with the
 # rows, so a writer that restarts knows exactly which of its steps have taken effect.
 Progress = Mapping[str, int]
 
-_PARTITION = "part"
+_PERIOD, _BUCKET = "part", "bucket"
+
+# A merge of at most this many rows into at most this much Parquet has no partition to split.
+_LIGHT_ROWS, _LIGHT_BYTES = 1_000_000, 32 << 20
 
 
 @dataclass(frozen=True)
@@ -39,15 +43,32 @@ class _Snapshot:
     number: int = 0
     writes_by_partition: dict[str, list[str]] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
+    buckets: int = 1
+
+
+@dataclass(frozen=True)
+class Incoming:
+    """Materialized rows on their way into a table, with their number and their partitions."""
+
+    rows: DataFrame
+    count: int
+    partitions: set[str]
+
+    def __add__(self, other: Incoming) -> Incoming:
+        rows = self.rows.unionByName(other.rows, allowMissingColumns=True)
+        return Incoming(rows, self.count + other.count, self.partitions | other.partitions)
 
 
 class SnapshotTable:
     """A table with a declared schema, as of the moment it is opened and its own later writes.
 
-    It is partitioned by the UTC ``period`` of ``time``, or not at all without a ``time``. The
-    period is fixed by the first write, and is a month unless another is given then.
+    It is partitioned by the UTC ``period`` of ``time``, or not by time without one, and each period
+    into ``buckets`` by a hash of the ``bucket_by`` columns. Both are fixed by the first write, as a
+    month and ``DEFAULT_BUCKETS`` unless given then. No file gets more than ``rows_per_file`` rows.
     """
 
+    DEFAULT_BUCKETS = 1
+
     def __init__(
         self,
         spark: SparkSession,
@@ -55,25 +76,40 @@ class SnapshotTable:
         schema: str,
         time: Column | str | None = None,
         period: str | None = None,
+        *,
+        bucket_by: Sequence[str] = (),
+        buckets: int | None = None,
+        rows_per_file: int | None = None,
     ):
+        if any(setting is not None and setting < 1 for setting in (buckets, rows_per_file)):
+            raise ValueError("buckets and rows per file must be at least 1")
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.columns = StructType.fromDDL(schema).names
         self._snapshots = Folder(spark, f"{self.path}/snapshots")
-        self._current = _Snapshot(period or "month")
+        self._current = _Snapshot(period or "month", buckets=buckets or self.DEFAULT_BUCKETS)
         if published := [name for name in self._snapshots.names() if name.endswith(".json")]:
             self._current = _Snapshot(**json.loads(self._snapshots.read(max(published))))
         if period not in (None, self._current.period):
             raise ValueError(f"{self.path} is partitioned by {self._current.period}, not {period}")
-        partition = F.lit("all") if time is None else utc_period(time, self._current.period)
-        self._partition = partition.cast("string")
+        if buckets not in (None, self._current.buckets):
+            raise ValueError(f"{self.path} has {self._current.buckets} buckets, not {buckets}")
+        first_day = F.lit("all") if time is None else utc_period(time, self._current.period)
+        self._period = first_day.cast("string")
+        self._bucket_by = bucket_by
+        self._file_limit = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
 
     @property
     def partitions(self) -> set[str]:
-        """The partitions that hold rows, each named by its first day."""
+        """The partitions that hold rows, each named by its first day and its bucket, if any."""
         return set(self._current.writes_by_partition)
 
+    @property
+    def partition(self) -> Column:
+        """The name of the partition that a row belongs to."""
+        return F.concat_ws(f"/{_BUCKET}=", *self._levels(self._current.buckets).values())
+
     @property
     def progress(self) -> dict[str, int]:
         """How far each writer has got."""
@@ -86,66 +122,78 @@ class SnapshotTable:
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of some partitions, or of all."""
-        folders = self._folders(self.partitions if partitions is None else partitions)
-        if not folders:
-            return local_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self._read(self._folders(self.partitions if partitions is None else partitions))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that these rows belong to."""
-        return {row[0] for row in rows.select(self._partition).distinct().collect()}
-
-    def append(self, rows: DataFrame, progress: Progress | None = None) -> DataFrame:
+        return {row[0] for row in rows.select(self.partition).distinct().collect()}
+
+    def partitions_within(self, time_range: TimeRange) -> set[str]:
+        """The stored partitions whose period overlaps a time range, told from their names alone."""
+        first, last = (
+            instant and period_start(instant, self._current.period).isoformat()
+            for instant in (time_range.start, time_range.end)
+        )
+        days = {name: name.partition("/")[0] for name in self.partitions}
+        return {name for name, day in days.items() if (first or day) <= day <= (last or day)}
+
+    def incoming(self, rows: DataFrame) -> Incoming:
+        """Materialize rows, and learn in the same job how many they are and where they belong."""
+        seen = Metrics(count=F.count("*"), partitions=F.collect_set(self.partition))
+        return Incoming(materialize(seen.on(rows)), seen["count"], set(seen["partitions"]))
+
+    def append(
+        self, rows: DataFrame, progress: Progress | None = None, metrics: Metrics | None = None
+    ) -> DataFrame:
         """Add rows without touching the stored ones. Returns the added rows, read back."""
-        return self.rewrite((), rows, progress)
+        return self._read(self.rewrite((), rows, progress, metrics))
 
     def replace(
         self, partitions: Collection[str], rows: DataFrame, progress: Progress | None = None
-    ) -> DataFrame:
-        """Make these partitions hold exactly their share of ``rows``. Returns it, read back."""
-        share = rows.where(self._partition.isin(list(partitions)))
-        return self.rewrite(partitions, share, progress)
+    ) -> None:
+        """Make these partitions hold exactly their share of ``rows``."""
+        self.rewrite(partitions, rows.where(self.partition.isin(list(partitions))), progress)
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> DataFrame:
         """Make the table hold exactly these rows. Returns them, read back."""
-        return self.rewrite(self.partitions, rows, progress)
+        return self._read(self.rewrite(self.partitions, rows, progress))
 
     def merge(
         self,
-        rows: DataFrame,
+        rows: DataFrame | Incoming,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         progress: Progress | None = None,
-    ) -> DataFrame:
+        metrics: Metrics | None = None,
+    ) -> None:
         """Rewrite the partitions that ``rows`` touch as ``combine(stored, rows)``.
 
-        ``rows`` is evaluated twice, so it should be materialized. Returns the rewritten
-        partitions, read back.
+        A plain frame is evaluated twice, unless the table is empty.
         """
-        touched = self.partitions_of(rows) if self.partitions else set()
-        return self.rewrite(touched, combine(self.read(touched), rows), progress)
+        if isinstance(rows, Incoming):
+            rows, touched, is_light = rows.rows, rows.partitions, rows.count <= _LIGHT_ROWS
+        else:
+            touched, is_light = self.partitions_of(rows) if self.partitions else set(), False
+        stored = self.read(touched)
+        is_light = is_light and _file_bytes(stored) <= _LIGHT_BYTES
+        tasks = min(len(touched), self.spark.sparkContext.defaultParallelism) if is_light else 0
+        self._add(self._without(touched, progress), combine(stored, rows), metrics, tasks)
 
     def rewrite(
-        self, dropped: Collection[str], rows: DataFrame, progress: Progress | None = None
-    ) -> DataFrame:
-        """In one step, drop what some partitions hold and add rows. Returns those, read back."""
-        write = uuid.uuid4().hex
-        # Rebalancing gives a small partition one file and splits a large one over many tasks.
-        laid_out = rows.select(*self.columns, self._partition.alias(_PARTITION))
-        laid_out = laid_out.hint("rebalance", _PARTITION)
-        laid_out.write.partitionBy(_PARTITION).parquet(f"{self.path}/data/{write}")
-
-        partitions = {
-            partition: writes
-            for partition, writes in self._current.writes_by_partition.items()
-            if partition not in dropped
-        }
-        written = self._written_partitions(write)
-        for partition in written:
-            partitions[partition] = [*partitions.get(partition, []), write]
-        self._publish(partitions, {**self._current.progress, **(progress or {})})
+        self,
+        dropped: Collection[str],
+        rows: DataFrame,
+        progress: Progress | None = None,
+        metrics: Metrics | None = None,
+    ) -> list[str]:
+        """In one step, drop what some partitions hold and add rows. Returns their new folders.
+
+        ``metrics`` are taken by the writing tasks, and may use columns that the table lacks.
+        """
+        return self._add(self._without(dropped, progress), rows, metrics)
 
-        folders = [self._folder(write, partition) for partition in written]
-        return self.spark.read.schema(self.schema).parquet(*folders) if folders else self.read(())
+    def rebucket(self, buckets: int) -> None:
+        """Rewrite the whole table with another number of buckets, once it has outgrown its own."""
+        self._add(replace(self._current, writes_by_partition={}, buckets=buckets), self.read())
 
     def compact(
         self, max_folders: int = 32, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -164,11 +212,43 @@ class SnapshotTable:
             unused += parts - used if parts & used else [f"{self.path}/data/{write}"]
         return sorted(unused)
 
-    def _publish(self, partitions: dict[str, list[str]], progress: dict[str, int]) -> None:
-        current = self._current
-        if (partitions, progress) == (current.writes_by_partition, current.progress):
+    def _levels(self, buckets: int) -> dict[str, Column]:
+        """The partition columns, outermost first."""
+        if buckets == 1:
+            return {_PERIOD: self._period}
+        hashed = F.xxhash64(*self._bucket_by)
+        return {_PERIOD: self._period, _BUCKET: F.pmod(hashed, F.lit(buckets))}
+
+    def _without(self, dropped: Collection[str], progress: Progress | None) -> _Snapshot:
+        stored = self._current.writes_by_partition
+        kept = {partition: stored[partition] for partition in stored if partition not in dropped}
+        progress = {**self._current.progress, **(progress or {})}
+        return replace(self._current, writes_by_partition=kept, progress=progress)
+
+    def _add(
+        self, rest: _Snapshot, rows: DataFrame, metrics: Metrics | None = None, tasks: int = 0
+    ) -> list[str]:
+        """Write rows, and publish them together with the ``rest`` of the table.
+
+        Rebalancing gives a small partition one file and splits a large one over many tasks. It
+        would leave a light write to one task, file after file, so that may name its ``tasks``.
+        """
+        write, levels = uuid.uuid4().hex, self._levels(rest.buckets)
+        rows = rows.withColumns(levels)
+        laid_out = rows.repartition(tasks, *levels) if tasks else rows.hint("rebalance", *levels)
+        files = (metrics.on(laid_out) if metrics else laid_out).select(*self.columns, *levels).write
+        files.options(**self._file_limit).partitionBy(*levels).parquet(f"{self.path}/data/{write}")
+
+        written, partitions = self._written_partitions(write), dict(rest.writes_by_partition)
+        for partition in written:
+            partitions[partition] = [*partitions.get(partition, []), write]
+        self._publish(replace(rest, writes_by_partition=partitions))
+        return [self._folder(write, partition) for partition in written]
+
+    def _publish(self, snapshot: _Snapshot) -> None:
+        if snapshot == self._current:
             return
-        snapshot = _Snapshot(current.period, current.number + 1, partitions, progress)
+        snapshot = replace(snapshot, number=snapshot.number + 1)
         try:
             self._snapshots.publish(f"{snapshot.number:010d}.json", json.dumps(asdict(snapshot)))
         except FileExistsError as error:
@@ -176,9 +256,23 @@ class SnapshotTable:
         self._current = snapshot
 
     def _written_partitions(self, write: str) -> list[str]:
-        prefix = f"{_PARTITION}="
-        names = Folder(self.spark, f"{self.path}/data/{write}").names()
-        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        def inside(folder: str, level: str) -> list[str]:
+            names = Folder(self.spark, folder).names()
+            return [name.partition("=")[2] for name in names if name.startswith(f"{level}=")]
+
+        periods = inside(f"{self.path}/data/{write}", _PERIOD)
+        if not periods or not inside(self._folder(write, periods[0]), _BUCKET):
+            return periods
+        return [
+            f"{period}/{_BUCKET}={bucket}"
+            for period in periods
+            for bucket in inside(self._folder(write, period), _BUCKET)
+        ]
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return local_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _folders(self, partitions: Collection[str]) -> list[str]:
         return [
@@ -188,4 +282,9 @@ class SnapshotTable:
         ]
 
     def _folder(self, write: str, partition: str) -> str:
-        return f"{self.path}/data/{write}/{_PARTITION}={partition}"
+        return f"{self.path}/data/{write}/{_PERIOD}={partition}"
+
+
+def _file_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a plain scan, which Spark has listed already."""
+    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
