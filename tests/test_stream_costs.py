@@ -1,19 +1,21 @@
 """A batch reads and writes what it changes, however long the history is."""
 
 from itertools import count
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import jan, readings_frame, tuples, utc, write_rows
+from tests.support import jan, new_files, partitions_read, readings_frame, tuples, utc, write_rows
 from tidegust.catalog import STANDARD_CATALOG
+from tidegust.queries import streams
 from tidegust.schemas import SENSOR_TABLES
 from tidegust.sources.snapshots import SnapshotTable
 from tidegust.sources.tables import TableFolder
 from tidegust.streaming.bins import BinStream
-from tidegust.streaming.detectors import RateStream, SustainedStream
 from tidegust.streaming.feeds import live_feeds
 from tidegust.streaming.ingest import ReadingStream
+from tidegust.streaming.job import StreamJob
 from tidegust.streaming.monitors import AlertStream
 
 # Every day has a steep rise, a sustained hour and an alert, at each of three stations.
@@ -63,30 +65,49 @@ def test_bins_only_append(follow):
     assert tuples(job.read().where("reading_count > 1"), "avg_value") == [(30,)]
 
 
-def test_sustained_events_change_only_the_day_and_the_next_qualifying_one(follow):
-    _, batch = follow(SustainedStream, 20)
-    assert batch(RESET_CLOCK) == ([], [("bins", "2000-01-01", 1), ("calendar", "all", 1)])
-    assert batch(("a", jan(5, 11), -60)) == (
-        [3, 4, 5, 6, 7],
-        [
-            ("bins", "2024-01-05", 1),
-            ("calendar", "all", 1),
-            ("events", "2024-01-05", 1),
-            ("events", "2024-01-06", 1),
-            ("shares", "2024-01-05", 2),
-            ("shares", "2024-01-06", 3),
-        ],
+@pytest.fixture
+def arrive(spark, tmp_path):
+    """Add a file to the feed and resume a query. Tells what it read, wrote and did to its state."""
+
+    def arrived(query, measure, *readings, **settings):
+        feed = tmp_path / "weather_data.parquet"
+        rows = [(time, series, measure, str(value), jan(31)) for series, time, value in readings]
+        write_rows(feed / f"{len(list(feed.glob('*')))}.parquet", "weather_data", rows)
+        start, started = StreamJob.start, []
+
+        def watched(job, feeds):
+            started.append(start(job, feeds))
+            return started[0]
+
+        with patch.object(StreamJob, "start", watched), new_files(tmp_path) as written:
+            with partitions_read() as opened, patch.object(StreamJob, "drain", drain_only):
+                query(spark, str(tmp_path), output_dir=f"{tmp_path}/job", **settings)
+        (state,) = started[0].lastProgress.stateOperators
+        return sorted(opened), written, (state.numRowsUpdated, state.numRowsTotal)
+
+    def drain_only(job, feeds):
+        job.start(feeds).awaitTermination()
+        return spark.range(0)
+
+    return arrived
+
+
+def test_a_late_wind_row_touches_its_series_its_day_and_the_next_qualifying_one(arrive):
+    arrive(streams.stream_sustained_events, "wind", *HISTORY)
+    days = [("events", "2024-01-05"), ("events", "2024-01-06")]
+    assert arrive(streams.stream_sustained_events, "wind", ("a", jan(5, 11), -60), RESET_CLOCK) == (
+        days, [(*day, 1) for day in days], (1, 3)
     )
 
 
-def test_rate_events_change_only_their_day(follow):
-    _, batch = follow(RateStream, 15)
-    assert batch(("a", utc("2000-01-01"), 5), ("a", jan(5, 10), 0)) == (
-        [1, 4, 5, 6],
-        [("bins", "2000-01-01", 1), ("bins", "2024-01-05", 1), ("calendar", "all", 1)],
+def test_a_late_rain_row_touches_one_block_of_its_series_and_its_day(arrive):
+    last_spring = [(series, utc("2023-04-01"), 0) for series in "abc"]
+    arrive(streams.stream_rate_events, "rain", *HISTORY, *last_spring)
+    assert arrive(streams.stream_rate_events, "rain", ("a", jan(5, 10), 99)) == ([], [], (0, 9))
+    calmer = [("a", jan(5, hour), 0) for hour in (10, 11)]
+    assert arrive(streams.stream_rate_events, "rain", *calmer) == (
+        [("events", "2024-01-05")], [("events", "2024-01-05", 2)], (1, 9)
     )
-    _, written = batch(("a", jan(5, 11), 0))
-    assert written == [("bins", "2024-01-05", 1), ("events", "2024-01-05", 2)]
 
 
 def test_an_alert_is_reached_in_the_period_where_it_ends(follow):

@@ -126,9 +126,10 @@ def test_the_greatest_point_wins_a_tie_across_batches(spark, tmp_path, deliver):
     ("name", "commit"),
     [
         ("stream_hourly_bins", 2),
-        ("stream_sustained_events", 4),
-        ("stream_sustained_events", 7),
-        ("stream_rate_events", 5),
+        ("stream_sustained_events", 2),
+        # Between a batch's events and its outlines, and after both.
+        ("stream_rate_events", 3),
+        ("stream_rate_events", 4),
         ("stream_band_alerts", 2),
         ("stream_ingest_readings", 3),
     ],

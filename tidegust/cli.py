@@ -18,7 +18,7 @@ from tidegust.queries.inputs import RAIN_THRESHOLD, WIND_THRESHOLD
 from tidegust.runtime import build_session
 from tidegust.sources.tables import TableFolder
 from tidegust.streaming.bins import BinStream
-from tidegust.streaming.detectors import RateStream, SustainedStream
+from tidegust.streaming.detectors import RateStream, RuleStream, SustainedStream
 from tidegust.streaming.feeds import live_feeds
 from tidegust.streaming.ingest import PointStream, ReadingStream
 from tidegust.streaming.job import StreamJob
@@ -78,7 +78,7 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(action=_run)
 
     follow = commands.add_parser("follow", parents=[session], help="follow live feeds")
-    follow.add_argument("job", choices=STREAM_JOBS)
+    follow.add_argument("job", choices=["rules", *STREAM_JOBS])
     follow.add_argument("--output", required=True, help="folder for the job's tables")
     follow.add_argument("--every", help="batch interval such as 5m; without it, catch up and stop")
     follow.add_argument("--files-per-batch", type=int)
@@ -125,6 +125,10 @@ def _follow(arguments: argparse.Namespace) -> None:
     if arguments.every:
         trigger["processingTime"] = f"{parse_duration(arguments.every) // SECOND} seconds"
     tables = TableFolder(build_session(arguments.master), arguments.data)
-    job = STREAM_JOBS[arguments.job](tables.spark, arguments.output, tables.catalog())
+    common = (tables.spark, arguments.output, tables.catalog())
+    if arguments.job == "rules":
+        job = RuleStream(*common, tables["detection_rules"])
+    else:
+        job = STREAM_JOBS[arguments.job](*common)
     feeds = live_feeds(tables, job.inputs, arguments.files_per_batch)
     job.start(feeds, **trigger).awaitTermination()

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -93,5 +94,13 @@ class Total:
         return F.when(F.abs(units) < _NO_CENTS, rounded).otherwise(self.mean())
 
 
+def rounded_means(counts: np.ndarray, wholes: np.ndarray, fractions: np.ndarray) -> np.ndarray:
+    """``Total.rounded_mean`` of totals that are held in arrays, bit for bit."""
+    sums, units, cent = wholes + fractions / MILLION, np.rint(wholes / counts), counts * MILLION / 100
+    remainders, signs = (wholes - units * counts) * MILLION + fractions, np.sign(sums)
+    cents = signs * np.floor((signs * remainders + cent / 2) / cent)
+    return np.where(np.abs(units) < _NO_CENTS, (units * 100 + cents) / 100 + 0.0, sums / counts)
+
+
 def _unsigned_zero(value: Column) -> Column:
     return value + 0.0

@@ -1,24 +1,23 @@
 """The streaming jobs, run over a replay of the stored tables.
 
 Each returns its stored result once everything is consumed, and resumes where it stopped if given
-the same ``output_dir`` again. A replayed batch spans months, so the tables are partitioned by
-month; on live feeds the jobs default to days. ``feeds`` maps table names to streams of your own,
-to be consumed in place of those tables' files.
+the same ``output_dir`` again. ``feeds`` maps table names to streams of your own, to be consumed in
+place of those tables' files. The detectors partition their events by day. The other jobs store
+every row or bin, and a replayed batch spans months, so here they partition by month.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegust.catalog import STANDARD_CATALOG
 from tidegust.functions.times import Duration, Instant, TimeRange, parse_instant
 from tidegust.plans.event_table import EventTable
-from tidegust.queries.inputs import AS_OF, RAIN_THRESHOLD, WIND_THRESHOLD
+from tidegust.queries.inputs import AS_OF, RAIN_THRESHOLD, WIND_THRESHOLD, chosen_catalog
 from tidegust.runtime import output_folder
 from tidegust.sources.tables import TableFolder, Tables
 from tidegust.streaming.bins import BinStream
-from tidegust.streaming.detectors import RateStream, SustainedStream
-from tidegust.streaming.feeds import replayed_files
+from tidegust.streaming.detectors import RateStream, RuleStream, SustainedStream
+from tidegust.streaming.feeds import replayed_table
 from tidegust.streaming.ingest import PointStream, ReadingStream
 from tidegust.streaming.job import StreamJob
 from tidegust.streaming.monitors import AlertStream, BoardStream
@@ -29,41 +28,58 @@ _PERIOD = "month"
 def stream_sustained_events(
     spark: SparkSession,
     data_dir: str,
+    measure: str = "wind",
+    bin_width: Duration = "1h",
     lookback: Duration = "30d",
+    threshold: float | str = WIND_THRESHOLD,
     as_of: Instant = AS_OF,
+    own_catalog: bool = False,
+    period: str = "day",
     output_dir: str | None = None,
     feeds: Tables | None = None,
 ) -> DataFrame:
     """Keep the sustained-wind events current as readings arrive."""
-    job = SustainedStream(
-        spark,
-        output_folder(spark, output_dir),
-        STANDARD_CATALOG.only("wind"),
-        WIND_THRESHOLD,
-        time_range=TimeRange.trailing(lookback, as_of),
-        period=_PERIOD,
-    )
-    return _replay(job, TableFolder(spark, data_dir), feeds).drop("measure")
+    tables, folder = TableFolder(spark, data_dir), output_folder(spark, output_dir)
+    detection = (chosen_catalog(tables, own_catalog).only(measure), threshold, bin_width, lookback)
+    job = SustainedStream(spark, folder, *detection, as_of=as_of, period=period)
+    return _replay(job, tables, feeds).drop("measure")
 
 
 def stream_rate_events(
     spark: SparkSession,
     data_dir: str,
+    measure: str = "rain",
+    bin_width: Duration = "1h",
     lookback: Duration = "365d",
+    threshold: float | str = RAIN_THRESHOLD,
     as_of: Instant = AS_OF,
+    own_catalog: bool = False,
+    period: str = "day",
+    buckets: int | None = None,
     output_dir: str | None = None,
     feeds: Tables | None = None,
 ) -> DataFrame:
     """Keep each station's rain-burst events current as readings arrive."""
-    job = RateStream(
-        spark,
-        output_folder(spark, output_dir),
-        STANDARD_CATALOG.only("rain"),
-        RAIN_THRESHOLD,
-        time_range=TimeRange.trailing(lookback, as_of),
-        period=_PERIOD,
-    )
-    return _replay(job, TableFolder(spark, data_dir), feeds).drop("measure")
+    tables, folder = TableFolder(spark, data_dir), output_folder(spark, output_dir)
+    detection = (chosen_catalog(tables, own_catalog).only(measure), threshold, bin_width, lookback)
+    job = RateStream(spark, folder, *detection, as_of=as_of, period=period, buckets=buckets)
+    return _replay(job, tables, feeds).drop("measure")
+
+
+def stream_rules(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: Instant = AS_OF,
+    period: str = "day",
+    buckets: int | None = None,
+    output_dir: str | None = None,
+    feeds: Tables | None = None,
+) -> DataFrame:
+    """The live service: keep the events of every valid rule current from all sensor feeds."""
+    tables, folder = TableFolder(spark, data_dir), output_folder(spark, output_dir)
+    rules = tables["detection_rules"]
+    job = RuleStream(spark, folder, tables.catalog(), rules, as_of, period, buckets)
+    return _replay(job, tables, feeds)
 
 
 def stream_ingest_readings(
@@ -121,5 +137,5 @@ def stream_latest_readings(
 def _replay(job: StreamJob, tables: TableFolder, feeds: Tables | None) -> DataFrame:
     streams = dict(feeds or {})
     for name in set(job.inputs) - set(streams):
-        streams[name] = replayed_files(tables.spark, tables.path(name), tables[name].schema.toDDL())
+        streams[name] = replayed_table(tables, name)
     return job.drain(streams)

@@ -1,196 +1,190 @@
-"""The two detectors on streams.
+"""Detection rules on streams: the live counterpart of the timed job.
 
-A changed bin affects only itself, the series' next observed bin and its next qualifying bin. A
-*calendar* of one row per series lists the days that have such bins. From it a batch works out the
-few days to recompute and to read, however far apart they lie, runs the batch detector's own steps
-on those, and writes only the periods whose rows came out differently.
+Bins live in Spark's keyed state store (``hits``), which turns each batch into the hits that it adds
+and retracts. Those are completed across blocks (``seams``) and summed into the stored events
+(``tallies``). A late row thus touches one state value of its own series, and rewrites only the days
+whose events it changes. After any batch the events equal those of the batch detectors.
 """
 
 from __future__ import annotations
 
-from abc import abstractmethod
-from functools import partial
+import json
+from collections.abc import Iterable
+from dataclasses import astuple
+from datetime import datetime
+from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegust.catalog import Catalog
-from tidegust.functions.exact import Total
-from tidegust.functions.numbers import parse_threshold
-from tidegust.functions.times import day_millis
-from tidegust.operators import detectors
-from tidegust.operators.bins import merge_totals, steps_from_totals
-from tidegust.operators.joins import join_on
-from tidegust.runtime import materialize, side_by_side
-from tidegust.schemas import SERIES_KEY
-from tidegust.sources.snapshots import Progress
-from tidegust.streaming.bins import BinStream
-from tidegust.streaming.job import revised
-
-_DAY_KEY = (*SERIES_KEY, "x")
-_PARMS = "event_parm1 string, event_parm2 string"
-_CALENDAR = (
-    "measure string, series_id string, observed array<bigint>, qualifying array<bigint>, "
-    "batch bigint"
+from tidegust.functions.times import Duration, Instant, epoch_millis, micros, parse_instant
+from tidegust.operators.rules import (
+    MAX_DETECTIONS,
+    Rule,
+    readings_in_reach,
+    require_distinct_kinds,
+    valid_rules,
 )
-_CALENDAR_VERSIONS = 8
+from tidegust.runtime import Metrics, local_frame, materialize
+from tidegust.schemas import EVENT_COLUMNS
+from tidegust.sources.files import Folder
+from tidegust.sources.snapshots import Incoming, Progress
+from tidegust.sources.tables import Tables
+from tidegust.streaming import seams
+from tidegust.streaming.hits import changed_hits
+from tidegust.streaming.job import StreamJob
+from tidegust.streaming.tallies import TalliedEvents, retallied, with_event
+
+# The longest duration there is.
+WHOLE_HISTORY = "99999d"
+
+_RULES = (
+    "rule_id bigint, is_rate boolean, step bigint, threshold double, event_type string, "
+    "event_classification string, measure string, measure_name string"
+)
+_SETTINGS_FILE = "settings.txt"
+_OUTLINE_VERSIONS = 8
+
 
+class RuleStream(StreamJob):
+    """Keeps the events of a list of rules current, in one event table.
 
-class DetectorStream(BinStream):
-    """Keeps a detector's events current along with the bins. Takes ``BinStream``'s options too."""
+    ``rules`` may be a hand-kept table, whose invalid rows are logged and skipped. The lookbacks
+    end at ``as_of``. By default that is the present, which moves on: they begin as of the job's
+    first start, and every later reading counts. An event's version is that time in milliseconds
+    plus the number of the batch that last changed it.
 
-    EVENT_SCHEMA: str
+    The state belongs to the rules and the as-of time, so a restart with others is refused.
+    """
 
     def __init__(
-        self, spark: SparkSession, folder: str, catalog: Catalog, threshold: float | str, **binning
+        self,
+        spark: SparkSession,
+        folder: str,
+        catalog: Catalog,
+        rules: DataFrame | Iterable[Rule],
+        as_of: Instant = None,
+        period: str = "day",
+        buckets: int | None = None,
     ):
-        super().__init__(spark, folder, catalog, **binning)
-        self.threshold = parse_threshold(threshold)
-        self.events = self.table("events", self.EVENT_SCHEMA, F.timestamp_millis("x"))
-        self.calendar = self.table("calendar", _CALENDAR)
-
-    @abstractmethod
-    def daily_rows(self, steps: DataFrame) -> DataFrame:
-        """What the detector keeps for each series and day ``x`` of these steps."""
-
-    @abstractmethod
-    def store(self, periods: set[str], days: DataFrame, rows: DataFrame) -> None:
-        """Make ``rows`` the result of these series' ``days``, which lie in ``periods``."""
-
-    def qualifying_days(self, rows: DataFrame) -> DataFrame:
-        """Of some daily rows, those that a later day's result reaches back to."""
-        return rows.limit(0)
+        rules = valid_rules(rules, catalog) if isinstance(rules, DataFrame) else rules
+        self.rules = sorted(rules, key=lambda rule: rule.rule_id)
+        require_distinct_kinds(self.rules)
+        if len({rule.rule_id for rule in self.rules}) < len(self.rules):
+            raise ValueError("two rules have the same id")
+        if len(self.rules) > MAX_DETECTIONS:
+            raise ValueError(f"one job follows at most {MAX_DETECTIONS} rules; start several")
+        super().__init__(spark, folder, catalog.only(*(r.measure for r in self.rules)), period)
+
+        self.end = None if as_of in (None, "now") else parse_instant(as_of)
+        self.events = TalliedEvents(spark, f"{self.folder}/events", period, buckets=buckets)
+        self.outlines = seams.OutlineTable(spark, f"{self.folder}/outlines", buckets)
+
+    @cached_property
+    def as_of(self) -> datetime:
+        """Where the lookbacks are counted from. The first start stores it, with the settings."""
+        sources = sorted(
+            (each.measure, each.table_name, each.series_column, each.measure_name, each.value_column)
+            for each in self.catalog
+        )
+        settings = json.dumps([self.end, *map(astuple, self.rules), *sources], default=str)
+        notes = Folder(self.spark, self.folder)
+        if _SETTINGS_FILE not in notes.names():
+            notes.publish(_SETTINGS_FILE, f"{parse_instant(self.end).isoformat()}\n{settings}")
+        as_of, stored = notes.read(_SETTINGS_FILE).split("\n")
+        if stored != settings:
+            raise ValueError(f"{self.folder} follows other rules, sources or times; use a new one")
+        return parse_instant(as_of)
+
+    def source(self, streams: Tables) -> DataFrame:
+        readings = readings_in_reach(streams, self.catalog, self.rules, self.as_of, self.end)
+        return changed_hits(readings, self.rules, self.as_of, self.end)
 
     def apply(self, batch: DataFrame, progress: Progress) -> None:
-        totals = materialize(self.totals_of(batch))
-        _, (reach, periods) = side_by_side(
-            self.spark, [partial(self.add_totals, totals, progress), partial(self._reach, totals)]
-        )
-        if not periods:
-            return
-        stored = self.bins.read(periods).withColumn("x", _day())
-        bins = join_on(stored, _days(reach, "needed"), _DAY_KEY)
-        steps = steps_from_totals(merge_totals(bins), self.grid).withColumn("x", _day())
-        rows = self.daily_rows(join_on(steps, _days(reach, "stepped"), _DAY_KEY).drop("x"))
-        redone = _days(reach, "redone")
-        rows = materialize(join_on(rows, redone, _DAY_KEY))
-        side_by_side(
-            self.spark,
-            [
-                partial(self.store, periods, redone, rows),
-                partial(self._update_calendar, reach, rows, max(progress.values())),
-            ],
-        )
+        is_hit, batch_no = F.col("sign") != 0, max(progress.values())
+        outlined = Metrics(buckets=F.collect_set(F.when(~is_hit, self.outlines.partition)))
+        hit = Metrics(n=F.count_if(is_hit), days=F.collect_set(F.when(is_hit, self.events.partition)))
+        # Computing the batch commits its state, so a batch that is delivered again needs it too.
+        changes = self._adopted(materialize(hit.on(with_event(outlined.on(batch), self._rules))))
+        outlines = seams.outlines_of(changes.withColumn("series_id", F.col("device")), batch_no)
+
+        if not self.events.has_reached(progress):
+            hits = Incoming(changes.where(is_hit), hit["n"], set(hit["days"]))
+            if outlined["buckets"]:
+                known = self.outlines.read(outlined["buckets"])
+                at_seams = seams.seam_changes(known, outlines, self._rules)
+                hits += self.events.incoming(with_event(at_seams, self._rules))
+            if hits.count:
+                version = epoch_millis(self.as_of) + batch_no
+                self.events.merge(hits, partial(retallied, self._rules, version), progress)
+
+        # The outlines go last: after a stop in between, the old ones still show what changed.
+        if outlined["buckets"] and not self.outlines.has_reached(progress):
+            self.outlines.append(outlines, progress)
+            self.outlines.compact(_OUTLINE_VERSIONS, seams.latest_outlines)
 
     def read(self) -> DataFrame:
-        return self.events.read()
-
-    def _reach(self, totals: DataFrame) -> tuple[DataFrame, set[str]]:
-        """Per touched series, ever wider lists of days, and the periods that they lie in.
-
-        Which bins qualify can change on ``dirty`` days, and the result on ``redone`` ones. That
-        takes the steps of the ``stepped`` days, which take the bins of the ``needed`` ones.
-        """
-        touched = totals.groupBy(*SERIES_KEY).agg(F.collect_set(_day()).alias("touched"))
-        known = join_on(touched, _latest(self.calendar.read()), SERIES_KEY, "left")
-        reach = materialize(
-            known.withColumn("observed", F.coalesce("observed", F.array()))
-            .withColumn("qualifying", F.coalesce("qualifying", F.array()))
-            .withColumn("days", F.array_union("observed", "touched"))
-            .withColumn("dirty", F.array_union("touched", _after("touched", "days")))
-            .withColumn("settled", F.array_except("qualifying", "dirty"))
-            .withColumn("redone", F.array_union("dirty", _after("dirty", "settled")))
-            .withColumn("stepped", F.array_union("redone", _before("dirty", "settled")))
-            .withColumn("needed", F.array_union("stepped", _before("stepped", "days")))
-        )
-        return reach, self.events.partitions_of(_days(reach, "needed"))
-
-    def _update_calendar(self, reach: DataFrame, rows: DataFrame, batch_no: int) -> None:
-        days = self.qualifying_days(rows)
-        found = days.groupBy(*SERIES_KEY).agg(F.collect_set("x").alias("found"))
-        observed = F.sort_array("days")
-        qualifying = F.sort_array(F.array_union("settled", F.coalesce("found", F.array())))
-        changed = (
-            join_on(reach, found, SERIES_KEY, "left")
-            .where((observed != F.col("observed")) | (qualifying != F.col("qualifying")))
-            .withColumns({"observed": observed, "qualifying": qualifying})
-            .withColumn("batch", F.lit(batch_no).cast("bigint"))
-        )
-        if not changed.isEmpty():
-            self.calendar.append(changed)
-            self.calendar.compact(_CALENDAR_VERSIONS, _latest)
-
-
-class RateStream(DetectorStream):
-    """Keeps each series' rate-of-change events current."""
-
-    EVENT_SCHEMA = f"measure string, series_id string, x bigint, y double, {_PARMS}"
-
-    def daily_rows(self, steps: DataFrame) -> DataFrame:
-        return detectors.rate_days(steps.where(detectors.is_rising(self.threshold)), SERIES_KEY)
-
-    def store(self, periods: set[str], days: DataFrame, rows: DataFrame) -> None:
-        changed, events = revised(self.events, periods, days, rows)
-        if changed:
-            self.events.replace(changed, events)
-
-
-class SustainedStream(DetectorStream):
-    """Keeps the network-wide sustained events current.
-
-    Each series' share of a day is stored, so that untouched series need not be recomputed.
-    """
-
-    EVENT_SCHEMA = f"measure string, x bigint, y double, duration_seconds bigint, {_PARMS}"
+        return self.events.read().select("rule_id", *EVENT_COLUMNS)
+
+    @cached_property
+    def _rules(self) -> DataFrame:
+        rows = [
+            (
+                rule.rule_id,
+                rule.detector == "rate",
+                micros(rule.bin_width),
+                rule.threshold,
+                *rule.event_kind,
+                self.catalog[rule.measure].measure_name,
+            )
+            for rule in self.rules
+        ]
+        return F.broadcast(local_frame(self.spark, rows, _RULES))
+
+    def _adopted(self, frame: DataFrame) -> DataFrame:
+        """The frame in the job's session. That of a stateful stream has adaptive execution off."""
+        return local_frame(self.spark, [], frame.schema.toDDL()).union(frame)
+
+
+class _DetectorStream(RuleStream):
+    """One detector on each measure of a catalog, read as chart points."""
+
+    DETECTOR: str
+    EVENT_TYPE: str
+    COLUMNS: tuple[str, ...]
 
     def __init__(
-        self, spark: SparkSession, folder: str, catalog: Catalog, threshold: float | str, **binning
+        self,
+        spark: SparkSession,
+        folder: str,
+        catalog: Catalog,
+        threshold: float | str,
+        bin_width: Duration = "1h",
+        lookback: Duration = WHOLE_HISTORY,
+        **options,
     ):
-        super().__init__(spark, folder, catalog, threshold, **binning)
-        self.shares = self.table(
-            "shares",
-            "measure string, series_id string, x bigint, reading_count bigint, sum_whole double, "
-            "sum_millionths double, duration_seconds bigint",
-            F.timestamp_millis("x"),
-        )
-
-    def daily_rows(self, steps: DataFrame) -> DataFrame:
-        qualifying = detectors.sustained_bins(steps, self.grid, self.threshold)
-        return detectors.day_totals(qualifying, SERIES_KEY)
+        settings = (bin_width, lookback, threshold, self.EVENT_TYPE, "high")
+        rules = [
+            Rule(number, self.DETECTOR, measure, *settings)
+            for number, measure in enumerate(catalog.names, 1)
+        ]
+        super().__init__(spark, folder, catalog, rules, **options)
 
-    def qualifying_days(self, rows: DataFrame) -> DataFrame:
-        return rows
-
-    def store(self, periods: set[str], days: DataFrame, rows: DataFrame) -> None:
-        changed, shares = revised(self.shares, periods, days, rows)
-        if not changed:
-            return
-        totals = shares.groupBy("measure", "x").agg(
-            *Total.merged().columns(), F.sum("duration_seconds").alias("duration_seconds")
-        )
-        # The events go first: after a stop between the two, the shares still show what changed.
-        self.events.replace(changed, detectors.sustained_points(totals, ["measure"]))
-        self.shares.replace(changed, shares)
-
-
-def _day() -> Column:
-    return day_millis("bin_start")
-
-
-def _days(reach: DataFrame, name: str) -> DataFrame:
-    return reach.select(*SERIES_KEY, F.explode(name).alias("x"))
+    def read(self) -> DataFrame:
+        points = self.events.read().withColumns({"x": F.unix_millis("time"), "y": F.col("value")})
+        return points.select(*self.COLUMNS, "event_parm1", "event_parm2")
 
 
-def _after(days: str, among: str) -> Column:
-    nearest = F.transform(days, lambda day: F.array_min(F.filter(among, lambda x: x > day)))
-    return F.array_compact(nearest)
+class SustainedStream(_DetectorStream):
+    """Keeps the network-wide sustained events current. Takes ``RuleStream``'s options too."""
 
+    DETECTOR, EVENT_TYPE = "sustained", "threshold"
+    COLUMNS = ("measure", "x", "y", "duration_seconds")
 
-def _before(days: str, among: str) -> Column:
-    nearest = F.transform(days, lambda day: F.array_max(F.filter(among, lambda x: x < day)))
-    return F.array_compact(nearest)
 
+class RateStream(_DetectorStream):
+    """Keeps each series' rate-of-change events current. Takes ``RuleStream``'s options too."""
 
-def _latest(calendar: DataFrame) -> DataFrame:
-    newest = F.max_by(F.struct("observed", "qualifying", "batch"), "batch").alias("newest")
-    return calendar.groupBy(*SERIES_KEY).agg(newest).select(*SERIES_KEY, "newest.*")
+    DETECTOR, EVENT_TYPE = "rate", "rateofchange"
+    COLUMNS = ("measure", "series_id", "x", "y")
