@@ -1,6 +1,8 @@
 """Counts from the shared trie against trying every spelling, and against a unigram tokenizer."""
 
 import math
+import tracemalloc
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given
@@ -10,15 +12,9 @@ from tokenizers.models import Unigram
 
 from tests.llm.corpus import documents_frame, odd_documents
 from tests.support import tuples
-from tidegust.llm import queries
+from tidegust.llm import queries, unigram_trie
 from tidegust.llm.encoding import tokenizer_file
-from tidegust.llm.token_counts import (
-    WORD_MARKER,
-    PrefixTrie,
-    UnigramVocabulary,
-    count_tokens,
-    token_totals,
-)
+from tidegust.llm.token_counts import WORD_MARKER, UnigramVocabulary, count_tokens, token_totals
 
 PIECES = {"a": -2.0, "b": -2.1, "c": -3.3, "ab": -3.07, "bc": -2.53, "abca": -4.011, "cc": -7.9}
 
@@ -46,19 +42,33 @@ def spellings(word):
         yield from ([piece, *rest] for rest in spellings(word[len(piece) :]))
 
 
-@given(st.lists(st.text("abc", max_size=9)), st.sampled_from([5, 1000]))
-def test_each_word_gets_its_most_probable_spelling(words, max_nodes):
-    trie = PrefixTrie(UnigramVocabulary(PIECES), max_nodes)
-    for word in words:
+@given(st.lists(st.text("abc", max_size=9)), st.sampled_from([0, 4, 64]))
+def test_each_word_gets_its_most_probable_spelling(words, levels_in_trie):
+    with patch.object(unigram_trie, "_SHALLOW_LEVELS", levels_in_trie):
+        found = UnigramVocabulary(PIECES).speller().spell(words)
+    for word, tokens, log_probability in zip(words, found.tokens, found.scores, strict=True):
         score, count = max((math.fsum(map(PIECES.get, s)), len(s)) for s in spellings(word))
-        assert trie.insert(word) == (count, pytest.approx(score))
-
-
-def test_prefixes_are_shared_and_unknown_characters_and_ties_are_settled():
-    trie = PrefixTrie(UnigramVocabulary({"a": -1.0, "aa": -2.0}))
-    assert [trie.insert(word)[0] for word in ("aa", "aaa", "a", "aa東")] == [1, 2, 1, 4]
-    assert len(trie) == 4
-    assert PrefixTrie(UnigramVocabulary(PIECES, byte_fallback=False)).insert("a東")[0] == 2
+        assert (tokens, log_probability) == (count, pytest.approx(score))
+
+
+@pytest.mark.parametrize(("levels_in_trie", "n_nodes"), [(64, 4), (0, 0)])
+def test_prefixes_are_shared_and_unknown_characters_and_ties_are_settled(
+    monkeypatch, levels_in_trie, n_nodes
+):
+    monkeypatch.setattr(unigram_trie, "_SHALLOW_LEVELS", levels_in_trie)
+    found = UnigramVocabulary({"a": -1.0, "aa": -2.0}).speller().spell(["aa", "aaa", "a", "aa東"])
+    assert (found.tokens.tolist(), found.n_nodes) == ([1, 2, 1, 4], n_nodes)
+    assert UnigramVocabulary(PIECES, byte_fallback=False).speller().spell(["a東"]).tokens == [2]
+    assert UnigramVocabulary({}).speller().spell(["aé🙂"]).tokens == [7]
+
+
+def test_a_long_word_takes_no_memory_of_its_own():
+    speller, word = UnigramVocabulary(PIECES).speller(), "abca" * 25_000
+    tracemalloc.start()
+    found = speller.spell([word])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found.tokens == [25_000] and peak < len(word) / 2
 
 
 def test_odd_rows_and_totals(spark, vocabulary, plain_count):

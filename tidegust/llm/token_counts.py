@@ -1,14 +1,13 @@
 """Counting tokens under a unigram model, without producing the tokens.
 
 A text is split at spaces into *pre-tokens*, each led by the word marker. Its tokens are the most
-probable way to spell each pre-token with the vocabulary's pieces. The best spelling of a prefix
-does not depend on what follows, so in a trie of the pre-tokens it is worked out once per node.
+probable way to spell each pre-token with the vocabulary's pieces. A task finds the distinct
+pre-tokens of a few megabytes of text at a time, and ``unigram_trie`` spells those.
 """
 
 from __future__ import annotations
 
 import math
-from array import array
 from collections.abc import Mapping
 
 import numpy as np
@@ -19,15 +18,12 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tidegust.llm.tasks import Columns, byte_strings, per_text, text_bytes
+from tidegust.llm.unigram_trie import Speller
 
 WORD_MARKER = "▁"
 
-# A worker starts a new trie beyond this size, about 100 MB. That changes no count.
-MAX_TRIE_NODES = 700_000
-
 # How much less likely than the rarest piece a character outside the vocabulary is, in nats.
 _UNKNOWN_PENALTY = 10.0
-_CODE_POINT_BITS = 21
 _RUN_BYTES = 4 << 20
 
 
@@ -63,65 +59,18 @@ class UnigramVocabulary:
             scores = {piece: -math.log(rank * harmonic) for rank, piece in enumerate(ranked, 1)}
         return cls(scores, any(map(model.is_byte, numbers)))
 
-
-class PrefixTrie:
-    """The pre-tokens met so far. A node holds its prefix's best score and its number of tokens."""
-
-    def __init__(self, vocabulary: UnigramVocabulary, max_nodes: int = MAX_TRIE_NODES):
-        pieces = vocabulary.log_probabilities
-        # Every ending of a piece, so that the search for pieces ending at a node can stop early.
-        endings = {piece[start:]: -math.inf for piece in pieces for start in range(len(piece))}
-        self._endings = endings | pieces
-        self._unknown = min(pieces.values(), default=0.0) - _UNKNOWN_PENALTY
-        self._byte_fallback, self._max_nodes = vocabulary.byte_fallback, max_nodes
-        self._clear()
-
-    def __len__(self) -> int:
-        return len(self._children)
-
-    def insert(self, word: str) -> tuple[int, float]:
-        """The number of tokens of a pre-token, and their log probability."""
-        if len(self._children) > self._max_nodes:
-            self._clear()
-        children, node, path = self._children, 0, [0]
-        for code_point in map(ord, word):
-            edge = node << _CODE_POINT_BITS | code_point
-            node = children.get(edge)
-            if node is None:
-                node = children[edge] = self._add_node(word, path)
-            path.append(node)
-        return self._tokens[node], self._scores[node]
-
-    def _add_node(self, word: str, path: list[int]) -> int:
-        """Extend the best of the ancestors on ``path`` by the piece that reaches the new node."""
-        endings, scores, end = self._endings, self._scores, len(path)
-        best, origin, added = -math.inf, path[-1], 1
-        last = word[end - 1]
-        if endings.get(last, best) == best:
-            best = scores[origin] + self._unknown
-            added = len(last.encode()) if self._byte_fallback else 1
-        for start in range(end - 1, -1, -1):
-            score = endings.get(word[start:end])
-            if score is None:
-                break
-            score += scores[path[start]]
-            if score >= best:
-                best, origin, added = score, path[start], 1
-        scores.append(best)
-        self._tokens.append(self._tokens[origin] + added)
-        return len(scores) - 1
-
-    def _clear(self) -> None:
-        self._children: dict[int, int] = {}
-        self._scores, self._tokens = array("d", [0.0]), array("q", [0])
+    def speller(self) -> Speller:
+        unknown = min(self.log_probabilities.values(), default=0.0) - _UNKNOWN_PENALTY
+        return Speller(self.log_probabilities, unknown, self.byte_fallback)
 
 
 def count_tokens(documents: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
     """Report ``doc_id``, ``n_bytes``, ``n_pretokens``, ``n_tokens`` and ``log_probability``.
 
     A null or empty text counts zero throughout. Of equally probable spellings, that with the
-    longer last piece counts. Repeated rows and null ids each get their row. Nothing is shuffled:
-    each worker grows its own trie.
+    longer last piece counts. Repeated rows and null ids each get their row, an empty table gives
+    none, and other columns are ignored. A text of any length is counted whole, even one without
+    spaces, in a few times its own size. Nothing is shuffled.
     """
     counts = _counts(documents, vocabulary).alias("counts")
     return documents.select("doc_id", counts).select("doc_id", "counts.*")
@@ -135,28 +84,31 @@ def token_totals(documents: DataFrame, vocabulary: UnigramVocabulary, *by: str)
 
 
 def _counts(documents: DataFrame, vocabulary: UnigramVocabulary) -> Column:
-    shared = documents.sparkSession.sparkContext.broadcast(PrefixTrie(vocabulary))
+    shared = documents.sparkSession.sparkContext.broadcast(vocabulary.speller())
     fields = "n_bytes long, n_pretokens long, n_tokens long, log_probability double"
     return per_text(
         lambda texts: _count(texts, shared.value), fields, text_bytes(), run_bytes=_RUN_BYTES
     )
 
 
-def _count(texts: list[bytes], trie: PrefixTrie) -> Columns:
-    marker = WORD_MARKER.encode()
-    spaced = pa.array([text.replace(marker, b" ") or None for text in texts], pa.large_binary())
-    split = pc.split_pattern(spaced, b" ")
-    pretokens = split.flatten().dictionary_encode()
-    distinct = byte_strings(pretokens.dictionary)
-    terminals = np.fromiter(
-        (trie.insert(WORD_MARKER + word.decode(errors="replace")) for word in distinct),
-        [("tokens", np.int64), ("score", np.float64)],
-        len(distinct),
-    )
-    owner, index = pc.list_parent_indices(split).to_numpy(), pretokens.indices.to_numpy()
+def _count(texts: list[bytes], speller: Speller) -> Columns:
+    owner, index, distinct = _pretokens(texts)
+    terminals = speller.spell(distinct)
     return {
         "n_bytes": [len(text) for text in texts],
         "n_pretokens": np.bincount(owner, minlength=len(texts)),
-        "n_tokens": np.bincount(owner, terminals["tokens"][index], len(texts)).astype(np.int64),
-        "log_probability": np.bincount(owner, terminals["score"][index], len(texts)).astype(float),
+        "n_tokens": np.bincount(owner, terminals.tokens[index], len(texts)).astype(np.int64),
+        "log_probability": np.bincount(owner, terminals.scores[index], len(texts)).astype(float),
     }
+
+
+def _pretokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """Each pre-token's text and its place among the distinct ones, and those with their marker."""
+    marker = WORD_MARKER.encode()
+    spaced = (text.replace(marker, b" ") or None for text in texts)
+    split = pc.split_pattern(pa.array(spaced, pa.large_binary()), b" ")
+    owner, encoded = pc.list_parent_indices(split).to_numpy(), split.flatten().dictionary_encode()
+    del split
+    index, distinct = encoded.indices.to_numpy(), byte_strings(encoded.dictionary)
+    del encoded
+    return owner, index, [WORD_MARKER + word.decode(errors="replace") for word in distinct]
