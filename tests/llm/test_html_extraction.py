@@ -1,7 +1,9 @@
 """Main-text extraction from made-up pages, and from the sample against a plain cut."""
 
 import html
+import random
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given
@@ -12,7 +14,7 @@ from tests.llm.corpus import CLASHING
 from tests.support import records, tuples
 from tidegust.llm import queries
 from tidegust.llm.html_blocks import Page
-from tidegust.llm.html_extraction import extract_main_text
+from tidegust.llm.html_extraction import extract_main_text, winning_paths
 from tidegust.operators import joins
 from tidegust.runtime import local_frame
 
@@ -23,12 +25,37 @@ FURNITURE = (
     "<form><label>Search</label></form><footer>Footer</footer><div hidden>Hidden</div>"
     '<script>t = "</p><p>code"</script><style>p {}</style><!-- <p>old</p> -->'
 )
+STORY, TOLD = f"<h2>Title</h2><p>{LONG}</p><p>End</p>", f"Title\n{LONG}\nEnd"
+BODY = f'<div class="row"><div class="body"><p>{LONG}</p><p>End</p></div></div>'
+TOPICS = ["related-work", "social-history", "binary-search"]
+
+# Ordinary markup whose names suggest furniture, and furniture whose names are run together.
+MISLEADING = [
+    (f'<article class="post comments-open">{STORY}</article>', TOLD),
+    (f'<article class="post sponsored">{STORY}</article>', TOLD),
+    (f'<div class="layout sidebar-left"><article>{STORY}</article></div>', TOLD),
+    (f'<div class="layout sidebar-left"><div>{STORY}</div><div class=sidebar><p>Me</div></div>', TOLD),
+    (f'<form id="page"><div>{STORY}<div class="newsletter-signup"><p>Join</div></div></form>', TOLD),
+    (
+        f"<article>{STORY}{''.join(f'<section id={t}><p>{t}</section>' for t in TOPICS)}"
+        '<section id="related-posts"><p>More</section></article>',
+        "\n".join([TOLD, *TOPICS]),
+    ),
+    (f"<main><header><h1>Title</h1></header>{BODY}</main>", TOLD),
+    (f"<div><h2>Title</h2><p>Lead</p>{BODY}</div>", f"Title\nLead\n{LONG}\nEnd"),
+    (f'<div><div class="lead">Lead</div>{BODY}</div>', f"Lead\n{LONG}\nEnd"),
+    (f'<div class="brand"><h1>Site</h1></div>{BODY}', f"{LONG}\nEnd"),
+    (
+        f'<article>{STORY}<div class="commentList"><p>a</div><p id="cookieBanner">b</p>'
+        '<div class="adSlot">c</div></article>',
+        TOLD,
+    ),
+    ('<div class="sidebar"><p>About me</p></div><article class="comment"><p>First</article>', ""),
+]
 
 
 def main_text(markup):
-    page = Page(markup)
-    path = page.best_path()
-    return page.text_at(path) if path else ""
+    return Page(markup).main_text()[0]
 
 
 def pages_frame(spark, rows):
@@ -53,6 +80,7 @@ def pages_frame(spark, rows):
         ('<div><div class="entry-header"><h2>T</h2></div><p>Body text</div>', "T\nBody text"),
         ("<p>Body<script>never closed", "Body"),
         pytest.param("<div>" * 20_000 + "deep", "deep", id="deeply nested"),
+        *((FURNITURE + markup + FURNITURE, text) for markup, text in MISLEADING),
     ],
 )
 def test_one_page(markup, expected):
@@ -90,6 +118,31 @@ def test_a_hosts_pages_outvote_a_misleading_one(spark, monkeypatch, broadcast_by
     ]
 
 
+def test_misleading_pages_and_section_fronts_through_the_query(spark, tmp_path):
+    intro = '<div class="intro"><p>Welcome</p></div>'
+    front, article = f"{intro}<ul><li><a href=/a>Read</a></ul>", f"{intro}<article>{STORY}</article>"
+    cases = [(f"//{number}.example/", *case) for number, case in enumerate(MISLEADING)]
+    cases += [("//news.example/", front, "Welcome")] * 6
+    cases += [("//news.example/", f"{intro}<div class=text>{STORY}</div>", TOLD)] * 4
+    cases += [("//rare.example/", front, "Welcome")] * 9 + [("//rare.example/", article, TOLD)]
+    rows = [(number, url, markup) for number, (url, markup, _) in enumerate(cases)]
+    pages_frame(spark, rows).write.parquet(f"{tmp_path}/pages.parquet")
+    found = tuples(queries.page_texts(spark, str(tmp_path)), "page_id", "text")
+    assert found == [(number, text) for number, (*_, text) in enumerate(cases)]
+
+
+def test_the_vote_equals_a_plain_count(spark):
+    rng = random.Random(6)
+    ballots = [(f"h{rng.randrange(12)}", rng.choice("aaabbcde")) for _ in range(150)]
+    rows = [(0, f"//{host}/", f'<div class="{name}"><p>{LONG}</div>') for host, name in ballots]
+    expected = []
+    for host in sorted({host for host, _ in ballots}):
+        votes = Counter(name for own, name in ballots if own == host)
+        won = sorted((-count, name) for name, count in votes.items() if 4 * count >= votes.total())
+        expected.append((host, votes.total(), "\n".join(f"body>div.{name}" for _, name in won)))
+    assert tuples(winning_paths(pages_frame(spark, rows), min_share=0.25)) == expected
+
+
 def test_odd_rows(spark):
     rows = [
         (None, None, None),
@@ -101,7 +154,7 @@ def test_odd_rows(spark):
     ]
     frame = pages_frame(spark, rows)
     assert tuples(extract_main_text(frame), "page_id", "n_chars") == [
-        (None, 0), (1, 0), (2, 1), (2, 1), (3, 249_999), (4, 1), (5, 6)
+        (None, 0), (1, 0), (2, 1), (2, 1), (3, 249_999), (4, 6), (5, 6)
     ]
     assert tuples(extract_main_text(frame.limit(0))) == []
 

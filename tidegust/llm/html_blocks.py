@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
@@ -28,22 +29,41 @@ _FRAME = {"html", "head", "body"}
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}}
 _CLOSES |= {"th": {"td", "th"}, "tr": {"td", "th", "tr"}}
 
-# Tags, and words in class, id and role, that mark the furniture around an article.
-_FURNITURE_TAGS = set("aside button dialog footer form header menu nav select svg template".split())
+# Tags, and words in class, id and role, that mark the furniture around an article. Those of the
+# layout are also found on what wraps the whole page, as in "layout sidebar-left".
+_FURNITURE_TAGS = set("aside button dialog footer header menu nav select svg template".split())
 _FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog footer header masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies search share "
-    "sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement adverts alert breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies dialog newsletter notice pagination popup "
+    "promo related replies share social sponsor sponsored subscribe".split()
 )
-# A header with one of these words is the article's own, and holds its title.
+_LAYOUT_TAGS = {"form"}
+_LAYOUT_WORDS = set(
+    "banner footer header masthead menu modal nav navbar navigation search sidebar toolbar "
+    "widget".split()
+)
+_MARKING_TAGS, _MARKING_WORDS = _FURNITURE_TAGS | _LAYOUT_TAGS, _FURNITURE_WORDS | _LAYOUT_WORDS
+# Words that add no meaning to a name. A section whose id has any other is named after its topic.
+_FILLER_WORDS = set(
+    "area articles bar block box container content inner left links list main posts reader right "
+    "section site slot stories top user wrap wrapper".split()
+)
+# A header or article with one of these words is the story's own.
 _STORY_WORDS = {"article", "entry", "post", "story"}
+# These, like a main heading, mark where a story opens.
+_OPENING_WORDS = {"headline", "lead", "lede", "standfirst", "subtitle"}
 # Class names that describe the page rather than the element, as in "has-sidebar".
 _STATE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
+_STATE_SUFFIXES = ("-accepted", "-allowed", "-closed", "-disabled", "-enabled", "-free", "-open")
 
 # A container's score is its text outside links, plus this share of each inner container's.
 _INNER_SHARE = 0.6
 _ARTICLE_BONUS, _TITLE_BONUS = 3.0, 1.75
+# What is left of the score within an element that may be furniture or may wrap the page.
+_DOUBT = 0.25
+
+# A title and a lead beside the body are looked for this far up, and may be this long.
+_OPENING_LEVELS, _OPENING_CHARS = 3, 1000
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*+>?
@@ -51,6 +71,7 @@ _MARKUP = re.compile(
     | <(/?)([a-z][^\s/>]*+) ((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+) (?:>|\Z)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
+_CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 
@@ -62,14 +83,33 @@ class _Element:
     path: int
     is_container: bool = False
     is_furniture: bool = False
+    # As furniture, it may still wrap an article; or even plain paragraphs, if its name is unclear.
+    may_wrap: bool = False
+    is_unclear: bool = False
+    # How far a score counts here: 1 outside all furniture, and 0 where no story can be.
+    trust: float = 1.0
     is_article: bool = False
     in_article: bool = False
+    in_main: bool = False
     in_link: bool = False
+    in_opening: bool = False
     block_tag: str = ""
     prose: int = 0
     score: float = 0.0
     has_title: bool = False
     has_main: bool = False
+    has_article: bool = False
+    has_paragraph: bool = False
+
+
+@dataclass(frozen=True, slots=True)
+class _StartTag:
+    step: str
+    marks: frozenset[str]
+    may_wrap: bool
+    is_unclear: bool
+    is_article: bool
+    is_opening: bool
 
 
 class Page:
@@ -83,19 +123,15 @@ class Page:
         self._elements = [_Element(None, "body", 0, is_container=True)]
         self._paths: dict[tuple[int, str], int] = {}
         self._texts: list[tuple[int, _Element, str]] = []
+        self._containers: dict[int, list[_Element]] = defaultdict(list)
+        self._scores: dict[int, float] = defaultdict(float)
         self._read(html)
         self._score()
 
     def best_path(self) -> str | None:
         """The path whose containers score highest, or ``None`` if the page has no prose."""
-        scores = defaultdict(float)
-        for element in self._shown(self._elements[:1]):
-            if element.is_container:
-                bonus = _TITLE_BONUS if element.has_title and element.parent else 1.0
-                bonus *= _ARTICLE_BONUS if element.is_article else 1.0
-                scores[element.path] += element.score * bonus
-        path = max(scores, key=scores.get)
-        if not scores[path]:
+        path = max(self._scores, key=self._scores.get)
+        if not self._scores[path]:
             return None
         origins, steps = list(self._paths), []
         while path:
@@ -103,17 +139,61 @@ class Page:
             steps.append(step)
         return ">".join(["body", *reversed(steps)])
 
+    def main_text(self, winners: Sequence[str] = ()) -> tuple[str, str | None]:
+        """The text and its path: of the ``winners`` with text here, the one that scores highest.
+
+        The page's own best path is taken if there is none. It is also taken if it is a single
+        article and the winner holds neither an article nor a title, like a box on every page.
+        """
+        own = self.best_path()
+        for path in sorted(winners, key=lambda path: -self._scores.get(self._number(path), 0)):
+            is_story = any(root.has_article or root.has_title for root in self._roots(path))
+            if not is_story and own and [root.is_article for root in self._roots(own)] == [True]:
+                break
+            if text := self.text_at(path):
+                return text, path
+        return self.text_at(own) if own else "", own
+
     def text_at(self, path: str) -> str:
-        """The blocks in the containers with this path, without furniture, one per line."""
+        """The blocks in this path's containers and their opening, less furniture, one per line."""
+        if not (roots := self._roots(path)):
+            return ""
+        shown = self._shown(roots)
+        places = [at for at, (_, element, _) in enumerate(self._texts) if element in shown]
+        entries = [self._texts[at] for at in (*self._opening(roots[0], places), *places)]
+        blocks = groupby(entries, itemgetter(0))
+        lines = (" ".join("".join(map(itemgetter(2), block)).split()) for _, block in blocks)
+        return "\n".join(filter(None, lines))
+
+    def _number(self, path: str) -> int:
         number = 0
         for step in path.split(">")[1:]:
             number = self._paths.get((number, step), -1)
-        roots = [e for e in self._shown(self._elements[:1]) if e.is_container and e.path == number]
-        # Containers without a class share their path with any sibling, such as a row of links.
-        shown = self._shown([root for root in roots if root.score] or roots)
-        blocks = groupby((entry for entry in self._texts if entry[1] in shown), itemgetter(0))
-        lines = (" ".join("".join(map(itemgetter(2), block)).split()) for _, block in blocks)
-        return "\n".join(filter(None, lines))
+        return number
+
+    def _roots(self, path: str) -> list[_Element]:
+        """Containers without a class share their path with any sibling, such as a row of links."""
+        roots = self._containers.get(self._number(path), [])
+        return [root for root in roots if root.score] or roots
+
+    def _opening(self, root: _Element, places: list[int]) -> list[int]:
+        """The texts from a title or lead that stands beside a body up to that body's ``places``."""
+        is_headed = root.is_article and any(self._texts[at][1].in_opening for at in places)
+        if root.has_title or is_headed or not places:
+            return []
+        for _ in range(_OPENING_LEVELS):
+            if not (root := root.parent):
+                break
+            shown, opening = self._shown([root]), []
+            for at, (_, element, text) in enumerate(self._texts[: places[0]]):
+                # A heading in a box of its own at the top of the page is the site's name.
+                opens = element.in_opening and not element.in_link and text.strip()
+                if element in shown and (opening or (opens and (root.parent or not element.path))):
+                    opening.append(at)
+            if opening:
+                is_short = sum(len(self._texts[at][2].strip()) for at in opening) <= _OPENING_CHARS
+                return opening if is_short else []
+        return []
 
     def _shown(self, roots: list[_Element]) -> dict[_Element, None]:
         """These elements, and all within them that are not in furniture."""
@@ -152,22 +232,30 @@ class Page:
                 open_tags[tag] += 1
 
     def _open(self, parent: _Element, tag: str, attributes: str) -> _Element:
-        step, marks, is_article = _describe(tag, attributes)
+        start = _describe(tag, attributes)
         element = _Element(parent, tag, parent.path)
         # An article is taken whole, and its own header holds its title.
         if tag in _CONTAINERS and not parent.in_article:
-            element.is_container, element.is_article = True, is_article
-            element.path = self._paths.setdefault((parent.path, step), len(self._paths) + 1)
-        element.is_furniture = bool(marks) and not (parent.in_article and marks == {"header"})
-        element.in_article = parent.in_article or is_article
+            element.is_container, element.is_article = True, start.is_article
+            element.path = self._paths.setdefault((parent.path, start.step), len(self._paths) + 1)
+        if start.marks and not ((parent.in_article or parent.in_main) and start.marks == {"header"}):
+            element.is_furniture = True
+            element.may_wrap, element.is_unclear = start.may_wrap, start.is_unclear
+        element.in_article = parent.in_article or start.is_article
+        element.in_main = parent.in_main or tag == "main"
         element.in_link = parent.in_link or (tag == "a" and "href" in attributes.lower())
+        element.in_opening = parent.in_opening or start.is_opening
         element.block_tag = tag if tag in _BLOCKS else parent.block_tag
         element.has_title, element.has_main = tag == "h1", tag == "main"
+        element.has_article, element.has_paragraph = start.is_article, tag == "p"
         self._elements.append(element)
         return element
 
     def _score(self) -> None:
-        """Sum up from the leaves. What wraps the page's substance is never furniture."""
+        """Sum up from the leaves, then weigh each container by the furniture around it.
+
+        What holds the page's ``main`` element, or its title and most of its text, is no furniture.
+        """
         total = sum(element.prose for element in self._elements)
         for element in self._elements:
             element.score = element.prose
@@ -175,27 +263,57 @@ class Page:
             parent = element.parent
             if element.has_main or (element.has_title and 2 * element.prose > total):
                 element.is_furniture = False
+            if element.may_wrap or not element.is_furniture:
+                parent.has_article |= element.has_article
+                parent.has_paragraph |= element.has_paragraph
             if not element.is_furniture:
                 parent.prose += element.prose
                 parent.score += element.score * (_INNER_SHARE if element.is_container else 1.0)
                 parent.has_title |= element.has_title
                 parent.has_main |= element.has_main
 
+        for element in self._elements:
+            element.trust = element.parent.trust if element.parent else 1.0
+            if element.is_furniture:
+                has_story = element.has_article or (element.is_unclear and element.has_paragraph)
+                element.trust = min(element.trust, _DOUBT * (element.may_wrap and has_story))
+            if element.is_container and element.trust:
+                bonus = _TITLE_BONUS if element.has_title and element.parent else 1.0
+                bonus *= _ARTICLE_BONUS if element.is_article else 1.0
+                self._scores[element.path] += element.score * bonus * element.trust
+                self._containers[element.path].append(element)
+
 
 @lru_cache(maxsize=1024)
-def _describe(tag: str, attributes: str) -> tuple[str, set[str], bool]:
-    """A start tag's step in a path, its signs of furniture, and whether it is an article."""
-    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-    classes = values.get("class", "").split()
-    classes = [name for name in classes if not name.startswith(_STATE_PREFIXES)]
-    # A heading's id is made from its words, and says nothing about its purpose.
-    own_id = "" if re.fullmatch("h[1-6]|a|span", tag) else values.get("id", "")
-    words = re.findall("[a-z]+", " ".join([*classes, own_id, values.get("role", "")]))
-    marks = (_FURNITURE_TAGS & {tag}) | _FURNITURE_WORDS.intersection(words)
-    if _STORY_WORDS.intersection(words):
+def _describe(tag: str, attributes: str) -> _StartTag:
+    """A start tag's step in a path, and what its names say about it."""
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    own_id, classes = (_CAMEL_HUMP.sub("-", values.get(key, "")).lower() for key in ("id", "class"))
+    classes = [
+        name
+        for name in classes.split()
+        if not name.startswith(_STATE_PREFIXES) and not name.endswith(_STATE_SUFFIXES)
+    ]
+    words = set(re.findall("[a-z]+", " ".join([*classes, values.get("role", "").lower()])))
+    # The id of a heading or a section is made from its topic, as in "related-work".
+    id_words = set(re.findall("[a-z]+", own_id))
+    is_topic = "section" in (tag, *classes) and id_words - _MARKING_WORDS - _FILLER_WORDS
+    if not is_topic and not re.fullmatch("h[1-6]|a|span", tag):
+        words |= id_words
+
+    marks = ({tag} & _MARKING_TAGS) | (words & _MARKING_WORDS)
+    is_article = tag == "article" or values.get("itemprop", "").lower() == "articlebody"
+    if is_story := bool(words & _STORY_WORDS):
         marks.discard("header")
-    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        marks.add("hidden")
+    may_wrap = (is_article and is_story) or not (tag in _FURNITURE_TAGS or marks & _FURNITURE_WORDS)
+    if "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", ""):
+        marks, may_wrap = marks | {"hidden"}, False
     names = {re.sub(r"[\d>\s]+", "", name) for name in (f"#{own_id}", *(f".{c}" for c in classes))}
-    is_article = tag == "article" or values.get("itemprop") == "articlebody"
-    return tag + "".join(sorted(names - {"#", "."})), marks, is_article
+    return _StartTag(
+        step=tag + "".join(sorted(names - {"#", "."})),
+        marks=frozenset(marks),
+        may_wrap=may_wrap,
+        is_unclear=not marks & words or bool(words - _MARKING_WORDS - _FILLER_WORDS),
+        is_article=is_article,
+        is_opening=tag in ("h1", "h2") or bool(words & _OPENING_WORDS),
+    )

@@ -23,10 +23,12 @@ def extract_main_text(pages: DataFrame, min_share: float = 0.2) -> DataFrame:
 
     The text has one block per line, with references decoded and white space collapsed, and no
     menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles or comments. A page
-    takes the most voted of its host's winning paths at which it has text, and else its own best.
+    takes that of its host's winning paths which scores best on it, the most voted at a tie, and
+    else its own best; see ``Page.main_text``.
 
     Null or empty ``html`` gives an empty text and a null path. A page without a host in its
-    ``url`` is extracted on its own. Repeated rows all vote, and each gets its row.
+    ``url`` is extracted on its own. Repeated rows all vote, and each gets its row. A page of any
+    length is read whole, an empty table gives no rows, and other columns are ignored.
     """
     pages = pages.select("page_id", "url", "html", _host().alias("host"))
     guided = join_summaries(pages, winning_paths(pages, min_share), ["host"], "n_pages", "left")
@@ -69,15 +71,8 @@ def _vote(htmls: list[bytes]) -> Columns:
 
 
 def _extract(htmls: list[bytes], winners: list[str | None]) -> Columns:
-    texts, paths = [], []
-    for html, lines in zip(htmls, winners):
-        page = Page(html.decode(errors="replace"))
-        for path in (lines or "").splitlines():
-            if text := page.text_at(path):
-                break
-        else:
-            path = page.best_path()
-            text = page.text_at(path) if path else ""
-        texts.append(text)
-        paths.append(path)
-    return {"text": texts, "path": paths}
+    found = [
+        Page(html.decode(errors="replace")).main_text((lines or "").splitlines())
+        for html, lines in zip(htmls, winners)
+    ]
+    return {"text": [text for text, _ in found], "path": [path for _, path in found]}
