@@ -1,5 +1,6 @@
 """Chat layouts and the template. All conversations here are made up for the tests."""
 
+import hashlib
 import json
 import random
 import re
@@ -7,9 +8,15 @@ import re
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import CLASHING, statement_rows
-from tests.support import executed_plan, records, tuples
-from tidegust.llm import queries, statements
-from tidegust.llm.chat_layouts import Layout, Turns, canonical_turns, classify_records
+from tests.support import executed_plan, grouped, records, tuples
+from tidegust.llm import chat_template, queries, statements
+from tidegust.llm.chat_layouts import (
+    Layout,
+    Turns,
+    canonical_turns,
+    classify_records,
+    layout_counts,
+)
 from tidegust.llm.chat_template import (
     conversation_digests,
     format_conversations,
@@ -23,8 +30,21 @@ EXCHANGE = [("user", "Q"), ("assistant", "A")]
 MESSAGES = [{"content": text, "role": role, "name": "n"} for role, text in EXCHANGE]
 
 
+def plain_digests(turns):
+    def digest(texts):
+        return hashlib.sha256("".join(texts).encode()).hexdigest()
+
+    for (conv_id,), own in sorted(grouped(turns, "conv_id").items()):
+        own.sort(key=lambda turn: (turn["turn"], turn["role"], turn["text"]))
+        said = digest(f"{turn['role']}\n{turn['text']}\n" for turn in own)
+        masked = [turn["text"] for turn in own if turn["role"] == "assistant"]
+        yield conv_id, len(own), said, sum(map(len, masked)), digest(masked)
+
+
 def test_each_layout_is_told_by_its_fields(spark):
     speakers = [{"from": "Human", "value": "Q"}, {"from": "gpt", "value": "A"}]
+    parts = [{"type": "text", "text": "A"}, {"type": "image", "url": "u"}, "B", ["nested"]]
+    stray = {"turn": 0, "role": None, "text": None, "prompt": "Q", "response": "A"}
     cases = [
         ({"messages": MESSAGES, "meta": {"prompt": 1}}, "messages", EXCHANGE),
         ({"messages": MESSAGES * 2}, "messages", EXCHANGE * 2),
@@ -38,6 +58,9 @@ def test_each_layout_is_told_by_its_fields(spark):
             "question_answer",
             [("user", "C\n\nQ"), ("assistant", "7")],
         ),
+        ({"messages": [{"role": "bot", "content": parts}]}, "messages", [("assistant", "A\nB")]),
+        ({"messages": [{"role": ["user"], "content": {"k": 1}}]}, "messages", [("", "")]),
+        (stray, "turn_rows", [("", "")]),
         ({"prompt": "Q"}, None, []),
         ([1], None, []),
     ]
@@ -46,6 +69,7 @@ def test_each_layout_is_told_by_its_fields(spark):
 
     classified = tuples(classify_records(frame, "record"), "conv_id", "layout", "fingerprint")
     assert [layout for _, layout, _ in classified] == [*(case[1] for case in cases), None, None]
+    assert tuples(layout_counts(frame, "record"))[0] == (None, 4)
     assert classified[0][2] == classified[1][2] != classified[3][2]
     assert tuples(canonical_turns(frame, "record").drop("layout")) == [
         (number, turn, *said)
@@ -99,6 +123,7 @@ def test_hostile_texts_and_roles_read_back_unchanged(spark):
 def test_odd_rows_and_a_conversation_in_parts(spark):
     rows = [
         (1, None, None, None),
+        (1, None, "user", "unnumbered"),
         *[(1, 0, "assistant", "b")] * 2,
         (1, 0, "assistant", "a"),
         (None, 0, "user", ""),
@@ -107,14 +132,21 @@ def test_odd_rows_and_a_conversation_in_parts(spark):
     ]
     frame = local_frame(spark, rows, TURN_ROWS)
     extras = {name: F.lit("extra") for name in (*CLASHING, "prompt", "layout", "part", "leaves")}
-    formatted = format_conversations(canonical_turns(frame.withColumns(extras)), turns_per_part=100)
-    assert tuples(formatted.where("conv_id = 3"), "part") == [(-1,), (0,), (1,), (2,)]
+    formatted = format_conversations(canonical_turns(frame.withColumns(extras)), part_bytes=4000)
+    assert tuples(formatted.where("conv_id = 3"), "part") == [(0,), (1,), (2,)]
     expected = statement_rows(statements.CONVERSATION_DIGESTS, conversations=frame)
     assert tuples(conversation_digests(formatted).drop("formatted_chars")) == expected
     assert tuples(conversation_digests(format_conversations(canonical_turns(frame.limit(0))))) == []
 
 
-def test_a_long_conversation_is_digested_without_gathering_its_parts(spark):
+def test_extra_columns_never_replace_a_turn(spark):
+    frame = local_frame(spark, [(1, None, "user", "said")], TURN_ROWS)
+    frame = frame.withColumns({"prompt": F.lit("Q"), "response": F.lit("A")})
+    assert tuples(canonical_turns(frame)) == [(1, None, "user", "said", "turn_rows")]
+
+
+def test_an_oversized_conversation_is_digested_part_by_part(spark, monkeypatch):
+    monkeypatch.setattr(chat_template, "MAX_HASHED_BYTES", 1 << 20)
     # Made-up turns. The first conversation's 12 MB take several Arrow batches.
     rows = [
         (conv_id, turn, ("user", "assistant")[turn % 2], f"{turn} é<|im_end|>" + "x" * size)
@@ -122,18 +154,21 @@ def test_a_long_conversation_is_digested_without_gathering_its_parts(spark):
         for turn in range(count)
     ]
     frame = local_frame(spark, rows, TURN_ROWS)
-    formatted = staged(format_conversations(frame, turns_per_part=10).orderBy(F.desc("part")))
+    formatted = staged(format_conversations(frame, part_bytes=300).orderBy(F.desc("part")))
     digests = conversation_digests(formatted)
     expected = statement_rows(statements.CONVERSATION_DIGESTS, conversations=frame)
     assert tuples(digests.drop("formatted_chars")) == expected
     sizes = formatted.groupBy("conv_id").agg(F.sum(F.length("text")))
     assert tuples(digests, "conv_id", "formatted_chars") == tuples(sizes)
-    assert "collect_list" not in executed_plan(digests)
+    assert "MapInArrow" in executed_plan(digests)
 
 
-def test_the_sample_reads_back_without_leaving_the_jvm(spark, sample_dir, sample):
-    digests = conversation_digests(queries.formatted_chats(spark, sample_dir))
-    turns = sample["conversations"]
-    expected = statement_rows(statements.CONVERSATION_DIGESTS, conversations=turns)
-    assert tuples(digests.drop("formatted_chars")) == expected
+def test_any_turn_numbers_read_back_without_leaving_the_jvm(spark, sample_dir, sample):
+    rows = [(-1, turn, "assistant", f"at {turn}") for turn in (2**31 - 1, -1, 4096)]
+    rows += [(-2, turn, ("user", "assistant")[turn % 2], f"{turn}") for turn in range(10_000)]
+    rows += [(-3, 7, "assistant", "é" * 5000)] * 1000
+    more = local_frame(spark, rows, TURN_ROWS)
+    digests = queries.chat_digests(spark, sample_dir, more).drop("formatted_chars")
+    expected = plain_digests(records(sample["conversations"].unionByName(more)))
     assert not re.search("Python|Pandas|Arrow", executed_plan(digests))
+    assert sorted(map(tuple, digests.collect())) == list(expected)

@@ -10,7 +10,9 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain, combinations
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +25,8 @@ class Turns:
     """One turn of a record, or with ``each`` one per element of that list.
 
     ``text`` names the fields that are joined, by a blank line, into the turn's text. The speaker
-    is either the fixed ``role`` or the value of ``role_field``, translated by ``aliases``.
+    is either the fixed ``role`` or the value of ``role_field``, translated by ``aliases``. A field
+    may be a list of content parts, whose texts become its lines. Parts without text are left out.
     """
 
     text: tuple[str, ...]
@@ -40,17 +43,17 @@ class Turns:
         if self.each:
             items = F.try_variant_get(record, f"$.{self.each}", "array<variant>")
             return F.transform(F.coalesce(items, F.array()), lambda item: self._turn(item))
-        has_text = F.coalesce(*(_string(record, name) for name in self.text)).isNotNull()
+        has_text = reduce(or_, (_is_filled(_field(record, name)) for name in self.text))
         # An optional turn with a fixed role, such as the system prompt, is there only with a text.
         is_there = has_text if self.role else F.lit(True)
         return F.when(is_there, F.array(self._turn(record))).otherwise(F.array())
 
     def _turn(self, item: Column) -> Column:
-        role = F.lit(self.role) if self.role else _string(item, self.role_field)
+        role = F.lit(self.role) if self.role else _scalar(_field(item, self.role_field))
         if self.aliases:
             role = F.coalesce(F.create_map(*map(F.lit, chain(*self.aliases)))[F.lower(role)], role)
-        parts = (F.nullif(_string(item, name), F.lit("")) for name in self.text)
-        text = F.concat_ws("\n\n", *parts)
+        parts = F.array(*(_text(_field(item, name)) for name in self.text))
+        text = F.concat_ws("\n\n", F.array_remove(parts, ""))
         return F.struct(F.coalesce(role, F.lit("")).alias("role"), text.alias("text"))
 
 
@@ -126,7 +129,7 @@ def canonical_turns(
 
     A record is the JSON text in ``json_column``, or else the whole row. A null role or text
     becomes empty, and repeated records give repeated turns. A record that fits no layout, or is
-    not JSON, gives no turns; ``classify_records`` shows which those are.
+    not JSON, gives no turns; ``layout_counts`` counts those and ``classify_records`` shows them.
     """
     record, layout = F.col("record"), F.col("layout")
 
@@ -144,6 +147,14 @@ def canonical_turns(
     )
 
 
+def layout_counts(
+    records: DataFrame, json_column: str | None = None, layouts: Sequence[Layout] = LAYOUTS
+) -> DataFrame:
+    """Each ``layout`` with its ``n_records``. Those that fit none are counted under null."""
+    classified = classify_records(records, json_column, layouts)
+    return classified.groupBy("layout").agg(F.count("*").alias("n_records"))
+
+
 def classify_records(
     records: DataFrame, json_column: str | None = None, layouts: Sequence[Layout] = LAYOUTS
 ) -> DataFrame:
@@ -152,6 +163,9 @@ def classify_records(
     The fingerprint covers the fields that have a value, since a table of mixed layouts holds the
     others' columns as nulls. If it is unknown, as with a null text or a stray column called
     ``prompt``, the first layout is taken whose own paths, null or not, give one of its prints.
+
+    A record that has all fields of a layout with an ``order``, and a value in any, is a turn of
+    that layout whatever else it holds, so that extra columns never take a turn's place.
     """
     known = sorted(set().union(*(layout.paths() for layout in layouts)))
     depth = max(path.count(".") + path.count("[]") for path in known)
@@ -176,7 +190,13 @@ def classify_records(
     filled = F.filter("leaves", lambda leaf: leaf["is_filled"])["path"]
     registry = {key: layout.name for layout in reversed(layouts) for key in layout.fingerprints()}
     exact = F.create_map(*map(F.lit, chain(*registry.items())))[F.col("fingerprint")]
-    layout = F.coalesce(exact, *containing(filled), *containing(F.col("leaves.path")))
+    numbered = [
+        F.when(
+            (F.size(F.array_except(own, "leaves.path")) == 0) & F.arrays_overlap(own, filled), name
+        )
+        for name, own in ((each.name, F.lit(sorted(each.paths()))) for each in layouts if each.order)
+    ]
+    layout = F.coalesce(*numbered, exact, *containing(filled), *containing(F.col("leaves.path")))
     return rows.withColumn("fingerprint", fingerprint(filled, known)).select(
         "conv_id", "record", "fingerprint", layout.alias("layout")
     )
@@ -199,8 +219,7 @@ def _leaves(record: Column, depth: int) -> Column:
         )
 
     def leaf(end: Column) -> Column:
-        is_filled = end["value"].isNotNull() & ~F.is_variant_null(end["value"])
-        return F.struct(end["path"].alias("path"), is_filled.alias("is_filled"))
+        return F.struct(end["path"].alias("path"), _is_filled(end["value"]).alias("is_filled"))
 
     nodes = F.array(node(F.lit("$"), record))
     for _ in range(depth):
@@ -208,5 +227,23 @@ def _leaves(record: Column, depth: int) -> Column:
     return F.array_distinct(F.transform(nodes, leaf))
 
 
-def _string(item: Column, name: str) -> Column:
-    return F.try_variant_get(item, f"$.{name}", "string")
+def _field(item: Column, name: str) -> Column:
+    return F.try_variant_get(item, f"$.{name}", "variant")
+
+
+def _is_filled(value: Column) -> Column:
+    return value.isNotNull() & ~F.is_variant_null(value)
+
+
+def _scalar(value: Column) -> Column:
+    """A value as text, but null for a list or an object, whose JSON must not be trained on."""
+    is_list = value.try_cast("array<variant>").isNotNull()
+    is_object = value.try_cast("map<string, variant>").isNotNull()
+    return F.when(~is_list & ~is_object, value.try_cast("string"))
+
+
+def _text(value: Column) -> Column:
+    """A scalar, or the texts of content parts such as ``{"type": "text", "text": "Hello"}``."""
+    parts = F.coalesce(value.try_cast("array<variant>"), F.array(value))
+    lines = F.transform(parts, lambda part: _scalar(F.coalesce(_field(part, "text"), part)))
+    return F.concat_ws("\n", lines)

@@ -4,7 +4,7 @@ A turn is ``<|im_start|>role``, a line break, its text, ``<|im_end|>`` and a lin
 text cannot fake a marker, a backslash is added between every ``<`` and ``|`` that have nothing
 but backslashes between them. Other text stays as it is. Roles are URL-encoded.
 
-Python runs only in the audit, to hash conversations of several parts.
+Python runs only in the audit, to hash a conversation that is too large for one value.
 """
 
 from __future__ import annotations
@@ -21,13 +21,20 @@ from pyspark.sql import functions as F
 
 from tidegust.llm.tasks import Columns, map_batches
 from tidegust.operators.joins import join_on, measured_side
-from tidegust.runtime import staged
+from tidegust.operators.sequences import with_total_before
+from tidegust.runtime import Metrics, staged
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
+# The most text of one conversation that is gathered into one value to be hashed.
+MAX_HASHED_BYTES = 64 << 20
+
+_ORDER = ("turn", "role", "text")
+_COUNTS = ("n_turns", "loss_chars", "formatted_chars")
+
 
 def format_conversations(
-    turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), turns_per_part: int = 4096
+    turns: DataFrame, loss_roles: Sequence[str] = ("assistant",), part_bytes: int = 4 << 20
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -35,21 +42,21 @@ def format_conversations(
     a loss role, covering just its text, as ``start`` and ``length`` in code points and as
     ``byte_start`` and ``byte_length`` in UTF-8.
 
-    A conversation is one row, part 0, unless its turn numbers reach ``turns_per_part``. It then
-    goes on in further parts, whose texts add up to the whole, so that no task holds all of it.
+    A conversation is one row, part 0, unless it is larger than ``part_bytes``. It then goes on in
+    further parts of about that size, cut between turns, so that no task holds all of it.
 
     A null role or text is empty. A null turn number comes first in part 0. Turns with one number
-    are all kept, ordered by role and text. Rows with a null id form one conversation.
+    are all kept, ordered by role and text. Rows with a null id form one conversation. An empty
+    table gives no rows, and other columns are ignored.
     """
     rows = turns.select(
         "conv_id",
-        F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)).alias("part"),
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
     head, body = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n")), F.col("body")
-    order = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
+    order = Window.partitionBy("conv_id", "part").orderBy(*_ORDER)
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def span(size, prefix: str) -> list[Column]:
@@ -58,7 +65,8 @@ def format_conversations(
         return [(end - length).alias(f"{prefix}start"), length.alias(f"{prefix}length")]
 
     placed = (
-        rows.repartition("conv_id", "part")
+        _in_parts(rows, part_bytes)
+        .repartition("conv_id", "part")
         .withColumn("body", escape(F.col("text")))
         .select(
             "conv_id",
@@ -75,6 +83,34 @@ def format_conversations(
     )
 
 
+def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """Add ``part``, by the bytes before a turn. Only the large conversations are sorted for it."""
+    size = F.octet_length("role") + F.octet_length("text") + len(TURN_START + TURN_END)
+    small, large = _split_by_size(turns, size, part_bytes)
+    small = small.withColumn("part", F.lit(0).cast("long"))
+    if large is None:
+        return small
+    # The unique last key lets a range partition end amid equal turns.
+    unique = F.monotonically_increasing_id()
+    ordered = large.withColumn("place", unique).orderBy("conv_id", *_ORDER, "place")
+    ordered = staged(ordered.withColumns({"place": unique, "block": F.spark_partition_id()}))
+    counted = with_total_before(ordered, ["conv_id"], "place", "before", size, F.col("block"))
+    return small.union(counted.select(*turns.columns, F.floor(F.col("before") / part_bytes)))
+
+
+def _split_by_size(
+    rows: DataFrame, size: Column, limit: int, counted: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of conversations whose ``counted`` rows are within the limit, and any others."""
+    totals = (rows if counted is None else counted).groupBy("conv_id").agg(F.sum(size).alias("size"))
+    seen = Metrics(count=F.count("*"))
+    large = staged(seen.on(totals.where(F.col("size") > limit).select("conv_id")))
+    if not seen["count"]:
+        return rows, None
+    large = measured_side(large)
+    return tuple(join_on(rows, large, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+
+
 def parse_turns(text: Column) -> Column:
     """The turns of a formatted text, as an array of ``role`` and original ``text``."""
 
@@ -113,8 +149,8 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     Per ``conv_id``: ``n_turns``, ``turns_sha256`` (of role, line break, text and line break per
     turn), ``loss_chars`` and ``loss_sha256`` (of the masked texts, with nothing between them) and
     ``formatted_chars``. Each part is parsed and counted on its own. SHA-256 cannot be merged from
-    pieces and Spark's takes a single value, so the parts of a conversation that goes on beyond part
-    0 are streamed, in order, through a hash in Python.
+    pieces and Spark's takes a single value, so a conversation's parts are gathered for it. Only
+    where those after the first exceed ``MAX_HASHED_BYTES`` are they streamed through Python.
     """
     turns = F.transform(
         parse_turns(F.col("text")), lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text)
@@ -129,18 +165,26 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
         F.length("masked").cast("long").alias("loss_chars"),
         F.length("text").cast("long").alias("formatted_chars"),
     )
-    continued = staged(formatted.where(F.col("part") != 0).select("conv_id").distinct())
-    if continued.isEmpty():
-        return _single_part_digests(parts)
-    continued = measured_side(continued)
-    single = _single_part_digests(join_on(parts, continued, ["conv_id"], "left_anti"))
-    in_order = (
-        join_on(parts, continued, ["conv_id"], "left_semi")
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "part")
+    later, size = parts.where(F.col("part") != 0), F.length("said")
+    single, continued = _split_by_size(parts, F.lit(1), 0, later)
+    digests = _single_part_digests(single)
+    if continued is None:
+        return digests
+
+    fitting, oversized = _split_by_size(continued, size, MAX_HASHED_BYTES, later)
+    gathered = fitting.groupBy("conv_id").agg(
+        *(F.sum(name).alias(name) for name in _COUNTS), *map(_joined, ("said", "masked"))
     )
-    streamed = map_batches(in_order, _streamed_digests, single.schema.toDDL())
-    return single.unionByName(streamed)
+    digests = digests.union(_single_part_digests(gathered))
+    if oversized is None:
+        return digests
+    in_order = oversized.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return digests.union(map_batches(in_order, _streamed_digests, digests.schema.toDDL()))
+
+
+def _joined(name: str) -> Column:
+    in_order = F.sort_array(F.collect_list(F.struct("part", name)))[name]
+    return F.array_join(in_order.cast("array<string>"), "").cast("binary").alias(name)
 
 
 def _single_part_digests(parts: DataFrame) -> DataFrame:
@@ -162,7 +206,7 @@ def _streamed_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for part in parts:
             said.update(part["said"])
             masked.update(part["masked"])
-            for name in ("n_turns", "loss_chars", "formatted_chars"):
+            for name in _COUNTS:
                 counts[name] += part[name]
         yield {
             "conv_id": [conv_id],

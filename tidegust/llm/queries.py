@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegust.llm.chat_layouts import canonical_turns
-from tidegust.llm.chat_template import format_conversations
+from tidegust.llm.chat_template import conversation_digests, format_conversations
 from tidegust.llm.classifier import fit_grades, grade_documents, ratings_from_flags
 from tidegust.llm.decontamination import find_overlap
 from tidegust.llm.encoding import Encoder, tokenizer_file
@@ -62,9 +62,20 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(TableFolder(spark, data_dir)["pages"])
 
 
-def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+def formatted_chats(
+    spark: SparkSession, data_dir: str, more_turns: DataFrame | None = None
+) -> DataFrame:
     """Every conversation as training text, with the spans that the loss applies to."""
-    return format_conversations(canonical_turns(TableFolder(spark, data_dir)["conversations"]))
+    turns = TableFolder(spark, data_dir)["conversations"].select("conv_id", "turn", "role", "text")
+    turns = turns if more_turns is None else turns.unionByName(more_turns)
+    return format_conversations(canonical_turns(turns))
+
+
+def chat_digests(
+    spark: SparkSession, data_dir: str, more_turns: DataFrame | None = None
+) -> DataFrame:
+    """Format every conversation, read it back, and digest its turns and its text under the mask."""
+    return conversation_digests(formatted_chats(spark, data_dir, more_turns))
 
 
 def packed_pieces(
