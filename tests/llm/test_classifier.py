@@ -1,14 +1,21 @@
 """The ordinal fit against known parameters, and the classifier on held-out ratings."""
 
+import math
+from collections import Counter, defaultdict
+
 import numpy as np
 import pytest
+from xxhash import xxh3_64_intdigest
 
+from tests.llm.brute_force import blank_words, plain_words
 from tests.llm.corpus import documents_frame, odd_documents, prose
 from tests.support import grouped, records, tuples
+from tidegust.llm import queries
 from tidegust.llm.classifier import (
     GOOD,
     POOR,
     TOXIC,
+    GradeModel,
     Training,
     fit_grades,
     grade_documents,
@@ -16,6 +23,7 @@ from tidegust.llm.classifier import (
     ratings_from_flags,
 )
 from tidegust.llm.ordinal import fit_ordinal
+from tidegust.llm.words import KIND_OF_BYTE
 from tidegust.runtime import local_frame
 
 
@@ -25,6 +33,19 @@ def graded_text(number):
     return [" ".join([*words, "Grobnak"]), " | ".join(words), " ".join(words)][number % 3]
 
 
+def plain_features(text):
+    words = [word.encode() for word in plain_words(text)]
+    found = {xxh3_64_intdigest(form) >> 33 for word in words for form in (word, word[:6])}
+    written = [word.encode() for word in blank_words(text)]
+    shapes = Counter(
+        (int(KIND_OF_BYTE[word[0]]) * 8 + int(KIND_OF_BYTE[word[-1]])) * 2 + (word == before)
+        for before, word in zip([None, *written], written)
+    )
+    for level, share in enumerate((0.15, 0.3, 0.45, 0.7)):
+        found |= {level * 128 + shape for shape, n in shapes.items() if n / len(written) >= share}
+    return found
+
+
 def test_weights_and_thresholds_are_recovered():
     rng = np.random.default_rng(0)
     weights, thresholds = np.array([2.0, -1.5, 0.0, 0.7]), np.array([-1.0, 0.5, 2.0])
@@ -79,6 +100,47 @@ def test_the_sample_is_bounded_and_no_ratings_reject_nothing(spark, rated, used)
     assert (model.n_examples, keep_by_grade(documents, model).count()) == (used, 30)
 
 
+def test_a_probability_exactly_at_the_bar_is_kept(spark):
+    model = GradeModel(np.array([1], np.int32), np.zeros(1), np.array([-1.0, 0.0]), n_examples=1)
+    graded = grade_documents(documents_frame(spark, [(1, None)]), model)
+    assert tuples(graded, "tail_probability", "kept") == [(0.5, True)]
+
+
+def test_the_query_scores_plain_features_by_the_most_likely_weights(
+    spark, sample_dir, sample, sample_texts, monkeypatch
+):
+    models = []
+    monkeypatch.setattr(queries, "fit_grades", lambda *a: models.append(fit_grades(*a)) or models[0])
+    graded = records(queries.document_grades(spark, sample_dir))
+    weights = dict(zip(models[0].features.tolist(), models[0].weights.tolist()))
+    features = {text: plain_features(text) for text in sample_texts.values()}
+    scores = {text: sum(weights.get(each, 0) for each in own) for text, own in features.items()}
+
+    def at_least(score):
+        return [1, *(1 / (1 + math.exp(cut - score)) for cut in models[0].thresholds), 0]
+
+    assert len(graded) == len(sample_texts)
+    for row in graded:
+        _, poor, good, _ = at_least(score := scores[sample_texts[row["doc_id"]]])
+        found = (row["score"], row["expected_grade"], row["tail_probability"], row["kept"])
+        assert found == pytest.approx((score, poor + good, good, good >= 0.5))
+
+    grades = defaultdict(list)
+    for doc_id, grade in tuples(ratings_from_flags(sample["labels"]).dropna()):
+        grades[sample_texts[doc_id]].append(grade)
+
+    def objective(feature, step):
+        """The penalised log likelihood, as far as it depends on this weight."""
+        total = -Training.penalty * abs(weights[feature] + step)
+        for text in (text for text in grades if feature in features[text]):
+            tails, grade = at_least(scores[text] + step), min(grades[text])
+            total += math.log(tails[grade] - tails[grade + 1])
+        return total
+
+    for feature in weights:
+        assert objective(feature, 0) >= max(objective(feature, step) for step in (-0.1, 0.1))
+
+
 def test_held_out_accuracy_on_the_sample(sample):
     documents, ratings = sample["documents"], ratings_from_flags(sample["labels"])
     model = fit_grades(documents, ratings.where("doc_id % 4 != 0"))

@@ -28,7 +28,7 @@ from tidegust.llm.tasks import (
 )
 from tidegust.llm.words import ALPHANUMERIC, KIND_OF_BYTE, KINDS, NON_BLANK, Words, sorted_distinct
 from tidegust.operators.joins import measured_side
-from tidegust.runtime import staged
+from tidegust.runtime import Metrics, staged
 
 TOXIC, POOR, GOOD = GRADES = range(3)
 
@@ -46,8 +46,9 @@ class Training:
 
     # At most this many rated documents are used, chosen by a hash of their ids.
     max_examples: int = 50_000
-    # At most this many features get a weight, and none with a G statistic under ``min_evidence``.
-    max_features: int = 2_000
+    # Fewer are used if they are so long that together they hold telling features this often.
+    max_entries: int = 20_000_000
+    # Every feature whose G statistic reaches this is *telling*, and can get a weight.
     min_evidence: float = 10.0
     # The price, in log likelihood, of one unit of weight.
     penalty: float = 0.5
@@ -115,7 +116,7 @@ def fit_grades(
         raise ValueError("there must be at least two grades")
     examples = staged(_examples(documents, ratings, n_grades, training.max_examples))
     features = _telling_features(examples, training)
-    grades, holders = _design(examples, features)
+    grades, holders = _design(examples, features, training.max_entries)
     weights, thresholds = fit_ordinal(holders, grades, n_grades, training.penalty)
     used = np.flatnonzero(weights)
     return GradeModel(features[used], weights[used], thresholds, len(grades))
@@ -128,7 +129,8 @@ def grade_documents(
 
     The tail probability is that of at least ``min_grade``, and ``kept`` needs ``min_probability``
     of it, a tie included. A null or empty text has no features and scores 0, which leaves it to the
-    thresholds. Repeated rows and null ids each get their row.
+    thresholds. Repeated rows and null ids each get their row. A text of any length is read whole,
+    an empty table gives no rows, and other columns are ignored.
     """
     score = F.col("score")
     return documents.select("doc_id", model.score().alias("score")).select(
@@ -162,7 +164,7 @@ def _examples(documents: DataFrame, ratings: DataFrame, n_grades: int, limit: in
 
 
 def _telling_features(examples: DataFrame, training: Training) -> np.ndarray:
-    """The features whose holders' grades differ most from those of all examples, by G statistic."""
+    """The features whose holders' grades differ from those of all examples, by G statistic."""
     sizes = sorted(examples.groupBy("grade").count().collect())
     total, holding = sum(size for _, size in sizes), F.count("*")
 
@@ -179,13 +181,15 @@ def _telling_features(examples: DataFrame, training: Training) -> np.ndarray:
         .groupBy("feature")
         .agg(evidence.alias("evidence"))
         .where(F.col("evidence") >= training.min_evidence)
-        .orderBy(F.desc("evidence"), "feature")
-        .take(training.max_features)
+        .toArrow()
+        .sort_by([("evidence", "descending"), ("feature", "ascending")])
     )
-    return np.array([row.feature for row in chosen], np.int32)
+    return chosen["feature"].to_numpy()
 
 
-def _design(examples: DataFrame, features: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+def _design(
+    examples: DataFrame, features: np.ndarray, max_entries: int
+) -> tuple[np.ndarray, list[np.ndarray]]:
     """The examples' grades, and for each of the features the examples that have it."""
     narrow = np.min_scalar_type(len(features))
 
@@ -198,8 +202,11 @@ def _design(examples: DataFrame, features: np.ndarray) -> tuple[np.ndarray, list
             columns = binary_rows(found[known].astype(narrow), bounds)
             yield {"key": batch["key"], "grade": batch["grade"], "columns": columns}
 
-    sample = map_batches(examples, restrict, "key long, grade int, columns binary")
-    sample = sample.toArrow().sort_by("key")
+    seen = Metrics(entries=F.sum(F.length("columns")) / narrow.itemsize)
+    sample = staged(seen.on(map_batches(examples, restrict, "key long, grade int, columns binary")))
+    # Keys are hashes, so this takes an even share of the examples, or all of them.
+    share = max_entries / (seen["entries"] or 1)
+    sample = sample.where(F.pmod("key", F.lit(1 << 30)) < share * (1 << 30)).toArrow().sort_by("key")
     columns, bounds = flat_values(sample["columns"].combine_chunks(), narrow)
     rows = np.repeat(np.arange(len(sample), dtype=np.int32), np.diff(bounds))
     ends = np.cumsum(np.bincount(columns, minlength=len(features)))

@@ -12,7 +12,7 @@ import numpy as np
 
 _MAX_SWEEPS, _TOLERANCE = 80, 1e-3
 
-# Features with a zero weight seldom leave it, so most sweeps skip them.
+# Features with a zero weight seldom leave it, so most sweeps do not look at them.
 _FULL_SWEEP_EVERY = 8
 
 # Far from the fit, the curvature says little about how far to go.
@@ -37,8 +37,11 @@ def fit_ordinal(
 
     for sweep in range(_MAX_SWEEPS):
         is_full, moved = sweep % _FULL_SWEEP_EVERY == 0, 0.0
+        slopes = 1 - sum(_cumulative(edges, grades, scores))
         for feature in range(len(weights)) if is_full else np.flatnonzero(weights):
             rows = holders[feature]
+            if not weights[feature] and abs(slopes[rows].sum()) <= penalty:
+                continue
             lower, upper = _cumulative(edges, grades[rows], scores[rows])
             slope = (1 - lower - upper).sum()
             curvature = (lower * (1 - lower) + upper * (1 - upper)).sum() + 1e-6
