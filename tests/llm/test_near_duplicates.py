@@ -9,7 +9,7 @@ from tests.llm.brute_force import duplicate_components, least_reachable, shingle
 from tests.llm.corpus import documents_frame, odd_documents, prose
 from tests.support import tuples
 from tidegust.llm import hyperminhash as hmh
-from tidegust.llm import queries
+from tidegust.llm import near_duplicates, queries
 from tidegust.llm.components import EDGE_FIELDS, connected_components
 from tidegust.llm.near_duplicates import (
     Blocks,
@@ -89,6 +89,24 @@ def test_groups_equal_those_from_all_pairs(spark, blocks):
     assert tuples(groups) == expected_groups(rows, 4)
 
 
+def test_texts_that_share_only_a_template_are_never_compared(spark, monkeypatch):
+    """Any two have a similarity of 0.75, apart from twenty planted near copies."""
+    rows = [(n, f"{numbered(0, 80)} {numbered(0, 13, f'own{n}-')}") for n in range(4000)]
+    rows += [(5000 + n, f"{rows[n][1]} more") for n in range(20)]
+    compared, members = [], near_duplicates._members
+
+    def watched(*arguments):
+        compared.append(members(*arguments))
+        return compared[0]
+
+    monkeypatch.setattr(near_duplicates, "_members", watched)
+    groups = near_duplicate_groups(local_frame(spark, rows, "doc_id long, text string"), Similarity(4))
+    assert tuples(groups.where("NOT kept"), "doc_id", "component_id") == [
+        (5000 + n, n) for n in range(20)
+    ]
+    assert compared[0].count() == 40
+
+
 def test_odd_rows(spark):
     rows = [*odd_documents(), (12, prose(4) + " more"), (13, prose(5)), (14, prose(2, 30_000)[99:])]
     frame, roots = documents_frame(spark, rows), {12: 11, 14: 9}

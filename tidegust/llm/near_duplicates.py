@@ -3,7 +3,8 @@
 1. Every text is sketched, and equal sets are collapsed onto one representative.
 2. Representatives that share a band of registers and have a high enough estimate are joined into
    *neighbourhoods*. A band that very many share says little, since a common passage can fill it.
-   Those documents are joined by their rarest shingles instead, which misses no link between them.
+   Two such *crowded* documents are joined only by their rarest shingles, which misses no link
+   between them and leaves texts apart that share nothing but a template.
 3. Each text goes to its neighbourhood, where estimated links are confirmed on the full sets.
 
 A task returns only enough links to span what it found connected, and never tests a pair that is
@@ -75,7 +76,8 @@ def near_duplicate_groups(
 
     A null text, or one without words, is linked with nothing. So is a row with a null id, which is
     kept, with a null component. Rows that share an id each get their row, and count as one
-    document that has the links of all its texts.
+    document that has the links of all its texts. A text of any length is read whole, an empty table
+    gives no rows, and other columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("node"), text_bytes().alias("text"))
     sketches = staged(_sketches(texts, similarity))
@@ -142,13 +144,15 @@ def _candidates(
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            nodes, sizes, registers = batch["members"].flatten().flatten()
+            is_crowded, nodes, sizes, registers = batch["members"].flatten().flatten()
+            probes = bounds_of(~is_crowded.to_numpy(zero_copy_only=False)).tolist()
             nodes, sizes = nodes.to_numpy(), sizes.to_numpy()
             registers = flat_values(registers, hmh.REGISTER)[0].reshape(-1, hmh.BUCKETS)
             labels = nodes.copy()
             for first, last in pairwise(bounds_of(batch["members"].value_lengths()).tolist()):
                 own = slice(first, last)
-                _merge_labels(labels[own], registers[own], sizes[own], last - first, floor)
+                n_probes = probes[last] - probes[first]
+                _merge_labels(labels[own], registers[own], sizes[own], n_probes, floor)
             yield {"node": nodes, "root": labels}
 
     keys = per_text(bands, "keys array<long>", F.col("registers"))["keys"]
@@ -164,23 +168,31 @@ def _candidates(
         .distinct()
         .select(F.xxhash64("nodes").alias("meeting"), F.explode("nodes").alias("node"))
     )
+    flagged = sketches.withColumn("is_crowded", F.lit(False))
+    if crowded is not None:
+        wanted = measured_side(staged(crowded.groupBy("node").agg(F.lit(True).alias("is_crowded"))))
+        flagged = sketches.join(wanted, "node", "left").fillna({"is_crowded": False})
+    # Members that are not crowded sort first, and only they are compared with the others.
+    member = F.struct("is_crowded", "node", "size", "registers")
     gathered = (
-        meetings.join(sketches, "node")
+        meetings.join(flagged, "node")
         .groupBy("meeting")
-        .agg(F.collect_set(F.struct("node", "size", "registers")).alias("members"))
+        .agg(F.sort_array(F.collect_set(member)).alias("members"))
+        .where(~F.col("members")[0]["is_crowded"])
     )
     edges = map_batches(gathered.select("members"), compare, EDGE_FIELDS)
     if crowded is None:
         return edges
-    wanted = measured_side(staged(crowded.select("node").distinct()))
     return edges.unionByName(_rare_shingle_edges(texts.join(wanted, "node").distinct(), similarity))
 
 
 def _rare_shingle_edges(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Connect documents that have one of their rarest shingles in common.
 
-    Linked sets share at least the threshold's part of either. So the rarest shingle that they
-    share has at most the remaining part of each set before it, in order of rarity.
+    Rank a set's shingles from the commonest. Two sets share no more shingles than the rank of the
+    rarest one that they share, and a link at threshold t takes t / (1 + t) of their sizes' sum. A
+    holder can therefore be the smaller set of a link only at a high enough rank, and any holder
+    needs the rank that a link with the smallest of those would take.
     """
 
     def listed(run: list[bytes]) -> Columns:
@@ -195,16 +207,21 @@ def _rare_shingle_edges(texts: DataFrame, similarity: Similarity) -> DataFrame:
         F.size("hashes").cast("long").alias("size"),
         F.explode("hashes").alias("shingle"),
     )
-    holders = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("node").alias("root"))
+    holders = shingles.groupBy("shingle").agg(F.count("*").alias("n"))
     shared = join_summaries(shingles, holders.where("n > 1"), ["shingle"], "n")
     commonest_first = Window.partitionBy("node", "version").orderBy(F.desc("n"), "shingle")
-    numerator, denominator = similarity.ratio
-    return (
-        shared.withColumn("rank", F.row_number().over(commonest_first).cast("long"))
-        .where(F.col("rank") * denominator >= F.col("size") * numerator)
-        .select("node", "root")
-        .distinct()
-    )
+    rank, size, (numerator, denominator) = F.col("rank"), F.col("size"), similarity.ratio
+
+    def may_link(other_size: Column) -> Column:
+        return rank * (denominator + numerator) >= (size + other_size) * numerator
+
+    ranked = shared.withColumn("rank", F.row_number().over(commonest_first).cast("long"))
+    rare = staged(ranked.where(rank * denominator >= size * numerator))
+    smallest = F.min(F.when(may_link(size), size)).alias("smallest")
+    root = F.min(F.when(may_link(size), F.col("node"))).alias("root")
+    anchors = rare.groupBy("shingle").agg(smallest, root, F.count("*").alias("rows")).dropna()
+    linked = join_summaries(rare, anchors, ["shingle"], "rows").where(may_link(F.col("smallest")))
+    return linked.select("node", "root").distinct()
 
 
 def _members(neighbours: DataFrame, sketches: DataFrame, blocks: Blocks) -> DataFrame:
