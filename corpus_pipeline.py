@@ -21,30 +21,55 @@ from tidegust.sources.tables import TableFolder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is too short or repetitive, null texts included, or junk by the rules' vote."""
+    """Drop what is too short or repetitive, or junk by the rules' vote.
+
+    Null and empty texts go, as too short. Texts of any length are judged whole, and a tie at a limit
+    passes. Repeated rows and null ids are judged like any other. An empty table stays empty, and
+    other columns pass through, whatever their names.
+    """
     return keep_by_rules(docs)
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is probably toxic or poor. The model learns from the unfiltered, labelled table."""
+    """Drop what is probably toxic or poor. The model learns from the unfiltered, labelled table.
+
+    A null or empty text scores 0, so the model's thresholds decide it. Texts of any length are
+    scored whole, and even odds keep a row. Repeated rows and null ids are judged like any other. An
+    empty table stays empty, and other columns pass through, whatever their names.
+    """
     tables = TableFolder(spark, sf_dir)
     model = fit_grades(tables["documents"], ratings_from_flags(tables["labels"]))
     return keep_by_grade(docs, model)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Null and empty texts and null ids are linked with nothing. Texts of any length are compared
+    whole, and a pair exactly at the threshold is linked. Of rows equal in id and text one stays. An
+    empty table stays empty, and other columns pass through, whatever their names.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop contaminated documents, and cut benchmark passages out of the others."""
+    """Drop contaminated documents, and cut benchmark passages out of the others.
+
+    Null and empty texts stay as they are. Texts of any length are searched whole, and one exactly at
+    the limit goes. Repeated rows and null ids are treated like any other. An empty table stays
+    empty. Other columns pass through, whatever their names, but ``n_chars`` follows a cut.
+    """
     length_column = "n_chars" if "n_chars" in docs.columns else None
     return decontaminate(docs, TableFolder(spark, sf_dir)["benchmark"], length_column=length_column)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its ids, and its place in a sequence of 1,024 tokens."""
+    """One row per piece of a document: its ids, and its place in a sequence of 1,024 tokens.
+
+    A null or empty text is the end id alone, and a long one is cut into pieces. Repeated rows and
+    null ids are all packed, and ties in cost go to the earlier sequence. An empty table gives no
+    pieces, and other columns are ignored, whatever their names.
+    """
     sequences = pack_sequences(docs, Encoder(tokenizer_file(BYTE_VOCABULARY)), capacity=1024)
     return piece_listing(sequences)
 

@@ -1,9 +1,10 @@
 """The pipeline's stages, on the sample with made-up cases added and on odd rows."""
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import documents_frame, odd_documents
+from tests.llm.corpus import documents_frame, odd_documents, prose
 from tests.support import grouped, records, tuples
 from tidegust.llm.encoding import ID_TYPE
 from tidegust.runtime import staged
@@ -40,6 +41,28 @@ def test_each_stage_removes_its_own_cases(spark, sample_dir, sample, plain_ids):
         assert np.frombuffer(ids, ID_TYPE).tolist() == plain_ids(text)
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_alone_takes_odd_rows(spark, sample_dir, plain_ids, name):
+    rows = [*odd_documents(), (20, prose(6, 300_000))]
+    docs = documents_frame(spark, rows)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, sample_dir)
+    if name == "packing":
+        total = sum(len(plain_ids(text)) for _, text in rows)
+        assert sum(length for (length,) in tuples(result, "length")) == total
+        return
+
+    kept = tuples(result, "doc_id", "text")
+    assert result.dtypes == docs.dtypes and set(kept) <= set(rows)
+    blank = [row for row in kept if not (row[1] or "").strip()]
+    if name == "quality_rules":
+        assert not blank and kept.count((11, prose(3))) in (0, 2)
+    elif name == "quality_classifier":
+        assert len(blank) in (0, 4) and kept.count((11, prose(3))) in (0, 2)
+    else:
+        expected = set(rows) if name == "near_duplicates" else rows
+        assert sorted(kept, key=str) == sorted(expected, key=str)
+
+
 def test_empty_tables_give_no_pieces(spark, sample, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         sample[name].limit(0).write.parquet(f"{tmp_path}/{name}.parquet")

@@ -1,5 +1,9 @@
 """Quality signals against a plain version, and the label model against a known truth."""
 
+import math
+import random
+from collections import Counter
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -24,6 +28,32 @@ def test_signals_of_texts_measured_together(texts):
         assert list(signals[name]) == [base_signals(text)[name] for text in texts]
 
 
+def test_the_fit_on_patterns_equals_a_plain_one_on_documents():
+    rng = random.Random(2)
+    odds = [[1, 3, 12], [1, 3, 12], [1, 3, 12], [8, 3, 4]]
+    votes = [tuple(rng.choices([-1, 0, 1], rng.choice(odds), k=15)) for _ in range(200)]
+    assumed, good = 20 + len(votes) / 100, [float(-1 not in own) for own in votes]
+
+    def accuracy(rule, right, weights, prior):
+        cast = [(own[rule], weight) for own, weight in zip(votes, weights) if own[rule]]
+        hits = sum(weight for vote, weight in cast if vote == right)
+        return (hits + assumed * prior) / (sum(weight for _, weight in cast) + assumed)
+
+    def likelihood(own, right, accuracies):
+        return math.prod(p if vote == right else 1 - p for vote, p in zip(own, accuracies) if vote)
+
+    for _ in range(40):
+        share = (sum(good) + assumed * 0.8) / (len(votes) + assumed)
+        on_good = [accuracy(rule, 1, good, 0.98) for rule in range(15)]
+        on_bad = [accuracy(rule, -1, [1 - each for each in good], 0.3) for rule in range(15)]
+        ratios = [likelihood(own, -1, on_bad) / likelihood(own, 1, on_good) for own in votes]
+        good = [share / (share + (1 - share) * ratio) for ratio in ratios]
+
+    model = expectation_maximisation(*map(np.array, zip(*Counter(votes).items())))
+    found = [model.good_share, *model.accuracy_on_good, *model.accuracy_on_bad]
+    assert found == pytest.approx([share, *on_good, *on_bad], abs=1e-6)
+
+
 def test_accuracies_are_recovered_without_labels():
     rng = np.random.default_rng(0)
     on_good, on_bad = np.array([0.99, 0.95, 0.7, 0.98, 0.9]), np.array([0.9, 0.5, 0.3, 0.8, 0.7])

@@ -59,7 +59,8 @@ def find_overlap(
 
     A null or empty text has no words and is clean; an item without words matches nothing. Items
     that share an id count as one, and a null item id is the empty string. Every row is judged by
-    its own text, so repeated rows and null ids each get their row.
+    its own text, so repeated rows and null ids each get their row. A text of any length is read
+    whole, an empty table gives no rows, and other columns are ignored.
     """
     rows, overlap = _overlap(documents.select("doc_id", "text"), benchmark, limits, block_bytes)
     return rows.select("doc_id", overlap.alias("overlap")).select("doc_id", "overlap.*")

@@ -22,8 +22,9 @@ APPROVE, ABSTAIN, OBJECT = 1, 0, -1
 _ASSUMED_ON_GOOD, _ASSUMED_ON_BAD, _ASSUMED_GOOD_SHARE = 0.98, 0.3, 0.8
 _ASSUMED_SHARE, _ASSUMED_DOCUMENTS = 0.01, 20
 
-# Bounds the table of vote patterns at 3**13 rows. Real rules agree, and fill a few hundred.
-MAX_RULES = 13
+# The most distinct vote patterns that a fit holds. Thirteen rules cannot exceed it. Real rules
+# agree, and however many there are they fill a few thousand.
+MAX_PATTERNS = 3**13
 
 _MAX_STEPS, _TOLERANCE = 500, 1e-9
 
@@ -55,10 +56,13 @@ class LabelModel:
 
 def fit_label_model(frame: DataFrame, votes: Sequence[Column]) -> LabelModel:
     """Fit on every row. Spark counts the vote patterns, which are all that the fit depends on."""
-    if not 0 < len(votes) <= MAX_RULES:
-        raise ValueError(f"the label model takes 1 to {MAX_RULES} rules, not {len(votes)}")
+    if not votes:
+        raise ValueError("the label model needs at least one rule")
     named = [vote.cast("byte").alias(f"vote_{number}") for number, vote in enumerate(votes)]
-    *columns, counts = (column.to_numpy() for column in frame.groupBy(*named).count().toArrow())
+    patterns = frame.groupBy(*named).count().limit(MAX_PATTERNS + 1).toArrow()
+    if len(patterns) > MAX_PATTERNS:
+        raise ValueError(f"the rules vote in over {MAX_PATTERNS} ways; merge or drop noisy ones")
+    *columns, counts = (column.to_numpy() for column in patterns)
     order = np.lexsort(columns)
     return expectation_maximisation(np.column_stack(columns)[order], counts[order])
 

@@ -73,7 +73,8 @@ def pack_sequences(
     its document, ``length``, ``doc_tokens`` and ``offset`` in the sequence.
 
     A null or empty text is just the end id. Rows with a null or repeated id are packed like any
-    other. Ties go to the lower ``doc_id``, so distinct rows pack alike in any order.
+    other. Ties go to the lower ``doc_id``, so distinct rows pack alike in any order. A text of any
+    length is packed whole, an empty table gives no rows, and other columns are ignored.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")

@@ -92,7 +92,8 @@ def assess_quality(
     the base test and at least ``min_probability``.
 
     A null or empty text has zero counts and fails the base test. Every row is judged by its own
-    text, so repeated rows and null ids each get their row.
+    text, so repeated rows and null ids each get their row. A text of any length is read whole,
+    an empty table gives no rows, and other columns are ignored.
     """
     measured = staged(documents.select("doc_id", text_signals().alias("signals")))
     signals = F.col("signals")
