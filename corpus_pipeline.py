@@ -23,9 +23,9 @@ from tidegust.sources.tables import TableFolder
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is too short or repetitive, or junk by the rules' vote.
 
-    Null and empty texts go, as too short. Texts of any length are judged whole, and a tie at a limit
-    passes. Repeated rows and null ids are judged like any other. An empty table stays empty, and
-    other columns pass through, whatever their names.
+    Null and empty texts go, as too short. Texts of any length are judged whole, and a tie at a
+    limit passes. Repeated rows and null ids are judged like any other. An empty table stays empty,
+    and other columns pass through, whatever their names.
     """
     return keep_by_rules(docs)
 
@@ -55,8 +55,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop contaminated documents, and cut benchmark passages out of the others.
 
-    Null and empty texts stay as they are. Texts of any length are searched whole, and one exactly at
-    the limit goes. Repeated rows and null ids are treated like any other. An empty table stays
+    Null and empty texts stay as they are. Texts of any length are searched whole, and one exactly
+    at the limit goes. Repeated rows and null ids are treated like any other. An empty table stays
     empty. Other columns pass through, whatever their names, but ``n_chars`` follows a cut.
     """
     length_column = "n_chars" if "n_chars" in docs.columns else None

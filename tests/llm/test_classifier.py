@@ -110,7 +110,12 @@ def test_the_query_scores_plain_features_by_the_most_likely_weights(
     spark, sample_dir, sample, sample_texts, monkeypatch
 ):
     models = []
-    monkeypatch.setattr(queries, "fit_grades", lambda *a: models.append(fit_grades(*a)) or models[0])
+
+    def fit_and_keep(*tables):
+        models.append(fit_grades(*tables))
+        return models[0]
+
+    monkeypatch.setattr(queries, "fit_grades", fit_and_keep)
     graded = records(queries.document_grades(spark, sample_dir))
     weights = dict(zip(models[0].features.tolist(), models[0].weights.tolist()))
     features = {text: plain_features(text) for text in sample_texts.values()}

@@ -34,8 +34,8 @@ MISLEADING = [
     (f'<article class="post comments-open">{STORY}</article>', TOLD),
     (f'<article class="post sponsored">{STORY}</article>', TOLD),
     (f'<div class="layout sidebar-left"><article>{STORY}</article></div>', TOLD),
-    (f'<div class="layout sidebar-left"><div>{STORY}</div><div class=sidebar><p>Me</div></div>', TOLD),
-    (f'<form id="page"><div>{STORY}<div class="newsletter-signup"><p>Join</div></div></form>', TOLD),
+    (f'<div class="layout sidebar-left"><div>{STORY}</div><div class=sidebar><p>Me', TOLD),
+    (f'<form id="page"><div>{STORY}<div class="newsletter-signup"><p>Join</form>', TOLD),
     (
         f"<article>{STORY}{''.join(f'<section id={t}><p>{t}</section>' for t in TOPICS)}"
         '<section id="related-posts"><p>More</section></article>',
@@ -120,7 +120,8 @@ def test_a_hosts_pages_outvote_a_misleading_one(spark, monkeypatch, broadcast_by
 
 def test_misleading_pages_and_section_fronts_through_the_query(spark, tmp_path):
     intro = '<div class="intro"><p>Welcome</p></div>'
-    front, article = f"{intro}<ul><li><a href=/a>Read</a></ul>", f"{intro}<article>{STORY}</article>"
+    front = f"{intro}<ul><li><a href=/a>Read</a></ul>"
+    article = f"{intro}<article>{STORY}</article>"
     cases = [(f"//{number}.example/", *case) for number, case in enumerate(MISLEADING)]
     cases += [("//news.example/", front, "Welcome")] * 6
     cases += [("//news.example/", f"{intro}<div class=text>{STORY}</div>", TOLD)] * 4

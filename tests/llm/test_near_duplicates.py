@@ -100,7 +100,8 @@ def test_texts_that_share_only_a_template_are_never_compared(spark, monkeypatch)
         return compared[0]
 
     monkeypatch.setattr(near_duplicates, "_members", watched)
-    groups = near_duplicate_groups(local_frame(spark, rows, "doc_id long, text string"), Similarity(4))
+    documents = local_frame(spark, rows, "doc_id long, text string")
+    groups = near_duplicate_groups(documents, Similarity(4))
     assert tuples(groups.where("NOT kept"), "doc_id", "component_id") == [
         (5000 + n, n) for n in range(20)
     ]

@@ -60,5 +60,5 @@ def test_a_deviation_beyond_64_bits_is_null(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, [1.0, 2.0]), (2, [1.0, 2.0])]])
 def test_no_variance_gives_no_rows(spark, rows):
     report = whitened_components(embeddings_frame(spark, rows))
-    assert report.columns == "vec_id component n deviation whitened explained identity_error".split()
-    assert report.count() == 0
+    columns = "vec_id component n deviation whitened explained identity_error".split()
+    assert (report.columns, report.count()) == (columns, 0)

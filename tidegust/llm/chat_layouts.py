@@ -190,12 +190,12 @@ def classify_records(
     filled = F.filter("leaves", lambda leaf: leaf["is_filled"])["path"]
     registry = {key: layout.name for layout in reversed(layouts) for key in layout.fingerprints()}
     exact = F.create_map(*map(F.lit, chain(*registry.items())))[F.col("fingerprint")]
-    numbered = [
-        F.when(
-            (F.size(F.array_except(own, "leaves.path")) == 0) & F.arrays_overlap(own, filled), name
-        )
-        for name, own in ((each.name, F.lit(sorted(each.paths()))) for each in layouts if each.order)
-    ]
+
+    def is_turn(layout: Layout) -> Column:
+        own = F.lit(sorted(layout.paths()))
+        return (F.size(F.array_except(own, "leaves.path")) == 0) & F.arrays_overlap(own, filled)
+
+    numbered = [F.when(is_turn(layout), layout.name) for layout in layouts if layout.order]
     layout = F.coalesce(*numbered, exact, *containing(filled), *containing(F.col("leaves.path")))
     return rows.withColumn("fingerprint", fingerprint(filled, known)).select(
         "conv_id", "record", "fingerprint", layout.alias("layout")

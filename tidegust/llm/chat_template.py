@@ -86,7 +86,7 @@ def format_conversations(
 def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
     """Add ``part``, by the bytes before a turn. Only the large conversations are sorted for it."""
     size = F.octet_length("role") + F.octet_length("text") + len(TURN_START + TURN_END)
-    small, large = _split_by_size(turns, size, part_bytes)
+    small, large = _split_by_size(turns, turns, size, part_bytes)
     small = small.withColumn("part", F.lit(0).cast("long"))
     if large is None:
         return small
@@ -99,10 +99,10 @@ def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
 
 
 def _split_by_size(
-    rows: DataFrame, size: Column, limit: int, counted: DataFrame | None = None
+    rows: DataFrame, counted: DataFrame, size: Column, limit: int
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of conversations whose ``counted`` rows are within the limit, and any others."""
-    totals = (rows if counted is None else counted).groupBy("conv_id").agg(F.sum(size).alias("size"))
+    totals = counted.groupBy("conv_id").agg(F.sum(size).alias("size"))
     seen = Metrics(count=F.count("*"))
     large = staged(seen.on(totals.where(F.col("size") > limit).select("conv_id")))
     if not seen["count"]:
@@ -166,12 +166,12 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
         F.length("text").cast("long").alias("formatted_chars"),
     )
     later, size = parts.where(F.col("part") != 0), F.length("said")
-    single, continued = _split_by_size(parts, F.lit(1), 0, later)
+    single, continued = _split_by_size(parts, later, F.lit(1), 0)
     digests = _single_part_digests(single)
     if continued is None:
         return digests
 
-    fitting, oversized = _split_by_size(continued, size, MAX_HASHED_BYTES, later)
+    fitting, oversized = _split_by_size(continued, later, size, MAX_HASHED_BYTES)
     gathered = fitting.groupBy("conv_id").agg(
         *(F.sum(name).alias(name) for name in _COUNTS), *map(_joined, ("said", "masked"))
     )

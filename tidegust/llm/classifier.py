@@ -206,7 +206,8 @@ def _design(
     sample = staged(seen.on(map_batches(examples, restrict, "key long, grade int, columns binary")))
     # Keys are hashes, so this takes an even share of the examples, or all of them.
     share = max_entries / (seen["entries"] or 1)
-    sample = sample.where(F.pmod("key", F.lit(1 << 30)) < share * (1 << 30)).toArrow().sort_by("key")
+    sample = sample.where(F.pmod("key", F.lit(1 << 30)) < share * (1 << 30))
+    sample = sample.toArrow().sort_by("key")
     columns, bounds = flat_values(sample["columns"].combine_chunks(), narrow)
     rows = np.repeat(np.arange(len(sample), dtype=np.int32), np.diff(bounds))
     ends = np.cumsum(np.bincount(columns, minlength=len(features)))

@@ -238,7 +238,8 @@ class Page:
         if tag in _CONTAINERS and not parent.in_article:
             element.is_container, element.is_article = True, start.is_article
             element.path = self._paths.setdefault((parent.path, start.step), len(self._paths) + 1)
-        if start.marks and not ((parent.in_article or parent.in_main) and start.marks == {"header"}):
+        is_own_header = (parent.in_article or parent.in_main) and start.marks == {"header"}
+        if start.marks and not is_own_header:
             element.is_furniture = True
             element.may_wrap, element.is_unclear = start.may_wrap, start.is_unclear
         element.in_article = parent.in_article or start.is_article

@@ -1,8 +1,8 @@
 """The most probable spellings of many words under a unigram model, sharing the work on prefixes.
 
-The best spelling of a prefix does not depend on what follows, so in a trie of the words it is worked
-out once per node. The trie is grown a level at a time, and all nodes of a level are scored together.
-A node looks back no further than the longest piece, so only that many levels are held.
+The best spelling of a prefix does not depend on what follows, so in a trie of the words it is
+worked out once per node. The trie is grown a level at a time, and all nodes of a level are scored
+together. A node looks back no further than the longest piece, so only that many levels are held.
 """
 
 from __future__ import annotations
@@ -37,8 +37,8 @@ class Spellings:
 class Speller:
     """An Aho-Corasick automaton of the pieces, whose state tells which of them end at a node.
 
-    A letter that is no piece scores ``unknown``, and is one token, or with ``byte_fallback`` one per
-    UTF-8 byte. Of equally probable spellings, that with the longer last piece counts.
+    A letter that is no piece scores ``unknown``, and is one token, or with ``byte_fallback`` one
+    per UTF-8 byte. Of equally probable spellings, that with the longer last piece counts.
     """
 
     def __init__(self, pieces: Mapping[str, float], unknown: float, byte_fallback: bool):

@@ -55,7 +55,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocklist: DataFrame | None =
 
     rule, domain = F.col("rule"), F.col("listed_domain")
     by_list = F.when(domain.isNull(), "allow").otherwise("block")
-    return urls.withColumns({"rule": longest(True), "listed_domain": longest(False)["text"]}).select(
+    winners = {"rule": longest(is_rule=True), "listed_domain": longest(is_rule=False)["text"]}
+    return urls.withColumns(winners).select(
         "page_id",
         "host",
         "path",
