@@ -83,7 +83,16 @@ def test_after_every_delivery_the_events_equal_the_batch_run(spark, tmp_path, de
         before = after
 
 
-def test_taking_back_a_wild_hit_leaves_no_trace(deliver):
+@pytest.fixture
+def state_in_rocksdb(spark):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    package = "org.apache.spark.sql.execution.streaming.state"
+    spark.conf.set(setting, f"{package}.RocksDBStateStoreProvider")
+    yield
+    spark.conf.unset(setting)
+
+
+def test_taking_back_a_wild_hit_leaves_no_trace(deliver, state_in_rocksdb):
     steady = [("a", jan(5, hour), 20.25) for hour in (1, 2)]
     wild = [("b", jan(5, 1), 30), ("b", jan(5, 2), 1e300)]
     assert tuples(deliver([WIND], *steady, *wild), "value") == [(pytest.approx(5e299),)]
@@ -129,6 +138,7 @@ def test_state_rounds_its_means_like_the_batch_detector(spark):
         for size in (0, 1, 10**9, 10**30)
         for _ in range(500)
     ]
-    frame = local_frame(spark, totals, "reading_count long, sum_whole double, sum_millionths double")
+    schema = "reading_count long, sum_whole double, sum_millionths double"
+    frame = local_frame(spark, totals, schema)
     in_spark = frame.select(Total.stored().rounded_mean()).toArrow()[0].to_pylist()
     assert rounded_means(*np.array(totals).T).tolist() == in_spark

@@ -85,7 +85,8 @@ def test_a_range_includes_the_periods_of_both_its_ends(table):
         return sorted({name[:7] for name in table.partitions_within(TimeRange(start, end))})
 
     assert months(utc("2023-11-30T23:59"), jan(1)) == ["2023-11", "2023-12", "2024-01"]
-    assert months(None, utc("2023-10-31")) + months(utc("2024-02-01"), None) == ["2021-06", "2024-03"]
+    assert months(None, utc("2023-10-31")) == ["2021-06"]
+    assert months(utc("2024-02-01"), None) == ["2024-03"]
 
 
 def test_a_rule_run_is_one_detection_and_one_write(spark, table):
@@ -119,6 +120,6 @@ def test_a_limit_on_rows_per_file_changes_no_row(spark, odd_dir, tmp_path):
     with new_files(tmp_path) as free:
         expected = tuples(queries.write_events(spark, odd_dir, f"{tmp_path}/free"))
     with new_files(tmp_path) as limited:
-        found = tuples(queries.write_events(spark, odd_dir, f"{tmp_path}/limited", rows_per_file=25))
+        found = tuples(queries.write_events(spark, odd_dir, f"{tmp_path}/cut", rows_per_file=25))
     largest = [max(n for name, _, n in files if name == "records") for files in (limited, free)]
     assert found == expected and 25 == largest[0] < largest[1]

@@ -96,7 +96,8 @@ class Total:
 
 def rounded_means(counts: np.ndarray, wholes: np.ndarray, fractions: np.ndarray) -> np.ndarray:
     """``Total.rounded_mean`` of totals that are held in arrays, bit for bit."""
-    sums, units, cent = wholes + fractions / MILLION, np.rint(wholes / counts), counts * MILLION / 100
+    sums, units = wholes + fractions / MILLION, np.rint(wholes / counts)
+    cent = counts * (MILLION / 100)
     remainders, signs = (wholes - units * counts) * MILLION + fractions, np.sign(sums)
     cents = signs * np.floor((signs * remainders + cent / 2) / cent)
     return np.where(np.abs(units) < _NO_CENTS, (units * 100 + cents) / 100 + 0.0, sums / counts)

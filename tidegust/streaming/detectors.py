@@ -13,6 +13,7 @@ from collections.abc import Iterable
 from dataclasses import astuple
 from datetime import datetime
 from functools import cached_property, partial
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,10 +85,8 @@ class RuleStream(StreamJob):
     @cached_property
     def as_of(self) -> datetime:
         """Where the lookbacks are counted from. The first start stores it, with the settings."""
-        sources = sorted(
-            (each.measure, each.table_name, each.series_column, each.measure_name, each.value_column)
-            for each in self.catalog
-        )
+        place = attrgetter("measure", "table_name", "series_column", "measure_name", "value_column")
+        sources = sorted(map(place, self.catalog))
         settings = json.dumps([self.end, *map(astuple, self.rules), *sources], default=str)
         notes = Folder(self.spark, self.folder)
         if _SETTINGS_FILE not in notes.names():
@@ -104,13 +103,14 @@ class RuleStream(StreamJob):
     def apply(self, batch: DataFrame, progress: Progress) -> None:
         is_hit, batch_no = F.col("sign") != 0, max(progress.values())
         outlined = Metrics(buckets=F.collect_set(F.when(~is_hit, self.outlines.partition)))
-        hit = Metrics(n=F.count_if(is_hit), days=F.collect_set(F.when(is_hit, self.events.partition)))
+        days = F.collect_set(F.when(is_hit, self.events.partition))
+        hit = Metrics(count=F.count_if(is_hit), days=days)
         # Computing the batch commits its state, so a batch that is delivered again needs it too.
         changes = self._adopted(materialize(hit.on(with_event(outlined.on(batch), self._rules))))
         outlines = seams.outlines_of(changes.withColumn("series_id", F.col("device")), batch_no)
 
         if not self.events.has_reached(progress):
-            hits = Incoming(changes.where(is_hit), hit["n"], set(hit["days"]))
+            hits = Incoming(changes.where(is_hit), hit["count"], set(hit["days"]))
             if outlined["buckets"]:
                 known = self.outlines.read(outlined["buckets"])
                 at_seams = seams.seam_changes(known, outlines, self._rules)

@@ -35,9 +35,10 @@ def live_feeds(
 
 def replayed_table(tables: TableFolder, name: str) -> DataFrame:
     """A stored table as a stream. Its columns are checked, unless it has no file yet."""
-    path, declared = tables.path(name), tables.schema(name)
-    has_files = tables.spark.read.schema(declared).parquet(path).inputFiles()
-    return replayed_files(tables.spark, path, tables[name].schema.toDDL() if has_files else declared)
+    path, schema = tables.path(name), tables.schema(name)
+    if tables.spark.read.schema(schema).parquet(path).inputFiles():
+        schema = tables[name].schema.toDDL()
+    return replayed_files(tables.spark, path, schema)
 
 
 def replayed_files(spark: SparkSession, path: str, schema: str, batches: int = 3) -> DataFrame:

@@ -85,11 +85,11 @@ def changed_hits(
     )
     time, step, start = F.unix_micros("time"), F.col("step"), F.col("start")
     parts = Total.single(F.col("value"))
-    bin_no, first_bin = (F.call_function("div", at - F.pmod(at, step), step) for at in (time, start))
+    bin_no, first_no = (F.call_function("div", at - F.pmod(at, step), step) for at in (time, start))
     binned = readings.join(F.broadcast(binnings), "measure").where(time >= start).select(
         "binning",
         "series_id",
-        F.call_function("div", bin_no - first_bin, F.lit(BINS_PER_STATE)).alias("block"),
+        F.call_function("div", bin_no - first_no, F.lit(BINS_PER_STATE)).alias("block"),
         bin_no.alias("bin"),
         "value",
         parts.whole.alias("whole"),
@@ -139,7 +139,8 @@ def _fold(
 
     changes = []
     for rule_id, threshold in thresholds.items():
-        (old, old_outline), (new, outline) = old_steps.judged(threshold), new_steps.judged(threshold)
+        old, old_outline = old_steps.judged(threshold)
+        new, outline = new_steps.judged(threshold)
         changes += [(series_id, block, rule_id, -1, *hit, np.nan) for hit in old - new]
         changes += [(series_id, block, rule_id, 1, *hit, np.nan) for hit in new - old]
         if binning.has_seams and outline != old_outline:
