@@ -169,5 +169,7 @@ def _with_roots(words: DataFrame) -> DataFrame:
         inner = inner.select("word", F.coalesce("further", "root").alias("root"))
         if not moved["count"]:
             break
-    ends = inner.withColumnRenamed("word", "form")
-    return words.join(ends, "form", "left").withColumn("root", F.coalesce("root", "form", "word"))
+    # Most words have no form. They stand in for it themselves, rather than meet on a null key.
+    ends = inner.withColumnRenamed("word", "next")
+    onward = words.withColumn("next", F.coalesce("form", "word")).join(ends, "next", "left")
+    return onward.withColumn("root", F.coalesce("root", "next"))
