@@ -1,6 +1,7 @@
 """Round trips through archives, and reading hand-made ones that are damaged on purpose."""
 
 import gzip
+import hashlib
 
 import pytest
 from hypothesis import given
@@ -122,3 +123,13 @@ def test_the_sample_with_copies_matches_its_statement(spark, sample, tmp_path):
     pages.write.parquet(f"{tmp_path}/pages.parquet")
     expected = statement_rows(statements.ARCHIVED_PAGES, pages=pages)
     assert tuples(queries.archived_pages(spark, str(tmp_path))) == expected
+    assert expected == list(plain_archive(tuples(pages, "page_id", "html")))
+
+
+def plain_archive(pages):
+    first_with = {}
+    for page_id, html in pages:
+        payload = (html or "").encode()
+        first = first_with.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        stored = ("response", None) if first == page_id else ("revisit", first)
+        yield page_id, len(payload), hashlib.sha256(payload).hexdigest(), *stored
