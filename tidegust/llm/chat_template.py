@@ -66,7 +66,6 @@ def format_conversations(
 
     placed = (
         _in_parts(rows, part_bytes)
-        .repartition("conv_id", "part")
         .withColumn("body", escape(F.col("text")))
         .select(
             "conv_id",
@@ -84,18 +83,19 @@ def format_conversations(
 
 
 def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
-    """Add ``part``, by the bytes before a turn. Only the large conversations are sorted for it."""
+    """Gather turns by ``part``, told by the bytes before. Only large conversations are sorted."""
     size = F.octet_length("role") + F.octet_length("text") + len(TURN_START + TURN_END)
     small, large = _split_by_size(turns, turns, size, part_bytes)
     small = small.withColumn("part", F.lit(0).cast("long"))
     if large is None:
-        return small
+        return small.repartition("conv_id")
     # The unique last key lets a range partition end amid equal turns.
     unique = F.monotonically_increasing_id()
     ordered = large.withColumn("place", unique).orderBy("conv_id", *_ORDER, "place")
     ordered = staged(ordered.withColumns({"place": unique, "block": F.spark_partition_id()}))
     counted = with_total_before(ordered, ["conv_id"], "place", "before", size, F.col("block"))
-    return small.union(counted.select(*turns.columns, F.floor(F.col("before") / part_bytes)))
+    cut = counted.select(*turns.columns, F.floor(F.col("before") / part_bytes))
+    return small.union(cut).repartition("conv_id", "part")
 
 
 def _split_by_size(
