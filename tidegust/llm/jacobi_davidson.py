@@ -23,7 +23,7 @@ _NULL_SHARE = 1e-20
 # Vectors beyond the wanted ones, which keep a close next eigenvalue from slowing the last.
 _GUARD_VECTORS = 6
 _BLOCKS_IN_BASIS, _BLOCKS_AFTER_RESTART = 6, 3
-_MAX_ROUNDS = 500
+_MAX_ITERATIONS = 500
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,7 @@ def leading_eigenpairs(
 ) -> Eigenpairs:
     """The ``count`` largest eigenpairs, or as many as are not zero.
 
-    Each round extracts Ritz pairs from the basis, locks the leading ones whose residual is down to
+    Each step extracts Ritz pairs from the basis, locks the leading ones whose residual is down to
     rounding, and extends the basis by corrections to the next ones, found in ``inner_steps`` steps
     of MINRES. A vector's largest entry is positive. Of equal eigenvalues, any orthonormal basis
     is returned.
@@ -50,7 +50,7 @@ def leading_eigenpairs(
     basis = images = locked
     block = count + _GUARD_VECTORS
     directions = random.standard_normal((dimension, block))
-    for _ in range(_MAX_ROUNDS):
+    for _ in range(_MAX_ITERATIONS):
         added = _orthonormal(directions, np.hstack([locked, basis]), random)
         basis = np.hstack([basis, added])
         if not basis.shape[1]:
