@@ -209,9 +209,12 @@ def _design(
     sample = sample.where(F.pmod("key", F.lit(1 << 30)) < share * (1 << 30))
     sample = sample.toArrow().sort_by("key")
     columns, bounds = flat_values(sample["columns"].combine_chunks(), narrow)
-    rows = np.repeat(np.arange(len(sample), dtype=np.int32), np.diff(bounds))
-    ends = np.cumsum(np.bincount(columns, minlength=len(features)))
-    return sample["grade"].to_numpy(), np.split(rows[np.argsort(columns, kind="stable")], ends)[:-1]
+    # Sorting pairs of feature and example in place takes half the memory of an indirect sort.
+    pairs = np.left_shift(columns, 32, dtype=np.int64)
+    pairs |= np.repeat(np.arange(len(sample), dtype=np.int32), np.diff(bounds))
+    pairs.sort()
+    starts = np.searchsorted(pairs, np.arange(len(features)) << 32)
+    return sample["grade"].to_numpy(), np.split(pairs.astype(np.int32), starts)[1:]
 
 
 def _feature_lists(texts: list[bytes]) -> Columns:
