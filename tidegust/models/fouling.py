@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegust.functions.times import hour_start
@@ -39,9 +39,9 @@ _STEP_VARIANCE = 0.01**2
 _DEPARTURE_VARIANCE = 48 * 0.02**2
 _RATE_VARIANCE = 0.00015**2
 
-# Only hours within these shares of a probe's clean level inform the trend. The others, as out of
-# the water or in a river's plume, are corrected all the same.
-_TREND_SHARES = (0.2, 1.5)
+# An hour has half its weight in the trend once it strays this many times as far from the clean
+# level as the probe's median hour. That distance is kept between the factors 1.5 and 3.
+_STRAY_MULTIPLE, _MIN_REACH, _MAX_REACH = 3.0, 0.5, 2.0
 
 # The trend regression's columns: two controls, then time, then what is explained.
 _TERMS = ("runoff", "others", "hour", "departure")
@@ -104,47 +104,72 @@ def _in_stretches(traces: DataFrame) -> DataFrame:
     return materialize(numbered.withColumn("stretch", F.col("stretch") + opens.cast("int")))
 
 
-def _with_controls(hours: DataFrame, rainfall: DataFrame) -> DataFrame:
-    """Add each hour's relative ``departure``, that of the ``others``, and the ``runoff``."""
+def _weighted(hours: DataFrame) -> DataFrame:
+    """Add each hour's relative ``departure`` from the clean level, and its ``weight`` in the trend.
+
+    The weight falls with the fourth power of the distance, so the pull of an hour out of the water,
+    in a river's plume or with an absurd value fades to nothing.
+    """
+
+    def distance(level: Column) -> Column:
+        share = F.try_divide(level, clean)
+        return F.when(share > 0, F.greatest(share, F.try_divide(F.lit(1), share)) - 1)
+
     # A probe is near its highest levels when it is clean.
-    clean_level = F.percentile_approx("level", 0.9, 1000).alias("usual")
-    usual = hours.groupBy(*_PROBE).agg(clean_level, F.count("*").alias("rows"))
-    share = F.try_divide("level", "usual")
-    departure = F.when(share.between(*_TREND_SHARES), share - 1)
-    hours = join_summaries(hours, usual, _PROBE, "rows").withColumn("departure", departure)
+    levels = F.percentile_approx("level", [0.5, 0.9], 1000).alias("usual")
+    usual = hours.groupBy(*_PROBE).agg(levels, F.count("*").alias("rows"))
+    median, clean = F.col("usual")[0], F.col("usual")[1]
+    reach = F.greatest(_STRAY_MULTIPLE * distance(median), F.lit(_MIN_REACH))
+    weight = 1 / (1 + (distance(F.col("level")) / F.least(reach, F.lit(_MAX_REACH))) ** 4)
+    departure = F.when(F.col("weight") > 0, F.try_divide("level", clean) - 1)
+    return (
+        join_summaries(hours, usual, _PROBE, "rows")
+        .withColumn("weight", F.coalesce(F.nanvl(weight, F.lit(0.0)), F.lit(0.0)))
+        .withColumn("departure", departure.otherwise(0.0))
+    )
 
-    delay = F.col("delay")
+
+def _with_controls(hours: DataFrame, rainfall: DataFrame) -> DataFrame:
+    """Add to the weighted hours the departure of the ``others``, and the ``runoff``."""
+    hours = _weighted(hours)
+    weight, departure, delay = F.col("weight"), F.col("departure"), F.col("delay")
     washes = rainfall.withColumn("delay", F.explode(F.sequence(F.lit(0), F.lit(5 * _RUNOFF_HOURS))))
     washes = washes.where(F.col("rain") > 0).select(
         (F.col("hour") + delay).alias("hour"),
         (F.col("rain") * F.exp(-delay / _RUNOFF_HOURS)).alias("wash"),
     )
     network = (
-        hours.select("hour", "departure")
+        hours.select("hour", weight, departure)
         .unionByName(washes, allowMissingColumns=True)
         .groupBy("hour")
         .agg(
-            F.sum("departure").alias("departures"),
-            F.count("departure").alias("probes"),
+            F.sum(weight * departure).alias("departures"),
+            F.sum(weight).alias("weights"),
+            F.count(departure).alias("probes"),
             F.coalesce(F.sum("wash"), F.lit(0.0)).alias("runoff"),
         )
     )
-    others = F.try_divide(F.col("departures") - F.col("departure"), F.col("probes") - 1)
-    return join_summaries(hours, network, ["hour"], "probes").withColumn(
-        "others", F.coalesce(others, F.lit(0.0))
-    )
+    # Others that together weigh less than one sound probe count only in part.
+    witnesses = F.greatest(F.col("weights") - weight, F.lit(1.0))
+    others = (F.col("departures") - weight * departure) / witnesses
+    return join_summaries(hours, network, ["hour"], "probes").withColumn("others", others)
 
 
 def _stretches(hours: DataFrame) -> DataFrame:
     """Each stretch's extent, the loss that its closing cleaning undid, and its co-moments."""
-    terms = [F.when(F.col("departure").isNotNull(), F.col(term)) for term in _TERMS]
+    weight, terms = F.col("weight"), [F.col(term) for term in _TERMS]
+
+    def co_moment(one: Column, other: Column) -> Column:
+        mean = F.try_divide(F.sum(weight * other), F.sum(weight))
+        return F.sum(weight * one * other) - F.sum(weight * one) * mean
+
     stretches = hours.groupBy(*_STRETCH).agg(
         F.count("*").alias("hour_count"),
         F.min("hour").alias("first_hour"),
         (F.max("hour") + 1).alias("end_hour"),
         F.max("regained").alias("regained"),
         *(
-            (F.covar_pop(terms[i], terms[j]) * F.count("departure")).alias(cell(i, j))
+            co_moment(terms[i], terms[j]).alias(cell(i, j))
             for i, j in combinations_with_replacement(range(len(terms)), 2)
         ),
     )
