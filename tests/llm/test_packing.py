@@ -51,6 +51,13 @@ def test_costs_are_more_even_than_by_concatenation():
     assert max(balanced) < 0.65 * max(concatenated)
 
 
+def test_a_larger_corpus_gets_more_tasks_rather_than_larger_ones(spark, encoder):
+    n_tasks = 2 * spark.sparkContext.defaultParallelism + 3
+    rows = [(number, "word " * 19 + "word") for number in range(16 * n_tasks - 1)]
+    sequences = pack_sequences(documents_frame(spark, rows), encoder, 100, COST, pool_bytes=100)
+    assert sequences.rdd.getNumPartitions() == n_tasks
+
+
 def test_odd_rows_keep_every_id(spark, encoder, plain_ids):
     rows = odd_documents()
     sequences = records(pack_sequences(documents_frame(spark, rows), encoder, 100, COST, 100_000))

@@ -31,6 +31,8 @@ from tidegust.llm.tasks import (
 
 POOL_BYTES = 2 << 20
 
+_POOLS_PER_TASK = 16
+
 _REMEMBERED_ROWS = 200_000
 
 _PIECE_FIELDS = "doc_id long, copy long, start long, doc_tokens long, ids binary"
@@ -66,7 +68,7 @@ def pack_sequences(
 
     Documents are cut to the capacity, and the pieces are dealt by hash into pools of about
     ``pool_bytes`` of text. Each pool is a random sample of the corpus and is balanced on its own,
-    with less than one sequence of padding.
+    with less than one sequence of padding. The number of tasks grows with that of the pools.
 
     A row is one sequence: ``sequence_id`` (unique, with a few gaps), ``n_tokens``, ``cost``, binary
     ``ids`` padded with the end id, and its ``pieces`` in order, each with ``doc_id``, ``start`` in
@@ -83,7 +85,9 @@ def pack_sequences(
     # No text has more tokens than bytes, apart from its end id.
     size = rows.agg(F.sum(F.length("text").cast("long") + 1)).first()[0] or 0
     n_pools = size // pool_bytes + 1
-    shared = documents.sparkSession.sparkContext.broadcast(encoder)
+    context = documents.sparkSession.sparkContext
+    n_tasks = max(-(-n_pools // _POOLS_PER_TASK), min(n_pools, 2 * context.defaultParallelism))
+    shared = context.broadcast(encoder)
     narrow, pad_id = np.min_scalar_type((1 << encoder.id_bits) - 1), encoder.end_id
 
     pieces = map_batches(
@@ -91,7 +95,7 @@ def pack_sequences(
     )
     pool = F.pmod(F.xxhash64("doc_id", "copy", "start", "ids"), F.lit(n_pools))
     return map_groups(
-        pieces.withColumn("pool", pool).groupBy("pool"),
+        pieces.withColumn("pool", pool).repartition(n_tasks, "pool").groupBy("pool"),
         lambda group: _fill(group, n_pools, capacity, cost, narrow, pad_id),
         _SEQUENCE_FIELDS,
     )
