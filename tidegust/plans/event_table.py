@@ -56,12 +56,15 @@ class EventTable(SnapshotTable):
         Only the range's periods and the buckets of the new events are read.
         """
         stale &= within.contains(F.col("time"))
-        touched = set(events.partitions)
-        if others := self.partitions_within(within) - touched:
-            touched |= self.partitions_of(self.read(others).where(stale))
-        kept = self.read(touched).where(~stale)
-        added = join_on(_dated(events.rows), kept, schemas.EVENT_KEY, "left_anti")
-        self.rewrite(touched, kept.unionByName(added, allowMissingColumns=True), metrics=metrics)
+        others = self.partitions_within(within) - events.partitions
+        with_stale = self.partitions_of(self.read(others).where(stale)) if others else ()
+
+        def swapped(stored: DataFrame, new: DataFrame) -> DataFrame:
+            kept = stored.where(~stale)
+            added = join_on(_dated(new), kept, schemas.EVENT_KEY, "left_anti")
+            return kept.unionByName(added, allowMissingColumns=True)
+
+        self.merge(events, swapped, metrics=metrics, also=with_stale)
 
 
 def _dated(events: DataFrame) -> DataFrame:

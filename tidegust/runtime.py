@@ -31,6 +31,9 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# On one machine, a job that lists a table's folders takes far longer than listing them in turn.
+_LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "2000"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -44,6 +47,8 @@ def build_session(
     builder = SparkSession.builder.appName("tidegust")
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config(map=_LOCAL_SETTINGS)
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 

@@ -164,18 +164,22 @@ class SnapshotTable:
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         progress: Progress | None = None,
         metrics: Metrics | None = None,
+        also: Collection[str] = (),
     ) -> None:
-        """Rewrite the partitions that ``rows`` touch as ``combine(stored, rows)``.
+        """Rewrite the partitions that ``rows`` touch, and ``also`` these, as ``combine`` says.
 
-        A plain frame is evaluated twice, unless the table is empty.
+        It is given their stored rows and the new ones. A plain frame is evaluated twice, unless the
+        table is empty.
         """
         if isinstance(rows, Incoming):
             rows, touched, is_light = rows.rows, rows.partitions, rows.count <= _LIGHT_ROWS
         else:
-            touched, is_light = self.partitions_of(rows) if self.partitions else set(), False
+            touched = self.partitions_of(rows) if self.partitions else set()
+            is_light = _input_bytes(rows) <= _LIGHT_BYTES
+        touched, cores = touched.union(also), self.spark.sparkContext.defaultParallelism
         stored = self.read(touched)
-        is_light = is_light and _file_bytes(stored) <= _LIGHT_BYTES
-        tasks = min(len(touched), self.spark.sparkContext.defaultParallelism) if is_light else 0
+        is_light = is_light and _input_bytes(stored) <= _LIGHT_BYTES
+        tasks = min(len(touched) or cores, cores) if is_light else 0
         self._add(self._without(touched, progress), combine(stored, rows), metrics, tasks)
 
     def rewrite(
@@ -285,6 +289,7 @@ class SnapshotTable:
         return f"{self.path}/data/{write}/{_PERIOD}={partition}"
 
 
-def _file_bytes(scan: DataFrame) -> int:
-    """The size of the files behind a plain scan, which Spark has listed already."""
-    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+def _input_bytes(frame: DataFrame) -> int:
+    """The size of what a frame reads. Spark has listed its files, and takes the unknown as huge."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(at).stats().sizeInBytes())) for at in range(leaves.size()))
