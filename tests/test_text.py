@@ -17,6 +17,7 @@ from tidegust.operators.pages import page_layouts
 from tidegust.plans.imports import PageImport
 from tidegust.queries import pages, text
 from tidegust.runtime import local_frame
+from tidegust.sources.pages import outline_pages, parse_outer_cells, parse_pages, readable
 
 
 def shown(value):
@@ -181,6 +182,26 @@ def test_a_misshapen_member_spoils_only_itself(spark):
     assert tuples(rendered) == [(1, "a=[1, NULL, NULL, 2]"), (2, "a=[]"), (3, "a=[]")]
 
 
+def test_a_page_is_readable_exactly_if_its_body_is_one_json_value(spark):
+    """The bodies are cut short or added to on purpose."""
+    whole = [page([column("a")], [[cell("1")]]), MISSHAPEN_BODY]
+    tails = ["", " ", "x", "]", "}", "]}", ",", ",{}", ',"a":1', '],"a":[{}', ',{"NextToken":""}]}']
+    bodies = {body[:end] + tail for body in whole for end in range(len(body) + 1) for tail in tails}
+    bodies |= {f"{body},{body}" for body in whole} | {f"[{body}]" for body in whole}
+
+    def is_page(body):
+        try:
+            value = json.loads(body)
+            return all(isinstance(value[name], list) for name in ("ColumnInfo", "Rows"))
+        except (ValueError, LookupError, TypeError):
+            return False
+
+    frame = local_frame(spark, [(body,) for body in bodies], "body string")
+    for parse in (parse_pages, parse_outer_cells, outline_pages):
+        found = {body for (body,) in tuples(readable(parse(frame)), "body")}
+        assert found == set(filter(is_page, bodies))
+
+
 def test_a_folder_of_page_files_gives_its_layouts(spark, tmp_path):
     unreadable = UNREADABLE_BODIES[2:] * 2
     readable = [page(["x", column(ArrayColumnInfo=column())], [["1"]] * 3)] * 2 + [page([], [])]

@@ -5,6 +5,8 @@ A page is *readable* if its body is valid JSON with ``ColumnInfo`` and ``Rows``
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +34,9 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "irregular",
 }
 
+# A word that no saved body can hold.
+_MARK = f"mark_{uuid.uuid4().hex}"
+
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
     """Each ``page_id`` once. Only the ids, and the bodies of repeated pages, are shuffled."""
@@ -75,23 +80,25 @@ def _with_cells(pages: DataFrame, cell: str) -> DataFrame:
 
 def _with_page(pages: DataFrame, schema: str, if_irregular: Column) -> DataFrame:
     parsed = F.col("_parsed")
-    page = F.when(parsed["irregular"].isNull(), parsed["page"]).otherwise(if_irregular)
-    # Whatever goes on after a body's first value cannot be valid both in an object and in an array.
-    is_one_value = F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
+    page = F.when(parsed["irregular"].isNull(), _sole_value(parsed)).otherwise(if_irregular)
     has_arrays = F.col("page.ColumnInfo").isNotNull() & F.col("page.Rows").isNotNull()
-    pages = with_column_once(pages, "_parsed", _parse_body(schema))
-    pages = with_column_once(pages, "page", F.when(parsed["closed"] & is_one_value, page))
+    pages = with_column_once(with_column_once(pages, "_parsed", _parse_body(schema)), "page", page)
     return pages.withColumn("page", F.when(has_arrays, F.col("page"))).drop("_parsed")
 
 
 def _parse_body(schema: str) -> Column:
-    """Parse ``body`` into ``page``; ``irregular`` is set if anything did not fit the schema.
+    """Parse ``body`` for ``_sole_value``; ``irregular`` is set if anything did not fit the schema.
 
-    Spark ignores whatever follows a JSON value. Wrapped like this, a body lets the parser reach
-    ``closed`` only if it is one value, or one value followed by further members.
+    Spark ignores whatever follows a JSON value. The body is therefore listed before a marked page,
+    which comes out second only if the body is exactly one value. One parse both reads and checks.
     """
-    wrapped = F.concat(F.lit('{"page":'), "body", F.lit(',"closed":true}'))
-    return F.from_json(wrapped, f"page {schema}, closed boolean, irregular string", _STRICT_JSON)
+    opening, closing = f'{{"{_MARK}":[', f',{{"NextToken":"{_MARK}"}}]}}'
+    wrapped = F.concat(F.lit(opening), "body", F.lit(closing))
+    return F.from_json(wrapped, f"{_MARK} array<{schema}>, irregular string", _STRICT_JSON)
+
+
+def _sole_value(parsed: Column) -> Column:
+    return F.when(F.get(parsed[_MARK], 1)["NextToken"] == _MARK, F.get(parsed[_MARK], 0))
 
 
 def _parse_piecewise(cell: str) -> Column:
@@ -103,10 +110,14 @@ def _parse_piecewise(cell: str) -> Column:
     def row(text: Column) -> Column:
         return F.struct(each(F.from_json(text, "Data array<string>")["Data"], cell).alias("Data"))
 
-    outline = _parse_body(_OUTLINE_SCHEMA)
-    page = F.struct(
-        each(outline["page"]["ColumnInfo"], COLUMN).alias("ColumnInfo"),
-        F.transform(outline["page"]["Rows"], row).alias("Rows"),
-        outline["page"]["NextToken"].alias("NextToken"),
-    )
-    return F.when(outline["irregular"].isNull(), page)
+    def page(parsed: Column) -> Column:
+        outline = _sole_value(parsed)
+        pieces = F.struct(
+            each(outline["ColumnInfo"], COLUMN).alias("ColumnInfo"),
+            F.transform(outline["Rows"], row).alias("Rows"),
+            outline["NextToken"].alias("NextToken"),
+        )
+        return F.when(parsed["irregular"].isNull(), pieces)
+
+    # Passing the outline through an array parses it once, rather than once per use.
+    return F.transform(F.array(_parse_body(_OUTLINE_SCHEMA)), page)[0]
