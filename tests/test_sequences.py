@@ -138,6 +138,23 @@ def test_a_very_long_chain_of_pages_is_ordered(spark):
     assert in_place.count() == length
 
 
+def test_thousands_of_stray_pages_may_name_one_token(spark, monkeypatch):
+    """The limit lets only the most wanted target be broadcast."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 100)
+    monkeypatch.setattr(joins, "HEAVY_KEYS", 1)
+    number = F.col("id")
+    next_token = F.when(number < 2, number + 1).when(number > 2, 1).cast("string")
+    body = '{"ColumnInfo":[],"Rows":[{}],"NextToken":"%s"}'
+    pages = spark.range(5000).select(
+        number.alias("page_id"),
+        F.lit(1).alias("query_id"),
+        F.nullif(number, F.lit(0)).cast("string").alias("request_token"),
+        F.format_string(body, F.coalesce(next_token, F.lit(""))).alias("body"),
+    )
+    found = tuples(order_pages(parse_pages(pages)), "page_id", "page_no", "complete")
+    assert found == [(n, n + 1 if n < 3 else None, True) for n in range(5000)]
+
+
 def test_evidence_is_unchanged_when_only_hashes_fit_a_broadcast(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 8000)
     evidence = all_queries()["event_evidence"](spark, odd_dir)

@@ -48,7 +48,7 @@ def _first_hops(links: DataFrame) -> DataFrame:
     successors = links.select(
         "query_id", F.col("request_token").alias("next_token"), F.col("page_id").alias("target")
     )
-    hops = links.join(successors, ["query_id", "next_token"]).select(
+    hops = _followed(links, successors, ["query_id", "next_token"]).select(
         "page_id", "target", F.col("row_count").cast("bigint").alias("rows_passed")
     )
     firsts = links.where(F.col("request_token").isNull()).select(
@@ -72,7 +72,7 @@ def _doubled(state: DataFrame, stride: int) -> DataFrame:
         F.col("target").alias("far_target"),
         F.col("rows_passed").alias("far_rows"),
     )
-    longer = hops.join(onward, "target").select(
+    longer = _followed(hops, onward, ["target"]).select(
         "page_id",
         F.col("far_target").alias("target"),
         (F.col("rows_passed") + F.col("far_rows")).alias("rows_passed"),
@@ -81,6 +81,13 @@ def _doubled(state: DataFrame, stride: int) -> DataFrame:
     return _per_page(placed.union(reached), longer)
 
 
+def _followed(pointers: DataFrame, targets: DataFrame, keys: list[str]) -> DataFrame:
+    """Join pointers to their one target each, however many of them name the same."""
+    pointers = pointers.dropna(subset=keys)
+    named = targets.join(pointers.groupBy(*keys).agg(F.count("*").alias("pointers")), keys)
+    return join_summaries(pointers, named, keys, "pointers")
+
+
 def _per_page(placed: DataFrame, hops: DataFrame) -> DataFrame:
     """Each page's place and pointer. A loop places a page again, later, which the minimum drops."""
     facts = placed.unionByName(hops, allowMissingColumns=True)
