@@ -97,6 +97,8 @@ def test_taking_back_a_wild_hit_leaves_no_trace(deliver, state_in_rocksdb):
     wild = [("b", jan(5, 1), 30), ("b", jan(5, 2), 1e300)]
     assert tuples(deliver([WIND], *steady, *wild), "value") == [(pytest.approx(5e299),)]
     assert tuples(deliver([WIND], ("b", jan(5, 1), 0)), "value") == [(20.25,)]
+    relabelled = deliver([replace(WIND, event_classification="fresh")], retune=True)
+    assert tuples(relabelled, "event_classification", "value") == [("fresh", 20.25)]
 
 
 def test_a_restart_with_other_settings_is_refused(spark, tmp_path):
@@ -109,7 +111,8 @@ def test_a_restart_with_other_settings_is_refused(spark, tmp_path):
             opened(rules, as_of)
 
 
-def test_the_command_line_follows_the_present_beside_an_empty_feed(spark, tmp_path):
+@pytest.mark.parametrize("options", [[], ["--forget-after", "7d"]])
+def test_the_command_line_follows_the_present_beside_an_empty_feed(spark, tmp_path, options):
     rules = [
         (1, "sustained", "wind", "1h", "2d", "20", "threshold", "high"),
         (2, "rate", "salinity", "1h", "2d", "450", "rateofchange", "high"),
@@ -120,7 +123,7 @@ def test_the_command_line_follows_the_present_beside_an_empty_feed(spark, tmp_pa
     winds = {-100: "90", -99: "90", -3: "25", 1: "35"}
     rows = [(now() + timedelta(hours=at), "a", "wind", winds[at], now()) for at in winds]
     write_rows(tmp_path / "weather_data.parquet" / "0.parquet", "weather_data", rows)
-    main(["follow", "rules", "--data", data, "--output", f"{data}/job"])
+    main(["follow", "rules", "--data", data, "--output", f"{data}/job", *options])
     assert tuples(EventTable(spark, f"{data}/job/events").read(), "rule_id", "value") == [(1, 35)]
 
 

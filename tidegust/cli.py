@@ -82,6 +82,16 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--output", required=True, help="folder for the job's tables")
     follow.add_argument("--every", help="batch interval such as 5m; without it, catch up and stop")
     follow.add_argument("--files-per-batch", type=int)
+    follow.add_argument(
+        "--retune",
+        action="store_true",
+        help="for rules: take up changed thresholds and labels, for past events too",
+    )
+    follow.add_argument(
+        "--forget-after",
+        metavar="DURATION",
+        help="for rules: drop state this long after it has left its rule's lookback",
+    )
     follow.set_defaults(action=_follow)
     return parser
 
@@ -121,13 +131,16 @@ def _run(arguments: argparse.Namespace) -> None:
 
 
 def _follow(arguments: argparse.Namespace) -> None:
+    if arguments.job != "rules" and (arguments.retune or arguments.forget_after):
+        raise ValueError("only the rules job can be retuned or forget")
     trigger = {}
     if arguments.every:
         trigger["processingTime"] = f"{parse_duration(arguments.every) // SECOND} seconds"
     tables = TableFolder(build_session(arguments.master), arguments.data)
     common = (tables.spark, arguments.output, tables.catalog())
     if arguments.job == "rules":
-        job = RuleStream(*common, tables["detection_rules"])
+        upkeep = {"forget_after": arguments.forget_after, "retune": arguments.retune}
+        job = RuleStream(*common, tables["detection_rules"], **upkeep)
     else:
         job = STREAM_JOBS[arguments.job](*common)
     feeds = live_feeds(tables, job.inputs, arguments.files_per_batch)

@@ -74,11 +74,13 @@ def stream_rules(
     buckets: int | None = None,
     output_dir: str | None = None,
     feeds: Tables | None = None,
+    forget_after: Duration | None = None,
+    retune: bool = False,
 ) -> DataFrame:
     """The live service: keep the events of every valid rule current from all sensor feeds."""
     tables, folder = TableFolder(spark, data_dir), output_folder(spark, output_dir)
-    rules = tables["detection_rules"]
-    job = RuleStream(spark, folder, tables.catalog(), rules, as_of, period, buckets)
+    catalog, rules = tables.catalog(), tables["detection_rules"]
+    job = RuleStream(spark, folder, catalog, rules, as_of, period, buckets, forget_after, retune)
     return _replay(job, tables, feeds)
 
 

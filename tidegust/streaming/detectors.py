@@ -4,11 +4,12 @@ Bins live in Spark's keyed state store (``hits``), which turns each batch into t
 and retracts. Those are completed across blocks (``seams``) and summed into the stored events
 (``tallies``). A late row thus touches one state value of its own series, and rewrites only the days
 whose events it changes. After any batch the events equal those of the batch detectors.
+
+The state holds bins rather than verdicts, so thresholds can be changed without replaying a feed.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable
 from dataclasses import astuple
 from datetime import datetime
@@ -17,9 +18,18 @@ from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidegust.catalog import Catalog
-from tidegust.functions.times import Duration, Instant, epoch_millis, micros, parse_instant
+from tidegust.functions.times import (
+    Duration,
+    Instant,
+    epoch_millis,
+    micros,
+    parse_duration,
+    parse_instant,
+)
+from tidegust.operators.joins import join_on
 from tidegust.operators.rules import (
     MAX_DETECTIONS,
     Rule,
@@ -29,12 +39,12 @@ from tidegust.operators.rules import (
 )
 from tidegust.runtime import Metrics, local_frame, materialize
 from tidegust.schemas import EVENT_COLUMNS
-from tidegust.sources.files import Folder
 from tidegust.sources.snapshots import Incoming, Progress
 from tidegust.sources.tables import Tables
 from tidegust.streaming import seams
-from tidegust.streaming.hits import changed_hits
+from tidegust.streaming.hits import Binnings, binnings_of, changed_hits, stored_hits
 from tidegust.streaming.job import StreamJob
+from tidegust.streaming.settings import StreamSettings
 from tidegust.streaming.tallies import TalliedEvents, retallied, with_event
 
 # The longest duration there is.
@@ -44,7 +54,6 @@ _RULES = (
     "rule_id bigint, is_rate boolean, step bigint, threshold double, event_type string, "
     "event_classification string, measure string, measure_name string"
 )
-_SETTINGS_FILE = "settings.txt"
 _OUTLINE_VERSIONS = 8
 
 
@@ -53,10 +62,16 @@ class RuleStream(StreamJob):
 
     ``rules`` may be a hand-kept table, whose invalid rows are logged and skipped. The lookbacks
     end at ``as_of``. By default that is the present, which moves on: they begin as of the job's
-    first start, and every later reading counts. An event's version is that time in milliseconds
-    plus the number of the batch that last changed it.
+    first start, and every later reading counts. An event's version starts from that time in
+    milliseconds, and rises whenever the event is rewritten.
+
+    The state then grows with the history. ``forget_after`` bounds it: bins are dropped that long
+    after they have left their rule's lookback, and readings of that age are skipped. Their events
+    stay. Make it longer than any outage of the job.
 
-    The state belongs to the rules and the as-of time, so a restart with others is refused.
+    A restart with other rules is refused, unless ``retune`` is set. The stored bins are then judged
+    again, so rules may come, go or change threshold and labels. Together they must still need the
+    same measures, detectors, bin widths and lookbacks, and the job must not be one that forgets.
     """
 
     def __init__(
@@ -68,6 +83,8 @@ class RuleStream(StreamJob):
         as_of: Instant = None,
         period: str = "day",
         buckets: int | None = None,
+        forget_after: Duration | None = None,
+        retune: bool = False,
     ):
         rules = valid_rules(rules, catalog) if isinstance(rules, DataFrame) else rules
         self.rules = sorted(rules, key=lambda rule: rule.rule_id)
@@ -79,26 +96,27 @@ class RuleStream(StreamJob):
         super().__init__(spark, folder, catalog.only(*(r.measure for r in self.rules)), period)
 
         self.end = None if as_of in (None, "now") else parse_instant(as_of)
+        self.forget_after = None if forget_after is None else parse_duration(forget_after)
+        if self.forget_after and (self.end or retune):
+            raise ValueError("a job that forgets must follow the present, and cannot be retuned")
+        self.retune = retune
         self.events = TalliedEvents(spark, f"{self.folder}/events", period, buckets=buckets)
         self.outlines = seams.OutlineTable(spark, f"{self.folder}/outlines", buckets)
 
-    @cached_property
+    @property
     def as_of(self) -> datetime:
-        """Where the lookbacks are counted from. The first start stores it, with the settings."""
-        place = attrgetter("measure", "table_name", "series_column", "measure_name", "value_column")
-        sources = sorted(map(place, self.catalog))
-        settings = json.dumps([self.end, *map(astuple, self.rules), *sources], default=str)
-        notes = Folder(self.spark, self.folder)
-        if _SETTINGS_FILE not in notes.names():
-            notes.publish(_SETTINGS_FILE, f"{parse_instant(self.end).isoformat()}\n{settings}")
-        as_of, stored = notes.read(_SETTINGS_FILE).split("\n")
-        if stored != settings:
-            raise ValueError(f"{self.folder} follows other rules, sources or times; use a new one")
-        return parse_instant(as_of)
+        """Where the lookbacks are counted from."""
+        return self._settled[0]
+
+    def start(self, streams: Tables, **trigger) -> StreamingQuery:
+        revision = self._settled[1]
+        if revision and not self.outlines.has_reached({"rules": revision}):
+            self._judge_again({"stream": self.last_batch(), "rules": revision})
+        return super().start(streams, **trigger)
 
     def source(self, streams: Tables) -> DataFrame:
         readings = readings_in_reach(streams, self.catalog, self.rules, self.as_of, self.end)
-        return changed_hits(readings, self.rules, self.as_of, self.end)
+        return changed_hits(readings, self._binnings)
 
     def apply(self, batch: DataFrame, progress: Progress) -> None:
         is_hit, batch_no = F.col("sign") != 0, max(progress.values())
@@ -116,7 +134,7 @@ class RuleStream(StreamJob):
                 at_seams = seams.seam_changes(known, outlines, self._rules)
                 hits += self.events.incoming(with_event(at_seams, self._rules))
             if hits.count:
-                version = epoch_millis(self.as_of) + batch_no
+                version = self._version(batch_no)
                 self.events.merge(hits, partial(retallied, self._rules, version), progress)
 
         # The outlines go last: after a stop in between, the old ones still show what changed.
@@ -127,6 +145,46 @@ class RuleStream(StreamJob):
     def read(self) -> DataFrame:
         return self.events.read().select("rule_id", *EVENT_COLUMNS)
 
+    def _judge_again(self, progress: Progress) -> None:
+        """Rebuild both tables from the state after the last finished batch.
+
+        That also takes back an unfinished batch, which Spark delivers again. An event that comes
+        out the same keeps its version. The outlines go last, and tell that all is done.
+        """
+        batch_no = progress["stream"]
+        changes = materialize(stored_hits(self.spark, self.checkpoint, batch_no, self._binnings))
+        outlines = seams.outlines_of(changes, batch_no)
+        at_seams = seams.seam_changes(self.outlines.read(()), outlines, self._rules)
+        hits = changes.where(F.col("sign") != 0).unionByName(at_seams, allowMissingColumns=True)
+        version, nothing = self._version(batch_no), self.events.read(())
+        events = retallied(self._rules, version, nothing, with_event(hits, self._rules))
+
+        earlier = self.events.read().select("rule_id", *EVENT_COLUMNS)
+        content = [name for name in earlier.columns if name != "version"]
+        matched = join_on(events.drop("version"), earlier, content, "left")
+        versioned = matched.withColumn("version", F.coalesce("version", F.lit(version)))
+        self.events.overwrite(versioned, progress)
+        self.outlines.overwrite(outlines, progress)
+
+    def _version(self, batch_no: int) -> int:
+        """A revision of the rules counts for two batches, to outrank an unfinished one too."""
+        as_of, revision = self._settled
+        return epoch_millis(as_of) + batch_no + 2 * revision
+
+    @cached_property
+    def _settled(self) -> tuple[datetime, int]:
+        """The as-of time of the first start, and the number of this revision of the rules."""
+        place = attrgetter("measure", "table_name", "series_column", "measure_name", "value_column")
+        bins = attrgetter("measure", "detector", "bin_width", "lookback")
+        needs = [*sorted(set(map(bins, self.rules))), *sorted(map(place, self.catalog))]
+        notes = StreamSettings(self.spark, self.folder)
+        as_of = notes.first_start([self.end, self.forget_after, *needs], parse_instant(self.end))
+        return as_of, notes.revision([astuple(rule) for rule in self.rules], self.retune)
+
+    @property
+    def _binnings(self) -> Binnings:
+        return binnings_of(self.rules, self.as_of, self.end, self.forget_after)
+
     @cached_property
     def _rules(self) -> DataFrame:
         rows = [

@@ -2,7 +2,8 @@
 
 A *hit* is a bin that passes a rule: a qualifying bin of the sustained detector, or a steep one of
 the rate detector. The stream made here retracts every hit that a batch overturns and adds every new
-one. It has no watermark and its state never expires, so a row counts however late it is.
+one. No watermark looks at the readings' times, so a row counts however late it is. Only bins that
+are given a *memory* leave the state, once they are older than that by the batches' own clock.
 
 State is keyed by series and *block*, a fixed stretch of bins. A row therefore costs one bounded
 state value whatever the length of the history, and a busy series' past spreads over many tasks.
@@ -14,16 +15,18 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 from itertools import batched
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
 from tidegust.functions.exact import MILLION, Total, rounded_means
 from tidegust.functions.times import EPOCH, TimeRange, micros
@@ -49,10 +52,13 @@ _PARTIAL_TOTALS = (
 )
 _BATCHES_PER_TOTAL = 32
 
+# State outlives its memory by this much, in case the clock is set back.
+_CLOCK_SLACK = "1 day"
 
-@dataclass(frozen=True)
+
+@dataclass(frozen=True, order=True)
 class Binning:
-    """The bins that rules share if they differ only in threshold and labels."""
+    """The bins that rules share if they differ only in threshold and labels. Times are in µs."""
 
     measure: str
     is_rate: bool
@@ -60,33 +66,78 @@ class Binning:
     start: int
     # False if the time range proves that a series has only one block.
     has_seams: bool
+    block_bins: int
+    # The age up to which bins are kept and readings count, or 0 for any age.
+    memory: int
 
+    @property
+    def totals(self) -> list[str]:
+        """What the state keeps of a bin, after its number."""
+        return ["value_min"] if self.is_rate else ["value_count", "whole_sum", "fraction_sum"]
 
-def changed_hits(
-    readings: DataFrame, rules: Sequence[Rule], as_of: datetime, end: datetime | None
-) -> DataFrame:
-    """From a stream of readings up to ``end``, the ``CHANGES`` within the rules' lookbacks.
+    def matrix(self, state: bytes = b"") -> np.ndarray:
+        """A stored block, with a row per observed bin."""
+        return np.frombuffer(state).reshape(-1, 1 + len(self.totals))
 
-    Each task totals its own readings by bin before the shuffle, so a series that holds a third of
-    all rows sends its state no more than any other.
-    """
+    def expiry_millis(self, block: int) -> int:
+        """From when on no reading can change this block."""
+        end = (self.start // self.step + (block + 1) * self.block_bins) * self.step
+        return (end + self.memory) // 1000
+
+
+# Each binning with its rules' thresholds by id. Its place in the list is its number in the state.
+Binnings = Sequence[tuple[Binning, dict[int, float]]]
+
+
+def binnings_of(
+    rules: Sequence[Rule], as_of: datetime, end: datetime | None, forget_after: timedelta | None
+) -> Binnings:
+    """The rules' binnings, in an order that does not depend on ids, thresholds or labels."""
     thresholds = defaultdict(dict)
     for rule in rules:
         start = as_of - rule.lookback
         n_bins = TimeRange(start, end).max_bins(rule.bin_width)
-        span = (micros(rule.bin_width), micros(start - EPOCH))
-        has_seams = n_bins is None or n_bins > BINS_PER_STATE
-        binning = Binning(rule.measure, rule.detector == "rate", *span, has_seams)
+        binning = Binning(
+            rule.measure,
+            is_rate=rule.detector == "rate",
+            step=micros(rule.bin_width),
+            start=micros(start - EPOCH),
+            has_seams=n_bins is None or n_bins > BINS_PER_STATE,
+            block_bins=BINS_PER_STATE,
+            memory=micros(rule.lookback + forget_after) if forget_after else 0,
+        )
         thresholds[binning][rule.rule_id] = rule.threshold
+    return sorted(thresholds.items())
 
-    rows = [(number, each.measure, each.step, each.start) for number, each in enumerate(thresholds)]
-    binnings = local_frame(
-        readings.sparkSession, rows, "binning int, measure string, step bigint, start bigint"
-    )
+
+def batch_time() -> Column:
+    """When the batch began. Spark logs it, so a batch that is delivered again sees the same."""
+    return F.current_timestamp()
+
+
+def changed_hits(readings: DataFrame, binnings: Binnings) -> DataFrame:
+    """From a stream of readings, the ``CHANGES`` within the rules' lookbacks.
+
+    Each task totals its own readings by bin before the shuffle, so a series that holds a third of
+    all rows sends its state no more than any other. Readings that are older than a binning's memory
+    are counted in the stream's progress, as the observed metric ``forgotten``.
+    """
+    rows = [
+        (number, each.measure, each.step, each.start, each.memory)
+        for number, (each, _) in enumerate(binnings)
+    ]
+    schema = "binning int, measure string, step bigint, start bigint, memory bigint"
+    settings = F.broadcast(local_frame(readings.sparkSession, rows, schema))
     time, step, start = F.unix_micros("time"), F.col("step"), F.col("start")
+    counting = readings.join(settings, "measure").where(time >= start)
+    if forgets := any(each.memory for each, _ in binnings):
+        is_old = time < F.unix_micros(batch_time()) - F.col("memory")
+        counting = counting.observe("forgotten", F.count_if(is_old).alias("readings"))
+        counting = counting.where(~is_old)
+
     parts = Total.single(F.col("value"))
     bin_no, first_no = (F.call_function("div", at - F.pmod(at, step), step) for at in (time, start))
-    binned = readings.join(F.broadcast(binnings), "measure").where(time >= start).select(
+    binned = counting.select(
         "binning",
         "series_id",
         F.call_function("div", bin_no - first_no, F.lit(BINS_PER_STATE)).alias("block"),
@@ -97,19 +148,41 @@ def changed_hits(
     )
     show_package_to_workers()
     # Spark allows no aggregation ahead of custom state, so the tasks aggregate in Arrow.
-    return (
-        binned.mapInArrow(_partial_totals, _PARTIAL_TOTALS)
-        .groupBy(*_STATE_KEY)
-        .applyInPandasWithState(
-            partial(_fold, list(thresholds.items())),
-            CHANGES,
-            "totals binary",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
+    totals = binned.mapInArrow(_partial_totals, _PARTIAL_TOTALS)
+    if forgets:
+        totals = totals.withColumn("seen_at", batch_time()).withWatermark("seen_at", _CLOCK_SLACK)
+    return totals.groupBy(*_STATE_KEY).applyInPandasWithState(
+        partial(_fold, binnings),
+        CHANGES,
+        "totals binary",
+        "append",
+        GroupStateTimeout.EventTimeTimeout if forgets else GroupStateTimeout.NoTimeout,
     )
 
 
+def stored_hits(
+    spark: SparkSession, checkpoint: str, batch_no: int, binnings: Binnings
+) -> DataFrame:
+    """All hits and outlines in the state after a batch, as ``CHANGES`` to an empty table.
+
+    The thresholds need not be those that the stream had. No reading is read again.
+    """
+    if batch_no < 0:
+        return local_frame(spark, [], CHANGES)
+    layout = to_arrow_schema(StructType.fromDDL(CHANGES))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            binning, thresholds = binnings[row["binning"]]
+            states = binning.matrix(), binning.matrix(row["totals"])
+            for changes in _compared(binning, thresholds, row["series_id"], row["block"], *states):
+                yield pa.RecordBatch.from_pandas(changes, layout).replace_schema_metadata()
+
+    state = spark.read.format("statestore").option("batchId", batch_no).load(checkpoint)
+    show_package_to_workers()
+    return state.select("key.*", "value.groupState.totals").mapInArrow(judge, CHANGES)
+
+
 def _partial_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = [("value", "count"), ("whole", "sum"), ("fraction", "sum"), ("value", "min")]
     for some in batched(batches, _BATCHES_PER_TOTAL):
@@ -118,25 +191,36 @@ def _partial_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _fold(
-    binnings: Sequence[tuple[Binning, dict[int, float]]],
-    key: tuple,
-    arrivals: Iterator[pd.DataFrame],
-    state: GroupState,
+    binnings: Binnings, key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Merge totals into a block, which is a matrix with a row per bin, and compare the hits."""
+    """Merge totals into a block and compare its hits, or drop a block whose time is up."""
+    if state.hasTimedOut:
+        state.remove()
+        return
     number, series_id, block = key
     binning, thresholds = binnings[number]
-    kept = ["value_min"] if binning.is_rate else ["value_count", "whole_sum", "fraction_sum"]
-    before = after = np.frombuffer(state.get[0] if state.exists else b"").reshape(-1, 1 + len(kept))
+    if binning.memory:
+        state.setTimeoutTimestamp(binning.expiry_millis(int(block)))
+    before = after = binning.matrix(state.get[0] if state.exists else b"")
+    for totals in arrivals:
+        added = np.column_stack([totals[name].to_numpy() for name in ("bin", *binning.totals)])
+        after = _merged(np.vstack([after, added]), np.minimum if binning.is_rate else np.add)
+    if not np.array_equal(before, after):
+        state.update((after.tobytes(),))
+        yield from _compared(binning, thresholds, series_id, block, before, after)
+
+
+def _compared(
+    binning: Binning,
+    thresholds: dict[int, float],
+    series_id: str | None,
+    block: int,
+    before: np.ndarray,
+    after: np.ndarray,
+) -> Iterator[pd.DataFrame]:
+    """The ``CHANGES`` between two states of a block, if there are any."""
     with np.errstate(over="ignore", invalid="ignore"):
-        for totals in arrivals:
-            added = np.column_stack([totals[name].to_numpy() for name in ("bin", *kept)])
-            after = _merged(np.vstack([after, added]), np.minimum if binning.is_rate else np.add)
-        if np.array_equal(before, after):
-            return
         old_steps, new_steps = (_Steps(totals, binning.is_rate) for totals in (before, after))
-    state.update((after.tobytes(),))
-
     changes = []
     for rule_id, threshold in thresholds.items():
         old, old_outline = old_steps.judged(threshold)
@@ -149,6 +233,7 @@ def _fold(
         yield pd.DataFrame(changes, columns=[field.split()[0] for field in CHANGES.split(",")])
 
 
+@np.errstate(over="ignore", invalid="ignore")
 def _merged(totals: np.ndarray, combine: np.ufunc) -> np.ndarray:
     totals = totals[np.argsort(totals[:, 0], kind="stable")]
     bins, firsts = np.unique(totals[:, 0], return_index=True)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidegust.catalog import Catalog
 from tidegust.operators.joins import join_on
+from tidegust.sources.files import Folder
 from tidegust.sources.snapshots import Progress, SnapshotTable
 from tidegust.sources.tables import Tables
 
@@ -23,6 +24,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str, catalog: Catalog, period: str = "day"):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.checkpoint = f"{self.folder}/checkpoint"
         self.catalog = catalog
         self.period = period
 
@@ -50,12 +52,17 @@ class StreamJob(ABC):
     def table(self, name: str, schema: str, time: Column | str | None = None) -> SnapshotTable:
         return SnapshotTable(self.spark, f"{self.folder}/{name}", schema, time, self.period)
 
+    def last_batch(self) -> int:
+        """The number of the last batch that Spark will not deliver again, or -1."""
+        names = Folder(self.spark, f"{self.checkpoint}/commits").names()
+        return max((int(name) for name in names if name.isdigit()), default=-1)
+
     def start(self, streams: Tables, **trigger) -> StreamingQuery:
         """Start or resume the job. Without a trigger it stops once it has caught up."""
         return (
             self.source(streams)
             .writeStream.foreachBatch(lambda batch, number: self.apply(batch, {"stream": number}))
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", self.checkpoint)
             .trigger(**(trigger or {"availableNow": True}))
             .start()
         )
