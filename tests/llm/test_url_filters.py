@@ -30,6 +30,10 @@ ODD_URLS = [
     "http://example.net/en",
     "/go?to=http://example.com/de/x://y\n",
     "http://" + "sub." * 50_000 + "org/fr/" + "x" * 200_000,
+    "http://spam.example.org:8080/",
+    "http://me:ads@spam.example.org./",
+    "http://spam.example.org@clean.example/",
+    "http://[::1]:80/",
     "http://spam.example.org/fr/",
     "http://www.spam.example.org/de/",
 ]
@@ -53,7 +57,8 @@ def plain_verdicts(pages, rules, domains):
             for verdict, name, start in rules
             if f".{host}".endswith(f".{name}") and path.startswith(start)
         ]
-        within = [name for name in domains if f".{host}".endswith(f".{name}")]
+        server = re.sub(r":[0-9]*\Z", "", host.rpartition("@")[2]).removesuffix(".")
+        within = [name for name in domains if f".{server}".endswith(f".{name}")]
         *_, verdict, rule = max(fitting, default=("block" if within else "allow", None))
         rows.append((page_id, host, path, rule, verdict, max(within, key=len, default=None)))
     return rows
@@ -88,6 +93,14 @@ def test_odd_urls_and_entries(spark):
     assert tuples(verdicts) == plain_verdicts(pages, usable, domains)
 
 
+def test_no_user_port_or_final_dot_evades_the_blocklist(spark):
+    hosts = ["bad.test:81", "x@y@BAD.test", "a.bad.test.", "bad.test.:", "bad.test@good.test"]
+    pages = pages_frame(spark, [f"http://{host}/" for host in hosts]).dropna(subset="page_id")
+    blocklist = local_frame(spark, [("Bad.Test.",)], "domain string")
+    verdicts = judge_urls(pages, local_frame(spark, [], RULE_FIELDS), blocklist)
+    assert [row[4:] for row in tuples(verdicts)] == [*[("block", "bad.test")] * 4, ("allow", None)]
+
+
 def test_long_lists_are_dealt_into_several_cascades(spark, monkeypatch):
     monkeypatch.setattr(url_filters, "KEYS_PER_CASCADE", 400)
     rng = random.Random(4)

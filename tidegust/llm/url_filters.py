@@ -5,6 +5,7 @@ A Bloom filter cascade over the corpus's own keys tells exactly which of those a
 
 A URL's *host* runs from its first ``://`` to the next ``/``, ``?`` or ``#``, with A to Z in lower
 case, and its *path* from there to the next ``?`` or ``#``. Without ``://`` both are empty.
+Its *server* is the host without user, port and final dot, so none of them evades a blocklist.
 """
 
 from __future__ import annotations
@@ -36,8 +37,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocklist: DataFrame | None =
 
     A rule (``RULE_FIELDS``) fits its host and all subdomains, if the path starts with its own. The
     longest ``rule``, host and path together, gives its verdict, ``'allow'`` or ``'block'``. At a
-    tie the longer host wins, and then ``'block'``. A page that no rule fits is blocked if it lies
-    in a ``domain`` of the blocklist, the longest of which is its ``listed_domain``.
+    tie the longer host wins, and then ``'block'``. A page that no rule fits is blocked if its
+    server lies in a ``domain`` of the blocklist, the longest of which is its ``listed_domain``.
 
     A null or empty URL fits nothing and is allowed, and a URL of any length is read whole. Repeated
     pages give repeated rows, and an empty table none. An entry without a host or a known verdict is
@@ -67,9 +68,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocklist: DataFrame | None =
 
 
 def split_urls(pages: DataFrame) -> DataFrame:
-    """Replace ``url`` by its ``host`` and ``path``."""
+    """Replace ``url`` by its ``host``, ``path`` and ``server``."""
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _URL, part) for part in (1, 2))
-    return pages.withColumns({"host": _lower(host), "path": path}).drop("url")
+    parts = pages.withColumns({"host": _lower(host), "path": path})
+    return parts.withColumn("server", _server("host")).drop("url")
 
 
 def domains_named(pages: DataFrame, words: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
@@ -80,8 +82,8 @@ def domains_named(pages: DataFrame, words: Sequence[str] = UNWANTED_WORDS) -> Da
     """
     word = "|".join(rf"\Q{word}\E" for word in words) or "(?!)"
     from_label = rf"(?s)(?:\A|\.)([^.]*?(?<![a-z])(?:{word})(?![a-z])[^.]*+\..+)"
-    hosts = split_urls(pages.select("url")).select("host").distinct()
-    domains = hosts.select(F.regexp_extract("host", from_label, 1).alias("domain"))
+    servers = split_urls(pages.select("url")).select("server").distinct()
+    domains = servers.select(F.regexp_extract("server", from_label, 1).alias("domain"))
     return domains.where(F.col("domain") != "").distinct()
 
 
@@ -93,7 +95,7 @@ def _entries(rules: DataFrame, blocklist: DataFrame | None) -> tuple[DataFrame,
     """
     entries = rules.where(F.col("verdict").isin("allow", "block")).select("verdict", "host", "path")
     if blocklist is not None:
-        entries = entries.union(blocklist.select(F.lit(_LISTED), "domain", F.lit("")))
+        entries = entries.union(blocklist.select(F.lit(_LISTED), _server("domain"), F.lit("")))
     entries = entries.where(F.col("host") != "").withColumns(
         {"host": _lower("host"), "path": F.coalesce("path", F.lit(""))}
     )
@@ -109,9 +111,10 @@ def _keys(shapes: Sequence[tuple[str, int, int]]) -> Column:
     listing = F.array(*(F.struct(*map(F.lit, shape)) for shape in shapes)).cast(fields)
 
     def entry(shape: Column) -> Column:
+        host = F.when(shape["verdict"] == _LISTED, F.col("server")).otherwise(F.col("host"))
         return F.struct(
             shape["verdict"].alias("verdict"),
-            F.call_function("substring_index", "host", F.lit("."), -shape["labels"]).alias("host"),
+            F.call_function("substring_index", host, F.lit("."), -shape["labels"]).alias("host"),
             F.left("path", shape["length"]).alias("path"),
         )
 
@@ -147,5 +150,9 @@ def _by_precedence(entry: Column) -> Column:
     )
 
 
+def _server(host: str) -> Column:
+    return F.regexp_replace(F.substring_index(host, "@", -1), r"(?:\.?:\d*+|\.)\z", "")
+
+
 def _lower(text: Column | str) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
