@@ -14,7 +14,7 @@ from tests.llm.corpus import documents_frame, odd_documents, prose
 from tests.support import assert_same_rows, records, tuples
 from tidegust.llm import queries
 from tidegust.llm.label_model import expectation_maximisation
-from tidegust.llm.quality_rules import assess_quality, keep_by_rules, measure_texts
+from tidegust.llm.quality_rules import assess_quality, fit_rules, keep_by_rules, measure_texts
 
 BASE = list(base_signals(""))
 FRAGMENTS = ["a b ", "a ", "é", "\n", "\r", "\x1c", "\xa0", "#|", "a a a a a "]
@@ -97,6 +97,7 @@ def test_odd_rows_and_ties(spark):
     assert_same_rows(records(report.select("doc_id", *BASE)), expected)
 
     kept = keep_by_rules(frame)
+    assert tuples(kept) == tuples(keep_by_rules(frame, model=fit_rules(frame)))
     assert kept.columns == frame.columns
     ids = [(None,), (5,), (9,), (11,), (11,), (11,), (20,)]
     assert tuples(kept, "doc_id") == tuples(report.where("kept"), "doc_id") == ids

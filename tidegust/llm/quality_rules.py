@@ -124,12 +124,22 @@ def keep_by_rules(
 ) -> DataFrame:
     """The rows that ``assess_quality`` keeps, or that a model from ``fit_rules`` does.
 
-    Texts are measured once to fit and once to filter, which costs less than shuffling them.
+    Each text is measured once and never shuffled. Without a model, the rows wait in the shared
+    folder beside their signals, and the fit reads only the latter.
     """
-    model = model or fit_rules(documents, rules)
-    signals = text_signals()
+    if model:
+        return documents.where(_passes(text_signals(), rules, model, min_probability))
+    signals = F.col("signals")
+    measured = staged(documents.select(F.struct("*").alias("row"), text_signals().alias("signals")))
+    model = fit_label_model(measured, [rule.vote(signals) for rule in rules])
+    return measured.where(_passes(signals, rules, model, min_probability)).select("row.*")
+
+
+def _passes(
+    signals: Column, rules: Sequence[Rule], model: LabelModel, min_probability: float
+) -> Column:
     probability = model.probability([rule.vote(signals) for rule in rules])
-    return documents.where(~_fails_base(signals) & (probability >= min_probability))
+    return ~_fails_base(signals) & (probability >= min_probability)
 
 
 def text_signals(name: str = "text") -> Column:
