@@ -209,12 +209,23 @@ def _design(
     sample = sample.where(F.pmod("key", F.lit(1 << 30)) < share * (1 << 30))
     sample = sample.toArrow().sort_by("key")
     columns, bounds = flat_values(sample["columns"].combine_chunks(), narrow)
-    # Sorting pairs of feature and example in place takes half the memory of an indirect sort.
-    pairs = np.left_shift(columns, 32, dtype=np.int64)
-    pairs |= np.repeat(np.arange(len(sample), dtype=np.int32), np.diff(bounds))
-    pairs.sort()
-    starts = np.searchsorted(pairs, np.arange(len(features)) << 32)
-    return sample["grade"].to_numpy(), np.split(pairs.astype(np.int32), starts)[1:]
+    return sample["grade"].to_numpy(), _holders(np.split(columns, bounds)[1:-1], len(features))
+
+
+def _holders(examples: list[np.ndarray], n_features: int) -> list[np.ndarray]:
+    """Each feature's examples, from each example's distinct features.
+
+    A counting sort takes no memory beyond the result, whose numbers are as narrow as they can be.
+    """
+    counts = np.zeros(n_features, np.int64)
+    for own in examples:
+        counts[own] += 1
+    bounds = bounds_of(counts)
+    holders, free = np.empty(bounds[-1], np.min_scalar_type(len(examples))), bounds[:-1].copy()
+    for number, own in enumerate(examples):
+        holders[free[own]] = number
+        free[own] += 1
+    return np.split(holders, bounds)[1:-1]
 
 
 def _feature_lists(texts: list[bytes]) -> Columns:
