@@ -226,10 +226,10 @@ def _rare_shingle_edges(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _members(neighbours: DataFrame, sketches: DataFrame, blocks: Blocks) -> DataFrame:
     """Each ``node`` with neighbours: its ``size``, its ``hood`` and that one's ``n_blocks``."""
-    leaders = neighbours.select(F.col("root").alias("node"), "root").distinct()
-    nodes = neighbours.unionByName(leaders)
-    sizes = sketches.groupBy("node").agg(F.max("size").alias("size"))
-    members = staged(nodes.withColumnRenamed("root", "hood").join(sizes, "node"))
+    ends = neighbours.withColumn("node", F.explode(F.array("node", "root")))
+    facts = ends.unionByName(sketches.select("node", "size"), allowMissingColumns=True)
+    nodes = facts.groupBy("node").agg(F.max("root").alias("hood"), F.max("size").alias("size"))
+    members = staged(nodes.dropna())
     hoods = members.groupBy("hood").agg(_block_count(blocks).alias("n_blocks"))
     return staged(join_summaries(members, hoods, ["hood"], "n_blocks"))
 
