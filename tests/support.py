@@ -77,6 +77,13 @@ def executed_plan(frame):
     return printed.getvalue()
 
 
+def shuffled_columns(plan):
+    """The column names that each shuffle of a formatted plan carries, once the plan has run."""
+    numbers = re.findall(r"[-:] Exchange \((\d+)\)", plan.split("== Initial Plan ==")[0])
+    inputs = (re.search(rf"\({number}\) Exchange\nInput.*", plan)[0] for number in numbers)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 @contextmanager
 def new_files(folder):
     """Afterwards lists the table files written meanwhile, as sorted (table, partition, rows)."""
