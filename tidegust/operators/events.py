@@ -23,13 +23,7 @@ from tidegust.functions.times import (
     utc_period,
 )
 from tidegust.operators.blocks import by_group_size, overlapping_blocks
-from tidegust.operators.joins import (
-    fits_broadcast,
-    join_on,
-    join_side,
-    measured_bytes,
-    narrowed_to,
-)
+from tidegust.operators.joins import fits_broadcast, join_on, join_side, measured_bytes
 from tidegust.operators.sequences import with_next, with_total_before
 from tidegust.runtime import materialize
 from tidegust.schemas import EVENT_KEY, EVENT_KIND, SERIES_KEY
@@ -174,8 +168,8 @@ def event_evidence(
 ) -> DataFrame:
     """Summarise the readings around each current event, and how many came after it was written.
 
-    A network-wide event takes all series of its measure. One scan of the readings, bounded by the
-    events' time range, serves both kinds of event.
+    A network-wide event takes all series of its measure. The readings are scanned only within the
+    events' time range: once if the events can be broadcast, and else once for each kind of event.
     """
     before, after = parse_duration(before), parse_duration(after)
     events = materialize(events.select(*EVENT_KEY, "version"))
@@ -201,33 +195,48 @@ def _readings_around(
     """A range join, as an equi-join on blocks of time.
 
     Each reading is offered under its own series and under the null one of network-wide events.
-    Events that fit are broadcast, and the readings never shuffle. Otherwise the readings are
-    thinned to the days near an event, by a list of hashes, the blocks shrink from a day to an hour,
-    and the network's hour is split into lanes, which spreads the work over many tasks.
-    """
+    Events that fit are broadcast, and the readings never shuffle. Otherwise the two kinds part.
 
-    def in_blocks_of(size: timedelta, offered: DataFrame) -> tuple[DataFrame, DataFrame]:
-        position, reach = F.unix_micros("time"), (micros(after) - 1, micros(before))
-        return (
-            overlapping_blocks(offered, position, micros(size)),
-            overlapping_blocks(events, position, micros(size), *reach),
-        )
-
-    keys, scopes = [*SERIES_KEY, "block"], F.array_distinct(F.array("series_id", F.lit(None)))
-    readings = readings.withColumn("device", F.xxhash64("series_id"))
-    offered, windows = in_blocks_of(DAY, readings.withColumn("series_id", F.explode(scopes)))
-    is_small = fits_broadcast(measured_bytes(windows))
-    if not is_small:
-        day = F.xxhash64(*keys).alias("day")
-        near = narrowed_to(offered.select("*", day), windows.select(day))
-        offered, windows = in_blocks_of(HOUR, near)
-        lanes = F.when(F.col("series_id").isNull(), _NETWORK_LANES).otherwise(1).cast("bigint")
-        offered = offered.withColumn("lane", F.pmod("device", lanes))
-        windows = windows.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-        keys.append("lane")
-
-    read_at = F.col("read_at")
-    offered = offered.select(*keys, F.col("time").alias("read_at"), "value", "ingested_at")
-    return join_on(offered, join_side(windows, is_small), keys).where(
-        (read_at >= shifted("time", -before)) & (read_at < shifted("time", after))
+    For the events of single series the readings are thinned, by a list of hashes, to the days near
+    an event or else to the series that have one, and shuffle once. Network-wide events do not grow
+    with the network, so they are still broadcast. Should even they not fit, their blocks shrink to
+    an hour and are split into lanes, which spreads the work over many tasks.
+    """
+    keys, series, read_at = [*SERIES_KEY, "block"], F.col("series_id"), F.col("read_at")
+    position, reach = F.unix_micros("time"), (micros(after) - 1, micros(before))
+
+    def matched(offered: DataFrame, windows: DataFrame, *lane: str) -> DataFrame:
+        reading = (F.col("time").alias("read_at"), "value", "ingested_at")
+        offered = offered.select(*keys, *lane, *reading)
+        is_around = (read_at >= shifted("time", -before)) & (read_at < shifted("time", after))
+        return join_on(offered, windows, [*keys, *lane]).where(is_around).drop(*lane)
+
+    def of_series(daily: DataFrame, windows: DataFrame) -> DataFrame:
+        offered = daily.where(series.isNotNull())
+        for scope in (keys, SERIES_KEY):
+            mark = F.xxhash64(*scope).alias("mark")
+            marks = materialize(windows.select(mark).distinct())
+            if fits_broadcast(measured_bytes(marks)):
+                offered = offered.select("*", mark).join(F.broadcast(marks), "mark", "left_semi")
+                break
+        return matched(offered, join_side(windows, broadcast=False))
+
+    def of_network(daily: DataFrame, windows: DataFrame) -> DataFrame:
+        everyone = {"series_id": F.lit(None).cast("string")}
+        if fits_broadcast(measured_bytes(windows)):
+            return matched(daily.withColumns(everyone), F.broadcast(windows))
+        lane = F.pmod(F.hash("series_id"), F.lit(_NETWORK_LANES))
+        lanes = F.explode(F.sequence(F.lit(0), F.lit(_NETWORK_LANES - 1)))
+        hourly = overlapping_blocks(readings, position, micros(HOUR)).withColumn("lane", lane)
+        windows = overlapping_blocks(events.where(series.isNull()), position, micros(HOUR), *reach)
+        windows = join_side(windows.withColumn("lane", lanes), broadcast=False)
+        return matched(hourly.withColumns(everyone), windows, "lane")
+
+    daily = overlapping_blocks(readings, position, micros(DAY))
+    windows = overlapping_blocks(events, position, micros(DAY), *reach)
+    if fits_broadcast(measured_bytes(windows)):
+        scopes = F.array_distinct(F.array(series, F.lit(None)))
+        return matched(daily.withColumn("series_id", F.explode(scopes)), F.broadcast(windows))
+    return of_series(daily, windows.where(series.isNotNull())).unionByName(
+        of_network(daily, windows.where(series.isNull()))
     )
