@@ -62,11 +62,11 @@ def stuck_sensors(
     readings: DataFrame, min_readings: int = 6, min_span: Duration = "3h", max_gap: Duration = "2h"
 ) -> DataFrame:
     """Long runs of one non-zero value. Of several readings at one instant the least counts."""
-    instants = (
-        with_time_blocks(readings, SERIES_KEY)
-        .groupBy(*SERIES_KEY, "block", "time")
-        .agg(F.min("value").alias("value"))
-    )
+
+    def least_per_instant(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*SERIES_KEY, "block", "time").agg(F.min("value").alias("value"))
+
+    instants = with_time_blocks(readings, SERIES_KEY, least_per_instant)
     spans = instants.withColumns(
         {"start_time": F.col("time"), "end_time": F.col("time"), "instant_count": F.lit(1)}
     )
@@ -142,11 +142,13 @@ def instrument_agreement(
         )
         .where(F.col("series_id").isNotNull())
     )
-    timeline = (
-        with_time_blocks(both, ["series_id"])
-        .groupBy("series_id", "block", "time", "probe")
-        .agg(F.count("probe").alias("copies"), F.min("logger").alias("logger"))
-    )
+
+    def counted_copies(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("series_id", "block", "time", "probe").agg(
+            F.count("probe").alias("copies"), F.min("logger").alias("logger")
+        )
+
+    timeline = with_time_blocks(both, ["series_id"], counted_copies)
     names = {"logged": "logger", "logged_at": "time"}
     is_recent = micros_between("logged_at", "time") <= micros(parse_duration(within))
     difference = F.when(is_recent, millionths(F.col("probe") - F.col("logged")) / MILLION)
