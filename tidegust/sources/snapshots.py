@@ -148,6 +148,10 @@ class SnapshotTable:
         """Add rows without touching the stored ones. Returns the added rows, read back."""
         return self._read(self.rewrite((), rows, progress, metrics))
 
+    def append_in_place(self, rows: DataFrame) -> None:
+        """Add rows without a shuffle. Each task writes a file for each partition that it holds."""
+        self._write(self._current, rows.withColumns(self._levels(self._current.buckets)))
+
     def replace(
         self, partitions: Collection[str], rows: DataFrame, progress: Progress | None = None
     ) -> None:
@@ -237,9 +241,15 @@ class SnapshotTable:
         Rebalancing gives a small partition one file and splits a large one over many tasks. It
         would leave a light write to one task, file after file, so that may name its ``tasks``.
         """
-        write, levels = uuid.uuid4().hex, self._levels(rest.buckets)
+        levels = self._levels(rest.buckets)
         rows = rows.withColumns(levels)
         laid_out = rows.repartition(tasks, *levels) if tasks else rows.hint("rebalance", *levels)
+        return self._write(rest, laid_out, metrics)
+
+    def _write(
+        self, rest: _Snapshot, laid_out: DataFrame, metrics: Metrics | None = None
+    ) -> list[str]:
+        write, levels = uuid.uuid4().hex, self._levels(rest.buckets)
         files = (metrics.on(laid_out) if metrics else laid_out).select(*self.columns, *levels).write
         files.options(**self._file_limit).partitionBy(*levels).parquet(f"{self.path}/data/{write}")
 

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import partial, reduce
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegust.catalog import Catalog
-from tidegust.functions.times import HOUR, time_bin, utc_date
-from tidegust.operators.joins import narrowed_to
+from tidegust.functions.times import DAY, HOUR, epoch_hour, time_bin, utc_date
+from tidegust.operators.joins import fits_broadcast, join_on, measured_bytes
 from tidegust.operators.points import check_points, event_records
 from tidegust.plans.event_table import EventTable
 from tidegust.plans.imports import row_quarantine
 from tidegust.plans.writer import reject_table, set_aside
-from tidegust.runtime import materialize, side_by_side
+from tidegust.runtime import materialize, side_by_side, task_loads, tasks_for
 from tidegust.schemas import EVENT_COLUMNS, SENSOR_TABLES, SERIES_KEY
 from tidegust.sources.readings import scan_measures, unusable_rows
 from tidegust.sources.snapshots import Progress
@@ -66,25 +68,45 @@ class ReadingStream(StreamJob):
             self.quarantine.compact()
 
     def _store(self, readings: DataFrame) -> None:
-        """One aggregation drops both the batch's own repeats and what is already stored."""
+        """Drop the batch's own repeats and what is already stored, in the shuffle for the write."""
+        days = materialize(
+            readings.groupBy("series_id", time_bin("time", DAY).alias("day"))
+            .agg(F.bit_or(_hour_bit()).alias("hours"), F.count("*").alias("count"))
+            .withColumnRenamed("day", "time")
+        )
+        period, stored = self.readings.partition.alias("period"), self._stored_near(days)
+        counts = days.select(period, "count").union(stored.select(period, F.lit(1)))
+        sizes = dict(counts.groupBy("period").sum("count").collect())
+        if not sizes:
+            return
         fresh = (
             readings.select(*_READING, F.lit(True).alias("is_new"))
-            .union(self._stored_near(readings).select(*_READING, F.lit(False)))
-            .groupBy(*_READING)
+            .union(stored.select(*_READING, F.lit(False)))
+            .withColumn("lane", _lane(self.readings.partition, sizes))
+            .repartitionById(tasks_for(self.spark, sum(sizes.values())), "lane")
+            .groupBy("lane", *_READING)
             .agg(F.every("is_new").alias("is_new"))
             .where("is_new")
         )
-        self.readings.append(fresh.withColumn("reading_date", utc_date("time")))
+        self.readings.append_in_place(fresh.withColumn("reading_date", utc_date("time")))
         self.readings.compact()
 
-    def _stored_near(self, offered: DataFrame) -> DataFrame:
-        """The stored readings of the device-hours that a batch falls in."""
+    def _stored_near(self, days: DataFrame) -> DataFrame:
+        """The stored readings of the device-hours that a batch falls in.
+
+        ``days`` has a bit for each. If it is too large to broadcast, all devices share their hours.
+        """
         if not self.readings.partitions:
             return self.readings.read()
-        hour = time_bin("time", HOUR)
-        hours = materialize(offered.select("series_id", hour.alias("time")).distinct())
-        stored = self.readings.read(self.readings.partitions_of(hours))
-        return narrowed_to(stored.withColumn("hour", hour), hours.withColumnRenamed("time", "hour"))
+        periods = self.readings.partitions & self.readings.partitions_of(days)
+        stored = self.readings.read(periods).withColumn("day", time_bin("time", DAY))
+        days = days.where(self.readings.partition.isin(*periods)).withColumnRenamed("time", "day")
+        of_all = days.groupBy("day").agg(F.bit_or("hours").alias("hours"))
+        for wanted in (days.drop("count"), of_all):
+            if fits_broadcast(measured_bytes(wanted)):
+                near = join_on(stored, F.broadcast(wanted), wanted.drop("hours").columns)
+                return near.where(F.col("hours").bitwiseAND(_hour_bit()) != 0)
+        return stored
 
 
 class PointStream(StreamJob):
@@ -112,3 +134,20 @@ class PointStream(StreamJob):
 
     def read(self) -> DataFrame:
         return self.events.read().select(*EVENT_COLUMNS)
+
+
+def _lane(period: Column, sizes: Mapping[str, int]) -> Column:
+    """Split each period into as many lanes as its rows fill tasks. Copies share their lane.
+
+    The fullest periods are numbered first, so dealing out the lanes in turn loads tasks evenly.
+    """
+    periods = sorted(sizes, key=sizes.get, reverse=True)
+    counts = [task_loads(sizes[name]) for name in periods]
+    at = F.array_position(F.lit(periods), period).cast("int") - 1
+    first, count = F.lit([0, *accumulate(counts)])[at], F.lit(counts)[at]
+    return first + F.pmod(F.hash("series_id", epoch_hour("time")), count)
+
+
+def _hour_bit() -> Column:
+    """One of 24 bits, for the hour of the UTC day."""
+    return F.call_function("shiftleft", F.lit(1), F.pmod(epoch_hour("time"), 24).cast("int"))
